@@ -1,0 +1,235 @@
+"""Hypothesis tests on a long table. With ``by``, one job runs the same test for many subsets at once.
+
+Null values and null groups are skipped. A statistic that is not defined, for lack of rows or of
+variation, is null and so is its p-value; such a test rejects nothing. All p-values are two-sided or
+upper-tailed as usual, without any correction for multiple tests.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tabwright.functions.distributions import f_upper_tail, normal_two_sided, t_two_sided
+from tabwright.functions.sql_text import quoted, sql_double
+from tabwright.operators.joins import attach_statistics, lookup
+from tabwright.operators.quantiles import MEDIAN, summarize
+from tabwright.operators.reshape import union_all
+from tabwright.sources.scratch import materialize
+
+ALPHA = 0.05
+
+# The groups of one test are first pooled in this many shares, so that no task sees all of them.
+POOLS = 1024
+# Distances that differ by less than this share of the values' size differ only by rounding.
+ROUNDING_NOISE = 1e-15
+
+
+def with_decision(tests: DataFrame, alpha: float = ALPHA) -> DataFrame:
+    """Add ``reject_null``: whether ``p_value`` is below ``alpha``."""
+    return tests.withColumn("reject_null", F.expr(f"coalesce(p_value < {sql_double(alpha)}, false)"))
+
+
+def moments(value: str) -> list[Column]:
+    """The aggregates that t and F tests need of a sample: ``n``, ``mean``, ``std`` and ``spread``.
+
+    ``spread`` is the maximum less the minimum. Unlike ``std``, it is exactly 0 if nothing varies.
+    """
+    number = f"double({quoted(value)})"
+    return [
+        F.expr(f"count({number}) AS n"),
+        F.expr(f"avg({number}) AS mean"),
+        F.expr(f"stddev_samp({number}) AS std"),
+        F.expr(f"max({number}) - min({number}) AS spread"),
+    ]
+
+
+def ttest_one_sample(samples: DataFrame, expected: Column, alpha: float = ALPHA) -> DataFrame:
+    """Test each row of :func:`moments` against an expected mean. Adds ``t``, ``p_value``, ``reject_null``."""
+    t = F.when(F.col("spread") > 0, F.try_divide(F.col("mean") - expected, F.expr("std / sqrt(n)")))
+    tested = samples.withColumn("t", t).withColumn("p_value", t_two_sided("t", "n - 1"))
+    return with_decision(tested.drop("spread"), alpha)
+
+
+def ttest_against_overall_mean(samples: DataFrame, alpha: float = ALPHA) -> DataFrame:
+    """Test each row of :func:`moments` against ``overall_mean``, that of all the samples together."""
+    samples = materialize(samples)
+    overall = samples.selectExpr("try_divide(sum(n * mean), sum(n)) AS overall_mean")
+    return ttest_one_sample(attach_statistics(samples, overall, ()), F.col("overall_mean"), alpha)
+
+
+def ttest_two_sample(
+    df: DataFrame, value: str, in_first: str, by: Sequence[str] = (), alpha: float = ALPHA
+) -> DataFrame:
+    """Student's t-test with pooled variance, of the rows where ``in_first`` is true against the false ones.
+
+    The result has ``by``, ``n1``, ``n2``, ``mean1``, ``mean2``, ``t``, ``p_value`` and ``reject_null``.
+    """
+    keys = [quoted(name) for name in by]
+    samples = _grouped_values(df, value, in_first, by).groupBy(*keys, "_group").agg(*moments("_value"))
+    pair = samples.groupBy(*keys).agg(
+        F.expr("coalesce(max(n) FILTER (WHERE _group), 0) AS n1"),
+        F.expr("coalesce(max(n) FILTER (WHERE NOT _group), 0) AS n2"),
+        F.expr("max(mean) FILTER (WHERE _group) AS mean1"),
+        F.expr("max(mean) FILTER (WHERE NOT _group) AS mean2"),
+        F.expr("sum((n - 1) * std * std) FILTER (WHERE spread > 0) AS squares"),
+    )
+    error = "sqrt(squares / (n1 + n2 - 2) * (1 / n1 + 1 / n2))"
+    t = f"if(n1 > 0 AND n2 > 0 AND squares > 0, (mean1 - mean2) / {error}, NULL) AS t"
+    tested = pair.selectExpr(*keys, "n1", "n2", "mean1", "mean2", t)
+    return with_decision(tested.withColumn("p_value", t_two_sided("t", "n1 + n2 - 2")), alpha)
+
+
+def anova_oneway(
+    df: DataFrame, value: str, group: str, by: Sequence[str] = (), alpha: float = ALPHA
+) -> DataFrame:
+    """Test whether all groups have the same mean.
+
+    The result has ``by``, ``n``, ``n_groups``, the F ``statistic``, ``p_value`` and ``reject_null``.
+    """
+    samples = _grouped_values(df, value, group, by).groupBy(*map(quoted, by), "_group")
+    return with_decision(f_test(samples.agg(*moments("_value")), by), alpha)
+
+
+def levene_test(
+    df: DataFrame,
+    value: str,
+    group: str,
+    by: Sequence[str] = (),
+    alpha: float = ALPHA,
+    summary: DataFrame | None = None,
+) -> DataFrame:
+    """Test whether all groups have the same variance (Brown and Forsythe, 1974).
+
+    This is the F test of each value's distance from its group's exact median. The result has ``by``, ``n``,
+    ``n_groups``, ``statistic``, ``p_value`` and ``equal_variance``. Pass the ``summary`` of these groups,
+    if at hand, to save its passes.
+    """
+    keys = [*map(quoted, by), "_group"]
+    if summary is None:
+        summary = summarize(df, [value], [*by, group], MEDIAN)
+    medians = summary.selectExpr(*keys[:-1], f"{quoted(group)} AS _group", "median AS _median")
+    centred = attach_statistics(_grouped_values(df, value, group, by), medians, [*by, "_group"])
+    distances = (
+        centred.withColumn("_distance", F.expr("abs(_value - _median)"))
+        .groupBy(*keys)
+        .agg(*moments("_distance"), F.expr(f"{ROUNDING_NOISE} * max(abs(_value)) AS noise"))
+        .withColumn("spread", F.expr("if(spread > noise, spread, 0)"))
+    )
+    return f_test(distances, by).withColumn("equal_variance", F.col("p_value") >= alpha)
+
+
+def f_test(samples: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Run a one-way analysis of variance on rows of :func:`moments`, one per group."""
+    keys = [quoted(name) for name in by]
+    groups = samples.selectExpr(
+        *keys,
+        f"pmod(spark_partition_id(), {POOLS}) AS _pool",
+        "n",
+        "mean",
+        "bigint(n > 0) AS n_groups",
+        "if(spread > 0, (n - 1) * std * std, 0) AS within",
+        "0D AS between",
+    )
+    ratio = "(between / (n_groups - 1)) / (within / (n - n_groups))"
+    tested = _pool(_pool(groups, [*keys, "_pool"]), keys).selectExpr(
+        *keys, "n", "n_groups", f"if(n_groups > 1 AND within > 0, {ratio}, NULL) AS statistic"
+    )
+    return tested.withColumn("p_value", f_upper_tail("statistic", "n_groups - 1", "n - n_groups"))
+
+
+def mann_whitney_u(
+    df: DataFrame, value: str, in_first: str, by: Sequence[str] = (), alpha: float = ALPHA
+) -> DataFrame:
+    """Rank test of the rows where ``in_first`` is true against the false ones.
+
+    ``u`` counts the pairs in which the first sample's value is larger, and half of the equal ones. The
+    p-value is the normal approximation, corrected for ties and continuity. The result has ``by``, ``n1``,
+    ``n2``, ``u``, ``p_value`` and ``reject_null``.
+
+    No pair is formed. Ties are counted first, and the distinct values are divided into consecutive slices.
+    Running totals count the wins within each slice, and then those of each slice over the lower ones.
+    """
+    keys = [quoted(name) for name in by]
+    tallies = _grouped_values(df, value, in_first, by).groupBy(*keys, "_value")
+    tallies = tallies.agg(
+        F.expr("count(_value) FILTER (WHERE _group) AS n1"),
+        F.expr("count(_value) FILTER (WHERE NOT _group) AS n2"),
+    )
+    tied_runs = tallies.repartitionByRange(*keys, "_value").selectExpr(
+        "*",
+        "spark_partition_id() AS _slice",
+        "double(n1) * n2 / 2 AS u",
+        "pow(n1 + n2, 3) - (n1 + n2) AS ties",
+        "bigint(n1 + n2 > 0) AS n_distinct",
+    )
+    totals = _join_runs(_join_runs(tied_runs, [*keys, "_slice"], "_value"), keys, "_slice")
+    variance = "double(n1) * n2 / 12 * (n1 + n2 + 1 - ties / (double(n1 + n2) * (n1 + n2 - 1)))"
+    z = f"try_divide(abs(u - double(n1) * n2 / 2) - 0.5, sqrt({variance}))"
+    scored = totals.selectExpr("*", f"if(n1 > 0 AND n2 > 0 AND n_distinct > 1, {z}, NULL) AS z")
+    return with_decision(scored.select(*keys, "n1", "n2", "u", normal_two_sided("z").alias("p_value")), alpha)
+
+
+def variance_guided_test(
+    df: DataFrame, value: str, in_first: str, by: Sequence[str], alpha: float = ALPHA
+) -> DataFrame:
+    """Compare two samples by the t-test where their variances are equal, and by ranks where they are not.
+
+    The result has ``by``, ``n1``, ``n2``, ``levene_p``, ``test``, ``statistic``, ``p_value`` and
+    ``reject_null``. Only the subsets that need the rank test pay for its shuffles.
+    """
+    keys = [quoted(name) for name in by]
+    summary = materialize(summarize(df, [value], [*by, in_first], MEDIAN))
+    checks = materialize(
+        levene_test(df, value, in_first, by, alpha, summary).selectExpr(
+            *keys,
+            "p_value AS levene_p",
+            "CASE equal_variance WHEN true THEN 'ttest' WHEN false THEN 'mann_whitney' END AS test",
+        )
+    )
+
+    def rows_for(test: str) -> DataFrame:
+        return lookup(df, checks.filter(F.col("test") == test).select(*keys), by, "semi", match_nulls=True)
+
+    first = quoted(in_first)
+    parts = [
+        summary.selectExpr(*keys, f"if({first}, n, 0) AS n1", f"if(NOT {first}, n, 0) AS n2"),
+        checks,
+        ttest_two_sample(rows_for("ttest"), value, in_first, by).withColumnRenamed("t", "statistic"),
+        mann_whitney_u(rows_for("mann_whitney"), value, in_first, by).withColumnRenamed("u", "statistic"),
+    ]
+    figures = ("n1", "n2", "levene_p", "test", "statistic", "p_value")
+    return with_decision(union_all(parts).groupBy(*keys).agg(*(F.max(n).alias(n) for n in figures)), alpha)
+
+
+def _grouped_values(df: DataFrame, value: str, group: str, by: Sequence[str]) -> DataFrame:
+    """Blank the value of a row that is to be skipped, so that a subset with only such rows still appears."""
+    number = f"nvl2({quoted(group)}, nanvl(double({quoted(value)}), NULL), NULL)"
+    return df.selectExpr(*map(quoted, by), f"{quoted(group)} AS _group", f"{number} AS _value")
+
+
+def _pool(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Merge sums of squares. Centring on the pooled mean first keeps them accurate for large values."""
+    over = _over(keys)
+    centred = parts.selectExpr("*", f"try_divide(sum(n * mean) {over}, sum(n) {over}) AS pooled_mean")
+    return centred.groupBy(*keys).agg(
+        F.expr("coalesce(sum(n), 0) AS n"),
+        F.expr("max(pooled_mean) AS mean"),
+        F.expr("coalesce(sum(n_groups), 0) AS n_groups"),
+        F.expr("sum(within) AS within"),
+        F.expr("sum(between + n * pow(mean - pooled_mean, 2)) AS between"),
+    )
+
+
+def _join_runs(runs: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Merge consecutive runs of values. A run's first sample beats the second sample of all lower runs."""
+    placed = runs.selectExpr("*", f"sum(n2) {_over(keys, order)} - n2 AS n2_below")
+    sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("n1", "n2", "ties", "n_distinct")]
+    return placed.groupBy(*keys).agg(F.expr("coalesce(sum(u + double(n1) * n2_below), 0) AS u"), *sums)
+
+
+def _over(keys: Sequence[str], order: str | None = None) -> str:
+    partition = f"PARTITION BY {', '.join(keys)}" if keys else ""
+    return f"OVER ({partition} ORDER BY {order})" if order else f"OVER ({partition})"
