@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tabwright import plans
 from tabwright.operators.columns import normalize_column_names
 from tabwright.operators.missing import nan_to_null
-from tabwright.plans.registry import JOBS
+from tabwright.plans.registry import JOBS, SELF_STORING
 from tabwright.session import build_session
 from tabwright.sources.catalog import Catalog
 from tabwright.sources.csv import read_csv
@@ -37,14 +37,12 @@ STREAMS = (
     parcels.profile_parcels,
 )
 
-logger = logging.getLogger("tabwright")
-
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, and leave its tables and reports in the output folder."""
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
-    logger.setLevel(logging.INFO)
+    logging.getLogger("tabwright").setLevel(logging.INFO)
     arguments.run(build_session(arguments.master), arguments)
 
 
@@ -94,7 +92,9 @@ def _run_job(job: Callable[..., DataFrame], spark: SparkSession, arguments: argp
     settings = {name: getattr(arguments, name) for name in _settings_of(job)}
     if _takes(job, "output"):
         settings["output"] = arguments.output
-    _store(job(spark, arguments.source, **settings), arguments.output, job.__name__)
+    result = job(spark, arguments.source, **settings)
+    if job.__name__ not in SELF_STORING:
+        JobOutput(spark, arguments.output).write(job.__name__, result)
 
 
 def _add_stream_arguments(command: argparse.ArgumentParser, stream: Callable[..., RunningJob]) -> None:
@@ -126,7 +126,7 @@ def _load_query(spark: SparkSession, arguments: argparse.Namespace) -> None:
     database = Database(
         spark, arguments.url, arguments.user, password, arguments.partition_column, arguments.connections
     )
-    _store(database.query(arguments.query), arguments.output, arguments.table)
+    JobOutput(spark, arguments.output).write(arguments.table, database.query(arguments.query))
 
 
 def _add_csv_arguments(command: argparse.ArgumentParser) -> None:
@@ -137,10 +137,4 @@ def _add_csv_arguments(command: argparse.ArgumentParser) -> None:
 def _load_csv(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Store CSV files as a table, with inferred types and normalized column names."""
     table = nan_to_null(normalize_column_names(read_csv(spark, arguments.files)))
-    _store(table, arguments.output, arguments.table)
-
-
-def _store(result: DataFrame, folder: str, name: str) -> None:
-    output = JobOutput(result.sparkSession, folder)
-    output.write(name, result)
-    logger.info("Stored the result in %s", output.path(name))
+    JobOutput(spark, arguments.output).write(arguments.table, table)

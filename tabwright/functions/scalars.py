@@ -10,7 +10,7 @@ from typing import Any
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tabwright.functions.sql_text import column, quoted
+from tabwright.functions.sql_text import column, quoted, sql_sum
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
@@ -56,12 +56,4 @@ def whole_code(name: str) -> Column:
 
 def null_count(names: Sequence[str]) -> Column:
     """Count the nulls of a row among the given columns."""
-    return F.expr(_balanced_sum([f"int({quoted(name)} IS NULL)" for name in names] or ["0"]))
-
-
-def _balanced_sum(terms: Sequence[str]) -> str:
-    """Add terms pairwise, since a chain of a thousand additions overflows the analyzer's stack."""
-    if len(terms) == 1:
-        return terms[0]
-    middle = len(terms) // 2
-    return f"({_balanced_sum(terms[:middle])} + {_balanced_sum(terms[middle:])})"
+    return F.expr(sql_sum([f"int({quoted(name)} IS NULL)" for name in names]))

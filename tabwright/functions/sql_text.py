@@ -6,7 +6,7 @@ are therefore written as SQL text, which crosses once.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,6 +22,11 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def sql_number(name: str) -> str:
+    """Read a column as doubles in which NaN counts as missing."""
+    return f"nanvl(double({quoted(name)}), NULL)"
+
+
 def sql_string(text: str) -> str:
     """Write text as a string literal."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -35,3 +40,11 @@ def sql_double(number: float | None) -> str:
 def sql_array(items: Iterable[str]) -> str:
     """Write SQL expressions as one array."""
     return f"array({', '.join(items)})"
+
+
+def sql_sum(terms: Sequence[str]) -> str:
+    """Add SQL expressions pairwise, since a chain of a thousand additions overflows the analyzer's stack."""
+    if len(terms) < 2:
+        return terms[0] if terms else "0"
+    middle = len(terms) // 2
+    return f"({sql_sum(terms[:middle])} + {sql_sum(terms[middle:])})"

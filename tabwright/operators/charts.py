@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions.scalars import all_filled
-from tabwright.functions.sql_text import quoted, sql_double
+from tabwright.functions.sql_text import quoted, sql_double, sql_number
 from tabwright.operators.joins import attach_statistics
 from tabwright.operators.outliers import FENCE_FACTOR, with_fences
 from tabwright.operators.quantiles import summarize
-from tabwright.operators.reshape import feature_name, melt, union_all
+from tabwright.operators.reshape import combine_by_key, feature_name, melt
 from tabwright.operators.scaling import fit_ranges
 from tabwright.sources.scratch import materialize
 
@@ -52,8 +52,11 @@ def histogram(
             f"int({bins or _AUTOMATIC_BINS}) AS bins",
         )
     )
-    filled = attach_statistics(values, axes, [*by, "feature_no"])
-    filled = filled.selectExpr(*keys, f"{_bin_of('value', 'lo', 'hi', 'bins')} AS bin", "1L AS n")
+    filled = (
+        attach_statistics(values, axes, [*by, "feature_no"])
+        .groupBy(*keys, F.expr(_bin_of("value", "lo", "hi", "bins")).alias("bin"))
+        .agg(F.count("*").alias("n"))
+    )
     outline = axes.selectExpr("*", "explode(sequence(0, bins - 1)) AS bin").selectExpr(
         *keys,
         "bin",
@@ -61,8 +64,7 @@ def histogram(
         "lo + bin * (hi - lo) / bins AS bin_start",
         "lo + (bin + 1) * (hi - lo) / bins AS bin_end",
     )
-    counted = union_all([filled, outline]).groupBy(*keys, "bin")
-    counted = counted.agg(*(F.max(edge).alias(edge) for edge in ("bin_start", "bin_end")), F.sum("n").alias("n"))
+    counted = combine_by_key([filled, outline], [*by, "feature_no", "bin"])
     return counted.select(*map(quoted, by), feature_name(columns), "bin", "bin_start", "bin_end", "n")
 
 
@@ -75,8 +77,7 @@ def box_stats(
     ``summary`` of these rows, if at hand, to save its passes.
     """
     groups = [quoted(name) for name in by]
-    values = df.selectExpr(*groups, f"nanvl(double({quoted(value)}), NULL) AS _value")
-    values = values.filter("_value IS NOT NULL")
+    values = df.selectExpr(*groups, f"{sql_number(value)} AS _value").filter("_value IS NOT NULL")
     if summary is None:
         summary = summarize(values, ["_value"], by)
     boxes = with_fences(summary.select(*groups, "q1", "median", "q3"), k)

@@ -15,7 +15,7 @@ from tabwright.functions.sql_text import column, quoted
 from tabwright.operators.columns import require_columns
 from tabwright.operators.joins import attach_statistics
 from tabwright.operators.quantiles import MEDIAN, summarize
-from tabwright.operators.reshape import union_all
+from tabwright.operators.reshape import combine_by_key
 
 Strategy = Literal["mean", "median", "most_frequent"]
 
@@ -47,8 +47,7 @@ def fit_fill_values(df: DataFrame, strategies: Mapping[str, Strategy], by: Seque
         for strategy, learn in learners.items()
         if (columns := [name for name, chosen in strategies.items() if chosen == strategy])
     ]
-    merged = union_all(parts).groupBy(*map(quoted, by))
-    return merged.agg(*(F.max(quoted(name)).alias(name) for name in strategies))
+    return combine_by_key(parts, by)
 
 
 def fill_nulls(df: DataFrame, fill_values: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -50,7 +50,8 @@ def lookup(
         return _join(facts, F.broadcast(table), on, how, match_nulls)
     if size <= plan.conf().autoBroadcastJoinThreshold():
         return _join(facts, table, on, how, match_nulls)
-    pieces = hot_key_pieces(facts if skewed_like is None else skewed_like, on)
+    example = facts if skewed_like is None else skewed_like
+    pieces = {} if example.isStreaming else hot_key_pieces(example, on)
     if not pieces:
         return _join(facts, table, on, how, match_nulls)
     n_pieces = _pieces_of_key(facts, on, pieces)
@@ -94,6 +95,7 @@ def _pieces_of_key(facts: DataFrame, on: Sequence[str], pieces: Mapping[int, int
 
 def _join(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str, match_nulls: bool) -> DataFrame:
     aliases = {name: f"_lookup_key_{place}" for place, name in enumerate(on)}
-    equals = "<=>" if match_nulls else "="
-    condition = " AND ".join(f"{quoted(name)} {equals} {alias}" for name, alias in aliases.items())
+    # Plain equality is quicker to probe, so it is used for every key that cannot be null.
+    equals = {name: "<=>" if match_nulls and facts.schema[name].nullable else "=" for name in on}
+    condition = " AND ".join(f"{quoted(name)} {equals[name]} {alias}" for name, alias in aliases.items())
     return facts.join(table.withColumnsRenamed(aliases), F.expr(condition), how).drop(*aliases.values())

@@ -26,7 +26,7 @@ Centres = list[list[float]]
 
 RESTARTS = 20
 MAX_ITERATIONS = 300
-# A fit has converged once the centres' squared moves add up to less than this share of a feature's variance.
+# A fit has converged once moving its centres would lower the inertia by no more than this share.
 TOLERANCE = 1e-4
 
 
@@ -83,16 +83,15 @@ def fit_kmeans_for_each(
             return {k: KMeansModel(list(features), [], 0, 0.0) for k in cluster_counts}
         sample = draw_sample(points, axes, spread, seed)
         moving = {k: sorted(starting_centres(sample, k, RESTARTS, seed)) for k in cluster_counts}
-        small_move = TOLERANCE * spread.variance / len(axes)
         models = {}
-        for number in range(MAX_ITERATIONS):
+        for _ in range(MAX_ITERATIONS):
             for k, iteration in _iterate(points, axes, moving).items():
                 centres = moving.pop(k)
                 models[k] = KMeansModel(list(features), centres, spread.n, iteration.inertia)
                 used = [centre for centre, size in zip(iteration.centres, iteration.sizes) if size]
                 if lacking := min(k, spread.n_distinct) - len(used):
                     moving[k] = sorted(used + _furthest_points(points, axes, used, lacking))
-                elif number == 0 or _squared_move(centres, used) > small_move:
+                elif _gain(centres, iteration) > TOLERANCE * iteration.inertia:
                     moving[k] = sorted(used)
             if not moving:
                 break
@@ -198,5 +197,7 @@ def _furthest_points(points: DataFrame, axes: Sequence[str], centres: Centres, c
     return [list(row) for row in points.orderBy(distance.desc(), *axes).select(*axes).take(count)]
 
 
-def _squared_move(before: Centres, after: Centres) -> float:
-    return sum(math.dist(old, new) ** 2 for old, new in zip(before, after))
+def _gain(centres: Centres, iteration: Iteration) -> float:
+    """The inertia that is saved by moving each centre to the mean of its points."""
+    moves = map(math.dist, centres, iteration.centres)
+    return sum(size * move**2 for size, move in zip(iteration.sizes, moves))

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.functions.scalars import null_count
-from tabwright.functions.sql_text import quoted
+from tabwright.functions.sql_text import quoted, sql_sum
 from tabwright.operators.columns import keep_columns
 
+BITS_PER_WORD = 63
+
 
 @dataclass(frozen=True)
 class Completeness:
@@ -29,10 +31,26 @@ class Completeness:
         return {name: self.n_rows - count for name, count in self.n_values.items() if count < self.n_rows}
 
 
-def measure_completeness(df: DataFrame) -> Completeness:
-    """Count rows and values in one pass."""
-    n_rows, *counts = df.selectExpr("count(*)", *(f"count({quoted(name)})" for name in df.columns)).first()
-    return Completeness(n_rows, dict(zip(df.columns, counts)))
+def pack_presence(df: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Narrow a table to ``keep``, but remember in one bit per column which of them all each row filled.
+
+    Sparse columns and rows can then be judged after a join or a stage that carries none of the others:
+    pass this table's list of columns as ``packed`` to the functions below.
+    """
+    words = defaultdict(list)
+    for place, name in enumerate(df.columns):
+        word, mask = _presence_bit(place)
+        words[word].append(f"nvl2({quoted(name)}, {mask}L, 0L)")
+    return df.selectExpr(*map(quoted, keep), *(f"{sql_sum(bits)} AS {word}" for word, bits in words.items()))
+
+
+def measure_completeness(
+    df: DataFrame, columns: Sequence[str] | None = None, packed: Sequence[str] = ()
+) -> Completeness:
+    """Count the rows, and the values of all or the given columns, in one pass."""
+    columns = df.columns if columns is None else columns
+    n_rows, *counts = df.selectExpr("count(*)", *(f"sum({_n_filled([n], packed)})" for n in columns)).first()
+    return Completeness(n_rows, {name: count or 0 for name, count in zip(columns, counts)})
 
 
 def required_count(share: float, total: int) -> int:
@@ -42,9 +60,9 @@ def required_count(share: float, total: int) -> int:
     return round(share * total)
 
 
-def is_dense_row(columns: Sequence[str], share: float) -> Column:
+def is_dense_row(columns: Sequence[str], share: float, packed: Sequence[str] = ()) -> Column:
     """True if the row has values in at least this share of the columns."""
-    return null_count(columns) <= len(columns) - required_count(share, len(columns))
+    return F.expr(_n_filled(columns, packed)) >= required_count(share, len(columns))
 
 
 def drop_sparse_columns(df: DataFrame, share: float) -> DataFrame:
@@ -62,3 +80,16 @@ def nan_to_null(df: DataFrame) -> DataFrame:
     """Make NaN a missing value, as pandas means it. To Spark it is a number above all others."""
     floating = [name for name, data_type in df.dtypes if data_type in ("float", "double")]
     return df.withColumns({name: F.expr(f"nanvl({quoted(name)}, NULL)") for name in floating})
+
+
+def _presence_bit(place: int) -> tuple[str, int]:
+    word, bit = divmod(place, BITS_PER_WORD)
+    return f"_filled_{word}", 1 << bit
+
+
+def _n_filled(columns: Sequence[str], packed: Sequence[str]) -> str:
+    masks = defaultdict(int)
+    for word, mask in (_presence_bit(packed.index(name)) for name in columns if name in packed):
+        masks[word] |= mask
+    from_columns = [f"int({quoted(name)} IS NOT NULL)" for name in columns if name not in packed]
+    return sql_sum([*from_columns, *(f"bit_count({word} & {mask}L)" for word, mask in masks.items())])

@@ -5,18 +5,22 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.functions.geometry import nearest_place, sql_points, squared_distances
+from tabwright.functions.geometry import nearest_place, sql_points, squared_distance, squared_distances
 from tabwright.functions.scalars import all_filled
-from tabwright.functions.sql_text import quoted, sql_array, sql_double
+from tabwright.functions.sql_text import column, quoted, sql_array, sql_double
 from tabwright.operators.joins import attach_statistics, lookup
 from tabwright.operators.scaling import fit_ranges
 from tabwright.sources.scratch import materialize, stage
 
-# The most centres that one row is compared with.
-MAX_CANDIDATES = 256
+# Up to this many centres travel with the plan, and each row is compared with all of them.
+MAX_LISTED_CENTRES = 1024
+# Beyond that, a grid is refined until no cell has more than this many centres that can be nearest in it.
+MAX_CANDIDATES = 32
 # Each level cuts a cell into this many per axis. A power of two, so that cells nest exactly.
 CUTS = 4
 # At this level cells are 1e-12 of the data's extent, so only centres that tie are left as candidates.
@@ -26,7 +30,7 @@ DEEPEST_LEVEL = 20
 def group_centres(df: DataFrame, features: Sequence[str], label: str) -> DataFrame:
     """Give each non-null label as ``cluster``, with the mean of its complete rows as ``centre``."""
     means = sql_array(f"double(avg({quoted(name)}))" for name in features)
-    labelled = df.filter(all_filled([*features, label])).groupBy(F.col(quoted(label)).alias("cluster"))
+    labelled = df.filter(all_filled([*features, label])).groupBy(column(label).alias("cluster"))
     return labelled.agg(F.expr(means).alias("centre"))
 
 
@@ -34,25 +38,45 @@ def assign_nearest(df: DataFrame, features: Sequence[str], centres: DataFrame) -
     """Add the ``cluster`` of the nearest centre, the lowest on a tie, and the ``squared_distance`` to it.
 
     ``centres`` is laid out as by :func:`group_centres`. Both new columns are null for a row that lacks a
-    feature, and if there is no centre. A few centres become constants of the plan. With more, each row is
+    feature, and if there is no centre. A short list of centres needs no join. With a long one, each row is
     joined to only those that can be nearest somewhere in its cell of a grid; the result is still exact.
     """
     centres = materialize(centres)
-    few = sorted(centres.take(MAX_CANDIDATES + 1))
-    if len(few) <= MAX_CANDIDATES:
-        label_type = dict(centres.dtypes)["cluster"]
-        labels = F.lit([row.cluster for row in few]).cast(f"array<{label_type}>")
-        paired = df.withColumns({"_labels": labels, "_centres": F.expr(sql_points(row.centre for row in few))})
+    listed = sorted(centres.take(MAX_LISTED_CENTRES + 1))
+    if len(listed) <= MAX_LISTED_CENTRES:
+        labels = F.lit([row.cluster for row in listed]).cast(f"array<{dict(centres.dtypes)['cluster']}>")
+        positions = [row.centre for row in listed]
+        placed = df.withColumn("_place", _nearest_of(positions, features))
+        placed = placed.withColumns({"_labels": labels, "_centres": F.expr(sql_points(positions))})
     else:
         paired = _with_candidates(df, features, centres)
-    measured = paired.withColumn("_distances", F.expr(squared_distances(features, "_centres")))
-    return measured.selectExpr(
-        *map(quoted, df.columns),
-        f"_labels[{nearest_place('_distances')}] AS cluster",
-        "array_min(_distances) AS squared_distance",
+        measured = paired.withColumn("_distances", F.expr(squared_distances(features, "_centres")))
+        placed = measured.withColumn("_place", F.expr(nearest_place("_distances")))
+    distance = squared_distance(features, [f"_centres[_place][{axis}]" for axis in range(len(features))])
+    return placed.selectExpr(
+        *map(quoted, df.columns), "_labels[_place] AS cluster", f"{distance} AS squared_distance"
     )
 
 
+def _nearest_of(centres: Sequence[Sequence[float]], features: Sequence[str]) -> Column:
+    """The place of the first nearest centre in a list.
+
+    Spark SQL can only interpret a loop over a hundred centres. NumPy on Arrow batches is many times faster.
+    """
+
+    @F.arrow_udf("int")
+    def nearest(*axes: pa.Array) -> pa.Array:
+        coordinates = [axis.to_numpy(zero_copy_only=False) for axis in axes]
+        shortest, places = np.full(len(axes[0]), np.inf), np.full(len(axes[0]), -1, np.int32)
+        for place, centre in enumerate(centres):
+            distances = sum((values - coordinate) ** 2 for values, coordinate in zip(coordinates, centre))
+            np.putmask(places, distances < shortest, place)
+            np.fmin(shortest, distances, out=shortest)
+        return pa.array(places, mask=places < 0)
+
+    return nearest(*(column(name).cast("double") for name in features))
+
+
 def _with_candidates(df: DataFrame, features: Sequence[str], centres: DataFrame) -> DataFrame:
     """Refine a grid until each occupied cell has few candidates (after Kanungo et al., 2002).
 

@@ -22,7 +22,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.functions.sql_text import quoted, sql_array, sql_double
+from tabwright.functions.sql_text import quoted, sql_array, sql_double, sql_number
 from tabwright.operators.joins import lookup
 from tabwright.operators.reshape import feature_name, feature_numbers, union_all
 from tabwright.sources.scratch import materialize
@@ -54,15 +54,16 @@ def summarize(
     if not quantiles or not all(0 <= probability <= 1 for probability in quantiles.values()):
         raise ValueError("Give at least one probability, each between 0 and 1")
     values = _Values(df, columns, by)
-    first_pass = materialize(_start_searches(values, list(quantiles.values())))
-    searches = first_pass.drop(*_MOMENTS)
+    searches = first_pass = materialize(_start_searches(values, list(quantiles.values())))
     crowded = f"answer IS NULL AND size > {MAX_SORTED_VALUES}"
-    while inside := values.inside(searches.filter(crowded)):
-        narrowed = _narrow(inside, values.keys)
-        searches = materialize(searches.filter(f"NOT ({crowded})").unionByName(narrowed))
-
-    parts = [first_pass.select(*values.keys, *_MOMENTS), searches.selectExpr("*", "double(NULL) AS value")]
-    if inside := values.inside(searches.filter("answer IS NULL")):
+    while inside := values.inside(searches, crowded):
+        others = searches.filter(f"NOT ({crowded})").drop(*_MOMENTS)
+        searches = materialize(others.unionByName(_narrow(inside, values.keys)))
+
+    parts = [searches.selectExpr("*", "double(NULL) AS value")]
+    if searches is not first_pass:
+        parts.append(first_pass.select(*values.keys, *_MOMENTS))
+    if inside := values.inside(searches, "answer IS NULL"):
         parts.append(inside.select(*values.keys, "search_no", "value"))
     if not by:
         parts.append(feature_numbers(df.sparkSession, columns).selectExpr("*", "0L AS n_rows", "0L AS n"))
@@ -79,24 +80,25 @@ class _Values:
     def __init__(self, df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> None:
         self._df = df
         self._groups = [f"{quoted(name)} AS group_{place}" for place, name in enumerate(by)]
-        self._values = [f"nanvl(double({quoted(name)}), NULL)" for name in columns]
+        self._values = [sql_number(name) for name in columns]
         self.keys = [*(f"group_{place}" for place in range(len(by))), "feature_no"]
 
     def of(self, features: Sequence[int] | None = None) -> DataFrame:
         """Return the keys and the ``value`` of the numbered columns, or of all."""
         numbers = range(len(self._values)) if features is None else features
         values = f"CAST({sql_array(self._values[number] for number in numbers)} AS array<double>)"
-        feature_no = f"CAST({sql_array(map(str, numbers))} AS array<int>)[place] AS feature_no"
+        feature_no = f"coalesce(CAST({sql_array(map(str, numbers))} AS array<int>)[place], -1) AS feature_no"
         exploded = self._df.selectExpr(*self._groups, f"posexplode({values}) AS (place, value)")
         return exploded.selectExpr(*self.keys[:-1], feature_no, "value")
 
-    def inside(self, searches: DataFrame) -> DataFrame | None:
-        """Pair each search with the values in its range. Without searches there is nothing to read."""
-        wanted = searches.select("feature_no")
-        features = sorted(row.feature_no for row in wanted.distinct().collect())
+    def inside(self, searches: DataFrame, condition: str) -> DataFrame | None:
+        """Pair each search that meets the condition with the values in its range, if there is any such."""
+        chosen = searches.filter(condition).drop(*_MOMENTS)
+        wanted = chosen.select("feature_no")
+        features = {row.feature_no for row in (wanted if searches.isLocal() else wanted.distinct()).collect()}
         if not features:
             return None
-        candidates = lookup(self.of(features), searches, self.keys, match_nulls=True)
+        candidates = lookup(self.of(sorted(features)), chosen, self.keys, match_nulls=True)
         return candidates.filter("value >= lo AND value <= hi")
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,12 +39,28 @@ def feature_numbers(spark: SparkSession, columns: Sequence[str]) -> DataFrame:
     return spark.range(len(columns), numPartitions=1).selectExpr("int(id) AS feature_no")
 
 
-def stack_factors(df: DataFrame, factors: Mapping[str, Column], keep: Sequence[str]) -> DataFrame:
-    """Give one row per input row and way of grouping it: ``keep``, ``factor`` and the row's ``level``."""
-    pairs = [F.struct(F.lit(name).alias("factor"), level.alias("level")) for name, level in factors.items()]
-    return df.select(*map(quoted, keep), F.inline(F.array(*pairs)))
+def stack_factors(df: DataFrame, factors: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """Give one row per input row and grouping column: ``keep``, its name ``factor`` and the row's ``level``.
+
+    Levels keep their type if all factors have the same one, and become text otherwise.
+    """
+    types = dict(df.dtypes)
+    as_type = types[factors[0]] if len({types[name] for name in factors}) == 1 else "string"
+    levels = sql_array(f"CAST({quoted(name)} AS {as_type})" for name in factors)
+    stacked = df.selectExpr(*map(quoted, keep), f"posexplode({levels}) AS (feature_no, level)")
+    return stacked.select(*map(quoted, keep), per_feature(factors).alias("factor"), "level")
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Append tables by column name, keeping repeats. A column that a table lacks is null in its rows."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
+
+
+def combine_by_key(tables: Iterable[DataFrame], key: Sequence[str]) -> DataFrame:
+    """Put tables of figures side by side, like a full outer join in which null is a key, in one shuffle.
+
+    Where several rows of a key fill the same column, the largest value wins.
+    """
+    stacked = union_all(tables)
+    figures = [quoted(name) for name in stacked.columns if name not in key]
+    return stacked.groupBy(*map(quoted, key)).agg(*(F.expr(f"max({name}) AS {name}") for name in figures))

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.functions.sql_text import column, quoted
+from tabwright.functions.sql_text import column, sql_number
 
 
 @dataclass(frozen=True)
@@ -32,7 +32,7 @@ class Range:
 
 def fit_ranges(df: DataFrame, columns: Sequence[str]) -> list[Range]:
     """Learn each column's extremes in one pass."""
-    values = [f"nanvl(double({quoted(name)}), NULL)" for name in columns]
+    values = [sql_number(name) for name in columns]
     extremes = df.selectExpr(*(f"array(min({value}), max({value}))" for value in values)).first()
     return [Range(name, *pair) for name, pair in zip(columns, extremes)]
 

@@ -1,8 +1,9 @@
-"""Hypothesis tests on a long table. With ``by``, one job runs the same test for many subsets at once.
+"""Hypothesis tests of a value against the columns that group it, called factors.
 
-Null values and null groups are skipped. A statistic that is not defined, for lack of rows or of
-variation, is null and so is its p-value; such a test rejects nothing. All p-values are two-sided or
-upper-tailed as usual, without any correction for multiple tests.
+One job tests any number of factors, and with ``by`` does so within each subset of the rows. A result has
+one row per subset and ``factor``. Null values and null levels are skipped. A statistic that is not defined,
+for lack of rows or of variation, is null and so is its p-value; such a test rejects nothing. There is no
+correction for multiple tests.
 """
 
 from __future__ import annotations
@@ -13,11 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions.distributions import f_upper_tail, normal_two_sided, t_two_sided
-from tabwright.functions.sql_text import quoted, sql_double
-from tabwright.operators.joins import attach_statistics, lookup
+from tabwright.functions.sql_text import quoted, sql_array, sql_double, sql_number, sql_string
+from tabwright.operators.joins import attach_statistics
 from tabwright.operators.quantiles import MEDIAN, summarize
-from tabwright.operators.reshape import union_all
-from tabwright.sources.scratch import materialize
+from tabwright.operators.reshape import combine_by_key, stack_factors, union_all
+from tabwright.session import shuffle_partitions
+from tabwright.sources.scratch import local_table, materialize
 
 ALPHA = 0.05
 
@@ -26,6 +28,9 @@ POOLS = 1024
 # Distances that differ by less than this share of the values' size differ only by rounding.
 ROUNDING_NOISE = 1e-15
 
+# What the rank test keeps of a run of consecutive values.
+_RUN = ("n1", "n2", "u", "ties", "n_distinct")
+
 
 def with_decision(tests: DataFrame, alpha: float = ALPHA) -> DataFrame:
     """Add ``reject_null``: whether ``p_value`` is below ``alpha``."""
@@ -37,7 +42,7 @@ def moments(value: str) -> list[Column]:
 
     ``spread`` is the maximum less the minimum. Unlike ``std``, it is exactly 0 if nothing varies.
     """
-    number = f"double({quoted(value)})"
+    number = sql_number(value)
     return [
         F.expr(f"count({number}) AS n"),
         F.expr(f"avg({number}) AS mean"),
@@ -61,64 +66,67 @@ def ttest_against_overall_mean(samples: DataFrame, alpha: float = ALPHA) -> Data
 
 
 def ttest_two_sample(
-    df: DataFrame, value: str, in_first: str, by: Sequence[str] = (), alpha: float = ALPHA
+    df: DataFrame, value: str, factors: Sequence[str], by: Sequence[str] = (), alpha: float = ALPHA
 ) -> DataFrame:
-    """Student's t-test with pooled variance, of the rows where ``in_first`` is true against the false ones.
+    """Student's t-test with pooled variance, of the rows where a factor is true or 1 against false or 0.
 
-    The result has ``by``, ``n1``, ``n2``, ``mean1``, ``mean2``, ``t``, ``p_value`` and ``reject_null``.
+    The result has ``n1``, ``n2``, ``mean1``, ``mean2``, ``t``, the two-sided ``p_value`` and ``reject_null``.
     """
-    keys = [quoted(name) for name in by]
-    samples = _grouped_values(df, value, in_first, by).groupBy(*keys, "_group").agg(*moments("_value"))
-    pair = samples.groupBy(*keys).agg(
-        F.expr("coalesce(max(n) FILTER (WHERE _group), 0) AS n1"),
-        F.expr("coalesce(max(n) FILTER (WHERE NOT _group), 0) AS n2"),
-        F.expr("max(mean) FILTER (WHERE _group) AS mean1"),
-        F.expr("max(mean) FILTER (WHERE NOT _group) AS mean2"),
+    keys = [*map(quoted, by), "factor"]
+    samples = _levels(_two_samples(df, value, factors, by), "_value", factors, by).groupBy(*keys, "level")
+    pairs = _with_every_factor(samples.agg(*moments("_value")), factors, by).groupBy(*keys)
+    pairs = pairs.agg(
+        F.expr("coalesce(max(n) FILTER (WHERE level), 0) AS n1"),
+        F.expr("coalesce(max(n) FILTER (WHERE NOT level), 0) AS n2"),
+        F.expr("max(mean) FILTER (WHERE level) AS mean1"),
+        F.expr("max(mean) FILTER (WHERE NOT level) AS mean2"),
         F.expr("sum((n - 1) * std * std) FILTER (WHERE spread > 0) AS squares"),
     )
     error = "sqrt(squares / (n1 + n2 - 2) * (1 / n1 + 1 / n2))"
     t = f"if(n1 > 0 AND n2 > 0 AND squares > 0, (mean1 - mean2) / {error}, NULL) AS t"
-    tested = pair.selectExpr(*keys, "n1", "n2", "mean1", "mean2", t)
+    tested = pairs.selectExpr(*keys, "n1", "n2", "mean1", "mean2", t)
     return with_decision(tested.withColumn("p_value", t_two_sided("t", "n1 + n2 - 2")), alpha)
 
 
 def anova_oneway(
-    df: DataFrame, value: str, group: str, by: Sequence[str] = (), alpha: float = ALPHA
+    df: DataFrame, value: str, factors: Sequence[str], by: Sequence[str] = (), alpha: float = ALPHA
 ) -> DataFrame:
-    """Test whether all groups have the same mean.
+    """Test whether all levels of a factor have the same mean.
 
-    The result has ``by``, ``n``, ``n_groups``, the F ``statistic``, ``p_value`` and ``reject_null``.
+    The result has ``n``, ``n_groups``, the F ``statistic``, ``p_value`` and ``reject_null``.
     """
-    samples = _grouped_values(df, value, group, by).groupBy(*map(quoted, by), "_group")
-    return with_decision(f_test(samples.agg(*moments("_value")), by), alpha)
+    samples = _levels(df, value, factors, by).groupBy(*map(quoted, by), "factor", "level")
+    samples = _with_every_factor(samples.agg(*moments("_value")), factors, by)
+    return with_decision(f_test(samples, [*by, "factor"]), alpha)
 
 
 def levene_test(
     df: DataFrame,
     value: str,
-    group: str,
+    factors: Sequence[str],
     by: Sequence[str] = (),
     alpha: float = ALPHA,
     summary: DataFrame | None = None,
 ) -> DataFrame:
-    """Test whether all groups have the same variance (Brown and Forsythe, 1974).
+    """Test whether all levels of a factor have the same variance (Brown and Forsythe, 1974).
 
-    This is the F test of each value's distance from its group's exact median. The result has ``by``, ``n``,
-    ``n_groups``, ``statistic``, ``p_value`` and ``equal_variance``. Pass the ``summary`` of these groups,
-    if at hand, to save its passes.
+    This is the F test of each value's distance from its level's exact median. The result has ``n``,
+    ``n_groups``, ``statistic``, ``p_value`` and ``equal_variance``. Pass the ``summary`` per factor and
+    level, if at hand, to save its passes.
     """
-    keys = [*map(quoted, by), "_group"]
+    groups = [*by, "factor", "level"]
+    values = _levels(df, value, factors, by)
     if summary is None:
-        summary = summarize(df, [value], [*by, group], MEDIAN)
-    medians = summary.selectExpr(*keys[:-1], f"{quoted(group)} AS _group", "median AS _median")
-    centred = attach_statistics(_grouped_values(df, value, group, by), medians, [*by, "_group"])
+        summary = summarize(values, ["_value"], groups, MEDIAN)
     distances = (
-        centred.withColumn("_distance", F.expr("abs(_value - _median)"))
-        .groupBy(*keys)
+        attach_statistics(values, summary.selectExpr(*map(quoted, groups), "median AS _median"), groups)
+        .withColumn("_distance", F.expr("abs(_value - _median)"))
+        .groupBy(*map(quoted, groups))
         .agg(*moments("_distance"), F.expr(f"{ROUNDING_NOISE} * max(abs(_value)) AS noise"))
         .withColumn("spread", F.expr("if(spread > noise, spread, 0)"))
     )
-    return f_test(distances, by).withColumn("equal_variance", F.col("p_value") >= alpha)
+    tested = f_test(_with_every_factor(distances, factors, by), [*by, "factor"])
+    return tested.withColumn("equal_variance", F.col("p_value") >= alpha)
 
 
 def f_test(samples: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -141,73 +149,89 @@ def f_test(samples: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def mann_whitney_u(
-    df: DataFrame, value: str, in_first: str, by: Sequence[str] = (), alpha: float = ALPHA
+    df: DataFrame, value: str, factors: Sequence[str], by: Sequence[str] = (), alpha: float = ALPHA
 ) -> DataFrame:
-    """Rank test of the rows where ``in_first`` is true against the false ones.
+    """Rank test of the rows where a factor is true or 1 against those where it is false or 0.
 
     ``u`` counts the pairs in which the first sample's value is larger, and half of the equal ones. The
-    p-value is the normal approximation, corrected for ties and continuity. The result has ``by``, ``n1``,
-    ``n2``, ``u``, ``p_value`` and ``reject_null``.
+    result also has ``n1``, ``n2``, ``reject_null`` and the two-sided ``p_value``, which is the normal
+    approximation corrected for ties and continuity.
 
-    No pair is formed. Ties are counted first, and the distinct values are divided into consecutive slices.
-    Running totals count the wins within each slice, and then those of each slice over the lower ones.
+    No pair is formed, and all factors share one ranking. Ties are counted first, and the distinct values
+    are divided into consecutive slices. Running totals then count the wins within each slice, and those of
+    each slice over the lower ones.
     """
     keys = [quoted(name) for name in by]
-    tallies = _grouped_values(df, value, in_first, by).groupBy(*keys, "_value")
-    tallies = tallies.agg(
-        F.expr("count(_value) FILTER (WHERE _group) AS n1"),
-        F.expr("count(_value) FILTER (WHERE NOT _group) AS n2"),
+    suffixes = [f"_{place}" for place in range(len(factors))]
+    tallies, ties = [], []
+    for name, s in zip(map(quoted, factors), suffixes):
+        tallies.append(f"count(_value) FILTER (WHERE {name}) AS n1{s}")
+        tallies.append(f"count(_value) FILTER (WHERE NOT {name}) AS n2{s}")
+        ties.append(f"double(n1{s}) * n2{s} / 2 AS u{s}")
+        ties.append(f"(n1{s} + n2{s} - 1D) * (n1{s} + n2{s}) * (n1{s} + n2{s} + 1) AS ties{s}")
+        ties.append(f"bigint(n1{s} + n2{s} > 0) AS n_distinct{s}")
+    tied_runs = (
+        _two_samples(df, value, factors, by)
+        .groupBy(*keys, "_value")
+        .agg(*map(F.expr, tallies))
+        .repartitionByRange(*keys, "_value")
+        .withColumn("_slice", F.spark_partition_id())
+        # Left to itself, the window would hash the slices and give some tasks several of them.
+        .repartitionById(shuffle_partitions(df.sparkSession), "_slice")
+        .selectExpr("*", *ties)
     )
-    tied_runs = tallies.repartitionByRange(*keys, "_value").selectExpr(
-        "*",
-        "spark_partition_id() AS _slice",
-        "double(n1) * n2 / 2 AS u",
-        "pow(n1 + n2, 3) - (n1 + n2) AS ties",
-        "bigint(n1 + n2 > 0) AS n_distinct",
+    per_factor = sql_array(
+        f"struct({sql_string(name)} AS factor, {', '.join(f'{figure}{s} AS {figure}' for figure in _RUN)})"
+        for name, s in zip(factors, suffixes)
     )
-    totals = _join_runs(_join_runs(tied_runs, [*keys, "_slice"], "_value"), keys, "_slice")
+    slices = _join_runs(tied_runs, [*keys, "_slice"], "_value", suffixes)
+    slices = _with_every_factor(slices.selectExpr(*keys, "_slice", f"inline({per_factor})"), factors, by)
     variance = "double(n1) * n2 / 12 * (n1 + n2 + 1 - ties / (double(n1 + n2) * (n1 + n2 - 1)))"
     z = f"try_divide(abs(u - double(n1) * n2 / 2) - 0.5, sqrt({variance}))"
-    scored = totals.selectExpr("*", f"if(n1 > 0 AND n2 > 0 AND n_distinct > 1, {z}, NULL) AS z")
-    return with_decision(scored.select(*keys, "n1", "n2", "u", normal_two_sided("z").alias("p_value")), alpha)
+    tested = (
+        _join_runs(slices, [*keys, "factor"], "_slice", [""])
+        .selectExpr("*", f"if(n1 > 0 AND n2 > 0 AND n_distinct > 1, {z}, NULL) AS z")
+        .select(*keys, "factor", "n1", "n2", "u", normal_two_sided("z").alias("p_value"))
+    )
+    return with_decision(tested, alpha)
 
 
 def variance_guided_test(
-    df: DataFrame, value: str, in_first: str, by: Sequence[str], alpha: float = ALPHA
+    df: DataFrame, value: str, factors: Sequence[str], by: Sequence[str] = (), alpha: float = ALPHA
 ) -> DataFrame:
     """Compare two samples by the t-test where their variances are equal, and by ranks where they are not.
 
-    The result has ``by``, ``n1``, ``n2``, ``levene_p``, ``test``, ``statistic``, ``p_value`` and
-    ``reject_null``. Only the subsets that need the rank test pay for its shuffles.
+    The result has ``n1``, ``n2``, ``levene_p``, the chosen ``test``, its ``statistic`` and ``p_value``, and
+    ``reject_null``.
     """
-    keys = [quoted(name) for name in by]
-    summary = materialize(summarize(df, [value], [*by, in_first], MEDIAN))
-    checks = materialize(
-        levene_test(df, value, in_first, by, alpha, summary).selectExpr(
-            *keys,
-            "p_value AS levene_p",
-            "CASE equal_variance WHEN true THEN 'ttest' WHEN false THEN 'mann_whitney' END AS test",
-        )
-    )
+    keys = [*map(quoted, by), "factor"]
+    samples = (_two_samples(df, value, factors, by), "_value", factors, by, alpha)
+    outcomes = [
+        levene_test(*samples).selectExpr(*keys, "p_value AS levene_p", "equal_variance"),
+        ttest_two_sample(*samples).selectExpr(*keys, "n1", "n2", "t", "p_value AS t_p"),
+        mann_whitney_u(*samples).selectExpr(*keys, "u", "p_value AS u_p"),
+    ]
+    choice = "CASE equal_variance WHEN true THEN {} WHEN false THEN {} END AS {}".format
+    chosen = [choice("'ttest'", "'mann_whitney'", "test"), choice("t", "u", "statistic")]
+    tested = combine_by_key(outcomes, [*by, "factor"])
+    tested = tested.selectExpr(*keys, "n1", "n2", "levene_p", *chosen, choice("t_p", "u_p", "p_value"))
+    return with_decision(tested, alpha)
 
-    def rows_for(test: str) -> DataFrame:
-        return lookup(df, checks.filter(F.col("test") == test).select(*keys), by, "semi", match_nulls=True)
 
-    first = quoted(in_first)
-    parts = [
-        summary.selectExpr(*keys, f"if({first}, n, 0) AS n1", f"if(NOT {first}, n, 0) AS n2"),
-        checks,
-        ttest_two_sample(rows_for("ttest"), value, in_first, by).withColumnRenamed("t", "statistic"),
-        mann_whitney_u(rows_for("mann_whitney"), value, in_first, by).withColumnRenamed("u", "statistic"),
-    ]
-    figures = ("n1", "n2", "levene_p", "test", "statistic", "p_value")
-    return with_decision(union_all(parts).groupBy(*keys).agg(*(F.max(n).alias(n) for n in figures)), alpha)
+def _levels(df: DataFrame, value: str, factors: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Stack the factors. A skipped row only loses its value, so a subset of such rows is still reported."""
+    stacked = stack_factors(df.withColumn("_value", F.expr(sql_number(value))), factors, [*by, "_value"])
+    return stacked.withColumn("_value", F.expr("nvl2(level, _value, NULL)"))
+
+
+def _two_samples(df: DataFrame, value: str, factors: Sequence[str], by: Sequence[str]) -> DataFrame:
+    flags = [f"boolean({name}) AS {name}" for name in map(quoted, factors)]
+    return df.selectExpr(*map(quoted, by), f"{sql_number(value)} AS _value", *flags)
 
 
-def _grouped_values(df: DataFrame, value: str, group: str, by: Sequence[str]) -> DataFrame:
-    """Blank the value of a row that is to be skipped, so that a subset with only such rows still appears."""
-    number = f"nvl2({quoted(group)}, nanvl(double({quoted(value)}), NULL), NULL)"
-    return df.selectExpr(*map(quoted, by), f"{quoted(group)} AS _group", f"{number} AS _value")
+def _with_every_factor(totals: DataFrame, factors: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Add a blank row per factor, so that even an empty table is reported. It has no subsets to report."""
+    return totals if by else union_all([totals, local_table(totals.sparkSession, zip(factors), "factor string")])
 
 
 def _pool(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -223,13 +247,15 @@ def _pool(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _join_runs(runs: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+def _join_runs(runs: DataFrame, keys: Sequence[str], order: str, suffixes: Sequence[str]) -> DataFrame:
     """Merge consecutive runs of values. A run's first sample beats the second sample of all lower runs."""
-    placed = runs.selectExpr("*", f"sum(n2) {_over(keys, order)} - n2 AS n2_below")
-    sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("n1", "n2", "ties", "n_distinct")]
-    return placed.groupBy(*keys).agg(F.expr("coalesce(sum(u + double(n1) * n2_below), 0) AS u"), *sums)
+    below = [f"sum(n2{s}) {_over(keys, order)} - n2{s} AS n2_below{s}" for s in suffixes]
+    placed = runs.selectExpr("*", *below)
+    placed = placed.withColumns({f"u{s}": F.expr(f"u{s} + double(n1{s}) * n2_below{s}") for s in suffixes})
+    sums = [f"coalesce(sum({figure}{s}), 0) AS {figure}{s}" for s in suffixes for figure in _RUN]
+    return placed.groupBy(*keys).agg(*map(F.expr, sums))
 
 
 def _over(keys: Sequence[str], order: str | None = None) -> str:
     partition = f"PARTITION BY {', '.join(keys)}" if keys else ""
-    return f"OVER ({partition} ORDER BY {order})" if order else f"OVER ({partition})"
+    return f"OVER ({partition} ORDER BY {order} ROWS UNBOUNDED PRECEDING)" if order else f"OVER ({partition})"

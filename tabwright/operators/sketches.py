@@ -22,25 +22,18 @@ def approx_quartiles(
     """Give the exact ``n``, ``min`` and ``max``, and quartiles whose rank is off by ``rank_error`` at most."""
     # Twice the nominal accuracy leaves room for the error that merging sketches adds.
     accuracy = math.ceil(2 / rank_error)
-    figures = f"""count({{0}}) AS n, double(min({{0}})) AS min, double(max({{0}})) AS max,
-                  percentile_approx(double({{0}}), array(0.25, 0.5, 0.75), {accuracy}) AS quartiles"""
-    return _per_column(df, columns, figures, by).selectExpr(
-        *map(quoted, by),
-        "feature",
-        "n",
-        "min",
-        "quartiles[0] AS q1",
-        "quartiles[1] AS median",
-        "quartiles[2] AS q3",
-        "max",
-    )
+    figures = f"""count({{0}}) AS n, min({{0}}) AS min, max({{0}}) AS max,
+                  percentile_approx({{0}}, array(0.25, 0.5, 0.75), {accuracy}) AS quartiles"""
+    quartiles = ["quartiles[0] AS q1", "quartiles[1] AS median", "quartiles[2] AS q3"]
+    sketched = _per_column(df, columns, "double({0})", figures, by)
+    return sketched.selectExpr(*map(quoted, by), "feature", "n", "min", *quartiles, "max")
 
 
 def approx_distinct_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Give the exact ``n`` and ``has_null``, and an estimate ``n_distinct`` in which null is one value."""
     figures = f"""count({{0}}) AS n, count({{0}}) < count(*) AS has_null,
-                  hll_sketch_agg(nvl2({{0}}, xxhash64({{0}}), NULL), {DISTINCT_SKETCH_BITS}) AS sketch"""
-    return _per_column(df, columns, figures).selectExpr(
+                  hll_sketch_agg({{0}}, {DISTINCT_SKETCH_BITS}) AS sketch"""
+    return _per_column(df, columns, "nvl2({0}, xxhash64({0}), NULL)", figures).selectExpr(
         "feature", "n", "has_null", "least(hll_sketch_estimate(sketch), n) + int(has_null) AS n_distinct"
     )
 
@@ -52,10 +45,10 @@ def approx_most_frequent(df: DataFrame, columns: Sequence[str], error: float = 0
     """
     # The sketch's counts are off by at most 3.5 * n / tracked, and two such errors may add up.
     tracked = math.ceil(8 / error)
-    figures = f"""count({{0}}) AS n, double(min({{0}})) AS lowest,
-                  get(approx_top_k(double({{0}}), 1, {tracked}) FILTER (WHERE {{0}} IS NOT NULL), 0) AS top"""
+    figures = f"""count({{0}}) AS n, min({{0}}) AS lowest,
+                  get(approx_top_k({{0}}, 1, {tracked}) FILTER (WHERE {{0}} IS NOT NULL), 0) AS top"""
     # The sketch names no value when none stands out from its error; any value is then good enough.
-    return _per_column(df, columns, figures).selectExpr(
+    return _per_column(df, columns, "double({0})", figures).selectExpr(
         "feature",
         "n",
         "coalesce(top.item, lowest) AS value",
@@ -63,9 +56,16 @@ def approx_most_frequent(df: DataFrame, columns: Sequence[str], error: float = 0
     )
 
 
-def _per_column(df: DataFrame, columns: Sequence[str], figures: str, by: Sequence[str] = ()) -> DataFrame:
-    """Compute ``figures``, in which ``{0}`` stands for a column, for all columns in one aggregate."""
-    structs = sql_array(f"struct({figures.format(quoted(name))})" for name in columns)
-    totals = few_tasks_per_core(df).groupBy(*map(quoted, by)).agg(F.expr(structs).alias("_figures"))
-    long_form = totals.selectExpr(*map(quoted, by), "posexplode(_figures) AS (feature_no, _own)")
-    return long_form.select(*map(quoted, by), feature_name(columns), "_own.*")
+def _per_column(
+    df: DataFrame, columns: Sequence[str], conversion: str, figures: str, by: Sequence[str] = ()
+) -> DataFrame:
+    """Convert all columns and compute their figures in one aggregate. ``{0}`` stands for a column in both.
+
+    Sketch aggregates interpret their arguments, so the conversion is a compiled step of its own.
+    """
+    groups, names = [quoted(name) for name in by], [quoted(name) for name in columns]
+    converted = df.selectExpr(*groups, *(f"{conversion.format(name)} AS {name}" for name in names))
+    structs = sql_array(f"struct({figures.format(name)})" for name in names)
+    totals = few_tasks_per_core(converted).groupBy(*groups).agg(F.expr(structs).alias("_figures"))
+    long_form = totals.selectExpr(*groups, "posexplode(_figures) AS (feature_no, _own)")
+    return long_form.select(*groups, feature_name(columns), "_own.*")

@@ -14,7 +14,7 @@ from tabwright.operators.kmeans import fit_kmeans
 from tabwright.operators.outliers import fit_fences, list_outliers, remove_outliers, trim_sequentially
 from tabwright.operators.scaling import fit_ranges, min_max_scale
 from tabwright.operators.split import three_way_split
-from tabwright.plans.registry import job
+from tabwright.plans.registry import job, storing_job
 from tabwright.plans.summary import write_summary
 from tabwright.sources.catalog import CUSTOMERS, Catalog
 from tabwright.sources.output import JobOutput
@@ -27,7 +27,7 @@ INCOME_AND_SCORE = ("annual_income", "spending_score")
 SEGMENTS = 5
 
 
-@job
+@storing_job
 def customer_table_cached(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Load the customers through the query cache: stored as CSV on first use, and read from there."""
     return _cached_customers(spark, source, JobOutput(spark, output))
@@ -59,7 +59,7 @@ def remove_outliers_single(spark: SparkSession, source: str) -> DataFrame:
     return trimmed
 
 
-@job
+@storing_job
 def customer_training_sets(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Split the customers, encode gender and scale the numbers, with everything learned on train.
 
@@ -75,7 +75,7 @@ def customer_training_sets(spark: SparkSession, source: str, output: str | None
     return scaled.select(*split.rows.columns, dummies.as_array().alias("gender_dummies"), *SCALED_MEASURES)
 
 
-@job
+@storing_job
 def customer_segments(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Segment the customers into five groups by unscaled income and spending score.
 

@@ -14,7 +14,7 @@ from tabwright.operators.joins import lookup
 from tabwright.operators.kmeans import compare_with_labels, elbow_curve, fit_kmeans, fit_kmeans_for_each
 from tabwright.operators.reshape import union_all
 from tabwright.operators.scaling import fit_ranges, min_max_scale
-from tabwright.plans.registry import job
+from tabwright.plans.registry import job, storing_job
 from tabwright.sources.catalog import MEASUREMENTS, SPECIES, Catalog
 from tabwright.sources.csv import read_csv
 from tabwright.sources.output import JobOutput
@@ -44,7 +44,7 @@ def load_sample(spark: SparkSession, path: str) -> DataFrame:
     return flowers.withColumns({name: F.col(name).cast("double") for name in SIZES if name in flowers.columns})
 
 
-@job
+@storing_job
 def labelled_measurements(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Give every measurement its species name. The result is cached as CSV and later read from there."""
     cache = JobOutput(spark, output).cache()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from itertools import accumulate
 from operator import and_
@@ -9,18 +10,24 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.functions.scalars import null_count
+from tabwright.functions.scalars import all_of, null_count
 from tabwright.operators.frequencies import describe_categorical
 from tabwright.operators.impute import Strategy, impute
-from tabwright.operators.missing import is_dense_row, measure_completeness
+from tabwright.operators.missing import is_dense_row, measure_completeness, pack_presence
 from tabwright.operators.outliers import Fences, trim_sequentially
 from tabwright.operators.profile import STATISTICS
 from tabwright.operators.split import three_way_split
-from tabwright.plans.parcels.roll import CONTINUOUS_COLUMNS, DISCRETE_COLUMNS, HOME_SIZE
-from tabwright.plans.registry import job
-from tabwright.plans.sales.tables import SINGLE_FAMILY, count_sales_and_parcels, latest_sales
+from tabwright.plans.parcels.roll import (
+    CONTINUOUS_COLUMNS,
+    DISCRETE_COLUMNS,
+    HOME_SIZE,
+    located_parcels,
+    with_labels,
+)
+from tabwright.plans.registry import job, storing_job
+from tabwright.plans.sales.tables import SINGLE_FAMILY, count_sales_and_parcels, latest_per_parcel, latest_sales
 from tabwright.plans.summary import write_summary
-from tabwright.sources.catalog import Catalog
+from tabwright.sources.catalog import SALES, Catalog
 from tabwright.sources.output import JobOutput
 from tabwright.sources.scratch import local_table, stage
 
@@ -64,34 +71,41 @@ HOME_COLUMNS = (
 
 @dataclass(frozen=True)
 class HomeCleaning:
-    """The latest sales of single-unit homes, before and after cleaning, and what the cleaning learned."""
+    """The latest sales of single-unit homes, the filters that clean them, and what was learned for those."""
 
     candidates: DataFrame
-    homes: DataFrame
+    row_filters: list[Column]
     fences: list[Fences]
+    all_columns: list[str]
     dense_columns: list[str]
 
+    @property
+    def homes(self) -> DataFrame:
+        """The candidates that pass every filter."""
+        return self.candidates.filter(all_of(self.row_filters))
+
     @property
     def kept_columns(self) -> list[str]:
         """The columns of the cleaned table."""
         return [name for name in self.dense_columns if name not in UNFILLABLE_COLUMNS]
 
-    @property
-    def row_filters(self) -> list[Column]:
-        """The conditions that lead from ``candidates`` to ``homes``, in order."""
-        return [*(fence.inside() for fence in self.fences), is_dense_row(self.dense_columns, REQUIRED_SHARE)]
-
 
-def clean_homes(catalog: Catalog) -> HomeCleaning:
+def clean_homes(catalog: Catalog, needed: Sequence[str] | None = None) -> HomeCleaning:
     """Trim outliers in size and room counts, find the dense columns, and drop rows that are sparse in them.
 
-    The joins run once; every step after them is a filter on their staged result.
+    The join runs once, and every later step is a filter on its staged result. If only some columns are
+    ``needed`` afterwards, the parcel's others still count towards density but are not carried along.
     """
-    candidates = stage(latest_sales(catalog, SINGLE_UNIT_LAND_USES))
+    sales = latest_per_parcel(catalog.read(SALES))
+    parcels = with_labels(catalog, located_parcels(catalog, SINGLE_UNIT_LAND_USES))
+    carried = parcels.columns if needed is None else list(dict.fromkeys(["parcelid", *HOME_SIZE, *needed]))
+    candidates = stage(sales.join(pack_presence(parcels, carried), "parcelid"))
+    all_columns = list(dict.fromkeys([*sales.columns, *parcels.columns]))
+
     trimmed, fences = trim_sequentially(candidates, HOME_SIZE)
-    dense_columns = measure_completeness(trimmed).dense_columns(REQUIRED_SHARE)
-    homes = trimmed.filter(is_dense_row(dense_columns, REQUIRED_SHARE))
-    return HomeCleaning(candidates, homes, fences, dense_columns)
+    dense = measure_completeness(trimmed, all_columns, packed=parcels.columns).dense_columns(REQUIRED_SHARE)
+    dense_row = is_dense_row(dense, REQUIRED_SHARE, packed=parcels.columns)
+    return HomeCleaning(candidates, [*map(Fences.inside, fences), dense_row], fences, all_columns, dense)
 
 
 @job
@@ -105,7 +119,7 @@ def property_summary_report(spark: SparkSession, source: str, output: str | None
     return summary.selectExpr("feature", "data_type", "n_rows", *nulls, *STATISTICS)
 
 
-@job
+@storing_job
 def single_unit_homes(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Clean the latest sales down to ordinary single-unit homes without outliers or sparse data.
 
@@ -114,7 +128,7 @@ def single_unit_homes(spark: SparkSession, source: str, output: str | None = Non
     cleaning = clean_homes(Catalog(spark, source))
     results = JobOutput(spark, output)
     results.write("clean_homes", cleaning.homes.select(*cleaning.kept_columns))
-    dropped = [name for name in cleaning.homes.columns if name not in cleaning.kept_columns]
+    dropped = [name for name in cleaning.all_columns if name not in cleaning.kept_columns]
     results.report("clean_homes", {"fences": list(map(asdict, cleaning.fences)), "dropped_columns": dropped})
     return cleaning.homes.select(*HOME_COLUMNS)
 
@@ -123,11 +137,11 @@ def single_unit_homes(spark: SparkSession, source: str, output: str | None = Non
 def cleaning_stage_counts(spark: SparkSession, source: str) -> DataFrame:
     """Show how many rows and columns are left after each step of the home cleaning."""
     catalog = Catalog(spark, source)
-    cleaning = clean_homes(catalog)
+    cleaning = clean_homes(catalog, needed=())
     passed = [F.count_if(condition) for condition in accumulate(cleaning.row_filters, and_)]
     land_use, area, bedrooms, bathrooms, dense_rows = cleaning.candidates.agg(F.count("*"), *passed).first()
     joined, latest = count_sales_and_parcels(catalog)
-    every, dense, kept = map(len, (cleaning.homes.columns, cleaning.dense_columns, cleaning.kept_columns))
+    every, dense, kept = map(len, (cleaning.all_columns, cleaning.dense_columns, cleaning.kept_columns))
     stages = [
         ("joined", joined, every),
         ("latest", latest, every),
@@ -146,10 +160,11 @@ def cleaning_stage_counts(spark: SparkSession, source: str) -> DataFrame:
 @job
 def unfillable_column_summary(spark: SparkSession, source: str) -> DataFrame:
     """Describe, over the clean homes, the five columns that are dropped as too gappy, to check that choice."""
-    return describe_categorical(clean_homes(Catalog(spark, source)).homes, UNFILLABLE_COLUMNS)
+    cleaning = clean_homes(Catalog(spark, source), UNFILLABLE_COLUMNS)
+    return describe_categorical(cleaning.homes, UNFILLABLE_COLUMNS)
 
 
-@job
+@storing_job
 def property_training_sets(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Turn the raw sales and parcels into clean, imputed train, validate and test sets of homes.
 

@@ -16,8 +16,7 @@ from tabwright.operators.quantiles import summarize
 from tabwright.operators.reshape import stack_factors, union_all
 from tabwright.operators.split import SETS, three_way_split
 from tabwright.plans.parcels.roll import CODE_MARKERS
-from tabwright.plans.registry import job
-from tabwright.plans.sales.errors import with_every_factor
+from tabwright.plans.registry import job, storing_job
 from tabwright.plans.sales.tables import single_family_features
 from tabwright.sources.catalog import Catalog
 from tabwright.sources.output import JobOutput
@@ -56,7 +55,7 @@ def explore(catalog: Catalog) -> Exploration:
     return Exploration(split.rows.withColumn("outlier", is_outlier(fences)), split.sizes, complete_columns, fences)
 
 
-@job
+@storing_job
 def exploration_sets(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Split the single-family sales and mark their outliers, by fences learned on train.
 
@@ -87,31 +86,24 @@ def factor_test_report(spark: SparkSession, source: str, output: str | None = No
     sales, and amenities over the trimmed training sales. Writes ``error_boxes`` and ``error_histograms`` of
     the latter, to judge the tests' assumptions by.
     """
-    errors = _errors_by_factor(explore(Catalog(spark, source)).sales)
-    groups = ["factor", "level"]
-    summary = materialize(summarize(errors, ["logerror"], groups))
+    errors = stage(_errors_with_levels(explore(Catalog(spark, source)).sales))
+    amenities, groups = [*BY_MEANS, *BY_RANKS], ["factor", "level"]
+    stacked = stack_factors(errors, [_COUNTY_OF_ALL, COUNTY, *amenities], ["logerror"]).dropna()
+    summary = materialize(summarize(stacked, ["logerror"], groups))
 
     in_train = F.col("factor") != _COUNTY_OF_ALL
-    train, train_summary = errors.filter(in_train), summary.filter(in_train)
+    train, train_summary = stacked.filter(in_train), summary.filter(in_train)
     results = JobOutput(spark, output)
     results.write("error_boxes", box_stats(train, "logerror", groups, summary=train_summary))
     results.write("error_histograms", histogram(train, ["logerror"], groups, None, train_summary))
 
-    def samples(*factors: str) -> DataFrame:
-        rows = errors.filter(F.col("factor").isin(*factors)).withColumn("present", F.col("level") == 1)
-        return with_every_factor(rows, factors)
-
-    by = ["factor"]
-    everything = samples(_COUNTY_OF_ALL, *BY_MEANS, *BY_RANKS)
+    by_means = significance.ttest_two_sample(errors, "logerror", BY_MEANS)
+    by_ranks = significance.mann_whitney_u(errors, "logerror", BY_RANKS)
     tests = {
-        "levene": significance.levene_test(everything, "logerror", "level", by, summary=summary),
-        "anova": significance.anova_oneway(samples(_COUNTY_OF_ALL), "logerror", "level", by),
-        "ttest": significance.ttest_two_sample(samples(*BY_MEANS), "logerror", "present", by).selectExpr(
-            "*", "n1 + n2 AS n", "t AS statistic"
-        ),
-        "mann_whitney": significance.mann_whitney_u(samples(*BY_RANKS), "logerror", "present", by).selectExpr(
-            "*", "n1 + n2 AS n", "u AS statistic"
-        ),
+        "levene": significance.levene_test(errors, "logerror", [_COUNTY_OF_ALL, *amenities], summary=summary),
+        "anova": significance.anova_oneway(errors, "logerror", [_COUNTY_OF_ALL]),
+        "ttest": by_means.selectExpr("*", "n1 + n2 AS n", "t AS statistic"),
+        "mann_whitney": by_ranks.selectExpr("*", "n1 + n2 AS n", "u AS statistic"),
     }
     report = union_all(outcome.withColumn("test", F.lit(name)) for name, outcome in tests.items()).select(
         F.when(in_train, F.col("factor")).otherwise(COUNTY).alias("factor"),
@@ -124,14 +116,12 @@ def factor_test_report(spark: SparkSession, source: str, output: str | None = No
     return significance.with_decision(report)
 
 
-def _errors_by_factor(sales: DataFrame) -> DataFrame:
-    """Give each error once per factor whose groups it belongs to: ``logerror``, ``factor``, ``level``."""
+def _errors_with_levels(sales: DataFrame) -> DataFrame:
+    """Give each error its level of every factor, or null where it is not in that factor's population."""
     trains = F.expr("split = 'train' AND NOT outlier")
     levels = {
         _COUNTY_OF_ALL: F.col(COUNTY),
         COUNTY: F.when(trains, F.col(COUNTY)),
         **{n: F.when(trains & F.col(n).isin(0, 1), F.col(n).cast("long")) for n in (*BY_MEANS, *BY_RANKS)},
     }
-    narrow = stage(sales.select("logerror", *(level.alias(name) for name, level in levels.items())))
-    stacked = stack_factors(narrow, {name: F.col(name) for name in levels}, ["logerror"])
-    return stacked.filter("level IS NOT NULL")
+    return sales.select("logerror", *(level.alias(name) for name, level in levels.items()))

@@ -13,7 +13,6 @@ from tabwright.plans.parcels.roll import LOCATION
 from tabwright.plans.registry import job
 from tabwright.sources.catalog import Catalog
 from tabwright.sources.output import JobOutput
-from tabwright.sources.scratch import stage
 
 CLUSTER_COUNTS = range(2, 12)
 
@@ -53,5 +52,4 @@ def choose_cluster_count(spark: SparkSession, source: str, output: str | None =
 
 
 def _home_locations(spark: SparkSession, source: str) -> DataFrame:
-    # Staged, because telling a dense row takes all dense columns, and later passes need only three.
-    return stage(clean_homes(Catalog(spark, source)).homes.select("parcelid", *LOCATION))
+    return clean_homes(Catalog(spark, source), LOCATION).homes.select("parcelid", *LOCATION)

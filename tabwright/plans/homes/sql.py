@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from tabwright.plans.parcels.roll import CODE_LISTS
 from tabwright.plans.sales.sql import PROPERTY_LATEST_SALES_SQL, PROPERTY_WIDE_TABLE_SQL
-from tabwright.plans.sql_fragments import column_summary, column_types, each, long_form, trimmed
+from tabwright.plans.sql_fragments import column_summary, column_types, each, long_form, trimmed, values_of
 
 _TYPES = {
     **column_types("predictions_2017"),
@@ -56,5 +56,5 @@ UNION ALL SELECT 9, 'final', count(*),
 UNFILLABLE_COLUMN_SUMMARY_SQL = f"""{_CLEANING}
 SELECT feature, sum(frequency)::BIGINT AS n, count(v) AS n_distinct,
        first(v ORDER BY frequency DESC, v) AS top_value, nullif(max(frequency), 0) AS top_count
-FROM (SELECT feature, v, count(v) AS frequency FROM {long_form("homes", _UNFILLABLE, "VARCHAR")} GROUP BY ALL)
+FROM (SELECT feature, v, count(v) AS frequency FROM {values_of("homes", _UNFILLABLE, "VARCHAR")} GROUP BY ALL)
 GROUP BY feature"""

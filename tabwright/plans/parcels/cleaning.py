@@ -14,7 +14,7 @@ from tabwright.operators.encoding import fit_dummies
 from tabwright.operators.impute import Strategy, impute
 from tabwright.operators.outliers import count_outliers, fit_fences, screen_groups, trim_sequentially
 from tabwright.plans.parcels.roll import CONTINUOUS_COLUMNS, DISCRETE_COLUMNS, HOME_SIZE, with_labels
-from tabwright.plans.registry import job
+from tabwright.plans.registry import job, storing_job
 from tabwright.sources.catalog import PARCELS, Catalog
 from tabwright.sources.output import JobOutput
 from tabwright.sources.scratch import local_table
@@ -56,7 +56,7 @@ def remove_outliers_sequential(spark: SparkSession, source: str) -> DataFrame:
     return trimmed.select("parcelid", *HOME_SIZE)
 
 
-@job
+@storing_job
 def drop_sparse(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Drop the columns of the roll that are over half empty, then the rows that are.
 

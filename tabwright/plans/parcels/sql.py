@@ -12,16 +12,17 @@ from tabwright.plans.sql_fragments import (
     grid_counts,
     long_form,
     trimmed,
+    values_of,
 )
 
 _TYPES = column_types("properties_2017")
-_NUMBERS = long_form("properties_2017", [name for name, kind in _TYPES.items() if kind != "string"])
+_NUMBERS = values_of("properties_2017", [name for name, kind in _TYPES.items() if kind != "string"])
 _COLUMNS = column_summary("properties_2017", _TYPES)
 _DISCRETE = "calculatedbathnbr fullbathcnt regionidcity regionidzip yearbuilt censustractandblock".split()
 _CONTINUOUS = """calculatedfinishedsquarefeet finishedsquarefeet12 lotsizesquarefeet structuretaxvaluedollarcnt
     taxvaluedollarcnt landtaxvaluedollarcnt taxamount""".split()
 _LABELLED = "(SELECT * FROM properties_2017 LEFT JOIN propertylandusetype USING (propertylandusetypeid))"
-_TEXTS = long_form(_LABELLED, ["propertyzoningdesc", "taxdelinquencyflag", "propertylandusedesc"], "VARCHAR")
+_TEXTS = values_of(_LABELLED, ["propertyzoningdesc", "taxdelinquencyflag", "propertylandusedesc"], "VARCHAR")
 _TEXT_COUNTS = f"(SELECT feature, v AS value, nullif(count(v), 0) AS n FROM {_TEXTS} GROUP BY ALL)"
 _POINTS = "(SELECT * FROM properties_2017 WHERE longitude IS NOT NULL AND latitude IS NOT NULL)"
 
@@ -124,7 +125,7 @@ FROM (SELECT DISTINCT feature, v AS value
       FROM {long_form("properties_2017", ["fips", "regionidzip", "censustractandblock"], "BIGINT")})"""
 
 IQR_BOUNDS_SQL = f"""
-WITH numbers AS (SELECT feature, v FROM {long_form("properties_2017", ["bedroomcnt", "bathroomcnt", *_CONTINUOUS])}),
+WITH numbers AS {values_of("properties_2017", ["bedroomcnt", "bathroomcnt", *_CONTINUOUS])},
 bounds AS (SELECT feature, count(v) AS n, {QUARTILES}, {FENCES} FROM numbers GROUP BY feature)
 SELECT bounds.*, count(*) FILTER (WHERE v < lower_bound) AS n_below,
        count(*) FILTER (WHERE v > upper_bound) AS n_above

@@ -10,7 +10,7 @@ from tabwright.functions.scalars import all_filled, all_of, exceeds
 from tabwright.operators.charts import density_grid
 from tabwright.operators.kmeans import fit_kmeans
 from tabwright.operators.scaling import fit_ranges, min_max_scale
-from tabwright.plans.registry import job
+from tabwright.plans.registry import job, storing_job
 from tabwright.sources.catalog import POINT_LINES, Catalog
 from tabwright.sources.output import JobOutput
 from tabwright.sources.scratch import stage
@@ -48,7 +48,7 @@ def parse_points(lines: DataFrame) -> DataFrame:
     return points.withColumn("above_three", exceeds("col2", BAND_DIVIDE))
 
 
-@job
+@storing_job
 def point_file_ingest(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Read the spreadsheet's export into typed points, and give every line's status.
 

@@ -10,9 +10,16 @@ from pyspark.sql import DataFrame
 Job = TypeVar("Job", bound=Callable[..., DataFrame])
 
 JOBS: dict[str, Callable[..., DataFrame]] = {}
+SELF_STORING: set[str] = set()
 
 
 def job(function: Job) -> Job:
-    """Offer a function under its own name. The first line of its docstring is its help text."""
+    """Offer a function under its own name, with its docstring as help. The command line stores its result."""
     JOBS[function.__name__] = function
     return function
+
+
+def storing_job(function: Job) -> Job:
+    """Offer a function that writes its main result itself, so that the command line makes no second copy."""
+    SELF_STORING.add(function.__name__)
+    return job(function)

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.functions.scalars import exceeds, presence_flag
+from tabwright.functions.scalars import presence_flag
 from tabwright.operators import significance
 from tabwright.operators.charts import box_stats, histogram
 from tabwright.operators.joins import attach_statistics
-from tabwright.operators.reshape import stack_factors, union_all
+from tabwright.operators.reshape import combine_by_key, stack_factors
 from tabwright.operators.split import three_way_split
 from tabwright.plans.parcels.locations import fit_regions
 from tabwright.plans.parcels.roll import located_parcels
@@ -40,11 +40,6 @@ def zip_coded_errors(catalog: Catalog, sales: DataFrame, skewed_like: DataFrame
     return errors.select("id", "regionidzip", "logerror")
 
 
-def with_every_factor(errors: DataFrame, factors: Sequence[str]) -> DataFrame:
-    """Add an empty row per factor. Tests skip it, but then report a factor even if it has no sales."""
-    return union_all([errors, local_table(errors.sparkSession, zip(factors), "factor string")])
-
-
 @job
 def zip_error_screen(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Find the zip codes whose mean error differs significantly from the mean of the training sales.
@@ -79,37 +74,34 @@ def ttest_one_sample(spark: SparkSession, source: str) -> DataFrame:
 @job
 def anova_oneway(spark: SparkSession, source: str) -> DataFrame:
     """Test whether the mean error is the same across counties, across zip codes and across land uses."""
-    errors = _by_grouping(_errors(Catalog(spark, source), GROUPINGS))
-    return significance.anova_oneway(errors, "logerror", "level", by=["factor"])
+    return significance.anova_oneway(_errors(Catalog(spark, source), GROUPINGS), "logerror", GROUPINGS)
 
 
 @job
 def levene_test(spark: SparkSession, source: str) -> DataFrame:
     """Test whether the error's variance is the same across counties, zip codes and land uses."""
-    errors = _by_grouping(stage(_errors(Catalog(spark, source), GROUPINGS)))
-    return significance.levene_test(errors, "logerror", "level", by=["factor"])
+    return significance.levene_test(stage(_errors(Catalog(spark, source), GROUPINGS)), "logerror", GROUPINGS)
 
 
 @job
 def ttest_two_sample(spark: SparkSession, source: str) -> DataFrame:
     """Test whether homes with and without each amenity have the same mean error."""
-    errors = _by_amenity(_errors(Catalog(spark, source), list(AMENITIES.values())))
-    return significance.ttest_two_sample(with_every_factor(errors, AMENITIES), "logerror", "level", ["factor"])
+    errors = _errors(Catalog(spark, source), _amenity_flags())
+    return significance.ttest_two_sample(errors, "logerror", list(AMENITIES))
 
 
 @job
 def mann_whitney_u(spark: SparkSession, source: str) -> DataFrame:
     """Test by ranks whether errors differ between homes with and without each amenity."""
-    errors = _by_amenity(_errors(Catalog(spark, source), list(AMENITIES.values())))
-    return significance.mann_whitney_u(with_every_factor(errors, AMENITIES), "logerror", "level", ["factor"])
+    errors = _errors(Catalog(spark, source), _amenity_flags())
+    return significance.mann_whitney_u(errors, "logerror", list(AMENITIES))
 
 
 @job
 def variance_guided_tests(spark: SparkSession, source: str) -> DataFrame:
     """Test each amenity's effect in each county, by t-test or by ranks as the variances allow."""
-    errors = _errors(Catalog(spark, source), ["fips", *AMENITIES.values()]).filter("fips IS NOT NULL")
-    by_amenity = _by_amenity(stage(errors), keep=["fips"])
-    return significance.variance_guided_test(by_amenity, "logerror", "level", by=["fips", "factor"])
+    errors = stage(_errors(Catalog(spark, source), ["fips", *_amenity_flags()]).filter("fips IS NOT NULL"))
+    return significance.variance_guided_test(errors, "logerror", list(AMENITIES), by=["fips"])
 
 
 @job
@@ -119,15 +111,14 @@ def geo_cluster_error_test(spark: SparkSession, source: str) -> DataFrame:
     parcels = located_parcels(catalog)
     model = fit_regions(parcels)
     errors = with_parcel(_sales_with_error(catalog), model.assign(parcels).select("parcelid", "cluster"))
-    every_cluster = local_table(spark, zip(range(len(model.centres))), "cluster int")
-    regions = union_all([errors, every_cluster]).groupBy("cluster").agg(*significance.moments("logerror"))
-    regions = materialize(regions)
+    centres = [(cluster, *centre, 0) for cluster, centre in enumerate(model.centres)]
+    regions = [
+        local_table(spark, centres, "cluster int, centroid_longitude double, centroid_latitude double, n bigint"),
+        errors.groupBy("cluster").agg(*significance.moments("logerror")),
+    ]
+    regions = materialize(combine_by_key(regions, ["cluster"]))
     test = significance.f_test(regions).selectExpr("n AS n_total", "statistic", "p_value")
-    centre = model.centre_of("cluster")
-    described = regions.select(
-        "cluster", centre[0].alias("centroid_longitude"), centre[1].alias("centroid_latitude"), "n", "mean"
-    )
-    return significance.with_decision(attach_statistics(described, test, ()))
+    return significance.with_decision(attach_statistics(regions.drop("std", "spread"), test, ()))
 
 
 @job
@@ -141,9 +132,8 @@ def histogram_by_county(spark: SparkSession, source: str) -> DataFrame:
 @job
 def box_stats_by_factor(spark: SparkSession, source: str) -> DataFrame:
     """Give the error's box-plot figures for each county, and for homes with and without each amenity."""
-    errors = stage(_errors(Catalog(spark, source), ["fips", *AMENITIES.values()]))
-    flags = {name: presence_flag(count).cast("long") for name, count in AMENITIES.items()}
-    levels = _by_factor(errors, {"county": F.col("fips"), **flags}).filter("level IS NOT NULL")
+    errors = stage(_errors(Catalog(spark, source), [F.col("fips").alias("county"), *_amenity_flags()]))
+    levels = stack_factors(errors, ["county", *AMENITIES], ["logerror"]).filter("level IS NOT NULL")
     return box_stats(levels, "logerror", by=["factor", "level"])
 
 
@@ -151,18 +141,11 @@ def _sales_with_error(catalog: Catalog) -> DataFrame:
     return catalog.read(SALES).filter("logerror IS NOT NULL")
 
 
-def _errors(catalog: Catalog, parcel_columns: Sequence[str]) -> DataFrame:
-    parcels = catalog.read(PARCELS).select("parcelid", *parcel_columns)
-    return with_parcel(_sales_with_error(catalog), parcels).select("logerror", *parcel_columns)
-
-
-def _by_factor(errors: DataFrame, factors: Mapping[str, Column], keep: Sequence[str] = ()) -> DataFrame:
-    return stack_factors(errors, factors, ["logerror", *keep])
-
-
-def _by_grouping(errors: DataFrame) -> DataFrame:
-    return with_every_factor(_by_factor(errors, {name: F.col(name) for name in GROUPINGS}), GROUPINGS)
+def _errors(catalog: Catalog, traits: Sequence[str | Column]) -> DataFrame:
+    """Return the ``logerror`` of each sale that has one and is on the roll, with traits of its parcel."""
+    parcels = catalog.read(PARCELS).select("parcelid", *traits)
+    return with_parcel(_sales_with_error(catalog), parcels).select("logerror", *parcels.columns[1:])
 
 
-def _by_amenity(errors: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    return _by_factor(errors, {name: exceeds(count, 0) for name, count in AMENITIES.items()}, keep)
+def _amenity_flags() -> list[Column]:
+    return [presence_flag(count).cast("long").alias(name) for name, count in AMENITIES.items()]

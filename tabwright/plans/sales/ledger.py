@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.plans.registry import job
+from tabwright.plans.registry import storing_job
 from tabwright.plans.sales.tables import latest_per_parcel
 from tabwright.sources.catalog import SALES, Catalog
 from tabwright.sources.keyed_table import KeyedTable
@@ -44,7 +44,7 @@ class SalesLedger:
         return sales.dropDuplicates(["id"])
 
 
-@job
+@storing_job
 def merge_sales_batch(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Merge the sales in ``source`` into the stored table of latest sales in ``output``, and return it."""
     ledger = SalesLedger(JobOutput(spark, output))

@@ -12,7 +12,7 @@ from tabwright.operators import split as splitting
 from tabwright.operators.outliers import fit_fences, remove_outliers
 from tabwright.operators.scaling import fit_ranges, min_max_scale
 from tabwright.plans.parcels.roll import HOME_SIZE
-from tabwright.plans.registry import job
+from tabwright.plans.registry import job, storing_job
 from tabwright.plans.sales.tables import sales_with, with_parcel
 from tabwright.sources.catalog import PARCELS, SALES, Catalog
 from tabwright.sources.output import JobOutput
@@ -40,7 +40,7 @@ def three_way_split(
     return split.rows
 
 
-@job
+@storing_job
 def feature_target_split(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Split the sales three ways and deliver features and target apart, so that the target cannot leak.
 

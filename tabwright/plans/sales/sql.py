@@ -13,24 +13,29 @@ _SALES = """(SELECT sale.*, parcel.* EXCLUDE (id, parcelid),
              FROM predictions_2017 sale JOIN properties_2017 parcel ON sale.parcelid = parcel.parcelid)"""
 _TRAIN = f"(SELECT * FROM {_SALES} WHERE is_train)"
 _ERRORS = f"(SELECT *, logerror AS v FROM {_SALES} WHERE logerror IS NOT NULL)"
-_BY_GROUPING = f"""(SELECT v, unnest(['fips', 'regionidzip', 'propertylandusetypeid']) AS factor,
-                           unnest([fips, regionidzip, propertylandusetypeid]) AS level FROM {_ERRORS})"""
-_BY_AMENITY = f"""(SELECT v, fips, unnest(['garage', 'pool', 'hot_tub', 'fireplace']) AS factor,
-                          coalesce(unnest([garagecarcnt, poolcnt, hashottuborspa, fireplacecnt]) > 0, false)
-                              AS level
-                   FROM {_ERRORS})"""
+_GROUPINGS = "unnest(['fips', 'regionidzip', 'propertylandusetypeid']) AS factor"
+_AMENITIES = "unnest(['garage', 'pool', 'hot_tub', 'fireplace']) AS factor"
+_BY_GROUPING = f"""(
+    SELECT v, {_GROUPINGS}, unnest([fips, regionidzip, propertylandusetypeid]) AS level FROM {_ERRORS}
+    UNION ALL BY NAME SELECT {_GROUPINGS})"""
+_BY_AMENITY = f"""(
+    SELECT v, fips, {_AMENITIES},
+           coalesce(unnest([garagecarcnt, poolcnt, hashottuborspa, fireplacecnt]) > 0, false) AS level
+    FROM {_ERRORS}
+    UNION ALL BY NAME SELECT {_AMENITIES})"""
 
 
 def _f_test(errors: str, keys: str) -> str:
+    between, within = "sum(pow(own_mean - mean, 2))", "sum(pow(v - own_mean, 2))"
     return f"""(
     SELECT *, {f_tail("statistic", "n_groups - 1", "n - n_groups")} AS p_value
-    FROM (SELECT {keys}, count(*) AS n, count(DISTINCT level) AS n_groups,
+    FROM (SELECT {keys}, count(v) AS n, count(DISTINCT level) AS n_groups,
                  if(n_groups > 1 AND bool_or(varies),
-                    (sum(pow(own_mean - mean, 2)) / (n_groups - 1)) / (sum(pow(v - own_mean, 2)) / (n - n_groups)),
-                    NULL) AS statistic
+                    ({between} / (n_groups - 1)) / ({within} / (n - n_groups)), NULL) AS statistic
           FROM (SELECT *, avg(v) OVER own AS own_mean, avg(v) OVER (PARTITION BY {keys}) AS mean,
                        max(v) OVER own - min(v) OVER own > 1e-14 AS varies
-                FROM {errors} WHERE level IS NOT NULL WINDOW own AS (PARTITION BY {keys}, level))
+                FROM (SELECT * REPLACE (if(level IS NULL, NULL, v) AS v) FROM {errors})
+                WINDOW own AS (PARTITION BY {keys}, level))
           GROUP BY {keys}))"""
 
 
@@ -44,7 +49,7 @@ def _t_test(keys: str) -> str:
     SELECT *, {f_tail("t * t", "1", "n1 + n2 - 2")} AS p_value
     FROM (SELECT {keys}, count(*) FILTER (level) AS n1, count(*) FILTER (NOT level) AS n2,
                  avg(v) FILTER (level) AS mean1, avg(v) FILTER (NOT level) AS mean2,
-                 if(count(DISTINCT (level, v)) > 2,
+                 if(count(DISTINCT (level, v)) FILTER (v IS NOT NULL) > 2,
                     (mean1 - mean2) / sqrt(sum(pow(v - own_mean, 2)) / (n1 + n2 - 2) * (1 / n1 + 1 / n2)),
                     NULL) AS t
           FROM (SELECT *, avg(v) OVER (PARTITION BY {keys}, level) AS own_mean FROM {_BY_AMENITY})
@@ -53,12 +58,13 @@ def _t_test(keys: str) -> str:
 
 def _rank_test(keys: str) -> str:
     return f"""(
-    SELECT * EXCLUDE (z), {normal_tails("z")} AS p_value
+    SELECT * EXCLUDE (ties, z), {normal_tails("z")} AS p_value
     FROM (SELECT {keys}, count(*) FILTER (level) AS n1, count(*) FILTER (NOT level) AS n2,
                  coalesce(sum(lowest_rank + (tied - 1) / 2) FILTER (level), 0) - n1 * (n1 + 1) / 2 AS u,
+                 sum(tied * tied - 1) FILTER (v IS NOT NULL) AS ties,
                  if(n1 * n2 > 0 AND min(v) < max(v),
                     (abs(u - n1 * n2 / 2) - 0.5)
-                    / sqrt(n1 * n2 / 12 * (count(*) + 1 - sum(tied * tied - 1) / (count(*) * (count(*) - 1)))),
+                    / sqrt(n1 * n2 / 12 * (n1 + n2 + 1 - ties / ((n1 + n2) * (n1 + n2 - 1)))),
                     NULL) AS z
           FROM (SELECT *, rank() OVER (PARTITION BY {keys} ORDER BY v) AS lowest_rank,
                        count(*) OVER (PARTITION BY {keys}, v) AS tied FROM {_BY_AMENITY})
@@ -154,7 +160,7 @@ SELECT fips, bin::INT AS bin, lo + bin * (hi - lo) / b AS bin_start,
 FROM (SELECT *, unnest(range(b)) AS bin FROM axes) LEFT JOIN counts USING (fips, bin)"""
 
 BOX_STATS_BY_FACTOR_SQL = f"""
-WITH errors AS (SELECT factor, level::BIGINT AS level, v FROM {_BY_AMENITY}
+WITH errors AS (SELECT factor, level::BIGINT AS level, v FROM {_BY_AMENITY} WHERE v IS NOT NULL
                 UNION ALL SELECT 'county', fips, v FROM {_ERRORS} WHERE fips IS NOT NULL),
 boxes AS (SELECT factor, level, count(*) AS n, {QUARTILES}, {FENCES} FROM errors GROUP BY factor, level)
 SELECT factor, level, n, q1, median, q3, least(q1, min(v) FILTER (v >= lower_bound)) AS whisker_low,

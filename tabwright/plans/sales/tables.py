@@ -13,7 +13,7 @@ from tabwright.operators.impute import fill_constant
 from tabwright.operators.joins import lookup
 from tabwright.operators.ordering import latest_per_key, number_rows
 from tabwright.plans.parcels.roll import LOCATION, located_parcels, with_labels
-from tabwright.plans.registry import job
+from tabwright.plans.registry import job, storing_job
 from tabwright.sources.catalog import PARCELS, SALES, Catalog
 from tabwright.sources.output import JobOutput
 
@@ -68,9 +68,9 @@ def analysis_table(catalog: Catalog, land_uses: Sequence[str] | None = None) ->
     return with_labels(catalog, with_parcel(catalog.read(SALES), located_parcels(catalog, land_uses)))
 
 
-def latest_sales(catalog: Catalog, land_uses: Sequence[str] | None = None) -> DataFrame:
+def latest_sales(catalog: Catalog) -> DataFrame:
     """Return the rows of the analysis table that are their parcel's latest sale."""
-    return _widen_evenly(catalog, latest_per_parcel(catalog.read(SALES)), land_uses)
+    return _widen_evenly(catalog, latest_per_parcel(catalog.read(SALES)))
 
 
 def count_sales_and_parcels(catalog: Catalog) -> tuple[int, int]:
@@ -88,7 +88,7 @@ def single_family_features(catalog: Catalog) -> DataFrame:
     return filled.withColumns({flag: presence_flag(count) for flag, count in PRESENCE_FLAGS.items()})
 
 
-@job
+@storing_job
 def property_wide_table(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Build the analysis table: every sale of a located parcel, with its attributes and labels.
 
@@ -98,7 +98,7 @@ def property_wide_table(spark: SparkSession, source: str, output: str | None = N
     return JobOutput(spark, output).write("analysis_table", table, check=_require_coordinates)
 
 
-@job
+@storing_job
 def property_csv_cache(
     spark: SparkSession, source: str, output: str | None = None, *, cached: bool = False
 ) -> DataFrame:
@@ -140,11 +140,9 @@ def sales_sorted_by_date(spark: SparkSession, source: str) -> DataFrame:
     return numbered.select("row_no", *sales.columns)
 
 
-def _widen_evenly(
-    catalog: Catalog, sales: DataFrame, land_uses: Sequence[str] | None = None
-) -> DataFrame:
+def _widen_evenly(catalog: Catalog, sales: DataFrame) -> DataFrame:
     """Widen sales that have no hot parcel, for which a plain join is balanced."""
-    parcels = located_parcels(catalog, land_uses)
+    parcels = located_parcels(catalog)
     joined = sales.join(parcels, "parcelid").select(*sales.columns, *parcels.drop("parcelid").columns)
     return with_labels(catalog, joined)
 

@@ -5,7 +5,7 @@ No job runs that SQL. It is a second, plain statement of each result, which the
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from tabwright.sources.catalog import SCHEMAS
 
@@ -31,6 +31,12 @@ def long_form(table: str, columns: Iterable[str], as_type: str = "DOUBLE") -> st
     return f"({selects})"
 
 
+def values_of(table: str, columns: Sequence[str], as_type: str = "DOUBLE") -> str:
+    """A subquery with ``feature`` and ``v``, in which every column occurs even if the table is empty."""
+    names = each("'{0}'", columns)
+    return f"(SELECT feature, v FROM {long_form(table, columns, as_type)} UNION ALL SELECT unnest([{names}]), NULL)"
+
+
 def fences(table: str, column: str) -> str:
     """A subquery with one row: the quartiles and fences of a column."""
     return f"(SELECT {QUARTILES}, {FENCES} FROM (SELECT {column}::DOUBLE AS v FROM {table}))"

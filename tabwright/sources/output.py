@@ -42,6 +42,7 @@ class JobOutput:
         """Store a table in place of an earlier one, and return the stored rows."""
         table = self.table(name)
         table.replace(df, partition_by=partition_by, check=check)
+        logger.info("Wrote %s", self.path(name))
         return table.read()
 
     def report(self, name: str, figures: dict[str, Any]) -> None:

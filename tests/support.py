@@ -9,11 +9,12 @@ from typing import Any
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from tabwright.plans.sql_fragments import column_types
+from tabwright.plans.sql_fragments import column_types, f_tail
 from tabwright.sources.catalog import SCHEMAS
 
 _ARROW_TYPES = {"bigint": pa.int64(), "double": pa.float64(), "string": pa.string(), "date": pa.date32()}
@@ -29,6 +30,12 @@ def duckdb_over(source: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def frame_of(sql: str, source: str) -> pd.DataFrame:
+    """Return DuckDB's result as a pandas frame, converted the way that ``toPandas`` converts."""
+    with duckdb_over(source) as connection:
+        return connection.sql(sql).to_arrow_table().to_pandas()
+
+
 def assert_matches_sql(result: DataFrame, sql: str, source: str) -> None:
     """Assert that a result has the columns, types and rows that DuckDB gives for the SQL."""
     with duckdb_over(source) as connection:
@@ -88,6 +95,55 @@ def best_inertia(points: np.ndarray, k: int, runs: int = 10) -> float:
     return best
 
 
+def assert_good_clusters(
+    frame: pd.DataFrame, features: Sequence[str], centres: np.ndarray, k: int, slack: float
+) -> None:
+    """Assert that each row's ``cluster`` and centre are the nearest of ``k`` nearly optimal ones."""
+    points = frame[list(features)].to_numpy(float)
+    listed = np.unique(np.column_stack([frame.cluster, centres]), axis=0)
+    assert list(listed[:, 0]) == list(range(k))
+    distances = squared_distances(points, listed[:, 1:])
+    assert list(distances.argmin(axis=1)) == list(frame.cluster)
+    assert distances.min(axis=1).sum() <= (1 + slack) * best_inertia(points, k)
+
+
+def assert_good_elbow_curve(curve: DataFrame, points: np.ndarray, ks: Iterable[int], slack: float) -> None:
+    """Assert that each row lists ``k`` nearly optimal centres in ascending order, with their exact inertia."""
+    rows = rows_of(curve)
+    assert [row[0] for row in rows] == list(ks)
+    for k, n, inertia, centres in rows:
+        assert (n, len(centres), centres) == (len(points), k, sorted(centres))
+        assert math.isclose(inertia, squared_distances(points, centres).min(axis=1).sum())
+        assert inertia <= (1 + slack) * best_inertia(points, k)
+
+
+def assert_split_sizes(splits: pd.Series) -> dict[str, int]:
+    """Assert that a fifth of the rows are test and 30% of the rest validate, rounded up. Return the sizes."""
+    test = -(-len(splits) // 5)
+    validate = -(-3 * (len(splits) - test) // 10)
+    sizes = {"train": len(splits) - test - validate, "validate": validate, "test": test}
+    assert splits.value_counts().to_dict() == sizes
+    return sizes
+
+
+def f_statistic(groups: Sequence[pd.Series]) -> float:
+    """Return the F of a one-way analysis of variance, straight from its definition."""
+    pooled = pd.concat(groups)
+    between = sum(len(group) * (group.mean() - pooled.mean()) ** 2 for group in groups)
+    within = sum(((group - group.mean()) ** 2).sum() for group in groups)
+    return (between / (len(groups) - 1)) / (within / (len(pooled) - len(groups)))
+
+
+def f_p_value(f: float, d1: int, d2: int) -> float:
+    """Return the upper tail of the F distribution, summed as a series."""
+    return duckdb.sql(f"SELECT {f_tail(f'{f}::DOUBLE', str(d1), str(d2))}").fetchall()[0][0]
+
+
+def stopping(df: DataFrame, condition: str) -> DataFrame:
+    """Return a table whose computation fails, with the message "stopped", at a row that meets the condition."""
+    return df.filter(f"if({condition}, raise_error('stopped'), true)")
+
+
 def physical_plan(df: DataFrame) -> str:
     """Return the plan that Spark starts out with."""
     return df._jdf.queryExecution().executedPlan().toString()
