@@ -19,10 +19,11 @@ from tabwright.operators.columns import normalize_column_names
 from tabwright.operators.missing import nan_to_null
 from tabwright.plans.registry import JOBS, SELF_STORING
 from tabwright.session import build_session
-from tabwright.sources.catalog import Catalog
+from tabwright.sources.catalog import SCHEMAS, Catalog
 from tabwright.sources.csv import read_csv
 from tabwright.sources.database import Database
 from tabwright.sources.output import JobOutput
+from tabwright.sources.snapshot import take_snapshot
 from tabwright.streaming import parcels, sales
 from tabwright.streaming.runtime import Feed, RunningJob
 
@@ -47,7 +48,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """Offer every batch job, every stream and the two loaders as a command."""
+    """Offer every batch job, every stream and the loaders as a command."""
     parser = argparse.ArgumentParser(prog="tabwright", description="Prepare, test and cluster large tables.")
     commands = parser.add_subparsers(required=True, metavar="JOB", dest="job")
 
@@ -66,7 +67,8 @@ def build_parser() -> argparse.ArgumentParser:
         _add_job_arguments(add_command(name, job, partial(_run_job, job)), job)
     for stream in STREAMS:
         _add_stream_arguments(add_command(stream.__name__, stream, partial(_run_stream, stream)), stream)
-    _add_database_arguments(add_command("load_query", _load_query, _load_query))
+    _add_snapshot_arguments(add_command("load_tables", _load_tables, _load_tables))
+    _add_query_arguments(add_command("load_query", _load_query, _load_query))
     _add_csv_arguments(add_command("load_csv", _load_csv, _load_csv))
     return parser
 
@@ -114,19 +116,35 @@ def _run_stream(stream: Callable[..., RunningJob], spark: SparkSession, argument
 def _add_database_arguments(command: argparse.ArgumentParser) -> None:
     command.add_argument("--url", required=True, help="JDBC address of the database")
     command.add_argument("--user", help=f"the password is read from ${PASSWORD_VARIABLE}")
+    command.add_argument("--connections", type=int, default=8, help="default: 8")
+
+
+def _database(spark: SparkSession, arguments: argparse.Namespace, partition_column: str | None = None) -> Database:
+    password = os.environ.get(PASSWORD_VARIABLE)
+    return Database(spark, arguments.url, arguments.user, password, partition_column, arguments.connections)
+
+
+def _add_snapshot_arguments(command: argparse.ArgumentParser) -> None:
+    _add_database_arguments(command)
+    command.add_argument("--tables", required=True, nargs="+", choices=SCHEMAS, metavar="TABLE", help="%(choices)s")
+
+
+def _load_tables(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Copy source tables from a SQL database into a folder that jobs can take as their source."""
+    take_snapshot(_database(spark, arguments), arguments.tables, arguments.output)
+
+
+def _add_query_arguments(command: argparse.ArgumentParser) -> None:
+    _add_database_arguments(command)
     command.add_argument("--query", required=True, help="SQL for the database to evaluate")
     command.add_argument("--partition-column", help="whole-number or date column to divide the read by")
-    command.add_argument("--connections", type=int, default=8, help="default: 8")
     command.add_argument("--table", required=True, help="name to store the result under")
 
 
 def _load_query(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Store the result of a query on a SQL database."""
-    password = os.environ.get(PASSWORD_VARIABLE)
-    database = Database(
-        spark, arguments.url, arguments.user, password, arguments.partition_column, arguments.connections
-    )
-    JobOutput(spark, arguments.output).write(arguments.table, database.query(arguments.query))
+    result = _database(spark, arguments, arguments.partition_column).query(arguments.query)
+    JobOutput(spark, arguments.output).write(arguments.table, result)
 
 
 def _add_csv_arguments(command: argparse.ArgumentParser) -> None:

@@ -30,9 +30,10 @@ from tabwright.sources.scratch import materialize
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 MEDIAN = {"median": 0.5}
 
-# First-pass ranges are 1/200 wide in the natural logarithm, so all doubles fall into under 600,000.
-RANGES_PER_LOG_UNIT = 200
+# First-pass ranges are 1/32 wide in the natural logarithm, so all doubles fall into under 100,000.
+RANGES_PER_LOG_UNIT = 32
 PIECES_PER_RANGE = 16_384
+# The most values of one range that are sorted in memory.
 MAX_SORTED_VALUES = 50_000
 
 _MOMENTS = ("n_rows", "n", "mean", "std", "min", "max")
@@ -67,11 +68,10 @@ def summarize(
         parts.append(inside.select(*values.keys, "search_no", "value"))
     if not by:
         parts.append(feature_numbers(df.sparkSession, columns).selectExpr("*", "0L AS n_rows", "0L AS n"))
-    answers = [F.expr(_final_answer(number)).alias(name) for number, name in enumerate(quantiles)]
-    moments = [F.expr(f"max({name}) AS {name}") for name in _MOMENTS]
-    summary = union_all(parts).groupBy(*values.keys).agg(*moments, *answers)
+    summary = _finish(union_all(parts), values.keys, len(quantiles))
     groups = [F.col(key).alias(name) for key, name in zip(values.keys, by)]
-    return summary.select(*groups, feature_name(columns), *_MOMENTS, *map(quoted, quantiles))
+    answers = [F.col(f"answer_{search_no}").alias(name) for search_no, name in enumerate(quantiles)]
+    return summary.select(*groups, feature_name(columns), *_MOMENTS, *answers)
 
 
 class _Values:
@@ -160,12 +160,17 @@ def _descend(ranges: DataFrame, keep: Sequence[str]) -> DataFrame:
     )
 
 
-def _final_answer(search_no: int) -> str:
-    """Aggregate to a search's known answer, or else read it off the sorted values of its range."""
-    own = f"FILTER (WHERE search_no = {search_no})"
-    ordered, position = f"sort_array(collect_list(value) {own})", f"max(position) {own}"
-    lower, upper = (f"get({ordered}, int({position}) + {step})" for step in (0, 1))
-    return f"coalesce(max(answer) {own}, {_between(lower, upper, f'{position} % 1')})"
+def _finish(parts: DataFrame, keys: Sequence[str], n_searches: int) -> DataFrame:
+    """Give one row per key. A search without an answer reads it off the sorted values of its range."""
+    gathered, answers = [f"max({name}) AS {name}" for name in _MOMENTS], []
+    for no in range(n_searches):
+        own = f"FILTER (WHERE search_no = {no})"
+        gathered.append(f"max(answer) {own} AS known_{no}")
+        gathered.append(f"max(position) {own} AS position_{no}")
+        gathered.append(f"sort_array(collect_list(value) {own}) AS values_{no}")
+        lower, upper = (f"get(values_{no}, int(position_{no}) + {step})" for step in (0, 1))
+        answers.append(f"coalesce(known_{no}, {_between(lower, upper, f'position_{no} % 1')}) AS answer_{no}")
+    return parts.groupBy(*keys).agg(*map(F.expr, gathered)).selectExpr(*keys, *_MOMENTS, *answers)
 
 
 def _between(lower: str, upper: str, fraction: str) -> str:

@@ -60,38 +60,40 @@ def draw_sample(points: DataFrame, axes: Sequence[str], spread: Spread, seed: in
 def starting_centres(sample: np.ndarray, k: int, restarts: int, seed: int) -> list[list[float]]:
     """Return the best centres that ``restarts`` k-means++ runs find on the sample."""
     origin = sample[:, :-1].mean(axis=0)
-    points, weights = np.ascontiguousarray((sample[:, :-1] - origin).T), sample[:, -1]
+    points, weights = np.ascontiguousarray((sample[:, :-1] - origin).T), sample[:, -1].copy()
     random = np.random.default_rng([seed, k])
     runs = [_settle(points, weights, _spread_out(points, weights, k, random)) for _ in range(restarts)]
-    return (min(runs, key=lambda run: run[0])[1] + origin).tolist()
+    best = min(runs, key=lambda centres: _distances(points, centres).min(axis=0) @ weights)
+    return (best + origin).tolist()
 
 
 def _spread_out(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
     """Greedy k-means++ (Arthur and Vassilvitskii, 2007): add the best of a few far-off points each time."""
-    centres, nearest, odds = [], np.full(len(weights), np.inf), weights
-    while len(centres) < k and odds.sum() > 0:
+    centres, nearest, odds = [], np.full(len(weights), np.inf), np.cumsum(weights)
+    while len(centres) < k and odds[-1] > 0:
         tries = 2 + int(math.log(k)) if centres else 1
-        candidates = points.T[random.choice(len(weights), tries, p=odds / odds.sum())]
+        candidates = points.T[np.searchsorted(odds, random.uniform(0, odds[-1], tries))]
         outcomes = np.minimum(nearest, _distances(points, candidates))
-        best = np.argmin((outcomes * weights).sum(axis=1))
+        best = np.argmin(outcomes @ weights)
         centres.append(candidates[best])
-        nearest, odds = outcomes[best], outcomes[best] * weights
+        nearest, odds = outcomes[best], np.cumsum(outcomes[best] * weights)
     return np.array(centres)
 
 
-def _settle(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> tuple[float, np.ndarray]:
-    """Run Lloyd's algorithm until the cost stops falling. Return the cost and the centres."""
-    cost = np.inf
+def _settle(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Run Lloyd's algorithm until the cost stops falling."""
+    weighted = np.column_stack([points.T * weights[:, None], weights])
+    squares, cost = (points**2).sum(axis=0) @ weights, np.inf
     for _ in range(MAX_SAMPLE_ITERATIONS):
-        distances = _distances(points, centres)
-        previous, cost = cost, (distances.min(axis=0) * weights).sum()
+        # The squared distance less the point's own square, which is the same for every centre.
+        scores = (centres**2).sum(axis=1, keepdims=True) - (2 * centres) @ points
+        lowest = scores.min(axis=0)
+        previous, cost = cost, lowest @ weights + squares
         if cost >= previous * (1 - SAMPLE_TOLERANCE):
             break
-        owners = distances.argmin(axis=0)
-        masses = np.bincount(owners, weights, len(centres))[:, None]
-        sums = np.column_stack([np.bincount(owners, axis * weights, len(centres)) for axis in points])
-        centres = np.divide(sums, masses, out=centres.copy(), where=masses > 0)
-    return cost, centres
+        totals = (scores == lowest).astype(float) @ weighted
+        centres = np.divide(totals[:, :-1], totals[:, -1:], out=centres.copy(), where=totals[:, -1:] > 0)
+    return centres
 
 
 def _distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:

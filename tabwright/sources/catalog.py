@@ -52,7 +52,7 @@ class Catalog:
 
     def read(self, table: str) -> DataFrame:
         """Return a table with its declared schema."""
-        return self.spark.read.schema(SCHEMAS[table]).parquet(self._path(table))
+        return self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
 
     def query(self, sql: str) -> DataFrame:
         """Run Spark SQL in which tables are named in braces, as in ``SELECT * FROM {species}``."""
@@ -60,10 +60,11 @@ class Catalog:
 
     def check_columns(self, table: str) -> None:
         """Fail if the files lack a declared column, which Spark would silently read as nulls."""
-        stored = self.spark.read.parquet(self._path(table)).columns
+        stored = self.spark.read.parquet(self.path(table)).columns
         missing = [name for name in self.read(table).columns if name not in stored]
         if missing:
             raise ValueError(f"Table {table} lacks the columns {missing}")
 
-    def _path(self, table: str) -> str:
+    def path(self, table: str) -> str:
+        """Return where a table lies."""
         return join_path(self.address, f"{table}.parquet")

@@ -13,6 +13,12 @@ def join_path(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Tell whether a file or folder is there."""
+    file_system, path = _open(spark, location)
+    return file_system.exists(path)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Return the names in a folder; none if it does not exist."""
     file_system, path = _open(spark, folder)

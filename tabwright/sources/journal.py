@@ -8,7 +8,7 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from tabwright.sources.files import create_text, join_path, list_names, read_text
+from tabwright.sources.files import create_text, exists, join_path, list_names, read_text
 
 _ENTRY_NAME = re.compile(r"(\d+)\.json")
 
@@ -19,16 +19,16 @@ class Journal:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self._folder = folder
+        self._last_seen: int | None = None
 
     def append(self, document: dict[str, Any]) -> None:
         """Store a document after the existing ones."""
-        number = max(self._numbers(), default=0) + 1
-        create_text(self._spark, self._file(number), json.dumps(document, indent=1))
+        create_text(self._spark, self._file(self._last_number() + 1), json.dumps(document, indent=1))
 
     def latest(self) -> dict[str, Any] | None:
         """Return the newest document, if there is one."""
-        numbers = self._numbers()
-        return self._read(numbers[-1]) if numbers else None
+        number = self._last_number()
+        return self._read(number) if number else None
 
     def entries(self) -> list[dict[str, Any]]:
         """Return all documents, oldest first."""
@@ -38,6 +38,14 @@ class Journal:
         matches = map(_ENTRY_NAME.fullmatch, list_names(self._spark, self._folder))
         return sorted(int(match[1]) for match in matches if match)
 
+    def _last_number(self) -> int:
+        """List the folder only once, so that a long-running stream does not slow down as it fills."""
+        if self._last_seen is None:
+            self._last_seen = max(self._numbers(), default=0)
+        while exists(self._spark, self._file(self._last_seen + 1)):
+            self._last_seen += 1
+        return self._last_seen
+
     def _read(self, number: int) -> dict[str, Any]:
         return json.loads(read_text(self._spark, self._file(number)))
 

@@ -9,7 +9,6 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from functools import cache
 from typing import Any
 
 import pyarrow as pa
@@ -23,6 +22,8 @@ from tabwright.sources.files import OwnFolder
 MAX_LOCAL_ROWS = 100_000
 MAX_LOCAL_BYTES = 32 * 1024 * 1024
 
+_application_folders: dict[str, OwnFolder] = {}
+
 
 def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
     """Return an unused folder that every executor can reach."""
@@ -83,11 +84,12 @@ def shared_checkpoint_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-@cache
 def _application_folder(spark: SparkSession) -> OwnFolder:
-    folder = OwnFolder(spark, shared_checkpoint_folder(spark), "tabwright")
-    folder.delete_on_exit()
-    return folder
+    shared = shared_checkpoint_folder(spark)
+    if shared not in _application_folders:
+        _application_folders[shared] = OwnFolder(spark, shared, "tabwright")
+        _application_folders[shared].delete_on_exit()
+    return _application_folders[shared]
 
 
 def _write_and_read(df: DataFrame, folder: OwnFolder) -> DataFrame:

@@ -6,8 +6,10 @@ import pytest
 
 from tabwright.cli import main
 from tabwright.sources.cache import QueryCache
+from tabwright.sources.catalog import BUILDING_CODES, CUSTOMERS, Catalog
 from tabwright.sources.database import Database
 from tabwright.sources.output import JobOutput
+from tabwright.sources.snapshot import BUILDING_CODE_LISTS
 from tests.support import physical_plan, rows_of
 
 ADDRESS = "jdbc:derby:memory:sales"
@@ -51,3 +53,23 @@ def test_the_command_line_stores_a_query(spark, tmp_path):
     query = ["--url", ADDRESS, "--query", "SELECT * FROM sales", "--partition-column", "id"]
     main(["load_query", *query, "--table", "sales", "--output", str(tmp_path)])
     assert rows_of(JobOutput(spark, str(tmp_path)).table("sales").read()) == ROWS
+
+
+def test_a_snapshot_is_a_source_folder_with_the_declared_schemas(spark, tmp_path):
+    statements = [
+        "CREATE TABLE customers (note INT, customer_id INT, gender VARCHAR(9), age SMALLINT, "
+        "annual_income DOUBLE, spending_score INT)",
+        "INSERT INTO customers VALUES (0, 1, 'Male', 19, 15, NULL), (0, 50, '', NULL, 16, 81)",
+    ]
+    for name in BUILDING_CODE_LISTS:
+        statements.append(f"CREATE TABLE {name}type ({name}typeid INT, {name}desc VARCHAR(30))")
+        statements.append(f"INSERT INTO {name}type VALUES (1, 'first {name}')")
+    connection = spark._jvm.java.sql.DriverManager.getConnection(ADDRESS)
+    for statement in statements:
+        connection.createStatement().execute(statement)
+    connection.close()
+
+    main(["load_tables", "--url", ADDRESS, "--tables", CUSTOMERS, BUILDING_CODES, "--output", str(tmp_path)])
+    catalog = Catalog(spark, str(tmp_path))
+    assert rows_of(catalog.read(CUSTOMERS)) == [(1, "Male", 19, 15, None), (50, "", None, 16, 81)]
+    assert rows_of(catalog.read(BUILDING_CODES)) == [(name, 1, f"first {name}") for name in BUILDING_CODE_LISTS]
