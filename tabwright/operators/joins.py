@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions.sql_text import quoted
-from tabwright.session import few_tasks_per_core, shuffle_partitions
+from tabwright.sizing import few_tasks_per_core, shuffle_partitions, table_size
 from tabwright.sources.scratch import materialize
 
 # Files up to this size are broadcast even where the session has turned automatic broadcasts off.
@@ -44,11 +44,10 @@ def lookup(
     spread them by. ``skewed_like`` is searched for frequent keys in place of the facts, which a stream
     needs. The result has the columns of the facts, then the table's other columns.
     """
-    plan = table._jdf.queryExecution().optimizedPlan()
-    size = int(str(plan.stats().sizeInBytes()))
-    if size <= CODE_LIST_BYTES or plan.nodeName() == "LocalRelation":
+    size = table_size(table)
+    if size.in_memory or size.estimated_bytes <= CODE_LIST_BYTES:
         return _join(facts, F.broadcast(table), on, how, match_nulls)
-    if size <= plan.conf().autoBroadcastJoinThreshold():
+    if size.broadcast_by_spark:
         return _join(facts, table, on, how, match_nulls)
     example = facts if skewed_like is None else skewed_like
     pieces = {} if example.isStreaming else hot_key_pieces(example, on)
@@ -66,7 +65,7 @@ def lookup(
     ).drop(_SALT)
 
 
-def attach_statistics(df: DataFrame, statistics: DataFrame, by: Sequence[str]) -> DataFrame:
+def attach_statistics(df: DataFrame, statistics: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add to each row the statistics of its group. Null is a group; an unknown group gets nulls.
 
     Without ``by``, the single row of statistics becomes constants and there is no join.

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabwright.functions.sql_text import column, quoted
 from tabwright.operators.joins import attach_statistics
-from tabwright.session import shuffle_partitions
-from tabwright.sources.scratch import stage
+from tabwright.sizing import shuffle_partitions
+from tabwright.sources.scratch import local_table, stage
 
 # The most copies of one row that are numbered in one go.
 COPIES_PER_CHUNK = 10_000
@@ -35,20 +36,27 @@ def latest_per_key(
 def number_rows(df: DataFrame, order: Sequence[Column], name: str, by: Sequence[str] = ()) -> DataFrame:
     """Number rows from 1 in the given order, over the whole table or within each group.
 
-    The rows are sorted into consecutive slices and numbered within each. Only the slices' sizes meet in
-    a window, which yields the number of rows ahead of each slice.
+    The rows are sorted into consecutive slices and numbered within each. Only the slices' sizes are brought
+    together, to find how many rows lie ahead of each slice.
     """
     groups = [column(group) for group in by]
     ordered = df.repartitionByRange(*groups, *order).sortWithinPartitions(*groups, *order)
     # Slice boundaries come from a sample, so both uses below must read one stored copy.
-    sliced = stage(
-        ordered.withColumns({"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
-    )
+    sliced = stage(ordered.withColumns({"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}))
     sizes = sliced.groupBy(*groups, "_slice").agg(F.count("*").alias("_size"), F.max("_serial").alias("_last"))
-    through_slice = F.sum("_size").over(Window.partitionBy(*groups).orderBy("_slice"))
-    shifts = sizes.select(*groups, "_slice", (through_slice - F.col("_last")).alias("_shift"))
-    numbered = attach_statistics(sliced, shifts, [*by, "_slice"]).withColumn(name, F.expr("_serial + _shift"))
-    return numbered.drop("_slice", "_serial", "_shift")
+    numbered = attach_statistics(sliced, _shifts(sizes, groups), [*by, "_slice"])
+    return numbered.withColumn(name, F.expr("_serial + _shift")).drop("_slice", "_serial", "_shift")
+
+
+def _shifts(sizes: DataFrame, groups: Sequence[Column]) -> DataFrame:
+    """Find what turns each slice's last serial number into the count of all rows up to there."""
+    if groups:
+        ends = F.sum("_size").over(Window.partitionBy(*groups).orderBy("_slice"))
+        return sizes.select(*groups, "_slice", (ends - F.col("_last")).alias("_shift"))
+    slices = sorted(sizes.collect())
+    ends = accumulate(size for _, size, _ in slices)
+    shifts = [(number, end - last) for (number, _, last), end in zip(slices, ends)]
+    return local_table(sizes.sparkSession, shifts, "_slice int, _shift bigint")
 
 
 def number_copies(df: DataFrame, name: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tabwright.functions.sql_text import quoted, sql_array
 from tabwright.operators.reshape import feature_name
-from tabwright.session import few_tasks_per_core
+from tabwright.sizing import few_tasks_per_core
 
 # 2**14 HyperLogLog registers give a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tabwright.functions.scalars import all_of, null_count
 from tabwright.operators.frequencies import describe_categorical
 from tabwright.operators.impute import Strategy, impute
-from tabwright.operators.missing import is_dense_row, measure_completeness, pack_presence
+from tabwright.operators.missing import Completeness, is_dense_row, measure_completeness, pack_presence
 from tabwright.operators.outliers import Fences, trim_sequentially
 from tabwright.operators.profile import STATISTICS
 from tabwright.operators.split import three_way_split
@@ -76,9 +76,14 @@ class HomeCleaning:
     candidates: DataFrame
     row_filters: list[Column]
     fences: list[Fences]
-    all_columns: list[str]
+    completeness: Completeness
     dense_columns: list[str]
 
+    @property
+    def all_columns(self) -> list[str]:
+        """The columns of the analysis table, whether or not they were carried along."""
+        return list(self.completeness.n_values)
+
     @property
     def homes(self) -> DataFrame:
         """The candidates that pass every filter."""
@@ -103,9 +108,10 @@ def clean_homes(catalog: Catalog, needed: Sequence[str] | None = None) -> HomeCl
     all_columns = list(dict.fromkeys([*sales.columns, *parcels.columns]))
 
     trimmed, fences = trim_sequentially(candidates, HOME_SIZE)
-    dense = measure_completeness(trimmed, all_columns, packed=parcels.columns).dense_columns(REQUIRED_SHARE)
+    completeness = measure_completeness(trimmed, all_columns, packed=parcels.columns)
+    dense = completeness.dense_columns(REQUIRED_SHARE)
     dense_row = is_dense_row(dense, REQUIRED_SHARE, packed=parcels.columns)
-    return HomeCleaning(candidates, [*map(Fences.inside, fences), dense_row], fences, all_columns, dense)
+    return HomeCleaning(candidates, [*map(Fences.inside, fences), dense_row], fences, completeness, dense)
 
 
 @job
@@ -157,6 +163,22 @@ def cleaning_stage_counts(spark: SparkSession, source: str) -> DataFrame:
     return local_table(spark, rows, "stage_no int, stage string, n_rows bigint, n_columns int")
 
 
+@job
+def home_column_gaps(spark: SparkSession, source: str) -> DataFrame:
+    """List the columns in which the trimmed homes have gaps, and what cleaning does about each.
+
+    ``treatment`` is ``drop_sparse``, ``drop_unfillable``, the fill ``mean`` or ``most_frequent``, or ``leave``.
+    """
+    cleaning = clean_homes(Catalog(spark, source), needed=())
+    treatments = dict.fromkeys(UNFILLABLE_COLUMNS, "drop_unfillable") | FILLS
+    treatments |= {name: "drop_sparse" for name in cleaning.all_columns if name not in cleaning.dense_columns}
+    rows = [
+        (name, nulls, nulls / cleaning.completeness.n_rows, treatments.get(name, "leave"))
+        for name, nulls in cleaning.completeness.nulls().items()
+    ]
+    return local_table(spark, rows, "feature string, n_rows_null bigint, pct_rows_null double, treatment string")
+
+
 @job
 def unfillable_column_summary(spark: SparkSession, source: str) -> DataFrame:
     """Describe, over the clean homes, the five columns that are dropped as too gappy, to check that choice."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tabwright.plans.parcels.roll import CODE_LISTS
+from tabwright.plans.parcels.roll import CODE_LISTS, CONTINUOUS_COLUMNS, DISCRETE_COLUMNS
 from tabwright.plans.sales.sql import PROPERTY_LATEST_SALES_SQL, PROPERTY_WIDE_TABLE_SQL
 from tabwright.plans.sql_fragments import column_summary, column_types, each, long_form, trimmed, values_of
 
@@ -53,6 +53,14 @@ UNION ALL SELECT 8, 'sparse_rows', count(*), (SELECT count(*)::INT FROM dense) F
 UNION ALL SELECT 9, 'final', count(*),
     (SELECT count(*)::INT FROM dense WHERE feature NOT IN ({each("'{0}'", _UNFILLABLE)})) FROM homes"""
 
+HOME_COLUMN_GAPS_SQL = f"""{_CLEANING}
+SELECT feature, n_rows - n AS n_rows_null, n_rows_null / n_rows AS pct_rows_null,
+       CASE WHEN feature NOT IN (FROM dense) THEN 'drop_sparse'
+            WHEN feature IN ({each("'{0}'", _UNFILLABLE)}) THEN 'drop_unfillable'
+            WHEN feature IN ({each("'{0}'", DISCRETE_COLUMNS)}) THEN 'most_frequent'
+            WHEN feature IN ({each("'{0}'", CONTINUOUS_COLUMNS)}) THEN 'mean' ELSE 'leave' END AS treatment
+FROM {column_summary("bathrooms", _TYPES)} WHERE n < n_rows"""
+
 UNFILLABLE_COLUMN_SUMMARY_SQL = f"""{_CLEANING}
 SELECT feature, sum(frequency)::BIGINT AS n, count(v) AS n_distinct,
        first(v ORDER BY frequency DESC, v) AS top_value, nullif(max(frequency), 0) AS top_count

@@ -58,7 +58,7 @@ def zip_error_screen(spark: SparkSession, source: str, output: str | None = None
     )
     train_mean = zip_codes.selectExpr("try_divide(sum(train_sum), sum(n_train)) AS train_mean")
     expected = F.when(F.col("n_train") > 0, F.col("train_mean"))
-    screen = significance.ttest_one_sample(attach_statistics(zip_codes, train_mean, ()), expected)
+    screen = significance.ttest_one_sample(attach_statistics(zip_codes, train_mean), expected)
     JobOutput(spark, output).write("significant_zip_codes", screen.filter("reject_null").select("regionidzip"))
     return screen
 
@@ -112,13 +112,13 @@ def geo_cluster_error_test(spark: SparkSession, source: str) -> DataFrame:
     model = fit_regions(parcels)
     errors = with_parcel(_sales_with_error(catalog), model.assign(parcels).select("parcelid", "cluster"))
     centres = [(cluster, *centre, 0) for cluster, centre in enumerate(model.centres)]
-    regions = [
+    figures = [
         local_table(spark, centres, "cluster int, centroid_longitude double, centroid_latitude double, n bigint"),
         errors.groupBy("cluster").agg(*significance.moments("logerror")),
     ]
-    regions = materialize(combine_by_key(regions, ["cluster"]))
+    regions = materialize(combine_by_key(figures, ["cluster"]).withColumn("factor", F.lit("region")))
     test = significance.f_test(regions).selectExpr("n AS n_total", "statistic", "p_value")
-    return significance.with_decision(attach_statistics(regions.drop("std", "spread"), test, ()))
+    return significance.with_decision(attach_statistics(regions.drop("std", "spread", "factor"), test))
 
 
 @job

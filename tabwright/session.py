@@ -1,10 +1,10 @@
-"""The Spark session, and the settings that operators size their work by."""
+"""The Spark session that the command line runs on. The library works with any other as well."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -18,18 +18,3 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Return a session. Cluster size, memory and the checkpoint folder are left to ``spark-submit``."""
     builder = SparkSession.builder.appName("tabwright").config(map={**SESSION_DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    """Return the number of partitions that a shuffle starts with."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def few_tasks_per_core(df: DataFrame) -> DataFrame:
-    """Combine input splits, without a shuffle, so that their number follows the cluster and not the data.
-
-    A sketch aggregate sends one sketch per input task to a single merging task. This keeps that merge
-    small however many files are read.
-    """
-    spark = df.sparkSession
-    return df.coalesce(max(4 * spark.sparkContext.defaultParallelism, shuffle_partitions(spark)))

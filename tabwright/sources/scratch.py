@@ -16,11 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tabwright.sizing import input_bytes
 from tabwright.sources.files import OwnFolder
 
 # The largest table of statistics that is held in memory instead of being written out.
 MAX_LOCAL_ROWS = 100_000
-MAX_LOCAL_BYTES = 32 * 1024 * 1024
+MAX_LOCAL_BYTES = 32 * 1024**2
+# Statistics of more input than this are staged before they are measured, so that they are never computed twice.
+COSTLY_INPUT_BYTES = 1024**3
 
 _application_folders: dict[str, OwnFolder] = {}
 
@@ -54,9 +57,11 @@ def materialize(statistics: DataFrame) -> DataFrame:
     """Compute a table of statistics now: into memory if it proves small, otherwise into a staged copy."""
     if statistics.isLocal():
         return statistics
-    head = statistics.limit(MAX_LOCAL_ROWS + 1).toArrow()
+    costly = input_bytes(statistics) > COSTLY_INPUT_BYTES
+    trial = stage(statistics) if costly else statistics
+    head = trial.limit(MAX_LOCAL_ROWS + 1).toArrow()
     if head.num_rows > MAX_LOCAL_ROWS or head.nbytes > MAX_LOCAL_BYTES:
-        return stage(statistics)
+        return trial if costly else stage(statistics)
     return statistics.sparkSession.createDataFrame(head, statistics.schema)
 
 

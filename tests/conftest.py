@@ -70,6 +70,7 @@ def empty_source(tmp_path_factory: pytest.TempPathFactory) -> str:
 def nothing_is_small(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
     """Make every table count as too large to hold in memory or to broadcast."""
     monkeypatch.setattr(scratch, "MAX_LOCAL_ROWS", 0)
+    monkeypatch.setattr(scratch, "COSTLY_INPUT_BYTES", 0)
     monkeypatch.setattr(joins, "CODE_LIST_BYTES", 0)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield

@@ -64,6 +64,7 @@ EXPECTED = {
     homes.property_summary_report: home_sql.PROPERTY_SUMMARY_REPORT_SQL,
     homes.single_unit_homes: home_sql.SINGLE_UNIT_HOMES_SQL,
     homes.cleaning_stage_counts: home_sql.CLEANING_STAGE_COUNTS_SQL,
+    homes.home_column_gaps: home_sql.HOME_COLUMN_GAPS_SQL,
     homes.unfillable_column_summary: home_sql.UNFILLABLE_COLUMN_SUMMARY_SQL,
     customers.customer_table_cached: customer_sql.CUSTOMER_TABLE_SQL,
     customers.customer_summary_report: customer_sql.CUSTOMER_SUMMARY_REPORT_SQL,

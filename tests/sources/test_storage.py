@@ -103,7 +103,9 @@ def test_a_cluster_must_name_its_shared_folder():
         scratch.shared_checkpoint_folder(session({}))
 
 
-def test_only_small_statistics_are_held_in_memory(spark, monkeypatch):
+@pytest.mark.parametrize("costly_from", [0, 1024**3])
+def test_only_small_statistics_are_held_in_memory(spark, monkeypatch, costly_from):
+    monkeypatch.setattr(scratch, "COSTLY_INPUT_BYTES", costly_from)
     monkeypatch.setattr(scratch, "MAX_LOCAL_ROWS", 5)
     monkeypatch.setattr(scratch, "MAX_LOCAL_BYTES", 1000)
     tables = [spark.range(5), spark.range(6), spark.range(2).selectExpr("repeat('x', 600) AS text")]
