@@ -18,6 +18,8 @@ _DIALECT = {
     "multiLine": True,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    # Such a file is always read by a single task, so none may be large.
+    "maxRecordsPerFile": 100_000,
 }
 _LOSSLESS_DIALECT = {
     **_DIALECT,

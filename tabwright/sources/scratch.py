@@ -43,11 +43,14 @@ def stage(df: DataFrame) -> DataFrame:
 
 @contextmanager
 def staged_and_cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Stage and cache a table for the length of an iterative computation, then release both."""
+    """Stage and cache a table, spread over all cores, for an iterative computation. Then release both."""
     folder = scratch_folder(df.sparkSession, "stage")
-    copy = _write_and_read(df, folder).persist()
+    copy = _write_and_read(df, folder)
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if len(copy.inputFiles()) < cores:
+        copy = copy.repartition(cores)
     try:
-        yield copy
+        yield copy.persist()
     finally:
         copy.unpersist()
         folder.delete()
