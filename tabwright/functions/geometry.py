@@ -34,5 +34,5 @@ def squared_distances(features: Sequence[str], centres: str, count: int | None =
 
 
 def nearest_place(distances: str) -> str:
-    """The place, from 0, of the first smallest entry in an array column. Null if it has none."""
-    return f"int(array_position({distances}, array_min({distances})) - 1)"
+    """The place, from 0, of the first smallest entry in an array column. Null if it has no number."""
+    return f"int(array_position({distances}, nanvl(array_min({distances}), NULL)) - 1)"

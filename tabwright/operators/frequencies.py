@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tabwright.operators.ordering import number_rows
 from tabwright.operators.quantiles import summarize
 from tabwright.operators.reshape import feature_name, feature_numbers, melt, union_all
-from tabwright.sources.scratch import materialize
+from tabwright.sources.scratch import stage
 
 
 def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -39,7 +39,7 @@ def describe_categorical(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def frequency_summary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Describe how large each column's categories are, to judge which are too rare to keep."""
-    sizes = materialize(_counts_of_every_column(df, columns).select("feature_no", "n"))
+    sizes = stage(_counts_of_every_column(df, columns).select("feature_no", "n"))
     return summarize(sizes, ["n"], by=["feature_no"]).select(
         feature_name(columns), F.col("n").alias("n_categories"), "mean", "std", "min", "q1", "median", "q3", "max"
     )

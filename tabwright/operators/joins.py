@@ -44,6 +44,8 @@ def lookup(
     spread them by. ``skewed_like`` is searched for frequent keys in place of the facts, which a stream
     needs. The result has the columns of the facts, then the table's other columns.
     """
+    if how not in ("inner", "left", "semi"):
+        raise ValueError(f"A lookup is an inner, left or semi join, not {how!r}")
     size = table_size(table)
     if size.in_memory or size.estimated_bytes <= CODE_LIST_BYTES:
         return _join(facts, F.broadcast(table), on, how, match_nulls)

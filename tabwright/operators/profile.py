@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from tabwright.functions.scalars import null_count
 from tabwright.functions.sql_text import quoted, sql_array, sql_double
-from tabwright.operators.columns import numeric_columns
+from tabwright.operators.columns import keep_columns, numeric_columns
 from tabwright.operators.frequencies import distinct_counts
 from tabwright.operators.quantiles import summarize
 from tabwright.operators.reshape import feature_name, per_feature
+from tabwright.operators.sketches import approx_distinct_counts
 
 STATISTICS = ("mean", "std", "min", "q1", "median", "q3", "max")
 
@@ -86,22 +87,26 @@ def column_roles(df: DataFrame, code_markers: Sequence[str] = (), max_levels: in
     A quantitative column is numeric, has more than ``max_levels`` distinct values, null included, and has
     none of the ``code_markers`` in its name.
     """
-    numeric = numeric_columns(df)
-    measures = [name for name in numeric if not any(marker in name for marker in code_markers)]
     feature = F.col("feature")
     return distinct_counts(df).select(
         "feature",
-        F.when(feature.isin(numeric), "continuous").otherwise("discrete").alias("role"),
+        F.when(feature.isin(numeric_columns(df)), "continuous").otherwise("discrete").alias("role"),
         "n_distinct",
-        (feature.isin(measures) & (F.col("n_distinct") > max_levels)).alias("quantitative"),
+        (feature.isin(_measures(df, code_markers)) & (F.col("n_distinct") > max_levels)).alias("quantitative"),
     )
 
 
 def quantitative_columns(df: DataFrame, code_markers: Sequence[str] = (), max_levels: int = 10) -> list[str]:
-    """Name the columns that :func:`column_roles` marks as quantitative. Runs a job."""
-    numeric = numeric_columns(df)
-    if not numeric:
-        return []
-    roles = column_roles(df.selectExpr(*map(quoted, numeric)), code_markers, max_levels)
-    chosen = {row.feature for row in roles.filter("quantitative").collect()}
-    return [name for name in numeric if name in chosen]
+    """Name the columns that :func:`column_roles` marks as quantitative, without shuffling their values.
+
+    A sketch cannot mistake a few values for several times as many, so only the other columns are counted.
+    """
+    candidates = _measures(df, code_markers)
+    estimates = approx_distinct_counts(df, candidates).collect() if candidates else []
+    doubtful = [row.feature for row in estimates if row.n_distinct <= 4 * max_levels]
+    counts = dict(distinct_counts(keep_columns(df, doubtful)).collect()) if doubtful else {}
+    return [name for name in candidates if name not in counts or counts[name] > max_levels]
+
+
+def _measures(df: DataFrame, code_markers: Sequence[str]) -> list[str]:
+    return [name for name in numeric_columns(df) if not any(marker in name for marker in code_markers)]

@@ -37,6 +37,7 @@ PIECES_PER_RANGE = 16_384
 MAX_SORTED_VALUES = 50_000
 
 _MOMENTS = ("n_rows", "n", "mean", "std", "min", "max")
+_HOLDS_POSITION = "position >= below AND position < below + size"
 
 
 def summarize(
@@ -57,14 +58,14 @@ def summarize(
     values = _Values(df, columns, by)
     searches = first_pass = materialize(_start_searches(values, list(quantiles.values())))
     crowded = f"answer IS NULL AND size > {MAX_SORTED_VALUES}"
-    while inside := values.inside(searches, crowded):
+    while (inside := values.inside(searches, crowded)) is not None:
         others = searches.filter(f"NOT ({crowded})").drop(*_MOMENTS)
         searches = materialize(others.unionByName(_narrow(inside, values.keys)))
 
     parts = [searches.selectExpr("*", "double(NULL) AS value")]
     if searches is not first_pass:
         parts.append(first_pass.select(*values.keys, *_MOMENTS))
-    if inside := values.inside(searches, "answer IS NULL"):
+    if (inside := values.inside(searches, "answer IS NULL")) is not None:
         parts.append(inside.select(*values.keys, "search_no", "value"))
     if not by:
         parts.append(feature_numbers(df.sparkSession, columns).selectExpr("*", "0L AS n_rows", "0L AS n"))
@@ -87,6 +88,7 @@ class _Values:
         """Return the keys and the ``value`` of the numbered columns, or of all."""
         numbers = range(len(self._values)) if features is None else features
         values = f"CAST({sql_array(self._values[number] for number in numbers)} AS array<double>)"
+        # The fallback is never taken. It tells Spark that the number is not null, which makes joins on it faster.
         feature_no = f"coalesce(CAST({sql_array(map(str, numbers))} AS array<int>)[place], -1) AS feature_no"
         exploded = self._df.selectExpr(*self._groups, f"posexplode({values}) AS (place, value)")
         return exploded.selectExpr(*self.keys[:-1], feature_no, "value")
@@ -103,34 +105,42 @@ class _Values:
 
 
 def _start_searches(values: _Values, probabilities: Sequence[float]) -> DataFrame:
+    ranges = _with_moments(_in_sequence(_count_log_ranges(values), values.keys), values.keys)
+    positions = sql_array(f"{sql_double(probability)} * (n - 1)" for probability in probabilities)
+    searches = ranges.selectExpr("*", f"posexplode({positions}) AS (search_no, position)")
+    return _descend(searches.filter(f"n = 0 OR {_HOLDS_POSITION}"), [*values.keys, *_MOMENTS])
+
+
+def _count_log_ranges(values: _Values) -> DataFrame:
     # The offset keeps the two signs apart. Zero has no logarithm and is counted beside the nulls.
-    log_range = F.expr(f"signum(value) * (rint(ln(abs(value)) * {RANGES_PER_LOG_UNIT}) + 1e6)")
-    ranges = values.of().groupBy(*values.keys, log_range.alias("log_range"))
-    ranges = ranges.agg(
-        F.expr("count(*) AS range_rows"),
-        F.expr("count(value) AS size"),
-        F.expr("min(value) AS lo"),
-        F.expr("max(value) AS hi"),
-        F.expr("sum(value) AS total"),
-        F.expr("var_pop(value) AS variance"),
-    )
-    group = f"OVER (PARTITION BY {', '.join(values.keys)})"
-    squares = f"sum(size * (variance + pow(try_divide(total, size) - mean, 2))) {group}"
-    described = (
-        _in_sequence(ranges, values.keys)
-        .selectExpr(
-            "*",
-            f"sum(range_rows) {group} AS n_rows",
-            f"sum(size) {group} AS n",
-            f"try_divide(sum(total) {group}, sum(size) {group}) AS mean",
-            f"min(lo) {group} AS min",
-            f"max(hi) {group} AS max",
+    log_range = F.expr(f"signum(value) * (rint(ln(abs(value)) * {RANGES_PER_LOG_UNIT}) + 1e6) AS log_range")
+    return (
+        values.of()
+        .groupBy(*values.keys, log_range)
+        .agg(
+            F.expr("count(*) AS range_rows"),
+            F.expr("count(value) AS size"),
+            F.expr("min(value) AS lo"),
+            F.expr("max(value) AS hi"),
+            F.expr("sum(value) AS total"),
+            F.expr("var_pop(value) AS variance"),
         )
-        .selectExpr("*", f"sqrt(try_divide(if(min = max, 0, {squares}), n - 1)) AS std")
     )
-    positions = sql_array(f"{sql_double(probability)} * (n - 1)" for probability in probabilities)
-    searches = described.selectExpr("*", f"posexplode({positions}) AS (search_no, position)")
-    return _descend(searches.filter(f"n = 0 OR {_HOLDS_POSITION}"), [*values.keys, *_MOMENTS])
+
+
+def _with_moments(ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Pool the ranges of each key, and put its counts, mean, deviation and extremes on every one of them."""
+    group = f"OVER (PARTITION BY {', '.join(keys)})"
+    pooled = ranges.selectExpr(
+        "*",
+        f"sum(range_rows) {group} AS n_rows",
+        f"sum(size) {group} AS n",
+        f"try_divide(sum(total) {group}, sum(size) {group}) AS mean",
+        f"min(lo) {group} AS min",
+        f"max(hi) {group} AS max",
+    )
+    squares = f"sum(size * (variance + pow(try_divide(total, size) - mean, 2))) {group}"
+    return pooled.selectExpr("*", f"sqrt(try_divide(if(min = max, 0, {squares}), n - 1)) AS std")
 
 
 def _narrow(inside: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -147,9 +157,6 @@ def _in_sequence(ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
     return ranges.selectExpr("*", f"sum(size) {ordered} - size AS below", f"lead(lo) {ordered} AS following")
 
 
-_HOLDS_POSITION = "position >= below AND position < below + size"
-
-
 def _descend(ranges: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Continue each search in the range that holds its position, and answer it if its ends suffice."""
     past_last = "position - (below + size - 1)"

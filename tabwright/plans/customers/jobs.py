@@ -29,8 +29,10 @@ SEGMENTS = 5
 
 @storing_job
 def customer_table_cached(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Load the customers through the query cache: stored as CSV on first use, and read from there."""
-    return _cached_customers(spark, source, JobOutput(spark, output))
+    """Warm the query cache with the customers, and return what a later request gets from their CSV copy."""
+    results = JobOutput(spark, output)
+    results.cache().query(Catalog(spark, source), ALL_CUSTOMERS)
+    return _cached_customers(spark, source, results)
 
 
 @job

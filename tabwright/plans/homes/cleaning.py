@@ -120,7 +120,7 @@ def property_summary_report(spark: SparkSession, source: str, output: str | None
 
     Also writes ``property_value_counts`` and ``property_histograms``.
     """
-    summary = write_summary(stage(latest_sales(Catalog(spark, source))), JobOutput(spark, output), "property")
+    summary = write_summary(latest_sales(Catalog(spark, source)), JobOutput(spark, output), "property")
     nulls = ["n_rows - n AS null_rows", "try_divide(n_rows - n, n_rows) AS pct_null"]
     return summary.selectExpr("feature", "data_type", "n_rows", *nulls, *STATISTICS)
 

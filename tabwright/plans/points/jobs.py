@@ -54,7 +54,8 @@ def point_file_ingest(spark: SparkSession, source: str, output: str | None = Non
 
     Writes the valid lines to ``points``, and keeps the others with their raw text in ``bad_lines``.
     """
-    lines = stage(parse_points(Catalog(spark, source).read(POINT_LINES)))
+    parsed = parse_points(Catalog(spark, source).read(POINT_LINES))
+    lines = stage(parsed.withColumn("raw_line", F.expr("if(status = 'bad', raw_line, NULL)")))
     results = JobOutput(spark, output)
     results.write("points", lines.filter("status = 'ok'").select("line_id", *AXES, "above_three"))
     results.write("bad_lines", lines.filter("status = 'bad'").select("line_id", "raw_line"))

@@ -48,11 +48,12 @@ def feature_target_split(spark: SparkSession, source: str, output: str | None =
     paired with its target again, as read back from the two.
     """
     catalog = Catalog(spark, source)
-    sales = with_parcel(catalog.read(SALES), catalog.read(PARCELS).drop("id"))
-    split = splitting.three_way_split(sales, ["id"], seed=123)
-    features, target = split.features_and_target(["id"], TARGET)
+    parcels = catalog.read(PARCELS).drop("id")
+    # The split passes over its table several times, so the parcel's columns are added only afterwards.
+    on_roll = stage(with_parcel(catalog.read(SALES), parcels.select("parcelid")))
+    sales, target = splitting.three_way_split(on_roll, ["id"], seed=123).features_and_target(["id"], TARGET)
     results = JobOutput(spark, output)
-    features = results.write("features", features, partition_by=["split"])
+    features = results.write("features", with_parcel(sales, parcels), partition_by=["split"])
     target = results.write("target", target, partition_by=["split"])
     paired = features.join(target, ["id", "split"])
     return paired.select("id", "split", *HOME_SIZE, "taxvaluedollarcnt", F.col(TARGET).alias("target"))

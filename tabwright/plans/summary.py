@@ -9,12 +9,13 @@ from tabwright.operators.columns import numeric_columns, text_columns
 from tabwright.operators.frequencies import value_counts
 from tabwright.operators.profile import describe_table
 from tabwright.sources.output import JobOutput
-from tabwright.sources.scratch import materialize
+from tabwright.sources.scratch import materialize, stage
 
 
 def write_summary(df: DataFrame, results: JobOutput, name: str) -> DataFrame:
     """Write ``<name>_value_counts`` and ``<name>_histograms``, and return every column's statistics."""
-    summary = materialize(describe_table(df))
-    results.write(f"{name}_value_counts", value_counts(df, text_columns(df)))
-    results.write(f"{name}_histograms", histogram(df, numeric_columns(df), summary=summary))
+    table = stage(df)
+    summary = materialize(describe_table(table))
+    results.write(f"{name}_value_counts", value_counts(table, text_columns(table)))
+    results.write(f"{name}_histograms", histogram(table, numeric_columns(table), summary=summary))
     return summary

@@ -11,6 +11,8 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every Column makes wide plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One job compiles more than the default hundred classes, and would evict those that its next pass needs.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -40,7 +40,10 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """Return the current row of each key."""
-        return self._merge(self._table.read())
+        rows = self._table.read()
+        # The parts are told from the rows' own files, as a running stream may have moved the table on since.
+        parts = {file.rpartition("/")[0] for file in rows.inputFiles()}
+        return self._merge(rows) if len(parts) > 1 else rows
 
     def _rewrite_is_due(self) -> bool:
         base, *changes = self._table.part_sizes() or [0]

@@ -75,6 +75,9 @@ class StoredTable:
 
     def append(self, df: DataFrame, *, batch: int = -1) -> None:
         """Add rows to an unpartitioned table with the same columns."""
+        manifest = self._manifest()
+        if manifest and StructType.fromJson(manifest["schema"]).simpleString() != df.schema.simpleString():
+            raise ValueError(f"The table in {self._folder} has other columns than {df.dtypes}")
         self._publish([*self.parts(), self._save(df, ())], df.schema, batch)
 
     def _manifest(self) -> dict[str, Any]:

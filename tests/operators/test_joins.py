@@ -53,3 +53,8 @@ def test_ungrouped_statistics_need_no_join(facts):
     attached = attach_statistics(facts, facts.agg(F.max("id").alias("top")), by=())
     assert "Join" not in physical_plan(attached)
     assert attached.first().top == 3999
+
+
+def test_a_join_that_would_expose_the_copied_rows_is_refused(facts, table):
+    with pytest.raises(ValueError, match="full"):
+        lookup(facts, table, ["key"], "full")

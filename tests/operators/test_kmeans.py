@@ -67,6 +67,12 @@ def test_assignment_breaks_ties_low_and_skips_incomplete_rows(spark, k):
     ]
 
 
+def test_nan_is_missing_both_in_the_fit_and_in_the_assignment(spark):
+    df = spark.createDataFrame([(1.0, 1.0), (float("nan"), 2.0)], "x double, y double")
+    model = fit_kmeans(df, XY, 2)
+    assert (model.centres, rows_of(model.assign(df).select("y", "cluster"))) == ([[1, 1]], [(1, 0), (2, None)])
+
+
 def test_a_stopped_run_continues_after_its_last_iteration(spark, points, tmp_path, monkeypatch):
     df, start = table(spark, points), [[0.0, 0.0], [0.5, 0.5], [1.0, 1.0], [900.0, 900.0]]
     whole = run_lloyd(df, XY, start, 4, Journal(spark, str(tmp_path / "whole")))

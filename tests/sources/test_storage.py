@@ -34,6 +34,8 @@ def test_a_table_is_replaced_or_extended(spark, tmp_path):
     table.append(spark.range(1))
     assert rows_of(StoredTable(spark, str(tmp_path)).read()) == [(0,), (10,), (11,)]
     assert rows_of(table.read(first_part=1)) == [(0,)]
+    with pytest.raises(ValueError, match="other columns"):
+        table.append(spark.sql("SELECT 'text' AS id"))
 
 
 def test_a_partitioned_table_keeps_its_columns_even_when_empty(spark, tmp_path):
