@@ -110,7 +110,7 @@ def _add_stream_arguments(command: argparse.ArgumentParser, stream: Callable[...
 def _run_stream(stream: Callable[..., RunningJob], spark: SparkSession, arguments: argparse.Namespace) -> None:
     feed = Feed(spark, arguments.feed, arguments.files_per_batch, arguments.interval)
     tables = [Catalog(spark, arguments.source)] if _takes(stream, "catalog") else []
-    stream(feed, JobOutput(spark, arguments.output), *tables).query.awaitTermination()
+    stream(feed, JobOutput(spark, arguments.output), *tables).finish()
 
 
 def _add_database_arguments(command: argparse.ArgumentParser) -> None:

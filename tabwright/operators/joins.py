@@ -24,6 +24,59 @@ PIECE_SHARE = 0.25
 _SALT = "_salt"
 
 
+class LookupTable:
+    """A table with one row, or a few, per key, made ready to be joined to facts like ``example``.
+
+    A table that is known to be small is broadcast, so the facts do not move. Otherwise one pass over the
+    example's keys finds the frequent ones. Facts with such a key are spread over several partitions, and
+    only the table's rows for those keys are copied to each.
+    """
+
+    def __init__(self, table: DataFrame, on: Sequence[str], example: DataFrame) -> None:
+        size = table_size(table)
+        tiny = size.in_memory or size.estimated_bytes <= CODE_LIST_BYTES
+        self._shuffled = not (tiny or size.broadcast_by_spark)
+        self._rows = F.broadcast(table) if tiny else table
+        self._keys = list(on)
+        self._held = False
+        self._n_pieces: Column | None = None
+        if self._shuffled and not example.isStreaming and (pieces := hot_key_pieces(example, on)):
+            self._n_pieces = _pieces_of_key(example, on, pieces)
+            self._rows = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self._n_pieces - 1)))
+            self._keys.append(_SALT)
+
+    def join(
+        self, facts: DataFrame, how: str = "inner", *, match_nulls: bool = False, row_key: str | None = None
+    ) -> DataFrame:
+        """Give the columns of the facts, then the table's other columns. ``how`` is inner, left or semi.
+
+        ``match_nulls`` treats null as a key like any other. ``row_key`` names a unique column of the facts
+        to spread them by.
+        """
+        if how not in ("inner", "left", "semi"):
+            raise ValueError(f"A lookup is an inner, left or semi join, not {how!r}")
+        if self._n_pieces is not None:
+            # Both choices give a row the same salt when its task runs again, which a random number would not.
+            spread = F.xxhash64(quoted(row_key)) if row_key else F.spark_partition_id()
+            facts = facts.withColumn(_SALT, F.pmod(spread, self._n_pieces).cast("int"))
+        return _join(facts, self._rows, self._keys, how, match_nulls).drop(_SALT)
+
+    def hold(self) -> None:
+        """Shuffle and sort the table now and keep it so, which leaves later joins to move only their facts."""
+        if self._shuffled and not self._held:
+            self._held = True
+            keys = [quoted(name) for name in self._keys]
+            partitioned = self._rows.repartition(shuffle_partitions(self._rows.sparkSession), *keys)
+            self._rows = partitioned.sortWithinPartitions(*keys).persist()
+            # Spark learns how a cached table is partitioned only once it is filled.
+            self._rows.count()
+
+    def release(self) -> None:
+        """Free what :meth:`hold` kept."""
+        if self._held:
+            self._rows.unpersist()
+
+
 def lookup(
     facts: DataFrame,
     table: DataFrame,
@@ -32,39 +85,9 @@ def lookup(
     *,
     match_nulls: bool = False,
     row_key: str | None = None,
-    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``facts`` to a ``table`` that has one row, or a few, per key. ``how`` is inner, left or semi.
-
-    A table that is known to be small is broadcast, so the facts do not move. Otherwise one pass over the
-    facts' keys finds the frequent ones; their rows are spread over several partitions, and only the
-    table's rows for those keys are copied to each.
-
-    ``match_nulls`` treats null as a key like any other. ``row_key`` names a unique column of the facts to
-    spread them by. ``skewed_like`` is searched for frequent keys in place of the facts, which a stream
-    needs. The result has the columns of the facts, then the table's other columns.
-    """
-    if how not in ("inner", "left", "semi"):
-        raise ValueError(f"A lookup is an inner, left or semi join, not {how!r}")
-    size = table_size(table)
-    if size.in_memory or size.estimated_bytes <= CODE_LIST_BYTES:
-        return _join(facts, F.broadcast(table), on, how, match_nulls)
-    if size.broadcast_by_spark:
-        return _join(facts, table, on, how, match_nulls)
-    example = facts if skewed_like is None else skewed_like
-    pieces = {} if example.isStreaming else hot_key_pieces(example, on)
-    if not pieces:
-        return _join(facts, table, on, how, match_nulls)
-    n_pieces = _pieces_of_key(facts, on, pieces)
-    # Both choices give a row the same salt when its task runs again, which a random number would not.
-    spread = F.xxhash64(quoted(row_key)) if row_key else F.spark_partition_id()
-    return _join(
-        facts.withColumn(_SALT, F.pmod(spread, n_pieces).cast("int")),
-        table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_pieces - 1))),
-        [*on, _SALT],
-        how,
-        match_nulls,
-    ).drop(_SALT)
+    """Join facts to a table once, as :class:`LookupTable` describes."""
+    return LookupTable(table, on, example=facts).join(facts, how, match_nulls=match_nulls, row_key=row_key)
 
 
 def attach_statistics(df: DataFrame, statistics: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -77,3 +77,8 @@ def located_parcels(catalog: Catalog, land_uses: Sequence[str] | None = None) ->
         return parcels
     codes = code_list(catalog, "propertylanduse").filter(F.col("propertylandusedesc").isin(*land_uses))
     return lookup(parcels, codes, ["propertylandusetypeid"], "semi")
+
+
+def zip_codes_of_parcels(catalog: Catalog) -> DataFrame:
+    """Return ``parcelid`` and ``regionidzip`` of the located parcels that have a zip code."""
+    return located_parcels(catalog).select("parcelid", "regionidzip").filter("regionidzip IS NOT NULL")

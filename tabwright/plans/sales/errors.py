@@ -14,7 +14,7 @@ from tabwright.operators.joins import attach_statistics
 from tabwright.operators.reshape import combine_by_key, stack_factors
 from tabwright.operators.split import three_way_split
 from tabwright.plans.parcels.locations import fit_regions
-from tabwright.plans.parcels.roll import located_parcels
+from tabwright.plans.parcels.roll import located_parcels, zip_codes_of_parcels
 from tabwright.plans.registry import job
 from tabwright.plans.sales.tables import with_parcel
 from tabwright.sources.catalog import PARCELS, SALES, Catalog
@@ -33,13 +33,6 @@ AMENITIES = {
 GROUPINGS = ("fips", "regionidzip", "propertylandusetypeid")
 
 
-def zip_coded_errors(catalog: Catalog, sales: DataFrame, skewed_like: DataFrame | None = None) -> DataFrame:
-    """Return ``id``, ``regionidzip`` and ``logerror`` of the sales of located parcels that have all three."""
-    zip_codes = located_parcels(catalog).select("parcelid", "regionidzip").filter("regionidzip IS NOT NULL")
-    errors = with_parcel(sales.filter("logerror IS NOT NULL"), zip_codes, skewed_like=skewed_like)
-    return errors.select("id", "regionidzip", "logerror")
-
-
 @job
 def zip_error_screen(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Find the zip codes whose mean error differs significantly from the mean of the training sales.
@@ -48,7 +41,8 @@ def zip_error_screen(spark: SparkSession, source: str, output: str | None = None
     and writes the significant ones to ``significant_zip_codes``.
     """
     catalog = Catalog(spark, source)
-    split = three_way_split(stage(zip_coded_errors(catalog, catalog.read(SALES))), ["id"], seed=42)
+    errors = with_parcel(_sales_with_error(catalog), zip_codes_of_parcels(catalog))
+    split = three_way_split(stage(errors.select("id", "regionidzip", "logerror")), ["id"], seed=42)
     zip_codes = materialize(
         split.rows.groupBy("regionidzip").agg(
             *significance.moments("logerror"),

@@ -71,7 +71,7 @@ def _rank_test(keys: str) -> str:
           GROUP BY {keys}))"""
 
 
-def tests_against_overall_mean(errors: str, group: str) -> str:
+def overall_mean_tests(errors: str, group: str) -> str:
     """One-sample t-tests of each group's ``logerror`` against its mean over all of ``errors``."""
     return f"""
     SELECT *, {f_tail("t * t", "1", "n - 1")} AS p_value, {DECISION}
@@ -126,7 +126,7 @@ WITH train AS {_TRAIN}
 SELECT id, is_train, {", ".join(_SCALED)}, {each(scaled("{0}", "train", "{0}") + " AS {0}_scaled", _SCALED)}
 FROM {_SALES}"""
 
-TTEST_ONE_SAMPLE_SQL = tests_against_overall_mean(_ERRORS, "regionidcity")
+TTEST_ONE_SAMPLE_SQL = overall_mean_tests(_ERRORS, "regionidcity")
 
 ANOVA_ONEWAY_SQL = f"SELECT *, {DECISION} FROM {_f_test(_BY_GROUPING, 'factor')}"
 

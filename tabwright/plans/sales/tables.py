@@ -46,11 +46,9 @@ NULL_MEANS_ZERO = (
 PRESENCE_FLAGS = {"has_garage": "garagecarcnt", "has_pool": "poolcnt", "has_fireplace": "fireplacecnt"}
 
 
-def with_parcel(
-    sales: DataFrame, parcels: DataFrame, how: str = "inner", skewed_like: DataFrame | None = None
-) -> DataFrame:
-    """Add the columns of each sale's parcel. A parcel with very many sales is spread over several tasks."""
-    return lookup(sales, parcels, ["parcelid"], how, row_key="id", skewed_like=skewed_like)
+def with_parcel(sales: DataFrame, parcels: DataFrame) -> DataFrame:
+    """Keep the sales of these parcels and add their columns. One with very many sales is spread over tasks."""
+    return lookup(sales, parcels, ["parcelid"], row_key="id")
 
 
 def sales_with(catalog: Catalog, parcel_columns: Sequence[str]) -> DataFrame:

@@ -24,7 +24,7 @@ def table_size(df: DataFrame) -> TableSize:
 
 def input_bytes(df: DataFrame) -> int:
     """Return the total size of the sources that a table is computed from. An unknown size counts as huge."""
-    sources = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sources = df._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(str(sources.apply(place).stats().sizeInBytes())) for place in range(sources.size()))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tabwright.plans.sales.sql import LATEST_SALE_AND_COUNT_SQL, tests_against_overall_mean
+from tabwright.plans.sales.sql import LATEST_SALE_AND_COUNT_SQL, overall_mean_tests
 from tabwright.plans.sql_fragments import column_summary, column_types, each, outside, scaled
 
 _FEATURES = ["calculatedfinishedsquarefeet", "lotsizesquarefeet", "taxvaluedollarcnt"]
@@ -10,7 +10,7 @@ _FILLED = "coalesce({0}, (SELECT avg({0}) FROM properties_2017))"
 
 LATEST_SALES_SQL = f"SELECT * EXCLUDE (n_sales) FROM ({LATEST_SALE_AND_COUNT_SQL})"
 
-ZIP_ERRORS_SQL = tests_against_overall_mean(
+ZIP_ERRORS_SQL = overall_mean_tests(
     """(SELECT regionidzip, logerror FROM predictions_2017 JOIN properties_2017 USING (parcelid)
         WHERE logerror IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL
           AND regionidzip IS NOT NULL)""",

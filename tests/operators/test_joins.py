@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tabwright.operators.joins import attach_statistics, hot_key_pieces, lookup
+from tabwright.operators.joins import LookupTable, attach_statistics, hot_key_pieces, lookup
 from tests.support import physical_plan, rows_of
 
 
@@ -38,6 +38,17 @@ def test_a_hot_key_is_spread_over_the_partitions(spark, facts, table, nothing_is
     assert max(loads) < 1200
 
 
+def test_a_held_table_is_not_shuffled_again(facts, table, nothing_is_small):
+    held = LookupTable(table.selectExpr("bigint(key) AS key", "label"), ["key"], example=facts)
+    held.hold()
+    joined = held.join(facts, "left", row_key="id")
+    above_the_cache = physical_plan(joined).partition("InMemoryRelation")[0]
+    assert (above_the_cache.count("Exchange"), above_the_cache.count("InMemoryTableScan")) == (1, 1)
+    assert rows_of(joined) == rows_of(facts.join(table, "key", "left").select(*joined.columns))
+    held.release()
+    assert "InMemory" not in physical_plan(held.join(facts))
+
+
 def test_only_frequent_keys_are_salted(spark, facts):
     assert len(hot_key_pieces(facts, ["key"])) == 2
     assert hot_key_pieces(facts, ["id"]) == {}

@@ -3,6 +3,7 @@ from datetime import date
 
 import pytest
 
+from tabwright.plans.parcels.roll import zip_codes_of_parcels
 from tabwright.plans.sales import errors, preparation, tables
 from tabwright.plans.sales.ledger import SalesLedger
 from tabwright.plans.sales.sql import LATEST_SALE_AND_COUNT_SQL, PROPERTY_WIDE_TABLE_SQL
@@ -101,7 +102,7 @@ def test_features_fail_if_the_roll_lacks_a_column(spark, source, tmp_path):
 
 def test_filters_and_column_choices_reach_the_scans(spark, source):
     catalog = Catalog(spark, source)
-    plan = physical_plan(errors.zip_coded_errors(catalog, catalog.read(SALES)))
+    plan = physical_plan(tables.with_parcel(catalog.read(SALES), zip_codes_of_parcels(catalog)))
     assert "PushedFilters: [IsNotNull(longitude), IsNotNull(latitude), IsNotNull(regionidzip)" in plan
     assert "struct<parcelid:bigint,latitude:double,longitude:double,regionidzip:bigint>" in plan
 
