@@ -32,7 +32,7 @@ MEDIAN = {"median": 0.5}
 
 # First-pass ranges are 1/32 wide in the natural logarithm, so all doubles fall into under 100,000.
 RANGES_PER_LOG_UNIT = 32
-PIECES_PER_RANGE = 16_384
+PIECES_PER_RANGE = 2048
 # The most values of one range that are sorted in memory.
 MAX_SORTED_VALUES = 50_000
 

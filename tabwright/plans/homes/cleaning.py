@@ -102,16 +102,21 @@ def clean_homes(catalog: Catalog, needed: Sequence[str] | None = None) -> HomeCl
     ``needed`` afterwards, the parcel's others still count towards density but are not carried along.
     """
     sales = latest_per_parcel(catalog.read(SALES))
-    parcels = with_labels(catalog, located_parcels(catalog, SINGLE_UNIT_LAND_USES))
-    carried = parcels.columns if needed is None else list(dict.fromkeys(["parcelid", *HOME_SIZE, *needed]))
-    candidates = stage(sales.join(pack_presence(parcels, carried), "parcelid"))
-    all_columns = list(dict.fromkeys([*sales.columns, *parcels.columns]))
+    parcels = located_parcels(catalog, SINGLE_UNIT_LAND_USES)
+    if needed is None:
+        candidates = stage(with_labels(catalog, sales.join(parcels, "parcelid")))
+        all_columns, packed = candidates.columns, []
+    else:
+        labelled = with_labels(catalog, parcels)
+        narrow = pack_presence(labelled, keep=list(dict.fromkeys(["parcelid", *HOME_SIZE, *needed])))
+        candidates = stage(sales.join(narrow, "parcelid"))
+        all_columns, packed = list(dict.fromkeys([*sales.columns, *labelled.columns])), labelled.columns
 
     trimmed, fences = trim_sequentially(candidates, HOME_SIZE)
-    completeness = measure_completeness(trimmed, all_columns, packed=parcels.columns)
+    completeness = measure_completeness(trimmed, all_columns, packed)
     dense = completeness.dense_columns(REQUIRED_SHARE)
-    dense_row = is_dense_row(dense, REQUIRED_SHARE, packed=parcels.columns)
-    return HomeCleaning(candidates, [*map(Fences.inside, fences), dense_row], fences, completeness, dense)
+    row_filters = [*map(Fences.inside, fences), is_dense_row(dense, REQUIRED_SHARE, packed)]
+    return HomeCleaning(candidates, row_filters, fences, completeness, dense)
 
 
 @job
