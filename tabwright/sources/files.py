@@ -33,23 +33,39 @@ def size_in_bytes(spark: SparkSession, folder: str) -> int:
     return file_system.getContentSummary(path).getLength()
 
 
+def full_address(spark: SparkSession, location: str) -> str:
+    """Return a location with its scheme and its whole path, so that it means the same on every machine."""
+    file_system, path = _open(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def read_text(spark: SparkSession, file: str) -> str:
     """Return the content of a small UTF-8 file."""
+    return read_file(spark, file).decode()
+
+
+def read_file(spark: SparkSession, file: str) -> bytes:
+    """Return the content of a small file."""
     file_system, path = _open(spark, file)
     stream = file_system.open(path)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
 def create_text(spark: SparkSession, file: str, text: str) -> None:
+    """Create a small UTF-8 file, as :func:`create_file` does."""
+    create_file(spark, file, text.encode())
+
+
+def create_file(spark: SparkSession, file: str, content: bytes) -> None:
     """Create a small file that appears whole or not at all. An existing file is an error."""
     file_system, path = _open(spark, file)
     _, draft = _open(spark, f"{file}.{uuid4().hex}.draft")
     stream = file_system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if file_system.exists(path) or not file_system.rename(draft, path):
