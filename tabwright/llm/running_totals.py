@@ -17,7 +17,7 @@ def with_earlier_totals(df: DataFrame, part: str, totals: Mapping[str, Column])
     A part is what one task wrote, so only one row per task is fetched and broadcast.
     """
     parts = sorted(df.groupBy(part).agg(*(total.alias(name) for name, total in totals.items())).collect())
-    earlier = [accumulate((row[name] for row in parts), initial=0) for name in totals]
+    earlier = [accumulate([row[name] for row in parts], initial=0) for name in totals]
     schema = ", ".join([f"{part} int", *(f"earlier_{name} bigint" for name in totals)])
     shifts = local_table(df.sparkSession, zip((row[part] for row in parts), *earlier), schema)
     shifted = {name: F.col(name) + F.col(f"earlier_{name}") for name in totals}
