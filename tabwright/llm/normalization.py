@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -15,18 +15,20 @@ SPACE_MARK = "▁"
 
 @dataclass(frozen=True)
 class AlignedText:
-    """Normalised bytes with a row per text, the source offset behind each byte, and that of each text's end.
+    """Normalised bytes with a row per text, and the source offset behind each byte.
 
-    Offsets count from the start of the chunk's first text.
+    ``begins`` and ``ends`` are where each source text begins, after its leading spaces, and where it ends. All offsets
+    count from the start of the chunk's first text.
     """
 
     text: Ragged
     origins: np.ndarray
+    begins: np.ndarray
     ends: np.ndarray
 
     def without(self, dropped: np.ndarray) -> AlignedText:
         """Leave out the marked bytes."""
-        return AlignedText(self.text.where(~dropped), self.origins[~dropped], self.ends)
+        return replace(self, text=self.text.where(~dropped), origins=self.origins[~dropped])
 
 
 class CharacterMap:
@@ -45,22 +47,28 @@ class CharacterMap:
 
     def apply(self, source: Ragged) -> AlignedText:
         """Read each text from the left, replacing the longest prefix that the map knows or else copying a character."""
-        data = source.values
+        data, end = source.values, np.int32(len(source.values))
         starts = np.flatnonzero(data & 0xC0 != 0x80).astype(np.int32)
-        sizes = np.diff(starts, append=np.int32(len(data)))
-        if not len(self._labels):
-            return AlignedText(source, np.repeat(starts, sizes), source.offsets[1:])
+        sizes, spaces = np.diff(starts, append=end), data[starts] == SPACE
+        if len(self._labels):
+            data, starts, sizes, spaces = self._rewrite(source, starts, sizes)
+        origins, solid = np.repeat(starts, sizes), np.append(starts[~spaces], end)
+        edges = source.offsets.astype(np.int32)
+        text = Ragged(data, np.searchsorted(origins, edges))
+        return AlignedText(text, origins, solid[np.searchsorted(solid, edges[:-1])], edges[1:])
+
+    def _rewrite(self, source: Ragged, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Return the new bytes and, per prefix that was read, its start, its new size and whether it became a space."""
         consumed, rules = self._longest_matches(source, starts)
         fresh = np.ones(len(starts), bool)
         for place in np.flatnonzero(consumed > sizes):
             if fresh[place]:
                 fresh[place + 1 : starts.searchsorted(starts[place] + consumed[place])] = False
         matched, sources = consumed > 0, starts.astype(np.int64)
-        sources[matched] = len(data) + rules[matched]
+        sources[matched] = len(source.values) + rules[matched]
         sizes[matched] = self._terminators[np.searchsorted(self._terminators, rules[matched])] - rules[matched]
-        normalised = np.concatenate([data, self._replacements])[ranges(sources[fresh], sizes[fresh])]
-        origins = np.repeat(starts[fresh], sizes[fresh])
-        return AlignedText(Ragged(normalised, np.searchsorted(origins, source.offsets)), origins, source.offsets[1:])
+        pool, sources, sizes = np.concatenate([source.values, self._replacements]), sources[fresh], sizes[fresh]
+        return pool[ranges(sources, sizes)], starts[fresh], sizes, (sizes == 1) & (pool[sources] == SPACE)
 
     def _longest_matches(self, source: Ragged, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Walk the trie from every character at once. Return the bytes matched and where the replacement lies."""
@@ -93,7 +101,7 @@ class Normalizer:
         if self.remove_extra_whitespaces:
             aligned = _strip_ends(_marks_as_spaces(_collapse_spaces(aligned)))
             prefixed = aligned.text.lengths > 0
-            first_origins = aligned.origins[aligned.text.starts[prefixed]]
+            first_origins = aligned.begins[prefixed]
         else:
             aligned = _marks_as_spaces(aligned)
             prefixed = source.lengths > 0
@@ -102,7 +110,7 @@ class Normalizer:
             return aligned
         places = aligned.text.starts[prefixed]
         text = Ragged(np.insert(aligned.text.values, places, SPACE), aligned.text.offsets + offsets_of(prefixed))
-        return AlignedText(text, np.insert(aligned.origins, places, first_origins), aligned.ends)
+        return replace(aligned, text=text, origins=np.insert(aligned.origins, places, first_origins))
 
 
 def _marks_as_spaces(aligned: AlignedText) -> AlignedText:
@@ -114,7 +122,7 @@ def _marks_as_spaces(aligned: AlignedText) -> AlignedText:
         return aligned
     data, dropped = data.copy(), np.zeros(len(data), bool)
     data[marks], dropped[marks + 1], dropped[marks + 2] = SPACE, True, True
-    return AlignedText(aligned.text.with_values(data), aligned.origins, aligned.ends).without(dropped)
+    return replace(aligned, text=aligned.text.with_values(data)).without(dropped)
 
 
 def _run_starts(text: Ragged) -> np.ndarray:
@@ -139,4 +147,4 @@ def _strip_ends(aligned: AlignedText) -> AlignedText:
     stops[filled] = _run_starts(text)[stops[filled] - 1]
     ends, shortened = aligned.ends.copy(), stops < text.offsets[1:]
     ends[shortened] = aligned.origins[stops[shortened]]
-    return AlignedText(text, aligned.origins, ends).without(np.arange(len(text.values)) >= text.spread(stops))
+    return replace(aligned, ends=ends).without(np.arange(len(text.values)) >= text.spread(stops))

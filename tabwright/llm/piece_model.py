@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Any
 
 from tabwright.llm.normalization import CharacterMap, Normalizer
@@ -22,7 +22,7 @@ FIXED_SIZES = {1: 8, 5: 4}
 class PieceModel:
     """The content of a model file."""
 
-    content: bytes
+    content: bytes = field(repr=False)
 
     def normalizer(self) -> Normalizer:
         """Return the model's normalisation. Three rare settings that change its course are refused."""
@@ -31,7 +31,7 @@ class PieceModel:
             raise ValueError("Only models that mark spaces at the start of a piece are supported")
         if USER_DEFINED_SYMBOLS in trainer and spec.get(CHARACTER_MAP):
             raise ValueError("Models with both user-defined symbols and a character map are not supported")
-        rules = (bool(spec.get(field, True)) for field in (ADD_DUMMY_PREFIX, REMOVE_EXTRA_WHITESPACES))
+        rules = (bool(spec.get(number, True)) for number in (ADD_DUMMY_PREFIX, REMOVE_EXTRA_WHITESPACES))
         return Normalizer(CharacterMap(spec.get(CHARACTER_MAP, b"")), *rules)
 
     def merges_pairs(self) -> bool:
@@ -45,7 +45,7 @@ class PieceModel:
         return PieceModel(self.content + _bytes_field(NORMALIZER_SPEC, spec))
 
     def _spec(self, number: int) -> dict[int, Any]:
-        return dict(_fields(b"".join(value for field, value in _fields(self.content) if field == number)))
+        return dict(_fields(b"".join(value for each, value in _fields(self.content) if each == number)))
 
 
 def _fields(message: bytes) -> list[tuple[int, Any]]:
