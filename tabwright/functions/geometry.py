@@ -28,11 +28,21 @@ def squared_distances(features: Sequence[str], centres: str, count: int | None =
     def to(centre: str) -> str:
         return squared_distance(features, [f"{centre}[{axis}]" for axis in range(len(features))])
 
-    if count and count * len(features) <= MAX_UNROLLED_TERMS:
+    if count and is_compiled(features, count):
         return sql_array(to(f"{centres}[{place}]") for place in range(count))
     return f"transform({centres}, _centre -> {to('_centre')})"
 
 
+def is_compiled(features: Sequence[str], count: int) -> bool:
+    """Tell whether the distances to this many centres are written out."""
+    return count * len(features) <= MAX_UNROLLED_TERMS
+
+
+def weighted_mean(axes: Sequence[str]) -> str:
+    """The aggregate mean of points with a ``weight``. That of one point is the very point, not a rounded quotient."""
+    return sql_array(f"if(count(*) = 1, max({axis}), sum({axis} * weight) / sum(weight))" for axis in axes)
+
+
 def nearest_place(distances: str) -> str:
     """The place, from 0, of the first smallest entry in an array column. Null if it has no number."""
     return f"int(array_position({distances}, nanvl(array_min({distances}), NULL)) - 1)"

@@ -8,24 +8,29 @@ point first, and rows that lack a feature take no part.
 
 from __future__ import annotations
 
+import logging
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Hashable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
+from itertools import count, islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.functions.geometry import nearest_place, sql_points, squared_distances
+from tabwright.functions.geometry import nearest_place, sql_points, squared_distances, weighted_mean
 from tabwright.functions.scalars import all_filled
 from tabwright.functions.sql_text import quoted, sql_array
-from tabwright.operators.seeding import draw_sample, measure_spread, starting_centres
+from tabwright.operators.seeding import starting_centres, summarize_in_cells
 from tabwright.sources.journal import Journal
 from tabwright.sources.scratch import local_table, staged_and_cached
 
+logger = logging.getLogger(__name__)
+
 Centres = list[list[float]]
 
+# Of the starts that this many restarts propose, the best few are measured on all rows, and the winner goes on.
 RESTARTS = 20
-MAX_ITERATIONS = 300
+FINALISTS = 3
 # A fit has converged once moving its centres would lower the inertia by no more than this share.
 TOLERANCE = 1e-4
 
@@ -35,13 +40,15 @@ class KMeansModel:
     """Fitted centres in ascending order, with the number of rows they were fitted on and their inertia.
 
     A cluster's number is the place of its centre. ``inertia`` is the sum of the rows' squared distances to
-    their nearest centre. All fields are plain values, so ``asdict`` gives a document that can be stored.
+    their nearest centre. ``converged`` is false if the fit ran out of iterations while its centres still moved.
+    All fields are plain values, so ``asdict`` gives a document that can be stored.
     """
 
     features: list[str]
     centres: Centres
     n: int
     inertia: float
+    converged: bool = True
 
     def assign(self, df: DataFrame, name: str = "cluster") -> DataFrame:
         """Add each row's nearest cluster: the lower one on a tie, and null if a feature is missing."""
@@ -70,31 +77,42 @@ def fit_kmeans(df: DataFrame, features: Sequence[str], k: int, seed: int = 42) -
 
 
 def fit_kmeans_for_each(
-    df: DataFrame, features: Sequence[str], cluster_counts: Iterable[int], seed: int = 42
+    df: DataFrame,
+    features: Sequence[str],
+    cluster_counts: Iterable[int],
+    seed: int = 42,
+    max_iterations: int | None = None,
 ) -> dict[int, KMeansModel]:
-    """Fit one model per number of clusters. They share every pass over the data."""
+    """Fit one model per number of clusters. They share every pass over the data.
+
+    Each is iterated until it converges, unless the caller allows only ``max_iterations`` passes.
+    """
     cluster_counts = list(cluster_counts)
     if not features or min(cluster_counts) < 1:
         raise ValueError("K-means needs at least one feature and one cluster")
     axes = _axes(features)
     with staged_and_cached(_weighted_points(df, features)) as points:
-        spread = measure_spread(points, axes)
-        if not spread.n:
+        cells = summarize_in_cells(points, axes, max(cluster_counts), seed)
+        if not (n := int(cells.weights.sum())):
             return {k: KMeansModel(list(features), [], 0, 0.0) for k in cluster_counts}
-        sample = draw_sample(points, axes, spread, seed)
-        moving = {k: sorted(starting_centres(sample, k, RESTARTS, seed)) for k in cluster_counts}
+        moving = {k: starting_centres(cells, k, RESTARTS, seed)[:FINALISTS] for k in cluster_counts}
         models = {}
-        for _ in range(MAX_ITERATIONS):
-            for k, iteration in _iterate(points, axes, moving).items():
-                centres = moving.pop(k)
-                models[k] = KMeansModel(list(features), centres, spread.n, iteration.inertia)
+        for _ in islice(count(), max_iterations):
+            for k, (centres, iteration) in _advance_best(points, axes, moving).items():
                 used = [centre for centre, size in zip(iteration.centres, iteration.sizes) if size]
-                if lacking := min(k, spread.n_distinct) - len(used):
-                    moving[k] = sorted(used + _furthest_points(points, axes, used, lacking))
+                if lacking := min(k, cells.n_distinct) - len(used):
+                    moving[k] = [sorted(used + _furthest_points(points, axes, used, lacking))]
                 elif _gain(centres, iteration) > TOLERANCE * iteration.inertia:
-                    moving[k] = sorted(used)
+                    moving[k] = [sorted(used)]
+                else:
+                    del moving[k]
+                # Rounding can keep centres in motion after the inertia has stopped falling.
+                if k in models and not iteration.inertia < models[k].inertia:
+                    moving.pop(k, None)
+                models[k] = KMeansModel(list(features), centres, n, iteration.inertia, converged=k not in moving)
             if not moving:
-                break
+                return models
+        logger.warning("K-means has not converged for k in %s", sorted(moving))
         return models
 
 
@@ -103,20 +121,20 @@ def run_lloyd(
 ) -> list[Iteration]:
     """Run a fixed number of iterations from given centres. A centre without points stays where it is.
 
-    Each iteration is stored in the journal, and a call that finds some there continues after the last.
+    Each iteration is stored in the journal with a fingerprint of the points. A call that finds iterations for the
+    same points there continues after the last, and one with other points starts anew.
     """
-    entries = journal.entries()
-    if any(entry["start"] != start for entry in entries):
-        raise ValueError("The journal belongs to a run with other starting centres")
-    history = [Iteration(**entry["iteration"]) for entry in entries[:iterations]]
-    if len(history) == iterations:
-        return history
     with staged_and_cached(_weighted_points(df, features)) as points:
+        fingerprint = list(points.selectExpr("sum(weight)", "bit_xor(xxhash64(*))").first())
+        entries = [entry for entry in journal.entries() if entry.get("points") == fingerprint]
+        if any(entry["start"] != start for entry in entries):
+            raise ValueError("The journal belongs to a run with other starting centres")
+        history = [Iteration(**entry["iteration"]) for entry in entries[:iterations]]
         while len(history) < iterations:
             path = [start, *(iteration.centres for iteration in history)]
             at_rest = len(path) > 1 and path[-1] == path[-2]
             history.append(history[-1] if at_rest else _iterate(points, _axes(features), {0: path[-1]})[0])
-            journal.append({"start": start, "iteration": asdict(history[-1])})
+            journal.append({"points": fingerprint, "start": start, "iteration": asdict(history[-1])})
     return history
 
 
@@ -159,19 +177,29 @@ def _weighted_points(df: DataFrame, features: Sequence[str]) -> DataFrame:
     return points.dropna().groupBy(*axes).agg(F.count("*").alias("weight"))
 
 
-def _iterate(points: DataFrame, axes: Sequence[str], fits: Mapping[int, Centres]) -> dict[int, Iteration]:
+def _advance_best(
+    points: DataFrame, axes: Sequence[str], rivals: Mapping[int, Sequence[Centres]]
+) -> dict[int, tuple[Centres, Iteration]]:
+    """Iterate all sets of centres once, and return for each ``k`` the one whose moved centres fit all rows best."""
+    fits = {(k, number): centres for k, sets in rivals.items() for number, centres in enumerate(sets)}
+    iterations = _iterate(points, axes, fits)
+    worst_first = sorted(fits, key=lambda fit: _gain(fits[fit], iterations[fit]) - iterations[fit].inertia)
+    return {fit[0]: (fits[fit], iterations[fit]) for fit in worst_first}
+
+
+def _iterate(points: DataFrame, axes: Sequence[str], fits: Mapping[Hashable, Centres]) -> dict[Hashable, Iteration]:
     """Advance several sets of centres by one iteration in a single pass."""
-    count = max(map(len, fits.values()))
-    padded = [centres + [[None] * len(axes)] * (count - len(centres)) for centres in fits.values()]
+    most = max(map(len, fits.values()))
+    padded = [centres + [[None] * len(axes)] * (most - len(centres)) for centres in fits.values()]
     # As one array constant the centres are data, so every iteration reuses the same compiled code.
     totals = (
         points.selectExpr("*", f"posexplode({sql_array(map(sql_points, padded))}) AS (fit, centres)")
-        .selectExpr("fit", "weight", *axes, f"{squared_distances(axes, 'centres', count)} AS distances")
+        .selectExpr("fit", "weight", *axes, f"{squared_distances(axes, 'centres', most)} AS distances")
         .groupBy("fit", F.expr(f"{nearest_place('distances')} AS cluster"))
         .agg(
             F.expr("sum(weight) AS size"),
             F.expr("sum(array_min(distances) * weight) AS inertia"),
-            F.expr(f"{sql_array(_mean_of(axis) for axis in axes)} AS mean"),
+            F.expr(f"{weighted_mean(axes)} AS mean"),
         )
     )
     clusters = {(row.fit, row.cluster): row for row in totals.collect()}
@@ -186,15 +214,10 @@ def _iterate(points: DataFrame, axes: Sequence[str], fits: Mapping[int, Centres]
     return iterations
 
 
-def _mean_of(axis: str) -> str:
-    """The weighted mean, which for a single point is that very point and not a rounded quotient."""
-    return f"if(count(*) = 1, max({axis}), sum({axis} * weight) / sum(weight))"
-
-
-def _furthest_points(points: DataFrame, axes: Sequence[str], centres: Centres, count: int) -> Centres:
+def _furthest_points(points: DataFrame, axes: Sequence[str], centres: Centres, n_points: int) -> Centres:
     """Find the points that are served worst, to restart empty clusters there."""
     distance = F.expr(f"array_min({squared_distances(axes, sql_points(centres))})")
-    return [list(row) for row in points.orderBy(distance.desc(), *axes).select(*axes).take(count)]
+    return [list(row) for row in points.orderBy(distance.desc(), *axes).select(*axes).take(n_points)]
 
 
 def _gain(centres: Centres, iteration: Iteration) -> float:

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.functions.geometry import nearest_place, sql_points, squared_distance, squared_distances
+from tabwright.functions.geometry import is_compiled, nearest_place, sql_points, squared_distance, squared_distances
 from tabwright.functions.scalars import all_filled
 from tabwright.functions.sql_text import column, quoted, sql_array, sql_double
 from tabwright.operators.joins import attach_statistics, lookup
@@ -45,17 +45,29 @@ def assign_nearest(df: DataFrame, features: Sequence[str], centres: DataFrame) -
     listed = sorted(centres.take(MAX_LISTED_CENTRES + 1))
     if len(listed) <= MAX_LISTED_CENTRES:
         labels = F.lit([row.cluster for row in listed]).cast(f"array<{dict(centres.dtypes)['cluster']}>")
-        positions = [row.centre for row in listed]
-        placed = df.withColumn("_place", _nearest_of(positions, features))
-        placed = placed.withColumns({"_labels": labels, "_centres": F.expr(sql_points(positions))})
+        placed = with_nearest(df, features, [row.centre for row in listed]).withColumn("_labels", labels)
     else:
-        paired = _with_candidates(df, features, centres)
-        measured = paired.withColumn("_distances", F.expr(squared_distances(features, "_centres")))
-        placed = measured.withColumn("_place", F.expr(nearest_place("_distances")))
+        placed = _compare_all(_with_candidates(df, features, centres), features)
+    return placed.selectExpr(*map(quoted, df.columns), "_labels[_place] AS cluster", "_distance AS squared_distance")
+
+
+def with_nearest(df: DataFrame, features: Sequence[str], centres: Sequence[Sequence[float]]) -> DataFrame:
+    """Add the ``_place`` of the first nearest centre in a list, and the squared ``_distance`` to it.
+
+    A list that is short enough to be compiled stays in the JVM.
+    """
+    listed = F.expr(sql_points(centres))
+    if is_compiled(features, len(centres)):
+        return _compare_all(df.withColumn("_centres", listed), features, len(centres))
+    placed = df.withColumn("_place", _nearest_of(centres, features)).withColumn("_centres", listed)
     distance = squared_distance(features, [f"_centres[_place][{axis}]" for axis in range(len(features))])
-    return placed.selectExpr(
-        *map(quoted, df.columns), "_labels[_place] AS cluster", f"{distance} AS squared_distance"
-    )
+    return placed.withColumn("_distance", F.expr(distance)).drop("_centres")
+
+
+def _compare_all(df: DataFrame, features: Sequence[str], count: int | None = None) -> DataFrame:
+    measured = df.withColumn("_distances", F.expr(squared_distances(features, "_centres", count)))
+    nearest = {"_place": nearest_place("_distances"), "_distance": "nanvl(array_min(_distances), NULL)"}
+    return measured.withColumns({name: F.expr(value) for name, value in nearest.items()}).drop("_centres", "_distances")
 
 
 def _nearest_of(centres: Sequence[Sequence[float]], features: Sequence[str]) -> Column:

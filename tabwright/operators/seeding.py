@@ -1,9 +1,8 @@
-"""Starting centres for k-means.
+"""Starting centres for k-means, from all rows (k-means||; Bahmani and others, 2012).
 
-Where k-means ends depends on where it starts, and restarting it on a large table costs many passes each
-time. So Spark draws a small weighted sample that stands for the whole table, a lightweight coreset
-(Bachem, Lucic and Krause, 2018), and the restarts are tried on that. Only the start is chosen here; the
-centres are then fitted on all rows.
+A few passes draw candidates, each point with odds by its squared distance from the candidates so far, so that a small
+remote cluster is all but sure to get one. One more pass gives every point to its nearest candidate. The mean and the
+weight of each such cell stand for all of its rows, and k-means++ on the cells proposes the starts.
 """
 
 from __future__ import annotations
@@ -14,88 +13,79 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tabwright.functions.geometry import squared_distance
-from tabwright.functions.sql_text import sql_array, sql_double
+from tabwright.functions.geometry import weighted_mean
+from tabwright.operators.nearest import with_nearest
 
-# The expected size of the sample, whatever the size of the table.
-SAMPLE_SIZE = 4096
-MAX_SAMPLE_ITERATIONS = 100
-SAMPLE_TOLERANCE = 1e-4
+DRAWING_PASSES = 3
+CANDIDATES_PER_CLUSTER_AND_PASS = 16
+SETTLED_GAIN = 1e-6
 
 
 @dataclass(frozen=True)
-class Spread:
-    """The size of a table of weighted points, their mean, and their mean squared distance from it."""
+class Cells:
+    """A partition of all points: the mean of each part, by row, its number of rows, and the distinct points of all."""
 
-    n: int
+    means: np.ndarray
+    weights: np.ndarray
     n_distinct: int
-    mean: Sequence[float]
-    variance: float
 
 
-def measure_spread(points: DataFrame, axes: Sequence[str]) -> Spread:
-    """Measure distinct points that have the columns ``axes`` and ``weight``."""
-    means = sql_array(f"try_divide(sum({axis} * weight), sum(weight))" for axis in axes)
-    n, n_distinct, mean = points.selectExpr("coalesce(sum(weight), 0)", "count(*)", means).first()
-    distance = squared_distance(axes, [sql_double(coordinate) for coordinate in mean])
-    (variance,) = points.selectExpr(f"try_divide(sum({distance} * weight), sum(weight))").first()
-    return Spread(n, n_distinct, mean, variance or 0.0)
+def summarize_in_cells(points: DataFrame, axes: Sequence[str], k: int, seed: int) -> Cells:
+    """Partition distinct points, which have the columns ``axes`` and ``weight``, finely enough for ``k`` clusters.
 
+    A point's lot is a hash of its coordinates, so the result does not depend on partitioning.
+    """
+    candidates: list[list[float]] = []
+    wanted = CANDIDATES_PER_CLUSTER_AND_PASS * k
+    for number in range(DRAWING_PASSES):
+        measured = with_nearest(points, axes, candidates) if candidates else points.withColumn("_distance", F.lit(1))
+        uniform = f"(shiftrightunsigned(xxhash64({seed}L, {number}, {', '.join(axes)}), 11) + 1) / pow(2, 53)"
+        lottery = measured.orderBy(F.expr(f"try_divide(-ln({uniform}), weight * _distance)").asc_nulls_last())
+        drawn = [list(point) for *point, distance in lottery.select(*axes, "_distance").take(wanted) if distance]
+        candidates += drawn
+        if len(drawn) < wanted:
+            break
+    cells = with_nearest(points, axes, candidates).groupBy("_place")
+    rows = sorted(cells.agg(F.expr(weighted_mean(axes)), F.sum("weight"), F.count("*")).collect())
+    _, means, weights, n_distinct = zip(*rows) if rows else ((), (), (), ())
+    return Cells(np.array(means), np.array(weights, np.int64), sum(n_distinct))
 
-def draw_sample(points: DataFrame, axes: Sequence[str], spread: Spread, seed: int) -> np.ndarray:
-    """Draw about ``SAMPLE_SIZE`` points, as rows of coordinates followed by a weight.
 
-    A point's chance grows with its distance from the mean, so that small remote clusters are not missed,
-    and its weight makes up for that. The draw is a hash of the point and so ignores partitioning.
-    """
-    distance = squared_distance(axes, [sql_double(coordinate) for coordinate in spread.mean])
-    remoteness = f"coalesce(try_divide({distance}, {sql_double(spread.variance)}), 1)"
-    chance = f"least(1, {SAMPLE_SIZE} * (weight / {spread.n}) * (1 + {remoteness}) / 2)"
-    uniform = f"shiftrightunsigned(xxhash64({seed}L, {', '.join(axes)}), 11) / pow(2, 53)"
-    drawn = points.selectExpr("*", f"{chance} AS chance").filter(f"{uniform} < chance")
-    return np.array(sorted(drawn.selectExpr(*axes, "weight / chance").collect()))
-
-
-def starting_centres(sample: np.ndarray, k: int, restarts: int, seed: int) -> list[list[float]]:
-    """Return the best centres that ``restarts`` k-means++ runs find on the sample."""
-    origin = sample[:, :-1].mean(axis=0)
-    points, weights = np.ascontiguousarray((sample[:, :-1] - origin).T), sample[:, -1].copy()
+def starting_centres(cells: Cells, k: int, restarts: int, seed: int) -> list[list[list[float]]]:
+    """Return the distinct sets of centres at which ``restarts`` k-means++ runs on the cells end, the best first."""
     random = np.random.default_rng([seed, k])
-    runs = [_settle(points, weights, _spread_out(points, weights, k, random)) for _ in range(restarts)]
-    best = min(runs, key=lambda centres: _distances(points, centres).min(axis=0) @ weights)
-    return (best + origin).tolist()
+    runs = [_settle(cells, _spread_out(cells, k, random)) for _ in range(restarts)]
+    distinct = {tuple(sorted(map(tuple, centres.tolist()))): cost for cost, centres in runs}
+    return [list(map(list, centres)) for centres in sorted(distinct, key=distinct.get)]
 
 
-def _spread_out(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
+def _spread_out(cells: Cells, k: int, random: np.random.Generator) -> np.ndarray:
     """Greedy k-means++ (Arthur and Vassilvitskii, 2007): add the best of a few far-off points each time."""
-    centres, nearest, odds = [], np.full(len(weights), np.inf), np.cumsum(weights)
+    centres, nearest, odds = [], np.full(len(cells.weights), np.inf), np.cumsum(cells.weights)
     while len(centres) < k and odds[-1] > 0:
         tries = 2 + int(math.log(k)) if centres else 1
-        candidates = points.T[np.searchsorted(odds, random.uniform(0, odds[-1], tries))]
-        outcomes = np.minimum(nearest, _distances(points, candidates))
-        best = np.argmin(outcomes @ weights)
+        candidates = cells.means[np.searchsorted(odds, random.uniform(0, odds[-1], tries))]
+        outcomes = np.minimum(nearest, _distances(cells.means, candidates))
+        best = np.argmin(outcomes @ cells.weights)
         centres.append(candidates[best])
-        nearest, odds = outcomes[best], np.cumsum(outcomes[best] * weights)
+        nearest, odds = outcomes[best], np.cumsum(outcomes[best] * cells.weights)
     return np.array(centres)
 
 
-def _settle(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Run Lloyd's algorithm until the cost stops falling."""
-    weighted = np.column_stack([points.T * weights[:, None], weights])
-    squares, cost = (points**2).sum(axis=0) @ weights, np.inf
-    for _ in range(MAX_SAMPLE_ITERATIONS):
-        # The squared distance less the point's own square, which is the same for every centre.
-        scores = (centres**2).sum(axis=1, keepdims=True) - (2 * centres) @ points
-        lowest = scores.min(axis=0)
-        previous, cost = cost, lowest @ weights + squares
-        if cost >= previous * (1 - SAMPLE_TOLERANCE):
-            break
-        totals = (scores == lowest).astype(float) @ weighted
+def _settle(cells: Cells, centres: np.ndarray) -> tuple[float, np.ndarray]:
+    """Run Lloyd's algorithm until the cost stops falling. Return the cost and the centres."""
+    weighted, cost = np.column_stack([cells.means * cells.weights[:, None], cells.weights]), np.inf
+    while True:
+        distances = _distances(cells.means, centres)
+        previous, cost = cost, distances.min(axis=0) @ cells.weights
+        if not 0 < cost < previous * (1 - SETTLED_GAIN):
+            return cost, centres
+        totals = np.eye(len(centres))[:, distances.argmin(axis=0)] @ weighted
         centres = np.divide(totals[:, :-1], totals[:, -1:], out=centres.copy(), where=totals[:, -1:] > 0)
-    return centres
 
 
 def _distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Squared distances with one row per centre, for points that are stored one axis per row."""
-    return sum((axis - centres[:, [place]]) ** 2 for place, axis in enumerate(points))
+    """Squared distances, with one row per centre."""
+    return sum((axis - centres[:, [place]]) ** 2 for place, axis in enumerate(points.T))

@@ -22,9 +22,9 @@ REGIONS = 4
 QUARTER_MIDDLES = ((0.25, 0.25), (0.25, 0.75), (0.75, 0.25), (0.75, 0.75))
 
 
-def fit_regions(places: DataFrame) -> KMeansModel:
+def fit_regions(places: DataFrame, k: int = REGIONS) -> KMeansModel:
     """Cluster a table with coordinates into geographic regions."""
-    return fit_kmeans(places, LOCATION, REGIONS)
+    return fit_kmeans(places, LOCATION, k)
 
 
 def with_region(places: DataFrame, model: KMeansModel) -> DataFrame:
@@ -73,6 +73,7 @@ def kmeans_resumed(
     """Trace k-means on all parcel locations from fixed starting centres, one row per iteration and cluster.
 
     The centres are stored after each iteration, so a run with the same ``output`` continues a stopped one.
+    If the locations have changed since, it starts anew.
     """
     parcels = located_parcels(Catalog(spark, source))
     extent = fit_ranges(parcels, LOCATION)

@@ -37,13 +37,28 @@ def test_the_fit_does_not_depend_on_order_or_partitioning(spark, points):
     np.testing.assert_allclose(first.centres, second.centres, rtol=1e-9)
 
 
+def test_a_small_cluster_is_found_among_very_many_distinct_points(spark):
+    crowd = spark.range(300_000).selectExpr("id % 2 * 9 + randn(1) AS x", "randn(2) AS y")
+    hamlet = spark.range(12).selectExpr("300 + id / 100 AS x", "300D AS y")
+    model = fit_kmeans(crowd.union(hamlet), XY, 3)
+    np.testing.assert_allclose(model.centres, [[0, 0], [9, 0], [300.055, 300]], atol=0.02)
+    assert (model.n, model.converged) == (300_012, True)
+
+
+def test_the_best_start_is_chosen_on_all_rows_and_a_cut_short_fit_says_so(spark, points, monkeypatch):
+    poor, near = [[0, 0], [0, 1], [1, 0], [9, 9]], [[x + 3, y] for x, y in TOWNS]
+    monkeypatch.setattr(kmeans, "starting_centres", lambda *_: [poor, near, poor])
+    (cut_short,) = fit_kmeans_for_each(table(spark, points), XY, [4], max_iterations=1).values()
+    assert (cut_short.centres, cut_short.converged) == (near, False)
+
+
 def test_one_remote_point_gets_its_own_cluster(spark, points, monkeypatch):
-    monkeypatch.setattr(seeding, "SAMPLE_SIZE", 64)
+    monkeypatch.setattr(seeding, "CANDIDATES_PER_CLUSTER_AND_PASS", 1)
     assert fit_kmeans(table(spark, [*points, [1e5, 1e5]]), XY, 5).centres[-1] == [1e5, 1e5]
 
 
-def test_no_cluster_stays_empty_when_the_sample_misses_rare_points(spark, monkeypatch):
-    monkeypatch.setattr(seeding, "SAMPLE_SIZE", 4)
+def test_no_cluster_stays_empty_when_the_start_misses_rare_points(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "starting_centres", lambda *_: [[[0, 0], [9, 9], [50, 50]]])
     model = fit_kmeans(table(spark, [[0, 0], [9, 9]] * 2000 + [[4, 4], [5, 5]]), XY, 4)
     assert (model.centres, model.inertia) == ([[0, 0], [4, 4], [5, 5], [9, 9]], 0)
 
@@ -105,6 +120,13 @@ def test_the_nearest_of_many_centres_is_exact(spark, monkeypatch, listed):
     assert "NestedLoop" not in physical_plan(assigned)
 
 
+def test_a_few_centres_are_compared_without_python(spark):
+    given = spark.createDataFrame(pd.DataFrame({"cluster": [7, 8], "centre": [[0.0, 0.0], [4.0, 0.0]]}))
+    assigned = nearest.assign_nearest(spark.range(2, 4).selectExpr("id AS x", "1 AS y"), XY, given)
+    assert rows_of(assigned) == [(2, 1, 7, 5), (3, 1, 8, 2)]
+    assert "Python" not in physical_plan(assigned)
+
+
 def test_without_centres_nothing_is_nearest(spark):
     df = spark.sql("SELECT 1D AS x, 2D AS y, bigint(NULL) AS city")
     assigned = nearest.assign_nearest(df, XY, nearest.group_centres(df, XY, "city"))
