@@ -2,21 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabwright.functions.scalars import any_of
 from tabwright.plans.registry import storing_job
 from tabwright.plans.sales.tables import latest_per_parcel
 from tabwright.sources.catalog import SALES, Catalog
-from tabwright.sources.keyed_table import KeyedTable
+from tabwright.sources.keyed_table import KeyedTable, first_part_to_rewrite
 from tabwright.sources.output import JobOutput
 
+# A batch's ids are covered by at most this many ranges, and only recorded sales within them are read.
+ID_RANGES = 32
+
 
 class SalesLedger:
     """Records every sale once, and merges the newly recorded ones into a table with one row per parcel.
 
     Any order of the batches, and any repetition or overlap among them, gives the same table. A merge that
     is stopped leaves the previous table readable, and the next merge catches up with it.
+
+    Sales are recorded in the order of their ids, so the check for repeats skips all Parquet pages outside the
+    batch's ranges of ids. The record is compacted as it grows, like the table of parcels.
     """
 
     def __init__(self, output: JobOutput) -> None:
@@ -25,25 +32,40 @@ class SalesLedger:
 
     def merge(self, batch: DataFrame) -> None:
         """Insert the batch's new parcels and update its known ones."""
-        self._recorded.append(self._unrecorded(batch))
-        pending = self._recorded.read(first_part=self._parcels.last_batch() + 1)
-        newest_part = len(self._recorded.parts()) - 1
-        self._parcels.upsert(pending.withColumn("n_sales", F.lit(1).cast("long")), newest_part)
+        self._catch_up()
+        last = self._recorded.last_batch()
+        if (first := first_part_to_rewrite(self._recorded)) is not None:
+            self._recorded.replace(self._recorded.read(first).orderBy("id"), first_part=first, batch=last)
+        self._recorded.append(self._unrecorded(batch).orderBy("id"), batch=last + 1)
+        self._catch_up()
 
     def read(self) -> DataFrame:
         """Return the stored table."""
         return self._parcels.read().select("parcelid", "id", "logerror", "transactiondate", "n_sales")
 
+    def _catch_up(self) -> None:
+        """Merge the last part of the record into the table of parcels, unless that has been done."""
+        if (batch := self._recorded.last_batch()) > self._parcels.last_batch():
+            self._parcels.upsert(self._recorded.read(first_part=-1).withColumn("n_sales", F.lit(1).cast("long")), batch)
+
     def _unrecorded(self, batch: DataFrame) -> DataFrame:
         sales = batch.filter("parcelid IS NOT NULL")
         if self._recorded.exists():
-            # An anti join alone would shuffle all recorded ids. After the semi join, for which Spark
-            # broadcasts a small batch, only those that are delivered again are left.
-            repeated = self._recorded.read().select("id").join(sales.select("id"), "id", "semi")
-            sales = sales.join(repeated, "id", "anti")
+            nearby = self._recorded.read().select("id").filter(_near_ids_of(sales))
+            # An anti join alone would shuffle all these ids. After the semi join, for which Spark broadcasts a
+            # small batch, only those that are delivered again are left.
+            sales = sales.join(nearby.join(sales.select("id"), "id", "semi"), "id", "anti")
         return sales.dropDuplicates(["id"])
 
 
+def _near_ids_of(sales: DataFrame) -> Column:
+    """A condition that Parquet can test on its statistics, and that every id of the batch meets."""
+    lowest, highest = sales.agg(F.min("id"), F.max("id")).first()
+    width = 1 if lowest is None else (highest - lowest) // (ID_RANGES - 1) + 1
+    ranges = sales.groupBy(F.expr(f"id DIV {width}")).agg(F.min("id"), F.max("id")).collect()
+    return any_of(F.col("id").between(first, last) for _, first, last in sorted(ranges))
+
+
 @storing_job
 def merge_sales_batch(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Merge the sales in ``source`` into the stored table of latest sales in ``output``, and return it."""

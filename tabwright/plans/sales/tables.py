@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.functions.scalars import all_filled, presence_flag
@@ -14,11 +14,14 @@ from tabwright.operators.joins import lookup
 from tabwright.operators.ordering import latest_per_key, number_rows
 from tabwright.plans.parcels.roll import LOCATION, located_parcels, with_labels
 from tabwright.plans.registry import job, storing_job
-from tabwright.sources.catalog import PARCELS, SALES, Catalog
+from tabwright.sources.catalog import PARCELS, SALES, SCHEMAS, Catalog
 from tabwright.sources.output import JobOutput
+from tabwright.sources.scratch import local_table
 
 SINGLE_FAMILY = "Single Family Residential"
 PREVIEW_ROWS = 5
+# How many of the first sales are looked up in the roll, try by try, before the whole tables are joined.
+PREVIEW_TRIES = (20, 400, 8000)
 
 # Columns that say nothing beyond the ones that exploration keeps.
 REDUNDANT_COLUMNS = (
@@ -68,7 +71,7 @@ def analysis_table(catalog: Catalog, land_uses: Sequence[str] | None = None) ->
 
 def latest_sales(catalog: Catalog) -> DataFrame:
     """Return the rows of the analysis table that are their parcel's latest sale."""
-    return _widen_evenly(catalog, latest_per_parcel(catalog.read(SALES)))
+    return _widen_evenly(catalog, latest_per_parcel(catalog.read(SALES)), located_parcels(catalog))
 
 
 def count_sales_and_parcels(catalog: Catalog) -> tuple[int, int]:
@@ -92,8 +95,14 @@ def property_wide_table(spark: SparkSession, source: str, output: str | None = N
 
     Writes ``analysis_table``, after checking that no row lacks a coordinate.
     """
-    table = analysis_table(Catalog(spark, source))
-    return JobOutput(spark, output).write("analysis_table", table, check=_require_coordinates)
+    written = Observation()
+    table = analysis_table(Catalog(spark, source)).observe(written, F.count_if(~all_filled(LOCATION)).alias("gaps"))
+
+    def require_coordinates() -> None:
+        if written.get["gaps"]:
+            raise ValueError("The analysis table has rows without coordinates")
+
+    return JobOutput(spark, output).write("analysis_table", table, check=require_coordinates)
 
 
 @storing_job
@@ -109,19 +118,24 @@ def property_csv_cache(
 def first_rows_preview(spark: SparkSession, source: str) -> DataFrame:
     """Show the five rows of the analysis table with the lowest ids."""
     catalog = Catalog(spark, source)
-    parcels = located_parcels(catalog)
-    # Only keys are joined to find the five sales; the wide parcel rows are never shuffled.
-    first = with_parcel(catalog.read(SALES), parcels.select("parcelid")).orderBy("id").limit(PREVIEW_ROWS)
-    return _widen_evenly(catalog, F.broadcast(first)).orderBy("id").limit(PREVIEW_ROWS)
+    first = _first_located_sales(catalog)
+    sales = F.broadcast(local_table(spark, first, SCHEMAS[SALES]))
+    return _widen_evenly(catalog, sales, _parcels_of(catalog, first)).orderBy("id").limit(PREVIEW_ROWS)
 
 
-@job
+@storing_job
 def property_latest_sales(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Reduce the analysis table to each parcel's latest sale, and report the rows before and after."""
-    catalog = Catalog(spark, source)
-    before, after = count_sales_and_parcels(catalog)
-    JobOutput(spark, output).report("latest_sales", {"rows_before": before, "rows_after": after})
-    return latest_sales(catalog)
+    """Reduce the analysis table to each parcel's latest sale.
+
+    Writes ``latest_parcel_sales``, and reports the rows before and after, which are counted on the way.
+    """
+    catalog, results, written = Catalog(spark, source), JobOutput(spark, output), Observation()
+    sales = latest_per_parcel(catalog.read(SALES).withColumn("n_sales", F.lit(1)), summed=["n_sales"])
+    counts = F.expr("coalesce(sum(n_sales), 0) AS rows_before"), F.expr("count(*) AS rows_after")
+    table = _widen_evenly(catalog, sales, located_parcels(catalog)).observe(written, *counts)
+    stored = results.write("latest_parcel_sales", table.drop("n_sales"))
+    results.report("latest_sales", written.get)
+    return stored
 
 
 @job
@@ -138,13 +152,24 @@ def sales_sorted_by_date(spark: SparkSession, source: str) -> DataFrame:
     return numbered.select("row_no", *sales.columns)
 
 
-def _widen_evenly(catalog: Catalog, sales: DataFrame) -> DataFrame:
+def _widen_evenly(catalog: Catalog, sales: DataFrame, parcels: DataFrame) -> DataFrame:
     """Widen sales that have no hot parcel, for which a plain join is balanced."""
-    parcels = located_parcels(catalog)
     joined = sales.join(parcels, "parcelid").select(*sales.columns, *parcels.drop("parcelid").columns)
     return with_labels(catalog, joined)
 
 
-def _require_coordinates(table: DataFrame) -> None:
-    if not table.filter(~all_filled(LOCATION)).isEmpty():
-        raise ValueError("The analysis table has rows without coordinates")
+def _first_located_sales(catalog: Catalog) -> list[Row]:
+    """Find the sales of the preview. As a rule they are among the first few, and then nothing is shuffled."""
+    sales = catalog.read(SALES).filter("parcelid IS NOT NULL")
+    for count in PREVIEW_TRIES:
+        lowest = sales.orderBy("id").take(count)
+        located = {parcel for (parcel,) in _parcels_of(catalog, lowest).select("parcelid").collect()}
+        first = [sale for sale in lowest if sale.parcelid in located]
+        if len(first) >= PREVIEW_ROWS or len(lowest) < count:
+            return first[:PREVIEW_ROWS]
+    return with_parcel(sales, located_parcels(catalog).select("parcelid")).orderBy("id").take(PREVIEW_ROWS)
+
+
+def _parcels_of(catalog: Catalog, sales: Sequence[Row]) -> DataFrame:
+    """Return the located parcels of a few sales, by a filter that reaches the scan."""
+    return located_parcels(catalog).filter(F.col("parcelid").isin(sorted({sale.parcelid for sale in sales})))

@@ -43,7 +43,7 @@ class QueryCache:
     ) -> DataFrame:
         """Do the same for a named table that ``build`` derives from the source at ``address``."""
         key = hashlib.sha256(json.dumps([address, name]).encode()).hexdigest()
-        copy = StoredTable(self._spark, join_path(self._folder, key), "csv")
+        copy = StoredTable(self._spark, join_path(self._folder, key), "lossless.csv")
         if refresh or not copy.exists():
             copy.replace(build())
         return copy.read()

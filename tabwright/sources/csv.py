@@ -31,7 +31,7 @@ _LOSSLESS_DIALECT = {
 
 def read_csv(
     spark: SparkSession,
-    path: str,
+    path: str | list[str],
     schema: StructType | str | None = None,
     text_columns: Sequence[str] = (),
     multiline: bool = True,
@@ -52,7 +52,10 @@ def read_csv(
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write CSV files with a header to a new folder, for other tools. Null is an empty field."""
+    """Write CSV files with a header to a new folder, for other tools. Null is an empty field.
+
+    ``stored_table.export_csv`` does the same in place of an earlier export.
+    """
     df.write.options(**_DIALECT).csv(path)
 
 

@@ -27,10 +27,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(path)]
 
 
-def size_in_bytes(spark: SparkSession, folder: str) -> int:
-    """Return the total size of the files under a folder."""
+def list_files(spark: SparkSession, folder: str) -> dict[str, int]:
+    """Return the size of each file in a folder and in its partition folders, by relative path."""
     file_system, path = _open(spark, folder)
-    return file_system.getContentSummary(path).getLength()
+    sizes = {}
+    for status in file_system.listStatus(path) if file_system.exists(path) else ():
+        name = status.getPath().getName()
+        if status.isFile():
+            sizes[name] = status.getLen()
+        elif "=" in name:
+            sizes |= {f"{name}/{file}": size for file, size in list_files(spark, join_path(folder, name)).items()}
+    return sizes
 
 
 def full_address(spark: SparkSession, location: str) -> str:
@@ -62,14 +69,34 @@ def create_text(spark: SparkSession, file: str, text: str) -> None:
 def create_file(spark: SparkSession, file: str, content: bytes) -> None:
     """Create a small file that appears whole or not at all. An existing file is an error."""
     file_system, path = _open(spark, file)
-    _, draft = _open(spark, f"{file}.{uuid4().hex}.draft")
-    stream = file_system.create(draft, False)
+    draft = f"{file}.{uuid4().hex}.draft"
+    write_file(spark, draft, content)
+    if file_system.exists(path) or not file_system.rename(_open(spark, draft)[1], path):
+        raise FileExistsError(f"{file} was created by another writer")
+
+
+def write_file(spark: SparkSession, file: str, content: bytes) -> None:
+    """Write a small file, over its earlier content if it has any."""
+    file_system, path = _open(spark, file)
+    stream = file_system.create(path, True)
     try:
         stream.write(content)
     finally:
         stream.close()
-    if file_system.exists(path) or not file_system.rename(draft, path):
-        raise FileExistsError(f"{file} was created by another writer")
+
+
+def publish_file(spark: SparkSession, draft: str, file: str) -> None:
+    """Make a finished draft the content of a file, in one step where the file system can."""
+    (file_system, source), (_, target) = _open(spark, draft), _open(spark, file)
+    file_system.mkdirs(target.getParent())
+    if file_system.exists(target):
+        context = getattr(spark._jvm, "org.apache.hadoop.fs.FileContext")
+        option = getattr(spark._jvm, "org.apache.hadoop.fs.Options$Rename")
+        overwrite = spark.sparkContext._gateway.new_array(option, 1)
+        overwrite[0] = option.OVERWRITE
+        context.getFileContext(file_system.getUri(), spark._jsc.hadoopConfiguration()).rename(source, target, overwrite)
+    elif not file_system.rename(source, target):
+        raise OSError(f"{draft} could not be published as {file}")
 
 
 class OwnFolder:

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 
 from tabwright.sources.stored_table import StoredTable
 
-# The table is rewritten once its pending changes reach this share of its size, or this many batches.
+# A table is rewritten once its later parts reach this share of the first. Until then they are combined among
+# themselves whenever there are this many.
 REWRITE_AT_SHARE = 0.25
-REWRITE_AT_BATCHES = 64
+COMBINE_AT_PARTS = 64
 
 
 class KeyedTable:
@@ -33,18 +34,19 @@ class KeyedTable:
         """Insert new keys and update known ones. A batch number that was merged before is ignored."""
         if batch <= self.last_batch():
             return
-        if self._rewrite_is_due():
-            self._table.replace(self._merge(self._table.read().unionByName(rows)), batch=batch)
-        else:
+        if (first := first_part_to_rewrite(self._table)) is None:
             self._table.append(self._merge(rows), batch=batch)
+        else:
+            self._table.replace(self._merge(self._table.read(first).unionByName(rows)), first_part=first, batch=batch)
 
     def read(self) -> DataFrame:
         """Return the current row of each key."""
-        rows = self._table.read()
-        # The parts are told from the rows' own files, as a running stream may have moved the table on since.
-        parts = {file.rpartition("/")[0] for file in rows.inputFiles()}
-        return self._merge(rows) if len(parts) > 1 else rows
-
-    def _rewrite_is_due(self) -> bool:
-        base, *changes = self._table.part_sizes() or [0]
-        return len(changes) >= REWRITE_AT_BATCHES or sum(changes) > REWRITE_AT_SHARE * base
+        return self._table.read(merge=self._merge)
+
+
+def first_part_to_rewrite(table: StoredTable) -> int | None:
+    """Tell from which part on a growing table is due to be rewritten as one part, if at all."""
+    base, *changes = table.part_sizes() or [0]
+    if sum(changes) > REWRITE_AT_SHARE * base:
+        return 0
+    return 1 if len(changes) >= COMBINE_AT_PARTS else None

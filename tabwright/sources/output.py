@@ -37,9 +37,9 @@ class JobOutput:
         name: str,
         df: DataFrame,
         partition_by: Sequence[str] = (),
-        check: Callable[[DataFrame], None] | None = None,
+        check: Callable[[], None] | None = None,
     ) -> DataFrame:
-        """Store a table in place of an earlier one, and return the stored rows."""
+        """Store a table as a Parquet folder in place of an earlier one, and return the stored rows."""
         table = self.table(name)
         table.replace(df, partition_by=partition_by, check=check)
         logger.info("Wrote %s", self.path(name))

@@ -6,31 +6,51 @@ the application ends.
 
 from __future__ import annotations
 
+import re
 import tempfile
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructType
 
+from tabwright.functions.sql_text import quoted, sql_sum
 from tabwright.sizing import input_bytes
 from tabwright.sources.files import OwnFolder
 
 # The largest table of statistics that is held in memory instead of being written out.
 MAX_LOCAL_ROWS = 100_000
 MAX_LOCAL_BYTES = 32 * 1024**2
+MAX_LOCAL_ROW_BYTES = 1024
 # Statistics of more input than this are staged before they are measured, so that they are never computed twice.
 COSTLY_INPUT_BYTES = 1024**3
 
 _application_folders: dict[str, OwnFolder] = {}
+_scoped_folders: ContextVar[list[OwnFolder]] = ContextVar("scoped_folders")
 
 
 def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
     """Return an unused folder that every executor can reach."""
-    return OwnFolder(spark, _application_folder(spark).path, label)
+    folder = OwnFolder(spark, _application_folder(spark).path, label)
+    _scoped_folders.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free, when the block ends, all scratch space that this thread took within it."""
+    folders: list[OwnFolder] = []
+    outer = _scoped_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(outer)
+        for folder in folders:
+            folder.delete()
 
 
 def stage(df: DataFrame) -> DataFrame:
@@ -62,10 +82,9 @@ def materialize(statistics: DataFrame) -> DataFrame:
         return statistics
     costly = input_bytes(statistics) > COSTLY_INPUT_BYTES
     trial = stage(statistics) if costly else statistics
-    head = trial.limit(MAX_LOCAL_ROWS + 1).toArrow()
-    if head.num_rows > MAX_LOCAL_ROWS or head.nbytes > MAX_LOCAL_BYTES:
+    if (rows := _fetch_if_small(trial)) is None:
         return trial if costly else stage(statistics)
-    return statistics.sparkSession.createDataFrame(head, statistics.schema)
+    return statistics.sparkSession.createDataFrame(rows, statistics.schema)
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
@@ -86,12 +105,23 @@ def shared_checkpoint_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tabwright-"))
     return context.getCheckpointDir()
 
 
+def _fetch_if_small(df: DataFrame) -> pa.Table | None:
+    """Fetch a table unless it has too many rows or bytes. A wide row is blanked and marked before it is sent."""
+    variable = [quoted(field.name) for field in df.schema if not isinstance(field.dataType, NumericType)]
+    sizes = [f"coalesce(octet_length(string({name})), 0)" for name in variable]
+    wide = f"{sql_sum(sizes)} > {MAX_LOCAL_ROW_BYTES}"
+    guarded = [f"if({wide}, NULL, {name}) AS {name}" if name in variable else name for name in map(quoted, df.columns)]
+    head = df.selectExpr(wide, *guarded).limit(MAX_LOCAL_ROWS + 1).toArrow()
+    too_large = head.num_rows > MAX_LOCAL_ROWS or head.nbytes > MAX_LOCAL_BYTES or head[0].to_numpy().any()
+    return None if too_large else head.remove_column(0)
+
+
 def _application_folder(spark: SparkSession) -> OwnFolder:
     shared = shared_checkpoint_folder(spark)
     if shared not in _application_folders:

@@ -1,112 +1,182 @@
-"""Tables that are replaced or extended all at once.
+"""Tables that are plain folders of Parquet or CSV files, and yet survive a stop in the middle of a write.
 
-Spark's overwrite mode deletes the old table before the new one exists, and cannot write to a folder that
-it is reading. Here each write goes to a new subfolder, and a manifest written afterwards names the
-subfolders that make up the table. A write that stops half way is never seen by a reader.
+Spark's overwrite mode deletes the caller's folder before the new table exists. Here new rows first go to a hidden
+subfolder. Once they are complete a manifest records so, and each file is published under one of the table's own
+numbered names. Own files that the new table does not need are rewritten without rows. Any tool that reads the folder
+thus finds exactly the current rows, and other files in it are never touched.
 """
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from collections.abc import Callable, Sequence
+from functools import reduce
 from typing import Any, Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tabwright.functions.sql_text import quoted
-from tabwright.sources.csv import read_lossless_csv, write_lossless_csv
-from tabwright.sources.files import OwnFolder, join_path, size_in_bytes
+from tabwright.sources import files
+from tabwright.sources.csv import read_csv, read_lossless_csv, write_csv, write_lossless_csv
+from tabwright.sources.files import OwnFolder, join_path
 from tabwright.sources.journal import Journal
+from tabwright.sources.scratch import local_table
+
+FileFormat = Literal["parquet", "csv", "lossless.csv"]
+
+_OWN_FILE = re.compile(r"([^_./][^/]*=[^/]*/)*rows-(\d+)\.(parquet|csv)")
+_BLANK = "_blank"
 
 
 class StoredTable:
-    """A Parquet or CSV table in a folder, for one writer at a time.
+    """A table in a folder, for one writer at a time. Only Parquet tables can be partitioned.
 
-    An instance deletes the subfolders that it wrote itself once they are two versions old. Those of
-    earlier runs are no longer read, but stay until their owner clears them.
+    The files of an unpartitioned table form *parts*: those of the last replacement, then one run of files per append.
+    A DataFrame that was read before a replacement must be read anew after it.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, file_format: Literal["parquet", "csv"] = "parquet"
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str, file_format: FileFormat = "parquet") -> None:
         self._spark = spark
         self._folder = folder
         self._format = file_format
+        self._suffix = file_format.rpartition(".")[2]
         self._manifests = Journal(spark, join_path(folder, "_manifests"))
-        self._written: list[OwnFolder] = []
 
     def exists(self) -> bool:
         """Tell whether a write has ever been completed."""
-        return bool(self.parts())
-
-    def parts(self) -> list[str]:
-        """Name the subfolders of the current table: that of the last replacement, then one per append."""
-        return self._manifest().get("parts", [])
+        return bool(self._manifest())
 
     def part_sizes(self) -> list[int]:
         """Return the size of each part in bytes."""
-        return [size_in_bytes(self._spark, join_path(self._folder, part)) for part in self.parts()]
+        sizes, ends = files.list_files(self._spark, self._folder), self._manifest().get("part_ends", [])
+        return [sum(sizes.get(self._name("", n), 0) for n in range(*part)) for part in zip([0, *ends], ends)]
 
     def last_batch(self) -> int:
         """Return the batch number given with the last write, or -1."""
         return self._manifest().get("batch", -1)
 
-    def read(self, first_part: int = 0) -> DataFrame:
-        """Return the current rows, or only those from the given part onwards."""
+    def read(self, first_part: int = 0, merge: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """Return the rows from the given part onwards, passed through ``merge`` if they come from several parts."""
         manifest = self._manifest()
         if not manifest:
             raise FileNotFoundError(f"No table has been stored in {self._folder}")
-        schema = StructType.fromJson(manifest["schema"])
-        return self._load(manifest["parts"][first_part:], schema, manifest["format"])
+        schema, starts = StructType.fromJson(manifest["schema"]), [0, *manifest["part_ends"][:-1]][first_part:]
+        names = [self._name(place, n) for place, count in manifest["counts"].items() for n in range(starts[0], count)]
+        waiting = self._unpublished(manifest)
+        places = {
+            self._folder: [name for name in names if name not in waiting],
+            join_path(self._folder, manifest["incoming"]): [waiting[name] for name in names if name in waiting],
+        }
+        pieces = [self._load(folder, names, schema) for folder, names in places.items() if names]
+        rows = reduce(DataFrame.union, pieces or [local_table(self._spark, [], schema.toDDL())])
+        return merge(rows) if merge and len(starts) > 1 else rows
 
     def replace(
         self,
         df: DataFrame,
         *,
+        first_part: int = 0,
         partition_by: Sequence[str] = (),
         batch: int = -1,
-        check: Callable[[DataFrame], None] | None = None,
+        check: Callable[[], None] | None = None,
     ) -> None:
-        """Make ``df`` the content of the table. If ``check`` raises on the new rows, the old ones stay."""
-        part = self._save(df, partition_by)
-        if check:
-            check(self._load([part], df.schema, self._format))
-        self._publish([part], df.schema, batch)
-
-    def append(self, df: DataFrame, *, batch: int = -1) -> None:
-        """Add rows to an unpartitioned table with the same columns."""
+        """Put ``df`` in place of the rows from the given part onwards.
+
+        ``check`` is called once the new rows are written. If it raises, the old ones stay.
+        """
+        kept = self._manifest().get("part_ends", [])[:first_part]
+        self._write(df, kept, max(kept, default=0), batch, partition_by, check)
+
+    def append(self, df: DataFrame, *, batch: int = -1, new_part: bool = True) -> None:
+        """Add rows with the same columns to an unpartitioned table, as a part of their own or within the last."""
         manifest = self._manifest()
         if manifest and StructType.fromJson(manifest["schema"]).simpleString() != df.schema.simpleString():
             raise ValueError(f"The table in {self._folder} has other columns than {df.dtypes}")
-        self._publish([*self.parts(), self._save(df, ())], df.schema, batch)
+        ends = manifest.get("part_ends", [])
+        self._write(df, ends if new_part else ends[:-1], max(ends, default=0), batch)
 
     def _manifest(self) -> dict[str, Any]:
         return self._manifests.latest() or {}
 
-    def _save(self, df: DataFrame, partition_by: Sequence[str]) -> str:
-        part = OwnFolder(self._spark, self._folder, "data")
-        self._written.append(part)
-        if self._format == "csv":
-            write_lossless_csv(df, part.path, partition_by)
-        else:
-            df.write.partitionBy(*partition_by).parquet(part.path)
-        return part.name
+    def _name(self, place: str, number: int) -> str:
+        return f"{place}/rows-{number:06d}.{self._suffix}".lstrip("/")
 
-    def _load(self, parts: Sequence[str], schema: StructType, file_format: str) -> DataFrame:
-        paths = [join_path(self._folder, part) for part in parts]
-        if file_format == "csv":
-            rows = read_lossless_csv(self._spark, paths, schema)
+    def _write(
+        self,
+        df: DataFrame,
+        kept_ends: list[int],
+        kept_files: int,
+        batch: int,
+        partition_by: Sequence[str] = (),
+        check: Callable[[], None] | None = None,
+    ) -> None:
+        incoming = OwnFolder(self._spark, self._folder, "_incoming")
+        try:
+            written = self._save(df, incoming.path, partition_by)
+            if check:
+                check()
+        except BaseException:
+            incoming.delete()
+            raise
+        if previous := self._manifest():
+            self._publish(previous)
+
+        counts, moves = Counter({"": kept_files}), {}
+        for name in written:
+            place = name.rpartition("/")[0]
+            moves[self._name(place, counts[place])] = name
+            counts[place] += 1
+        surplus = [] if kept_files == previous.get("part_ends", [0])[-1] > 0 else self._surplus(counts)
+        if surplus:
+            self._save(df.drop(*partition_by).limit(0), join_path(incoming.path, _BLANK), ())
+        layout = {"part_ends": [*kept_ends, counts[""]], "counts": counts, "moves": moves, "surplus": surplus}
+        self._manifests.append({"batch": batch, "incoming": incoming.name, "schema": df.schema.jsonValue(), **layout})
+        self._publish(self._manifest())
+        incoming.delete()
+
+    def _surplus(self, counts: Counter[str]) -> list[str]:
+        """Name the table's own files beyond those that are now needed."""
+        own = filter(None, map(_OWN_FILE.fullmatch, files.list_files(self._spark, self._folder)))
+        return [name[0] for name in own if name[3] == self._suffix and int(name[2]) >= counts[name[0].rpartition("/")[0]]]
+
+    def _unpublished(self, manifest: dict[str, Any]) -> dict[str, str]:
+        """Map the names that a stopped write has not yet published to their files in its hidden folder."""
+        waiting = files.list_files(self._spark, join_path(self._folder, manifest["incoming"]))
+        return {name: source for name, source in manifest["moves"].items() if source in waiting}
+
+    def _publish(self, manifest: dict[str, Any]) -> None:
+        """Bring the folder in line with the newest manifest. This can be repeated after a stop at any point."""
+        incoming = join_path(self._folder, manifest["incoming"])
+        for name, source in self._unpublished(manifest).items():
+            files.publish_file(self._spark, join_path(incoming, source), join_path(self._folder, name))
+        for blank in self._data_files(join_path(incoming, _BLANK)):
+            content = files.read_file(self._spark, join_path(incoming, _BLANK, blank))
+            for name in manifest["surplus"]:
+                files.write_file(self._spark, join_path(self._folder, name), content)
+
+    def _save(self, df: DataFrame, folder: str, partition_by: Sequence[str]) -> list[str]:
+        if self._format == "parquet":
+            df.write.partitionBy(*partition_by).parquet(folder)
         else:
-            rows = self._spark.read.schema(schema).parquet(*paths)
+            (write_csv if self._format == "csv" else write_lossless_csv)(df, folder)
+        return self._data_files(folder)
+
+    def _data_files(self, folder: str) -> list[str]:
+        return sorted(name for name in files.list_files(self._spark, folder) if name.endswith(f".{self._suffix}"))
+
+    def _load(self, folder: str, names: Sequence[str], schema: StructType) -> DataFrame:
+        paths = [join_path(folder, name) for name in names]
+        if self._format != "parquet":
+            return (read_csv if self._format == "csv" else read_lossless_csv)(self._spark, paths, schema)
+        rows = self._spark.read.schema(schema).option("basePath", folder).parquet(*paths)
         # Spark moves partition columns to the end.
         return rows if rows.columns == schema.names else rows.selectExpr(*map(quoted, schema.names))
 
-    def _publish(self, parts: list[str], schema: StructType, batch: int) -> None:
-        in_use = {*self.parts(), *parts}
-        self._manifests.append(
-            {"parts": parts, "batch": batch, "format": self._format, "schema": schema.jsonValue()}
-        )
-        for part in self._written:
-            if part.name not in in_use:
-                part.delete()
-        self._written = [part for part in self._written if part.name in in_use]
+
+def export_csv(df: DataFrame, folder: str) -> DataFrame:
+    """Write plain CSV files with a header in place of an earlier export to this folder, and return their rows."""
+    export = StoredTable(df.sparkSession, folder, "csv")
+    export.replace(df)
+    return export.read()

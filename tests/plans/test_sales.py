@@ -7,6 +7,7 @@ from tabwright.plans.parcels.roll import zip_codes_of_parcels
 from tabwright.plans.sales import errors, preparation, tables
 from tabwright.plans.sales.ledger import SalesLedger
 from tabwright.plans.sales.sql import LATEST_SALE_AND_COUNT_SQL, PROPERTY_WIDE_TABLE_SQL
+from tabwright.sources import keyed_table
 from tabwright.sources.catalog import PARCELS, SALES, Catalog
 from tabwright.sources.keyed_table import KeyedTable
 from tabwright.sources.output import JobOutput
@@ -72,7 +73,7 @@ def test_features_and_target_are_stored_apart(spark, source, tmp_path):
     output = JobOutput(spark, str(tmp_path))
     assert "logerror" not in output.table("features").read().columns
     assert output.table("target").read().columns == ["id", "logerror", "split"]
-    assert len(list(tmp_path.glob("*/*/split=*"))) == 6
+    assert len(list(tmp_path.glob("*/split=*"))) == 6
 
 
 def test_latest_sales_report_the_rows_before_and_after(spark, source, tmp_path):
@@ -132,3 +133,32 @@ def test_a_stopped_merge_leaves_the_table_readable_and_is_caught_up(spark, tmp_p
     assert rows_of(restarted.read()) == [(7, 1, None, date(2017, 3, 1), 1)]
     restarted.merge(batch(2, month=9))
     assert rows_of(restarted.read()) == [(7, 2, None, date(2017, 9, 1), 2)]
+
+
+def test_many_merges_keep_few_parts_and_read_only_the_ids_near_a_batch(spark, tmp_path, monkeypatch):
+    def sales(first, stop):
+        columns = ("id", "id % 3 AS parcelid", "0D AS logerror", "date'2017-01-01' AS transactiondate")
+        return spark.range(first, stop, numPartitions=1).selectExpr(*columns)
+
+    monkeypatch.setattr(keyed_table, "COMBINE_AT_PARTS", 2)
+    output = JobOutput(spark, str(tmp_path))
+    for first, stop in [(0, 30_000), *((first, first + 9) for first in range(29_997, 30_033, 6))]:
+        SalesLedger(output).merge(sales(first, stop))
+        assert len(output.table("recorded_sales").part_sizes()) <= 3
+    assert [row.n_sales for row in SalesLedger(output).read().collect()] == [30_036 // 3] * 3
+    plan = physical_plan(SalesLedger(output)._unrecorded(sales(5, 7).union(sales(30_035, 30_040))))
+    pushed = plan.partition("PushedFilters: ")[2]
+    assert "GreaterThanOrEqual(id,5),LessThanOrEqual(id,6)" in pushed
+
+
+@pytest.mark.parametrize("tries", [tables.PREVIEW_TRIES, (20,)], ids=["looked up", "joined"])
+def test_the_preview_looks_past_any_number_of_sales_without_a_parcel(spark, tmp_path, monkeypatch, tries):
+    monkeypatch.setattr(tables, "PREVIEW_TRIES", tries)
+    roll = [{"parcelid": n, "id": 0, "longitude": 1.0, "latitude": n or None, "yearbuilt": 1990 + n} for n in range(3)]
+    sales = [{"id": n, "parcelid": n % 3 if n >= 1000 else n % 2 * 9} for n in reversed(range(1200))]
+    source = support.write_source(tmp_path, properties_2017=roll, predictions_2017=sales)
+    preview = tables.first_rows_preview(spark, source)
+    plan = physical_plan(preview)
+    assert "In(parcelid, [1,2])" in plan and "Exchange hashpartitioning" not in plan
+    expected = [(1000, 1991), (1001, 1992), (1003, 1991), (1004, 1992), (1006, 1991)]
+    assert [(row.id, row.yearbuilt) for row in preview.collect()] == expected

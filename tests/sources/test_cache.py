@@ -34,6 +34,7 @@ def test_a_refresh_replaces_the_copy(spark, tmp_path):
     cache.query(source, "SELECT 1 AS x")
     cache.query(source, "SELECT 1 AS x", refresh=True)
     assert rows_of(cache.query(source, "SELECT 1 AS x")) == [(1, "north", 2)]
+    assert [file.read_text() for file in tmp_path.rglob("*.csv")] == ["x,source,request\n1,north,2\n"]
 
 
 def test_a_half_written_copy_counts_as_absent(spark, tmp_path):

@@ -1,14 +1,16 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tabwright.sources import keyed_table, scratch
+from tabwright.sources import files, keyed_table, scratch
 from tabwright.sources.files import create_text
 from tabwright.sources.journal import Journal
 from tabwright.sources.keyed_table import KeyedTable
-from tabwright.sources.stored_table import StoredTable
+from tabwright.sources.output import JobOutput
+from tabwright.sources.stored_table import StoredTable, export_csv
 from tests.support import rows_of, stopping
 
 
@@ -46,7 +48,7 @@ def test_a_partitioned_table_keeps_its_columns_even_when_empty(spark, tmp_path):
 
 
 def test_a_stopped_or_refused_write_leaves_the_previous_table(spark, tmp_path):
-    def refuse(_):
+    def refuse():
         raise ValueError("refused")
 
     table = StoredTable(spark, str(tmp_path))
@@ -56,30 +58,54 @@ def test_a_stopped_or_refused_write_leaves_the_previous_table(spark, tmp_path):
     with pytest.raises(ValueError, match="refused"):
         table.replace(spark.range(5), check=refuse)
     assert rows_of(table.read()) == [(0,), (1,)]
+    assert not list(tmp_path.glob("_incoming*"))
 
 
-def test_a_writer_deletes_only_its_own_old_versions(spark, tmp_path):
-    earlier_run = StoredTable(spark, str(tmp_path))
-    earlier_run.replace(spark.range(1))
-    (foreign,) = earlier_run.parts()
+@pytest.mark.parametrize("partition_by", [[], ["half"]])
+def test_after_separate_runs_any_reader_finds_only_the_current_rows(spark, tmp_path, partition_by):
+    for first, size in ((0, 40), (100, 60), (200, 1)):
+        rows = spark.range(first, first + size, numPartitions=4).selectExpr("id", "int(id % 2) AS half")
+        JobOutput(spark, str(tmp_path)).write("numbers", rows, partition_by)
+    assert rows_of(spark.read.parquet(str(tmp_path / "numbers"))) == [(200, 0)]
+    assert pq.read_table(tmp_path / "numbers").to_pylist() == [{"id": 200, "half": 0}]
+    assert sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) == 1
+
+
+def test_an_export_replaces_the_earlier_one_and_no_other_file(spark, tmp_path):
+    (tmp_path / "notes.csv").write_text("mine")
+    export_csv(spark.range(70, 80, numPartitions=3), str(tmp_path))
+    before = set(tmp_path.iterdir())
+    assert rows_of(export_csv(spark.range(2, numPartitions=1), str(tmp_path))) == [(0,), (1,)]
+    assert [file.read_text() for file in sorted(tmp_path.rglob("*.csv"))] == ["mine", "id\n0\n1\n", "id\n", "id\n"]
+    assert set(tmp_path.iterdir()) == before
+
+
+def test_a_write_that_stops_while_it_is_published_is_read_whole_and_finished_later(spark, tmp_path, monkeypatch):
+    def publish_and_stop(*arguments, publish=files.publish_file):
+        publish(*arguments)
+        raise InterruptedError
+
+    StoredTable(spark, str(tmp_path)).replace(spark.range(100, 140, numPartitions=6))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "publish_file", publish_and_stop)
+        StoredTable(spark, str(tmp_path)).replace(spark.range(3, numPartitions=3))
     table = StoredTable(spark, str(tmp_path))
-    for size in range(4):
-        table.replace(spark.range(size))
-    left = {folder.name for folder in tmp_path.glob("data-*")}
-    assert len(left) == 3
-    assert left > {foreign, *table.parts()}
+    assert rows_of(table.read()) == [(0,), (1,), (2,)]
+    table.append(spark.range(3, 4, numPartitions=1))
+    assert rows_of(spark.read.parquet(str(tmp_path))) == rows_of(table.read()) == [(0,), (1,), (2,), (3,)]
 
 
-def test_a_keyed_table_merges_changes_and_ignores_a_replayed_batch(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed_table, "REWRITE_AT_SHARE", 100)
-    monkeypatch.setattr(keyed_table, "REWRITE_AT_BATCHES", 2)
+@pytest.mark.parametrize(("share", "expected"), [(1.5, [1, 2, 2, 3, 1, 1]), (100, [1, 2, 2, 3, 2, 2])])
+def test_a_keyed_table_merges_changes_and_ignores_a_replayed_batch(spark, tmp_path, monkeypatch, share, expected):
+    monkeypatch.setattr(keyed_table, "REWRITE_AT_SHARE", share)
+    monkeypatch.setattr(keyed_table, "COMBINE_AT_PARTS", 2)
     stored = StoredTable(spark, str(tmp_path))
     table = KeyedTable(stored, lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")))
     parts = []
     for batch in (0, 1, 1, 2, 3, 0):
         table.upsert(spark.range(batch + 1).selectExpr("id", "1L AS n"), batch)
-        parts.append(len(stored.parts()))
-    assert parts == [1, 2, 2, 3, 1, 1]
+        parts.append(len(stored.part_sizes()))
+    assert parts == expected
     assert rows_of(table.read()) == [(0, 4), (1, 3), (2, 2), (3, 1)]
 
 
@@ -110,7 +136,9 @@ def test_only_small_statistics_are_held_in_memory(spark, monkeypatch, costly_fro
     monkeypatch.setattr(scratch, "COSTLY_INPUT_BYTES", costly_from)
     monkeypatch.setattr(scratch, "MAX_LOCAL_ROWS", 5)
     monkeypatch.setattr(scratch, "MAX_LOCAL_BYTES", 1000)
-    tables = [spark.range(5), spark.range(6), spark.range(2).selectExpr("repeat('x', 600) AS text")]
+    monkeypatch.setattr(scratch, "MAX_LOCAL_ROW_BYTES", 700)
+    texts = [spark.range(n).selectExpr(f"repeat('x', {size}) AS text") for n, size in ((2, 600), (1, 800), (1, 600))]
+    tables = [spark.range(5), spark.range(6), *texts]
     results = [scratch.materialize(table) for table in tables]
-    assert [result.isLocal() for result in results] == [True, False, False]
+    assert [result.isLocal() for result in results] == [True, False, False, False, True]
     assert list(map(rows_of, results)) == list(map(rows_of, tables))
