@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tabwright.functions.sql_text import quoted
 from tabwright.sizing import few_tasks_per_core, shuffle_partitions, table_size
-from tabwright.sources.scratch import materialize
+from tabwright.sources.scratch import MAX_LOCAL_BYTES, materialize
 
 # Files up to this size are broadcast even where the session has turned automatic broadcasts off.
 CODE_LIST_BYTES = 16 * 1024
@@ -33,14 +33,10 @@ class LookupTable:
     """
 
     def __init__(self, table: DataFrame, on: Sequence[str], example: DataFrame) -> None:
-        size = table_size(table)
-        tiny = size.in_memory or size.estimated_bytes <= CODE_LIST_BYTES
-        self._shuffled = not (tiny or size.broadcast_by_spark)
-        self._rows = F.broadcast(table) if tiny else table
+        self._rows, shuffled = _broadcast_if_small(table)
         self._keys = list(on)
-        self._held = False
         self._n_pieces: Column | None = None
-        if self._shuffled and not example.isStreaming and (pieces := hot_key_pieces(example, on)):
+        if shuffled and (pieces := hot_key_pieces(example, on)):
             self._n_pieces = _pieces_of_key(example, on, pieces)
             self._rows = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self._n_pieces - 1)))
             self._keys.append(_SALT)
@@ -53,27 +49,40 @@ class LookupTable:
         ``match_nulls`` treats null as a key like any other. ``row_key`` names a unique column of the facts
         to spread them by.
         """
-        if how not in ("inner", "left", "semi"):
-            raise ValueError(f"A lookup is an inner, left or semi join, not {how!r}")
         if self._n_pieces is not None:
             # Both choices give a row the same salt when its task runs again, which a random number would not.
             spread = F.xxhash64(quoted(row_key)) if row_key else F.spark_partition_id()
             facts = facts.withColumn(_SALT, F.pmod(spread, self._n_pieces).cast("int"))
         return _join(facts, self._rows, self._keys, how, match_nulls).drop(_SALT)
 
-    def hold(self) -> None:
-        """Shuffle and sort the table now and keep it so, which leaves later joins to move only their facts."""
-        if self._shuffled and not self._held:
-            self._held = True
-            keys = [quoted(name) for name in self._keys]
-            partitioned = self._rows.repartition(shuffle_partitions(self._rows.sparkSession), *keys)
-            self._rows = partitioned.sortWithinPartitions(*keys).persist()
+
+class HeldTable:
+    """A table with one row, or a few, per key, to which one batch of facts after another is joined.
+
+    A table that is too large to broadcast is shuffled and sorted once and kept so. Each batch is then searched for
+    its own frequent keys. Their facts stay in the tasks that read them, and only their few rows are broadcast.
+    """
+
+    def __init__(self, table: DataFrame, on: Sequence[str]) -> None:
+        self._rows, self._shuffled = _broadcast_if_small(table)
+        self._on = on
+        if self._shuffled:
+            partitioned = table.repartition(shuffle_partitions(table.sparkSession), *map(quoted, on))
+            self._rows = partitioned.sortWithinPartitions(*map(quoted, on)).persist()
             # Spark learns how a cached table is partitioned only once it is filled.
             self._rows.count()
 
+    def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
+        """Give the columns of the facts, then the table's other columns. ``how`` is inner, left or semi."""
+        if not (self._shuffled and (pieces := hot_key_pieces(facts, self._on))):
+            return _join(facts, self._rows, self._on, how, match_nulls=False)
+        hot = _pieces_of_key(facts, self._on, pieces) > 1
+        frequent = _join(facts.filter(hot), F.broadcast(self._rows.filter(hot)), self._on, how, match_nulls=False)
+        return _join(facts.filter(~hot), self._rows, self._on, how, match_nulls=False).union(frequent)
+
     def release(self) -> None:
-        """Free what :meth:`hold` kept."""
-        if self._held:
+        """Free the kept table."""
+        if self._shuffled:
             self._rows.unpersist()
 
 
@@ -109,6 +118,13 @@ def hot_key_pieces(df: DataFrame, on: Sequence[str]) -> dict[int, int]:
     return {key: math.ceil(count / piece_rows) for key, count in frequent if count > piece_rows}
 
 
+def _broadcast_if_small(table: DataFrame) -> tuple[DataFrame, bool]:
+    """Return the table, marked for a broadcast if it is tiny, and whether a join would still shuffle it."""
+    size = table_size(table)
+    tiny = size.estimated_bytes <= (MAX_LOCAL_BYTES if size.in_memory else CODE_LIST_BYTES)
+    return F.broadcast(table) if tiny else table, not (tiny or size.broadcast_by_spark)
+
+
 def _pieces_of_key(facts: DataFrame, on: Sequence[str], pieces: Mapping[int, int]) -> Column:
     # Equal numbers of different types hash differently, so both sides hash the type that the facts have.
     types = dict(facts.dtypes)
@@ -118,6 +134,8 @@ def _pieces_of_key(facts: DataFrame, on: Sequence[str], pieces: Mapping[int, int
 
 
 def _join(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str, match_nulls: bool) -> DataFrame:
+    if how not in ("inner", "left", "semi"):
+        raise ValueError(f"A lookup is an inner, left or semi join, not {how!r}")
     aliases = {name: f"_lookup_key_{place}" for place, name in enumerate(on)}
     # Plain equality is quicker to probe, so it is used for every key that cannot be null.
     equals = {name: "<=>" if match_nulls and facts.schema[name].nullable else "=" for name in on}

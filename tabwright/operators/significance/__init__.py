@@ -9,7 +9,7 @@ correction for multiple tests.
 from tabwright.operators.significance.f_tests import anova_oneway, f_test, levene_test
 from tabwright.operators.significance.guided import variance_guided_test
 from tabwright.operators.significance.ranks import mann_whitney_u
-from tabwright.operators.significance.samples import moments, with_decision
+from tabwright.operators.significance.samples import moments, pool_pairs, with_decision
 from tabwright.operators.significance.t_tests import ttest_against_overall_mean, ttest_one_sample, ttest_two_sample
 
 __all__ = [
@@ -18,6 +18,7 @@ __all__ = [
     "levene_test",
     "mann_whitney_u",
     "moments",
+    "pool_pairs",
     "ttest_against_overall_mean",
     "ttest_one_sample",
     "ttest_two_sample",

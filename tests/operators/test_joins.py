@@ -1,7 +1,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tabwright.operators.joins import LookupTable, attach_statistics, hot_key_pieces, lookup
+from tabwright.operators import joins
+from tabwright.operators.joins import HeldTable, attach_statistics, hot_key_pieces, lookup
+from tabwright.sources.scratch import local_table
 from tests.support import physical_plan, rows_of
 
 
@@ -39,10 +41,9 @@ def test_a_hot_key_is_spread_over_the_partitions(spark, facts, table, nothing_is
 
 
 def test_a_held_table_is_not_shuffled_again(facts, table, nothing_is_small):
-    held = LookupTable(table.selectExpr("bigint(key) AS key", "label"), ["key"], example=facts)
-    held.hold()
-    joined = held.join(facts, "left", row_key="id")
-    above_the_cache = physical_plan(joined).partition("InMemoryRelation")[0]
+    held = HeldTable(table.selectExpr("bigint(key) AS key", "label"), ["key"])
+    above_the_cache = physical_plan(held.join(facts.selectExpr("id AS key"))).partition("InMemoryRelation")[0]
+    joined = held.join(facts, "left")
     assert (above_the_cache.count("Exchange"), above_the_cache.count("InMemoryTableScan")) == (1, 1)
     assert rows_of(joined) == rows_of(facts.join(table, "key", "left").select(*joined.columns))
     held.release()
@@ -60,6 +61,12 @@ def test_a_large_table_is_never_the_broadcast_side(spark, facts):
     assert "BuildRight" not in physical_plan(lookup(facts, huge, ["key"]))
 
 
+def test_a_table_in_memory_is_broadcast_only_while_it_is_small(spark, facts, nothing_is_small, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_LOCAL_BYTES", 1000)
+    small, large = (local_table(spark, zip(range(size)), "key bigint") for size in (10, 1000))
+    assert ["Broadcast" in physical_plan(lookup(facts, each, ["key"])) for each in (small, large)] == [True, False]
+
+
 def test_ungrouped_statistics_need_no_join(facts):
     attached = attach_statistics(facts, facts.agg(F.max("id").alias("top")), by=())
     assert "Join" not in physical_plan(attached)
