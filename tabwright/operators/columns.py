@@ -39,11 +39,11 @@ def drop_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def dedupe_column_names(df: DataFrame) -> DataFrame:
-    """Keep the first column of each name, as after joining two tables that both have an ``id``."""
-    names = df.columns
+    """Keep the first column of each name, as after joining two tables that both have an ``id``. Case is ignored."""
+    names, folded = df.columns, [name.lower() for name in df.columns]
     numbered = df.toDF(*(f"column_{place}" for place in range(len(names))))
-    firsts = [f"column_{names.index(name)} AS {quoted(name)}" for name in dict.fromkeys(names)]
-    return numbered.selectExpr(*firsts)
+    firsts = map(folded.index, dict.fromkeys(folded))
+    return numbered.selectExpr(*(f"column_{place} AS {quoted(names[place])}" for place in firsts))
 
 
 def normalize_column_names(df: DataFrame) -> DataFrame:

@@ -10,12 +10,14 @@ from dataclasses import replace
 
 from pyspark.sql.types import StructType
 
-from tabwright.sources.catalog import BUILDING_CODES, CUSTOMERS, SCHEMAS, Catalog
+from tabwright.sources.catalog import BUILDING_CODES, CUSTOMERS, PARCELS, POINT_LINES, SALES, SCHEMAS, Catalog
 from tabwright.sources.database import Database
 
 # The code lists that the database keeps in a table each, and the source folder in one.
 BUILDING_CODE_LISTS = ("architecturalstyle", "buildingclass", "story", "typeconstruction")
 
+_KEYS = {PARCELS: "parcelid", SALES: "id", CUSTOMERS: "customer_id", POINT_LINES: "line_id"}
+
 # The source tables that are not simply the database's table of the same name.
 _QUERIES = {
     CUSTOMERS: "SELECT * FROM customers",
@@ -29,13 +31,12 @@ _QUERIES = {
 def take_snapshot(database: Database, tables: Iterable[str], folder: str) -> Catalog:
     """Copy tables with their declared columns and types. A table that the folder already has is an error.
 
-    Each read is divided by the table's first whole-number column, which is its key where it has one.
+    Each read is divided by the table's key, or, where it has none, by the column that varies most.
     """
     catalog = Catalog(database.spark, folder)
     for table in tables:
         types = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(SCHEMAS[table])}
-        key = next(name for name, data_type in types.items() if data_type == "bigint")
-        rows = replace(database, partition_column=key).query(_QUERIES.get(table, f"SELECT * FROM {table}"))
+        rows = replace(database, partition_column=_KEYS.get(table)).query(_QUERIES.get(table, f"SELECT * FROM {table}"))
         declared = rows.selectExpr(*(f"CAST({name} AS {data_type}) AS {name}" for name, data_type in types.items()))
         declared.write.parquet(catalog.path(table))
     return catalog

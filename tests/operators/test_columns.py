@@ -44,3 +44,7 @@ def test_factors_of_different_types_are_stacked_as_text(spark):
     df = spark.sql("SELECT 9 AS v, 1 AS a, 2 AS b, 'x' AS c")
     assert rows_of(stack_factors(df, ["a", "b"], ["v"])) == [(9, "a", 1), (9, "b", 2)]
     assert rows_of(stack_factors(df, ["a", "c"], ["v"])) == [(9, "a", "1"), (9, "c", "x")]
+
+
+def test_names_that_differ_only_in_case_are_one_name(spark):
+    assert columns.dedupe_column_names(spark.sql("SELECT 1 AS Id, 2 AS ID, 3 AS id")).first().asDict() == {"Id": 1}

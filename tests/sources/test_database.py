@@ -27,14 +27,27 @@ def sales_table(spark):
     sales.coalesce(1).write.jdbc(f"{ADDRESS};create=true", "app.sales")
 
 
-@pytest.mark.parametrize(("column", "partitions"), [(None, 1), ("id", 3), ("sold", 3)])
+@pytest.mark.parametrize(("column", "partitions"), [(None, 1), (None, 3), ("id", 3), ("sold", 3), ("error", 4)])
 def test_every_row_arrives_once_however_the_read_is_divided(spark, column, partitions):
-    result = Database(spark, ADDRESS, partition_column=column, connections=3).query("SELECT * FROM sales")
+    result = Database(spark, ADDRESS, partition_column=column, connections=partitions).query("SELECT * FROM sales")
     assert result.dtypes == [("id", "bigint"), ("error", "double"), ("sold", "date")]
     assert f"numPartitions={partitions}" in physical_plan(result)
     assert rows_of(result) == ROWS
 
 
+def test_a_join_with_two_id_columns_keeps_the_first(spark):
+    join = 'SELECT a."id", b.*, b."id" AS ID FROM sales a JOIN sales b ON b."id" = a."id" + 18'
+    result = Database(spark, ADDRESS, partition_column="id").query(join)
+    assert result.columns == ["id", "error", "sold"]
+    assert rows_of(result) == [(0, *ROWS[18][1:]), (1, *ROWS[19][1:])]
+
+
+def test_a_table_without_a_key_is_not_divided_by_its_codes(spark):
+    result = Database(spark, ADDRESS, connections=4).query('SELECT MOD("id", 2) AS code, "error" FROM sales')
+    loads = result.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert rows_of(loads) == [(0, 7), (1, 5), (2, 5), (3, 5)]
+
+
 def test_a_result_without_keys_is_still_read(spark):
     database = Database(spark, ADDRESS, partition_column="id")
     assert rows_of(database.query('SELECT * FROM sales WHERE "id" IS NULL')) == ROWS[-1:]
