@@ -6,7 +6,7 @@ Learning and filling are separate steps, so values learned on train can fill any
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from typing import Any, Literal
+from typing import Any, Literal, get_args
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,15 +38,14 @@ def fit_fill_values(df: DataFrame, strategies: Mapping[str, Strategy], by: Seque
     The median is exact. The most frequent value keeps its type, and the smallest wins a tie. A column
     without values gets null.
     """
-    learners = {"mean": _means, "median": _medians, "most_frequent": _modes}
-    if not strategies or not set(strategies.values()) <= set(learners):
-        raise ValueError(f"Give at least one column, each with one of the strategies {list(learners)}")
+    known = get_args(Strategy)
+    if not strategies or not set(strategies.values()) <= set(known):
+        raise ValueError(f"Give at least one column, each with one of the strategies {list(known)}")
     require_columns(df, strategies)
-    parts = [
-        learn(df, columns, by)
-        for strategy, learn in learners.items()
-        if (columns := [name for name, chosen in strategies.items() if chosen == strategy])
-    ]
+    means, medians, modes = ([name for name, chosen in strategies.items() if chosen == each] for each in known)
+    parts = [_means_and_modes(df, means, modes, by)] if means or modes else []
+    if medians:
+        parts.append(_medians(df, medians, by))
     return combine_by_key(parts, by)
 
 
@@ -58,19 +57,21 @@ def fill_nulls(df: DataFrame, fill_values: DataFrame, by: Sequence[str] = ()) ->
     return attached.withColumns(filled).drop(*aliases.values())
 
 
-def _means(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
-    return df.groupBy(*map(quoted, by)).agg(*(F.avg(quoted(name)).alias(name) for name in columns))
-
-
 def _medians(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
     own_median = [F.when(F.col("feature") == name, F.col("median")).alias(name) for name in columns]
     return summarize(df, columns, by, MEDIAN).select(*map(quoted, by), *own_median)
 
 
-def _modes(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """Count values across the cluster and keep the top one; ``mode`` would hold all counts in one task."""
-    groups, values = [column(name) for name in by], [column(name) for name in columns]
-    counts = df.groupingSets([[*groups, value] for value in values], *groups, *values)
-    counts = counts.agg(F.count("*").alias("_n"))
+def _means_and_modes(df: DataFrame, means: Sequence[str], modes: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Learn both in one pass. Values are counted across the cluster, as ``mode`` would hold all counts in one task."""
+    groups, values = [column(name) for name in by], [column(name) for name in modes]
+    averages = [F.avg(quoted(name)).alias(name) for name in means]
+    if not modes:
+        return df.groupBy(*groups).agg(*averages)
+    counts = df.groupingSets([[*groups, value] for value in values] + [groups] * bool(means), *groups, *values)
+    whole_group = (F.bit_count(F.grouping_id()) == len(modes)).alias("_whole_group")
+    counts = counts.agg(F.count("*").alias("_n"), whole_group, *averages)
+    mean = "max({0}) FILTER (WHERE _whole_group) AS {0}"
     winner = "min_by({0}, struct(-_n, {0})) FILTER (WHERE {0} IS NOT NULL) AS {0}"
-    return counts.groupBy(*groups).agg(*(F.expr(winner.format(quoted(name))) for name in columns))
+    learned = [*(mean.format(quoted(name)) for name in means), *(winner.format(quoted(name)) for name in modes)]
+    return counts.groupBy(*groups).agg(*map(F.expr, learned))

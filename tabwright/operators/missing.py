@@ -6,7 +6,7 @@ from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tabwright.functions.sql_text import quoted, sql_sum
@@ -53,6 +53,11 @@ def measure_completeness(
     return Completeness(n_rows, {name: count or 0 for name, count in zip(columns, counts)})
 
 
+def observe_nulls(df: DataFrame, observation: Observation) -> DataFrame:
+    """Have each column's nulls counted, under its name, by whichever action first computes the table."""
+    return df.observe(observation, *(F.expr(f"count_if({name} IS NULL) AS {name}") for name in map(quoted, df.columns)))
+
+
 def required_count(share: float, total: int) -> int:
     """Turn a share into a whole number, with ties going to the even one."""
     if not 0 <= share <= 1:

@@ -6,19 +6,22 @@ fences, so it also drops nulls and values on a fence. *Flagging* marks only valu
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, fields
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions.scalars import any_of
-from tabwright.functions.sql_text import quoted, sql_double
+from tabwright.functions.sql_text import quoted, sql_double, sql_number
 from tabwright.operators.joins import attach_statistics
-from tabwright.operators.quantiles import summarize
+from tabwright.operators.quantiles import QUARTILES, summarize
 from tabwright.operators.sketches import approx_quartiles
 
 FENCE_FACTOR = 1.5
+# The most combinations of values whose counts are fetched, to trim several columns in one pass.
+MAX_COMBINATIONS = 100_000
 
 
 @dataclass(frozen=True)
@@ -83,13 +86,18 @@ def remove_outliers(df: DataFrame, fences: Sequence[Fences]) -> DataFrame:
 
 
 def trim_sequentially(
-    df: DataFrame, columns: Sequence[str], k: float = FENCE_FACTOR
+    df: DataFrame, columns: Sequence[str], k: float = FENCE_FACTOR, few_valued: Collection[str] = ()
 ) -> tuple[DataFrame, list[Fences]]:
-    """Trim column by column, fitting each one's fences on the rows still left. Return rows and fences."""
-    fitted = []
-    for name in columns:
-        fitted += fit_fences(df, [name], k)
-        df = df.filter(fitted[-1].inside())
+    """Trim column by column, fitting each one's fences on the rows still left. Return rows and fences.
+
+    Once only ``few_valued`` columns are left, one count of their combinations yields all their fences.
+    """
+    fitted: list[Fences] = []
+    while rest := columns[len(fitted) :]:
+        together = _fences_from_counts(df, rest, k) if set(rest) <= set(few_valued) else None
+        for fences in together or fit_fences(df, rest[:1], k):
+            fitted.append(fences)
+            df = df.filter(fences.inside())
     return df, fitted
 
 
@@ -134,3 +142,23 @@ def screen_groups(
             F.expr("count_if(_value < lower_bound OR _value > upper_bound) AS n_outliers"),
         )
     )
+
+
+def _fences_from_counts(df: DataFrame, columns: Sequence[str], k: float) -> list[Fences] | None:
+    """Fit the fences of a sequential trim on the counts of all combinations of values, unless there are too many."""
+    numbers = [F.expr(f"{sql_number(name)} AS value_{place}") for place, name in enumerate(columns)]
+    combinations = df.groupBy(*numbers).count().limit(MAX_COMBINATIONS + 1).toArrow()
+    if len(combinations) > MAX_COMBINATIONS:
+        return None
+    *all_values, counts = (each.to_numpy() for each in combinations.columns)
+    fitted = []
+    for name, values in zip(columns, all_values):
+        order = values.argsort()[: np.count_nonzero(~np.isnan(values))]
+        if not (n := int(counts[order].sum())):
+            return fitted + [Fences(each, 0, *[None] * 5) for each in columns[len(fitted) :]]
+        ends, positions = np.cumsum(counts[order]), np.array(list(QUARTILES.values())) * (n - 1)
+        lower, upper = (values[order[ends.searchsorted(step(positions), "right")]] for step in (np.floor, np.ceil))
+        q1, median, q3 = (lower + (upper - lower) * (positions % 1)).tolist()
+        fitted.append(Fences(name, n, q1, median, q3, q1 - k * (q3 - q1), q3 + k * (q3 - q1)))
+        counts = counts * ((values > fitted[-1].lower_bound) & (values < fitted[-1].upper_bound))
+    return fitted

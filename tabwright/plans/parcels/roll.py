@@ -14,7 +14,8 @@ from tabwright.sources.catalog import BUILDING_CODES, PARCELS, SCHEMAS, Catalog
 LOCATION = ("longitude", "latitude")
 
 # The columns that tell an ordinary home, in the order in which their outliers are trimmed.
-HOME_SIZE = ("calculatedfinishedsquarefeet", "bedroomcnt", "bathroomcnt")
+ROOM_COUNTS = ("bedroomcnt", "bathroomcnt")
+HOME_SIZE = ("calculatedfinishedsquarefeet", *ROOM_COUNTS)
 
 # Counts, years and area codes, whose gaps take the most frequent value.
 DISCRETE_COLUMNS = (

@@ -57,3 +57,11 @@ def test_group_screen_counts_exactly_by_the_fences_it_returns(spark, any_size):
         assert [np.mean(values <= row.q1), np.mean(values <= row.q3)] == pytest.approx([0.25, 0.75], abs=0.005)
         assert row.upper_bound == row.q3 + 1.5 * (row.q3 - row.q1)
         assert row.n_outliers == ((values < row.lower_bound) | (values > row.upper_bound)).sum()
+
+
+@pytest.mark.parametrize("most", [outliers.MAX_COMBINATIONS, 3], ids=["counted together", "too many to count"])
+def test_trimming_columns_together_gives_the_fences_of_one_by_one(spark, monkeypatch, most):
+    monkeypatch.setattr(outliers, "MAX_COMBINATIONS", most)
+    df = spark.range(203).selectExpr("nullif(id % 7 * id % 11, 3) AS a", "pow(id % 9, 4) / 7 AS b", "1 AS c", "id AS d")
+    trimmed, fences = outliers.trim_sequentially(df, df.columns, 0.4, few_valued=df.columns)
+    assert (trimmed.count(), fences) == (0, outliers.trim_sequentially(df, df.columns, 0.4)[1])
