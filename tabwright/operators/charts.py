@@ -32,8 +32,9 @@ def histogram(
     """Count values in bins of equal width, each group and column on its own range.
 
     The result has ``by``, ``feature``, ``bin``, ``bin_start``, ``bin_end`` and ``n``, empty bins included.
-    The last bin holds the maximum, and a range of one value is widened by 0.5 each way. ``bins=None``
-    chooses their number from the data. Pass the ``summary`` of these rows, if at hand, to save its passes.
+    The last bin holds the maximum. A range of one value is widened by 0.5 each way, and its middle bin holds
+    the value. ``bins=None`` chooses their number from the data. Pass the ``summary`` of these rows, if at hand,
+    to save its passes.
     """
     keys = [*map(quoted, by), "feature_no"]
     values = melt(df, columns, by).filter("value IS NOT NULL AND NOT isnan(value)")
@@ -50,11 +51,12 @@ def histogram(
             "if(min = max, min - 0.5, min) AS lo",
             "if(min = max, max + 0.5, max) AS hi",
             f"int({bins or _AUTOMATIC_BINS}) AS bins",
+            "min = max AS constant",
         )
     )
     filled = (
         attach_statistics(values, axes, [*by, "feature_no"])
-        .groupBy(*keys, F.expr(_bin_of("value", "lo", "hi", "bins")).alias("bin"))
+        .groupBy(*keys, F.expr(f"if(constant, int(bins / 2), {_bin_of('value', 'lo', 'hi', 'bins')}) AS bin"))
         .agg(F.count("*").alias("n"))
     )
     outline = axes.selectExpr("*", "explode(sequence(0, bins - 1)) AS bin").selectExpr(

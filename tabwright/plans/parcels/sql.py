@@ -100,7 +100,7 @@ HISTOGRAM_NUMERIC_SQL = f"""
 WITH numbers AS (SELECT feature, v FROM {_NUMBERS} WHERE v IS NOT NULL),
 axes AS (SELECT feature, if(min(v) = max(v), 0.5, 0) AS pad, min(v) - pad AS lo, max(v) + pad AS hi
          FROM numbers GROUP BY feature),
-counts AS (SELECT feature, least(floor((10 * (v - lo)) / (hi - lo)), 9) AS bin, count(*) AS n
+counts AS (SELECT feature, if(pad > 0, 5, least(floor((10 * (v - lo)) / (hi - lo)), 9)) AS bin, count(*) AS n
            FROM numbers JOIN axes USING (feature) GROUP BY ALL)
 SELECT feature, bin::INT AS bin, lo + bin * (hi - lo) / 10 AS bin_start,
        lo + (bin + 1) * (hi - lo) / 10 AS bin_end, coalesce(n, 0) AS n
