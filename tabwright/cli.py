@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tabwright import plans
 from tabwright.operators.columns import normalize_column_names
 from tabwright.operators.missing import nan_to_null
+from tabwright.options import add_options, chosen_options, takes
 from tabwright.plans.registry import JOBS, SELF_STORING
 from tabwright.session import build_session
 from tabwright.sources.catalog import SCHEMAS, Catalog
@@ -73,35 +74,20 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _settings_of(job: Callable[..., DataFrame]) -> dict[str, Any]:
-    """A job's keyword-only parameters, with their defaults, become its options."""
-    parameters = inspect.signature(job).parameters.values()
-    return {each.name: each.default for each in parameters if each.kind is each.KEYWORD_ONLY}
-
-
-def _takes(function: Callable[..., Any], parameter: str) -> bool:
-    return parameter in inspect.signature(function).parameters
-
-
 def _add_job_arguments(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
     command.add_argument("--source", required=True, help="folder of the source tables")
-    for name, default in _settings_of(job).items():
-        kind = {"action": argparse.BooleanOptionalAction} if isinstance(default, bool) else {"type": type(default)}
-        command.add_argument(f"--{name.replace('_', '-')}", default=default, help=f"default: {default}", **kind)
+    add_options(command, job)
 
 
 def _run_job(job: Callable[..., DataFrame], spark: SparkSession, arguments: argparse.Namespace) -> None:
-    settings = {name: getattr(arguments, name) for name in _settings_of(job)}
-    if _takes(job, "output"):
-        settings["output"] = arguments.output
-    result = job(spark, arguments.source, **settings)
+    result = job(spark, arguments.source, **chosen_options(job, arguments))
     if job.__name__ not in SELF_STORING:
         JobOutput(spark, arguments.output).write(job.__name__, result)
 
 
 def _add_stream_arguments(command: argparse.ArgumentParser, stream: Callable[..., RunningJob]) -> None:
     command.add_argument("--feed", required=True, help="folder in which Parquet files arrive")
-    if _takes(stream, "catalog"):
+    if takes(stream, "catalog"):
         command.add_argument("--source", required=True, help="folder of the tables that stand still")
     command.add_argument("--files-per-batch", type=int, help="default: all that are waiting")
     command.add_argument("--interval", help="keep watching, such as '1 minute'; default: catch up and end")
@@ -109,7 +95,7 @@ def _add_stream_arguments(command: argparse.ArgumentParser, stream: Callable[...
 
 def _run_stream(stream: Callable[..., RunningJob], spark: SparkSession, arguments: argparse.Namespace) -> None:
     feed = Feed(spark, arguments.feed, arguments.files_per_batch, arguments.interval)
-    tables = [Catalog(spark, arguments.source)] if _takes(stream, "catalog") else []
+    tables = [Catalog(spark, arguments.source)] if takes(stream, "catalog") else []
     stream(feed, JobOutput(spark, arguments.output), *tables).finish()
 
 
@@ -137,7 +123,7 @@ def _load_tables(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _add_query_arguments(command: argparse.ArgumentParser) -> None:
     _add_database_arguments(command)
     command.add_argument("--query", required=True, help="SQL for the database to evaluate")
-    command.add_argument("--partition-column", help="whole-number or date column to divide the read by")
+    command.add_argument("--partition-column", help="number or date column to divide the read by; default: automatic")
     command.add_argument("--table", required=True, help="name to store the result under")
 
 
@@ -149,10 +135,11 @@ def _load_query(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _add_csv_arguments(command: argparse.ArgumentParser) -> None:
     command.add_argument("--files", required=True, help="CSV file, or folder of them, with a header")
+    command.add_argument("--single-line", action="store_true", help="no field spans lines, so files can be divided")
     command.add_argument("--table", required=True, help="name to store the result under")
 
 
 def _load_csv(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Store CSV files as a table, with inferred types and normalized column names."""
-    table = nan_to_null(normalize_column_names(read_csv(spark, arguments.files)))
+    table = nan_to_null(normalize_column_names(read_csv(spark, arguments.files, multiline=not arguments.single_line)))
     JobOutput(spark, arguments.output).write(arguments.table, table)

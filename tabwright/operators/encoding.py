@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 
 from tabwright.functions.sql_text import column
 
-MAX_CATEGORIES = 10_000
-
 
 @dataclass(frozen=True)
 class Dummies:
@@ -48,16 +46,15 @@ class Dummies:
         return [value.eqNullSafe(category).cast("int") for category in self.categories]
 
 
-def fit_dummies(
-    df: DataFrame, feature: str, drop_first: bool = True, max_categories: int = MAX_CATEGORIES
-) -> Dummies:
+def fit_dummies(df: DataFrame, feature: str, drop_first: bool = True, max_categories: int | None = None) -> Dummies:
     """Learn a column's distinct non-null values, sorted by code point.
 
-    The first is left out by default, as the others determine it. Each category widens every row, so more
-    than ``max_categories`` of them is an error.
+    The first is left out by default, as the others determine it. Each category widens every row, so a
+    caller who fears a column of identifiers can have more than ``max_categories`` of them refused.
     """
     values = df.select(column(feature).alias("value")).filter("value IS NOT NULL").distinct()
-    categories = sorted(row.value for row in values.take(max_categories + 1))
-    if len(categories) > max_categories:
+    rows = values.collect() if max_categories is None else values.take(max_categories + 1)
+    categories = sorted(row.value for row in rows)
+    if max_categories is not None and len(categories) > max_categories:
         raise ValueError(f"{feature} has more than {max_categories} categories, too many for dummy columns")
     return Dummies(feature, tuple(categories[1:] if drop_first else categories))

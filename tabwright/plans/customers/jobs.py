@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from tabwright.functions.scalars import all_filled
 from tabwright.operators.charts import density_grid
 from tabwright.operators.encoding import fit_dummies
 from tabwright.operators.kmeans import fit_kmeans
-from tabwright.operators.outliers import fit_fences, list_outliers, remove_outliers, trim_sequentially
+from tabwright.operators.outliers import FENCE_FACTOR, fit_fences, list_outliers, remove_outliers, trim_sequentially
 from tabwright.operators.scaling import fit_ranges, min_max_scale
 from tabwright.operators.split import three_way_split
 from tabwright.plans.registry import job, storing_job
@@ -46,23 +47,34 @@ def customer_summary_report(spark: SparkSession, source: str, output: str | None
 
 
 @job
-def customer_outliers(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def customer_outliers(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    columns: Sequence[str] = MEASURES,
+    fence_factor: float = FENCE_FACTOR,
+) -> DataFrame:
     """List the customers with an unusual age, income or spending score, and report all three's fences."""
     customers = Catalog(spark, source).read(CUSTOMERS)
-    fences = fit_fences(customers, MEASURES)
+    fences = fit_fences(customers, columns, fence_factor)
     JobOutput(spark, output).report("customer_outliers", {"fences": list(map(asdict, fences))})
     return list_outliers(customers, fences)
 
 
 @job
-def remove_outliers_single(spark: SparkSession, source: str) -> DataFrame:
+def remove_outliers_single(
+    spark: SparkSession, source: str, *, column: str = "annual_income", fence_factor: float = FENCE_FACTOR
+) -> DataFrame:
     """Keep the customers whose income lies strictly between its fences."""
-    trimmed, _ = trim_sequentially(Catalog(spark, source).read(CUSTOMERS), ["annual_income"])
+    trimmed, _ = trim_sequentially(Catalog(spark, source).read(CUSTOMERS), [column], fence_factor)
     return trimmed
 
 
 @storing_job
-def customer_training_sets(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def customer_training_sets(
+    spark: SparkSession, source: str, output: str | None = None, *, max_categories: int | None = None
+) -> DataFrame:
     """Split the customers, encode gender and scale the numbers, with everything learned on train.
 
     Writes ``customer_sets`` with one folder per set and one column per dummy, and reports the sizes.
@@ -70,7 +82,7 @@ def customer_training_sets(spark: SparkSession, source: str, output: str | None
     results = JobOutput(spark, output)
     split = three_way_split(_cached_customers(spark, source, results), key=None, seed=123)
     train, _, _ = split.sets()
-    dummies = fit_dummies(train, "gender")
+    dummies = fit_dummies(train, "gender", max_categories=max_categories)
     scaled = min_max_scale(split.rows, fit_ranges(train, MEASURES))
     results.write("customer_sets", scaled.withColumns(dummies.as_columns()), partition_by=["split"])
     results.report("customer_sets", {"sizes": split.sizes})
@@ -78,33 +90,33 @@ def customer_training_sets(spark: SparkSession, source: str, output: str | None
 
 
 @storing_job
-def customer_segments(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Segment the customers into five groups by unscaled income and spending score.
+def customer_segments(spark: SparkSession, source: str, output: str | None = None, *, k: int = SEGMENTS) -> DataFrame:
+    """Segment the customers into groups, five unless told otherwise, by unscaled income and spending score.
 
     Writes ``segmented_customers``. A customer who lacks either value has no segment.
     """
     customers = Catalog(spark, source).read(CUSTOMERS)
-    model = fit_kmeans(customers, INCOME_AND_SCORE, SEGMENTS)
+    model = fit_kmeans(customers, INCOME_AND_SCORE, k)
     centre = model.centre_of("cluster")
     segmented = model.assign(customers).withColumns({"centroid_income": centre[0], "centroid_score": centre[1]})
     return JobOutput(spark, output).write("segmented_customers", segmented)
 
 
 @job
-def customer_segment_grid(spark: SparkSession, source: str) -> DataFrame:
+def customer_segment_grid(spark: SparkSession, source: str, *, k: int = SEGMENTS) -> DataFrame:
     """Count customers per income cell, score cell and segment, in place of a scatter plot."""
     customers = Catalog(spark, source).read(CUSTOMERS)
-    model = fit_kmeans(customers, INCOME_AND_SCORE, SEGMENTS)
+    model = fit_kmeans(customers, INCOME_AND_SCORE, k)
     return density_grid(model.assign(customers), *INCOME_AND_SCORE, by=["cluster"])
 
 
 @job
-def customer_segment_profiles(spark: SparkSession, source: str) -> DataFrame:
+def customer_segment_profiles(spark: SparkSession, source: str, *, k: int = SEGMENTS) -> DataFrame:
     """Drop outliers, cluster on scaled age, income and spending score, and describe each segment."""
     customers = Catalog(spark, source).read(CUSTOMERS)
     ordinary = remove_outliers(customers, fit_fences(customers, MEASURES)).filter(all_filled(MEASURES))
     scaled = min_max_scale(ordinary, fit_ranges(ordinary, MEASURES))
-    model = fit_kmeans(scaled, SCALED_MEASURES, SEGMENTS)
+    model = fit_kmeans(scaled, SCALED_MEASURES, k)
     return (
         model.assign(scaled)
         .groupBy("cluster")

@@ -23,10 +23,10 @@ SIZES = ("sepal_length", "sepal_width", "petal_length", "petal_width")
 WIDTHS = ("petal_width", "sepal_width")
 THREE_SIZES = (*WIDTHS, "petal_length")
 
-# One cluster per species, and the number at the bend of the elbow curve.
+# One cluster per species, the number at the bend of the elbow curve, and the number at its end.
 FEW_CLUSTERS = 3
 MANY_CLUSTERS = 6
-CLUSTER_COUNTS = range(2, 11)
+MOST_CLUSTERS = 10
 
 
 def labelled(catalog: Catalog, required: Sequence[str] = ()) -> DataFrame:
@@ -59,22 +59,27 @@ def min_max_scale_table(spark: SparkSession, source: str) -> DataFrame:
 
 
 @job
-def measurement_elbow_curve(spark: SparkSession, source: str) -> DataFrame:
+def measurement_elbow_curve(spark: SparkSession, source: str, *, max_k: int = MOST_CLUSTERS) -> DataFrame:
     """Trace k-means inertia against the number of clusters, for petal and sepal width."""
-    return elbow_curve(spark, fit_kmeans_for_each(labelled(Catalog(spark, source)), WIDTHS, CLUSTER_COUNTS))
+    return elbow_curve(spark, fit_kmeans_for_each(labelled(Catalog(spark, source)), WIDTHS, range(2, max_k + 1)))
 
 
 @job
-def measurement_clusters(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def measurement_clusters(
+    spark: SparkSession, source: str, output: str | None = None, *, ks: Sequence[int] = (FEW_CLUSTERS, MANY_CLUSTERS)
+) -> DataFrame:
     """Cluster flowers on two widths into three, then six groups, and count each species in each group.
 
-    Writes ``clustered_flowers``, with the columns ``cluster_of_3`` and ``cluster_of_6``.
+    Writes ``clustered_flowers``, with the columns ``cluster_of_3`` and ``cluster_of_6``, and
+    ``cluster_grid``, which counts them per cell of the two widths and cluster in place of scatter plots.
     """
     flowers = labelled(Catalog(spark, source), WIDTHS)
-    models = fit_kmeans_for_each(flowers, WIDTHS, [FEW_CLUSTERS, MANY_CLUSTERS])
+    models = fit_kmeans_for_each(flowers, WIDTHS, ks)
     for k, model in models.items():
         flowers = model.assign(flowers, f"cluster_of_{k}")
-    stored = JobOutput(spark, output).write("clustered_flowers", flowers)
+    results = JobOutput(spark, output)
+    stored = results.write("clustered_flowers", flowers)
+    results.write("cluster_grid", density_grid(stored, *WIDTHS, by=[f"cluster_of_{k}" for k in models]))
     return union_all(
         compare_with_labels(stored, f"cluster_of_{k}", ["species_id", "species_name"], model).select(
             F.lit(k).alias("k"),
@@ -91,16 +96,16 @@ def measurement_clusters(spark: SparkSession, source: str, output: str | None =
 
 
 @job
-def measurement_cluster_grid(spark: SparkSession, source: str) -> DataFrame:
+def measurement_cluster_grid(spark: SparkSession, source: str, *, k: int = FEW_CLUSTERS) -> DataFrame:
     """Count flowers per cell of the two widths, species and cluster, in place of paired scatter plots."""
     flowers = labelled(Catalog(spark, source), WIDTHS)
-    model = fit_kmeans(flowers, WIDTHS, FEW_CLUSTERS)
+    model = fit_kmeans(flowers, WIDTHS, k)
     return density_grid(model.assign(flowers), *WIDTHS, by=["species_name", "cluster"])
 
 
 @job
-def measurement_clusters_three_features(spark: SparkSession, source: str) -> DataFrame:
+def measurement_clusters_three_features(spark: SparkSession, source: str, *, k: int = MANY_CLUSTERS) -> DataFrame:
     """Cluster flowers on both widths and petal length into six groups, and label every measurement."""
     flowers = labelled(Catalog(spark, source), THREE_SIZES).select("species_name", *THREE_SIZES)
-    model = fit_kmeans(flowers, THREE_SIZES, MANY_CLUSTERS)
+    model = fit_kmeans(flowers, THREE_SIZES, k)
     return model.assign(flowers).withColumn("centroid", model.centre_of("cluster"))

@@ -7,20 +7,24 @@ from dataclasses import asdict, dataclass
 from itertools import accumulate
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.functions.scalars import all_of, null_count
+from tabwright.functions.scalars import all_of, null_count, recode
+from tabwright.operators.columns import numeric_columns
 from tabwright.operators.frequencies import describe_categorical
 from tabwright.operators.impute import Strategy, impute
-from tabwright.operators.missing import Completeness, is_dense_row, measure_completeness, pack_presence
-from tabwright.operators.outliers import Fences, trim_sequentially
+from tabwright.operators.missing import Completeness, is_dense_row, measure_completeness, observe_nulls, pack_presence
+from tabwright.operators.outliers import FENCE_FACTOR, Fences, trim_sequentially
 from tabwright.operators.profile import STATISTICS
+from tabwright.operators.quantiles import summarize
 from tabwright.operators.split import three_way_split
+from tabwright.plans.parcels.cleaning import UNIT_COUNT_FIXES
 from tabwright.plans.parcels.roll import (
     CONTINUOUS_COLUMNS,
     DISCRETE_COLUMNS,
     HOME_SIZE,
+    ROOM_COUNTS,
     located_parcels,
     with_labels,
 )
@@ -30,6 +34,7 @@ from tabwright.plans.summary import write_summary
 from tabwright.sources.catalog import SALES, Catalog
 from tabwright.sources.output import JobOutput
 from tabwright.sources.scratch import local_table, stage
+from tabwright.sources.stored_table import export_csv
 
 # The land uses of homes that share no construction with another.
 SINGLE_UNIT_LAND_USES = (SINGLE_FAMILY, "Mobile Home", "Manufactured, Modular, Prefabricated Homes")
@@ -43,8 +48,7 @@ UNFILLABLE_COLUMNS = (
     "heatingorsystemdesc",
 )
 
-# A column, and then a row, must be at least this full to stay.
-REQUIRED_SHARE = 0.5
+TRIM_NAMES = dict(zip(HOME_SIZE, ("area", "bedrooms", "bathrooms")))
 
 FILLS: dict[str, Strategy] = {
     **dict.fromkeys(DISCRETE_COLUMNS, "most_frequent"),
@@ -69,6 +73,19 @@ HOME_COLUMNS = (
 )
 
 
+@dataclass(frozen=True)
+class CleaningRules:
+    """Which columns are trimmed, in order and how far out, and how full a column and then a row must be to stay."""
+
+    fence_factor: float = FENCE_FACTOR
+    fenced_columns: Sequence[str] = HOME_SIZE
+    column_share: float = 0.5
+    row_share: float = 0.5
+
+
+USUAL_RULES = CleaningRules()
+
+
 @dataclass(frozen=True)
 class HomeCleaning:
     """The latest sales of single-unit homes, the filters that clean them, and what was learned for those."""
@@ -95,7 +112,7 @@ class HomeCleaning:
         return [name for name in self.dense_columns if name not in UNFILLABLE_COLUMNS]
 
 
-def clean_homes(catalog: Catalog, needed: Sequence[str] | None = None) -> HomeCleaning:
+def clean_homes(catalog: Catalog, rules: CleaningRules, needed: Sequence[str] | None = None) -> HomeCleaning:
     """Trim outliers in size and room counts, find the dense columns, and drop rows that are sparse in them.
 
     The join runs once, and every later step is a filter on its staged result. If only some columns are
@@ -108,14 +125,15 @@ def clean_homes(catalog: Catalog, needed: Sequence[str] | None = None) -> HomeCl
         all_columns, packed = candidates.columns, []
     else:
         labelled = with_labels(catalog, parcels)
-        narrow = pack_presence(labelled, keep=list(dict.fromkeys(["parcelid", *HOME_SIZE, *needed])))
+        wanted = {"parcelid", *rules.fenced_columns, *needed}
+        narrow = pack_presence(labelled, keep=[name for name in labelled.columns if name in wanted])
         candidates = stage(sales.join(narrow, "parcelid"))
         all_columns, packed = list(dict.fromkeys([*sales.columns, *labelled.columns])), labelled.columns
 
-    trimmed, fences = trim_sequentially(candidates, HOME_SIZE)
+    trimmed, fences = trim_sequentially(candidates, rules.fenced_columns, rules.fence_factor, ROOM_COUNTS)
     completeness = measure_completeness(trimmed, all_columns, packed)
-    dense = completeness.dense_columns(REQUIRED_SHARE)
-    row_filters = [*map(Fences.inside, fences), is_dense_row(dense, REQUIRED_SHARE, packed)]
+    dense = completeness.dense_columns(rules.column_share)
+    row_filters = [*map(Fences.inside, fences), is_dense_row(dense, rules.row_share, packed)]
     return HomeCleaning(candidates, row_filters, fences, completeness, dense)
 
 
@@ -131,12 +149,14 @@ def property_summary_report(spark: SparkSession, source: str, output: str | None
 
 
 @storing_job
-def single_unit_homes(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def single_unit_homes(
+    spark: SparkSession, source: str, output: str | None = None, *, rules: CleaningRules = USUAL_RULES
+) -> DataFrame:
     """Clean the latest sales down to ordinary single-unit homes without outliers or sparse data.
 
     Writes ``clean_homes`` with the columns that proved dense, and reports the fences and the other columns.
     """
-    cleaning = clean_homes(Catalog(spark, source))
+    cleaning = clean_homes(Catalog(spark, source), rules)
     results = JobOutput(spark, output)
     results.write("clean_homes", cleaning.homes.select(*cleaning.kept_columns))
     dropped = [name for name in cleaning.all_columns if name not in cleaning.kept_columns]
@@ -144,23 +164,33 @@ def single_unit_homes(spark: SparkSession, source: str, output: str | None = Non
     return cleaning.homes.select(*HOME_COLUMNS)
 
 
+@storing_job
+def export_clean_homes(
+    spark: SparkSession, source: str, output: str | None = None, *, rules: CleaningRules = USUAL_RULES
+) -> DataFrame:
+    """Clean the homes and publish them as plain CSV, in place of the earlier export.
+
+    Writes the folder ``clean_homes_csv``: UTF-8 files with a header, in which an empty field is null.
+    """
+    homes = clean_homes(Catalog(spark, source), rules, HOME_COLUMNS).homes.select(*HOME_COLUMNS)
+    return export_csv(homes, JobOutput(spark, output).path("clean_homes_csv"))
+
+
 @job
-def cleaning_stage_counts(spark: SparkSession, source: str) -> DataFrame:
+def cleaning_stage_counts(spark: SparkSession, source: str, *, rules: CleaningRules = USUAL_RULES) -> DataFrame:
     """Show how many rows and columns are left after each step of the home cleaning."""
     catalog = Catalog(spark, source)
-    cleaning = clean_homes(catalog, needed=())
+    cleaning = clean_homes(catalog, rules, needed=())
     passed = [F.count_if(condition) for condition in accumulate(cleaning.row_filters, and_)]
-    land_use, area, bedrooms, bathrooms, dense_rows = cleaning.candidates.agg(F.count("*"), *passed).first()
+    *trimmed, dense_rows = cleaning.candidates.agg(F.count("*"), *passed).first()
     joined, latest = count_sales_and_parcels(catalog)
     every, dense, kept = map(len, (cleaning.all_columns, cleaning.dense_columns, cleaning.kept_columns))
+    trims = [TRIM_NAMES.get(name, name) for name in rules.fenced_columns]
     stages = [
         ("joined", joined, every),
         ("latest", latest, every),
-        ("land_use", land_use, every),
-        ("area", area, every),
-        ("bedrooms", bedrooms, every),
-        ("bathrooms", bathrooms, every),
-        ("sparse_columns", bathrooms, dense),
+        *((name, n_rows, every) for name, n_rows in zip(["land_use", *trims], trimmed)),
+        ("sparse_columns", trimmed[-1], dense),
         ("sparse_rows", dense_rows, dense),
         ("final", dense_rows, kept),
     ]
@@ -169,12 +199,12 @@ def cleaning_stage_counts(spark: SparkSession, source: str) -> DataFrame:
 
 
 @job
-def home_column_gaps(spark: SparkSession, source: str) -> DataFrame:
+def home_column_gaps(spark: SparkSession, source: str, *, rules: CleaningRules = USUAL_RULES) -> DataFrame:
     """List the columns in which the trimmed homes have gaps, and what cleaning does about each.
 
     ``treatment`` is ``drop_sparse``, ``drop_unfillable``, the fill ``mean`` or ``most_frequent``, or ``leave``.
     """
-    cleaning = clean_homes(Catalog(spark, source), needed=())
+    cleaning = clean_homes(Catalog(spark, source), rules, needed=())
     treatments = dict.fromkeys(UNFILLABLE_COLUMNS, "drop_unfillable") | FILLS
     treatments |= {name: "drop_sparse" for name in cleaning.all_columns if name not in cleaning.dense_columns}
     rows = [
@@ -185,24 +215,57 @@ def home_column_gaps(spark: SparkSession, source: str) -> DataFrame:
 
 
 @job
-def unfillable_column_summary(spark: SparkSession, source: str) -> DataFrame:
-    """Describe, over the clean homes, the five columns that are dropped as too gappy, to check that choice."""
-    cleaning = clean_homes(Catalog(spark, source), UNFILLABLE_COLUMNS)
-    return describe_categorical(cleaning.homes, UNFILLABLE_COLUMNS)
+def unfillable_column_summary(spark: SparkSession, source: str, *, rules: CleaningRules = USUAL_RULES) -> DataFrame:
+    """Describe, over the clean homes, the five columns that are dropped as too gappy, to check that choice.
+
+    All get their counts and their most frequent value, and the three numeric ones their mean and quartiles too.
+    """
+    dropped = _unfillable_values(spark, source, rules)
+    figures = summarize(dropped, numeric_columns(dropped)).select("feature", *STATISTICS)
+    return describe_categorical(dropped, UNFILLABLE_COLUMNS).join(figures, "feature", "left")
+
+
+@job
+def dropped_column_numeric_review(
+    spark: SparkSession, source: str, output: str | None = None, *, rules: CleaningRules = USUAL_RULES
+) -> DataFrame:
+    """Review the three numeric columns that cleaning drops, and whether the unit count still varies once recoded.
+
+    Also writes ``unit_counts``, the number of clean homes with each count of units before recoding.
+    """
+    dropped = _unfillable_values(spark, source, rules)
+    unit_counts = dropped.filter("unitcnt IS NOT NULL").groupBy("unitcnt").agg(F.count("*").alias("n"))
+    JobOutput(spark, output).write("unit_counts", unit_counts)
+    reviewed = dropped.withColumn("unitcnt_recoded", recode("unitcnt", UNIT_COUNT_FIXES))
+    return summarize(reviewed, numeric_columns(reviewed)).select("feature", "n", *STATISTICS)
 
 
 @storing_job
-def property_training_sets(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def property_training_sets(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    rules: CleaningRules = USUAL_RULES,
+    fill_most_frequent: Sequence[str] = DISCRETE_COLUMNS,
+    fill_mean: Sequence[str] = CONTINUOUS_COLUMNS,
+) -> DataFrame:
     """Turn the raw sales and parcels into clean, imputed train, validate and test sets of homes.
 
     Each set is filled from its own values. Writes ``home_sets`` with one folder per set, and reports their
     sizes and the nulls that are left. ``n_missing`` counts the gaps that a home had.
     """
-    cleaning = clean_homes(Catalog(spark, source))
-    columns = dict.fromkeys([*HOME_COLUMNS, *cleaning.kept_columns])
+    cleaning = clean_homes(Catalog(spark, source), rules)
+    fills = dict.fromkeys(fill_most_frequent, "most_frequent") | dict.fromkeys(fill_mean, "mean")
+    columns = dict.fromkeys([*HOME_COLUMNS, *cleaning.kept_columns, *fills])
     split = three_way_split(cleaning.homes.select(*columns), ["parcelid"], seed=123)
-    filled = impute(split.rows.withColumn("n_missing", null_count(list(FILLS))), FILLS, by=["split"])
-    results = JobOutput(spark, output)
-    stored = results.write("home_sets", filled, partition_by=["split"])
-    results.report("home_sets", {"sizes": split.sizes, "nulls_left": measure_completeness(stored).nulls()})
+    filled = impute(split.rows.withColumn("n_missing", null_count(list(fills))), fills, by=["split"])
+    results, written = JobOutput(spark, output), Observation()
+    stored = results.write("home_sets", observe_nulls(filled, written), partition_by=["split"])
+    nulls_left = {name: count for name, count in written.get.items() if count}
+    results.report("home_sets", {"sizes": split.sizes, "nulls_left": nulls_left})
     return stored.select(*HOME_COLUMNS, "split", "n_missing")
+
+
+def _unfillable_values(spark: SparkSession, source: str, rules: CleaningRules) -> DataFrame:
+    return clean_homes(Catalog(spark, source), rules, UNFILLABLE_COLUMNS).homes.select(*UNFILLABLE_COLUMNS)

@@ -7,30 +7,36 @@ from pyspark.sql import functions as F
 
 from tabwright.operators.charts import density_grid, histogram
 from tabwright.operators.kmeans import elbow_curve, find_elbow, fit_kmeans_for_each
-from tabwright.plans.homes.cleaning import clean_homes
-from tabwright.plans.parcels.locations import fit_regions, with_region
+from tabwright.plans.homes.cleaning import USUAL_RULES, CleaningRules, clean_homes
+from tabwright.plans.parcels.locations import REGIONS, fit_regions, with_region
 from tabwright.plans.parcels.roll import LOCATION
 from tabwright.plans.registry import job
 from tabwright.sources.catalog import Catalog
 from tabwright.sources.output import JobOutput
 
-CLUSTER_COUNTS = range(2, 12)
+# An elbow curve runs from two clusters to this many.
+MOST_REGIONS = 11
 
 
 @job
-def geo_elbow_curve(spark: SparkSession, source: str) -> DataFrame:
+def geo_elbow_curve(
+    spark: SparkSession, source: str, *, max_k: int = MOST_REGIONS, rules: CleaningRules = USUAL_RULES
+) -> DataFrame:
     """Trace k-means inertia against the number of clusters, for the locations of the clean homes."""
-    return elbow_curve(spark, fit_kmeans_for_each(_home_locations(spark, source), LOCATION, CLUSTER_COUNTS))
+    homes = _home_locations(spark, source, rules)
+    return elbow_curve(spark, fit_kmeans_for_each(homes, LOCATION, range(2, max_k + 1)))
 
 
 @job
-def geo_clusters(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Group the clean homes into four geographic clusters.
+def geo_clusters(
+    spark: SparkSession, source: str, output: str | None = None, *, k: int = REGIONS, rules: CleaningRules = USUAL_RULES
+) -> DataFrame:
+    """Group the clean homes into geographic clusters, four unless told otherwise.
 
     Also writes ``location_histograms``, and ``cluster_map`` with the homes per map cell and cluster.
     """
-    homes = _home_locations(spark, source)
-    labelled = with_region(homes, fit_regions(homes))
+    homes = _home_locations(spark, source, rules)
+    labelled = with_region(homes, fit_regions(homes, k))
     results = JobOutput(spark, output)
     results.write("location_histograms", histogram(homes, LOCATION, bins=None))
     results.write("cluster_map", density_grid(labelled, *LOCATION, by=["cluster"]))
@@ -38,18 +44,25 @@ def geo_clusters(spark: SparkSession, source: str, output: str | None = None) ->
 
 
 @job
-def choose_cluster_count(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def choose_cluster_count(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    max_k: int = MOST_REGIONS,
+    rules: CleaningRules = USUAL_RULES,
+) -> DataFrame:
     """Pick the number of geographic clusters at the bend of the elbow curve, and label the homes with it.
 
     Each home comes with the chosen ``k``, its cluster and that cluster's centre. The curve is reported.
     """
-    homes = _home_locations(spark, source)
-    models = fit_kmeans_for_each(homes, LOCATION, CLUSTER_COUNTS)
+    homes = _home_locations(spark, source, rules)
+    models = fit_kmeans_for_each(homes, LOCATION, range(2, max_k + 1))
     k = find_elbow(models)
     curve = [{"k": count, "inertia": model.inertia} for count, model in sorted(models.items())]
     JobOutput(spark, output).report("cluster_count", {"chosen": k, "curve": curve})
     return with_region(homes.withColumn("k", F.lit(k)), models[k])
 
 
-def _home_locations(spark: SparkSession, source: str) -> DataFrame:
-    return clean_homes(Catalog(spark, source), LOCATION).homes.select("parcelid", *LOCATION)
+def _home_locations(spark: SparkSession, source: str, rules: CleaningRules) -> DataFrame:
+    return clean_homes(Catalog(spark, source), rules, LOCATION).homes.select("parcelid", *LOCATION)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from tabwright.plans.parcels.roll import CODE_LISTS, CONTINUOUS_COLUMNS, DISCRETE_COLUMNS
 from tabwright.plans.sales.sql import PROPERTY_LATEST_SALES_SQL, PROPERTY_WIDE_TABLE_SQL
-from tabwright.plans.sql_fragments import column_summary, column_types, each, long_form, trimmed, values_of
+from tabwright.plans.sql_fragments import STATISTICS, column_summary, column_types, each, long_form, trimmed, values_of
 
 _TYPES = {
     **column_types("predictions_2017"),
@@ -12,8 +12,9 @@ _TYPES = {
     **{f"{name}desc": "string" for name in CODE_LISTS},
 }
 _UNFILLABLE = "heatingorsystemtypeid buildingqualitytypeid propertyzoningdesc unitcnt heatingorsystemdesc".split()
+_UNFILLABLE_NUMBERS = [name for name in _UNFILLABLE if _TYPES[name] != "string"]
 
-_CLEANING = f"""
+_TRIMMING = f"""
 WITH latest AS MATERIALIZED ({PROPERTY_LATEST_SALES_SQL}),
 land_use AS (SELECT * FROM latest WHERE propertylandusedesc IN (
     'Single Family Residential', 'Mobile Home', 'Manufactured, Modular, Prefabricated Homes')),
@@ -21,11 +22,16 @@ area AS MATERIALIZED ({trimmed("land_use", "calculatedfinishedsquarefeet")}),
 bedrooms AS MATERIALIZED ({trimmed("area", "bedroomcnt")}),
 bathrooms AS MATERIALIZED ({trimmed("bedrooms", "bathroomcnt")}),
 cells AS MATERIALIZED (SELECT parcelid, feature, v FROM {long_form("bathrooms", _TYPES, "VARCHAR")}),
-dense AS (SELECT feature FROM {column_summary("bathrooms", _TYPES)} WHERE n >= round_even(n_rows / 2, 0)),
+filled AS (FROM {column_summary("bathrooms", _TYPES)}),"""
+
+_THINNING = """
+dense AS (SELECT feature FROM filled WHERE n >= round_even(n_rows * {column_share}::DOUBLE, 0)),
 homes AS MATERIALIZED (
     SELECT * FROM bathrooms
     WHERE parcelid IN (SELECT parcelid FROM cells JOIN dense USING (feature)
-                       GROUP BY parcelid HAVING count(v) >= round_even(count(*) / 2, 0)))"""
+                       GROUP BY parcelid HAVING count(v) >= round_even(count(*) * {row_share}::DOUBLE, 0)))"""
+
+_CLEANING = _TRIMMING + _THINNING.format(column_share=0.5, row_share=0.5)
 
 PROPERTY_SUMMARY_REPORT_SQL = f"""
 WITH latest AS MATERIALIZED ({PROPERTY_LATEST_SALES_SQL})
@@ -33,7 +39,7 @@ SELECT feature, data_type, n_rows, n_rows - n AS null_rows, null_rows / nullif(n
        mean, std, min, q1, median, q3, max
 FROM {column_summary("latest", _TYPES)}"""
 
-SINGLE_UNIT_HOMES_SQL = f"""{_CLEANING}
+_HOMES = """
 SELECT parcelid, id, logerror, transactiondate, propertylandusetypeid, propertylandusedesc, latitude,
        longitude, fips, bedroomcnt, bathroomcnt, rawcensustractandblock, calculatedbathnbr, fullbathcnt,
        regionidcity, regionidzip, yearbuilt, censustractandblock, calculatedfinishedsquarefeet,
@@ -41,6 +47,10 @@ SELECT parcelid, id, logerror, transactiondate, propertylandusetypeid, propertyl
        landtaxvaluedollarcnt, taxamount
 FROM homes"""
 
+SINGLE_UNIT_HOMES_SQL = _CLEANING + _HOMES
+
+STRICTLY_CLEANED_HOMES_SQL = _TRIMMING + _THINNING.format(column_share=0.6, row_share=0.75) + _HOMES
+
 CLEANING_STAGE_COUNTS_SQL = f"""{_CLEANING}
 SELECT 1 AS stage_no, 'joined' AS stage, count(*) AS n_rows, 48 AS n_columns FROM ({PROPERTY_WIDE_TABLE_SQL})
 UNION ALL SELECT 2, 'latest', count(*), 48 FROM latest
@@ -61,8 +71,16 @@ SELECT feature, n_rows - n AS n_rows_null, n_rows_null / n_rows AS pct_rows_null
             WHEN feature IN ({each("'{0}'", CONTINUOUS_COLUMNS)}) THEN 'mean' ELSE 'leave' END AS treatment
 FROM {column_summary("bathrooms", _TYPES)} WHERE n < n_rows"""
 
-UNFILLABLE_COLUMN_SUMMARY_SQL = f"""{_CLEANING}
-SELECT feature, sum(frequency)::BIGINT AS n, count(v) AS n_distinct,
-       first(v ORDER BY frequency DESC, v) AS top_value, nullif(max(frequency), 0) AS top_count
-FROM (SELECT feature, v, count(v) AS frequency FROM {values_of("homes", _UNFILLABLE, "VARCHAR")} GROUP BY ALL)
-GROUP BY feature"""
+UNFILLABLE_COLUMN_SUMMARY_SQL = f"""{_CLEANING},
+counts AS (
+    SELECT feature, sum(frequency)::BIGINT AS n, count(v) AS n_distinct,
+           first(v ORDER BY frequency DESC, v) AS top_value, nullif(max(frequency), 0) AS top_count
+    FROM (SELECT feature, v, count(v) AS frequency FROM {values_of("homes", _UNFILLABLE, "VARCHAR")} GROUP BY ALL)
+    GROUP BY feature),
+figures AS (SELECT feature, {STATISTICS} FROM {values_of("homes", _UNFILLABLE_NUMBERS)} GROUP BY feature)
+FROM counts LEFT JOIN figures USING (feature)"""
+
+DROPPED_COLUMN_NUMERIC_REVIEW_SQL = f"""{_CLEANING},
+recoded AS (SELECT *, if(unitcnt IN (2, 3), 1, unitcnt) AS unitcnt_recoded FROM homes)
+SELECT feature, count(v) AS n, {STATISTICS}
+FROM {values_of("recoded", [*_UNFILLABLE_NUMBERS, "unitcnt_recoded"])} GROUP BY feature"""

@@ -12,13 +12,15 @@ from tabwright.operators import missing
 from tabwright.operators.columns import keep_columns
 from tabwright.operators.encoding import fit_dummies
 from tabwright.operators.impute import Strategy, impute
-from tabwright.operators.outliers import count_outliers, fit_fences, screen_groups, trim_sequentially
-from tabwright.plans.parcels.roll import CONTINUOUS_COLUMNS, DISCRETE_COLUMNS, HOME_SIZE, with_labels
+from tabwright.operators.outliers import FENCE_FACTOR, count_outliers, fit_fences, screen_groups, trim_sequentially
+from tabwright.plans.parcels.roll import CONTINUOUS_COLUMNS, DISCRETE_COLUMNS, HOME_SIZE, ROOM_COUNTS, with_labels
 from tabwright.plans.registry import job, storing_job
 from tabwright.sources.catalog import PARCELS, Catalog
 from tabwright.sources.output import JobOutput
 from tabwright.sources.scratch import local_table
 
+SCREENED_COLUMNS = (*ROOM_COUNTS, *CONTINUOUS_COLUMNS)
+
 # A count of two or three dwellings is taken for a slip and becomes one.
 UNIT_COUNT_FIXES = {2: 1, 3: 1}
 
@@ -36,33 +38,39 @@ FILLS_WITHIN_ZIP_CODE: dict[str, Strategy] = {
 
 
 @job
-def iqr_bounds(spark: SparkSession, source: str) -> DataFrame:
+def iqr_bounds(
+    spark: SparkSession, source: str, *, columns: Sequence[str] = SCREENED_COLUMNS, fence_factor: float = FENCE_FACTOR
+) -> DataFrame:
     """Report the quartiles, fences and outlier counts of the parcels' room, size and tax columns."""
     parcels = Catalog(spark, source).read(PARCELS)
-    return count_outliers(parcels, fit_fences(parcels, ["bedroomcnt", "bathroomcnt", *CONTINUOUS_COLUMNS]))
+    return count_outliers(parcels, fit_fences(parcels, columns, fence_factor))
 
 
 @job
-def approx_outlier_fences(spark: SparkSession, source: str) -> DataFrame:
+def approx_outlier_fences(spark: SparkSession, source: str, *, fence_factor: float = FENCE_FACTOR) -> DataFrame:
     """Count unusual assessed values in every zip code, by fences from approximate quartiles."""
     parcels = Catalog(spark, source).read(PARCELS).filter(all_filled(["regionidzip", "taxvaluedollarcnt"]))
-    return screen_groups(parcels, "taxvaluedollarcnt", by=["regionidzip"])
+    return screen_groups(parcels, "taxvaluedollarcnt", by=["regionidzip"], k=fence_factor)
 
 
 @job
-def remove_outliers_sequential(spark: SparkSession, source: str) -> DataFrame:
+def remove_outliers_sequential(
+    spark: SparkSession, source: str, *, columns: Sequence[str] = HOME_SIZE, fence_factor: float = FENCE_FACTOR
+) -> DataFrame:
     """Trim parcels by area, then bedrooms, then bathrooms, refitting the fences on the rows left."""
-    trimmed, _ = trim_sequentially(Catalog(spark, source).read(PARCELS), HOME_SIZE)
-    return trimmed.select("parcelid", *HOME_SIZE)
+    trimmed, _ = trim_sequentially(Catalog(spark, source).read(PARCELS), columns, fence_factor, ROOM_COUNTS)
+    return trimmed.select("parcelid", *columns)
 
 
 @storing_job
-def drop_sparse(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Drop the columns of the roll that are over half empty, then the rows that are.
+def drop_sparse(
+    spark: SparkSession, source: str, output: str | None = None, *, column_share: float = 0.5, row_share: float = 0.5
+) -> DataFrame:
+    """Drop the columns of the roll that are filled in less than a share of the rows, then the rows likewise.
 
     Writes ``dense_parcels``, and returns how many of its columns each remaining parcel fills.
     """
-    dense = missing.drop_sparse(Catalog(spark, source).read(PARCELS), column_share=0.5, row_share=0.5)
+    dense = missing.drop_sparse(Catalog(spark, source).read(PARCELS), column_share, row_share)
     stored = JobOutput(spark, output).write("dense_parcels", dense)
     n_columns = F.lit(len(stored.columns))
     n_values = n_columns - null_count(stored.columns)
@@ -70,7 +78,9 @@ def drop_sparse(spark: SparkSession, source: str, output: str | None = None) ->
 
 
 @job
-def drop_sparse_columns(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def drop_sparse_columns(
+    spark: SparkSession, source: str, output: str | None = None, *, shares: Sequence[float] = REQUIRED_SHARES
+) -> DataFrame:
     """Keep only the parcel columns that are filled in 90% of the rows, and those that always are.
 
     Writes ``parcels_90_percent_filled`` and ``parcels_100_percent_filled``, and returns each decision.
@@ -79,7 +89,7 @@ def drop_sparse_columns(spark: SparkSession, source: str, output: str | None = N
     completeness = missing.measure_completeness(parcels)
     results = JobOutput(spark, output)
     decisions = []
-    for share in REQUIRED_SHARES:
+    for share in shares:
         kept = completeness.dense_columns(share)
         results.write(f"parcels_{share * 100:.0f}_percent_filled", keep_columns(parcels, kept))
         required = missing.required_count(share, completeness.n_rows)
@@ -89,21 +99,21 @@ def drop_sparse_columns(spark: SparkSession, source: str, output: str | None = N
 
 
 @job
-def impute_mean(spark: SparkSession, source: str) -> DataFrame:
+def impute_mean(spark: SparkSession, source: str, *, columns: Sequence[str] = CONTINUOUS_COLUMNS) -> DataFrame:
     """Fill missing sizes and tax figures with the column's mean."""
-    return _filled(spark, source, CONTINUOUS_COLUMNS, "mean")
+    return _filled(spark, source, columns, "mean")
 
 
 @job
-def impute_median(spark: SparkSession, source: str) -> DataFrame:
+def impute_median(spark: SparkSession, source: str, *, columns: Sequence[str] = CONTINUOUS_COLUMNS) -> DataFrame:
     """Fill missing sizes and tax figures with the column's exact median."""
-    return _filled(spark, source, CONTINUOUS_COLUMNS, "median")
+    return _filled(spark, source, columns, "median")
 
 
 @job
-def impute_most_frequent(spark: SparkSession, source: str) -> DataFrame:
+def impute_most_frequent(spark: SparkSession, source: str, *, columns: Sequence[str] = DISCRETE_COLUMNS) -> DataFrame:
     """Fill missing counts, years and area codes with the column's most frequent value."""
-    return _filled(spark, source, DISCRETE_COLUMNS, "most_frequent")
+    return _filled(spark, source, columns, "most_frequent")
 
 
 @job
@@ -131,11 +141,11 @@ def cast_code_to_int(spark: SparkSession, source: str) -> DataFrame:
 
 
 @job
-def one_hot_encode(spark: SparkSession, source: str) -> DataFrame:
+def one_hot_encode(spark: SparkSession, source: str, *, max_categories: int | None = None) -> DataFrame:
     """Encode each parcel's land use as 0/1 dummies, leaving out the first category."""
     catalog = Catalog(spark, source)
     parcels = with_labels(catalog, catalog.read(PARCELS), ["propertylanduse"])
-    dummies = fit_dummies(parcels, "propertylandusedesc")
+    dummies = fit_dummies(parcels, "propertylandusedesc", max_categories=max_categories)
     return parcels.select(
         "parcelid",
         "propertylandusedesc",

@@ -69,17 +69,20 @@ def point_density_grid(spark: SparkSession, source: str) -> DataFrame:
 
 
 @job
-def scaling_comparison(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def scaling_comparison(spark: SparkSession, source: str, output: str | None = None, *, k: int = BANDS) -> DataFrame:
     """Cluster the points raw and min-max scaled, to show how a wide axis hides the true groups.
 
-    Also writes ``cluster_agreement``, the points per raw cluster, scaled cluster and guessed band.
+    Also writes ``cluster_agreement``, the points per raw cluster, scaled cluster and guessed band, and
+    ``scaling_grid``, the points per cell and both clusters, in place of the two scatter plots.
     """
     points = _complete_points(spark, source)
     scaled = min_max_scale(points, fit_ranges(points, AXES))
-    labelled = fit_kmeans(points, AXES, BANDS).assign(scaled, "raw_cluster")
-    labelled = fit_kmeans(scaled, SCALED_AXES, BANDS).assign(labelled, "scaled_cluster")
+    labelled = fit_kmeans(points, AXES, k).assign(scaled, "raw_cluster")
+    labelled = fit_kmeans(scaled, SCALED_AXES, k).assign(labelled, "scaled_cluster")
     agreement = labelled.groupBy("raw_cluster", "scaled_cluster", "above_three").agg(F.count("*").alias("n"))
-    JobOutput(spark, output).write("cluster_agreement", agreement)
+    results = JobOutput(spark, output)
+    results.write("cluster_agreement", agreement)
+    results.write("scaling_grid", density_grid(labelled, *AXES, by=["raw_cluster", "scaled_cluster"]))
     return labelled.select("line_id", *AXES, *SCALED_AXES, "above_three", "raw_cluster", "scaled_cluster")
 
 

@@ -47,3 +47,7 @@ def test_a_single_category_gives_no_dummies(spark):
 def test_a_column_of_identifiers_is_refused(spark):
     with pytest.raises(ValueError, match="too many"):
         fit_dummies(spark.range(6).selectExpr("string(id) AS g"), "g", max_categories=5)
+
+
+def test_categories_are_not_limited_by_default(spark):
+    assert len(fit_dummies(spark.range(20_000).selectExpr("string(id) AS g"), "g").categories) == 19_999

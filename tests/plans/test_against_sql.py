@@ -66,6 +66,8 @@ EXPECTED = {
     homes.cleaning_stage_counts: home_sql.CLEANING_STAGE_COUNTS_SQL,
     homes.home_column_gaps: home_sql.HOME_COLUMN_GAPS_SQL,
     homes.unfillable_column_summary: home_sql.UNFILLABLE_COLUMN_SUMMARY_SQL,
+    homes.dropped_column_numeric_review: home_sql.DROPPED_COLUMN_NUMERIC_REVIEW_SQL,
+    homes.export_clean_homes: home_sql.SINGLE_UNIT_HOMES_SQL,
     customers.customer_table_cached: customer_sql.CUSTOMER_TABLE_SQL,
     customers.customer_summary_report: customer_sql.CUSTOMER_SUMMARY_REPORT_SQL,
     customers.customer_outliers: customer_sql.CUSTOMER_OUTLIERS_SQL,
@@ -103,7 +105,11 @@ def test_job_matches_its_sql_when_nothing_can_be_broadcast(spark, source, nothin
         errors.levene_test,
         errors.ttest_two_sample,
         errors.mann_whitney_u,
+        tables.property_wide_table,
+        tables.property_latest_sales,
+        tables.first_rows_preview,
         homes.cleaning_stage_counts,
+        homes.dropped_column_numeric_review,
     ],
 )
 def test_job_matches_its_sql_on_empty_tables(spark, empty_source, job):

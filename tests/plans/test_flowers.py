@@ -2,6 +2,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tabwright.operators.kmeans import fit_kmeans
 from tabwright.plans.flowers import jobs
 from tabwright.plans.flowers.sql import LABELLED_MEASUREMENTS_SQL
 from tabwright.sources.output import JobOutput
@@ -23,6 +24,8 @@ def test_the_elbow_curve_of_the_widths(spark, source, flowers):
 def test_clusters_are_cross_tabulated_with_species(spark, source, flowers, tmp_path):
     table = jobs.measurement_clusters(spark, source, str(tmp_path)).toPandas()
     stored = JobOutput(spark, str(tmp_path)).table("clustered_flowers").read().toPandas()
+    grid = spark.read.parquet(str(tmp_path / "cluster_grid"))
+    support.assert_grid_counts(grid, stored, "petal_width", "sepal_width", ["cluster_of_3", "cluster_of_6"])
     assert sorted(set(table.k)) == [3, 6]
     for k, rows in table.groupby("k"):
         centres = rows.groupby("cluster")[["centroid_petal_width", "centroid_sepal_width"]].first()
@@ -35,10 +38,10 @@ def test_clusters_are_cross_tabulated_with_species(spark, source, flowers, tmp_p
 
 
 def test_the_grid_counts_every_flower_under_its_species(spark, source, flowers):
-    grid = jobs.measurement_cluster_grid(spark, source).toPandas()
-    counted = grid.groupby("species_name", dropna=False).n.sum()
-    assert counted.equals(flowers.groupby("species_name", dropna=False).size())
-    assert (set(grid.cluster), grid.x_bin.max(), grid.y_bin.min()) == ({0, 1, 2}, 49, 0)
+    centres = fit_kmeans(spark.createDataFrame(flowers[WIDTHS]), WIDTHS, 3).centres
+    labelled = flowers.assign(cluster=support.squared_distances(flowers[WIDTHS], centres).argmin(axis=1))
+    grid = jobs.measurement_cluster_grid(spark, source)
+    support.assert_grid_counts(grid, labelled, "petal_width", "sepal_width", ["species_name", "cluster"])
 
 
 def test_three_features_label_every_complete_measurement(spark, source, flowers):

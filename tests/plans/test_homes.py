@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from tabwright.plans.homes import cleaning, exploration, geography
-from tabwright.plans.homes.sql import SINGLE_UNIT_HOMES_SQL
+from tabwright.plans.homes.sql import SINGLE_UNIT_HOMES_SQL, STRICTLY_CLEANED_HOMES_SQL
 from tabwright.plans.parcels.roll import CONTINUOUS_COLUMNS, DISCRETE_COLUMNS, HOME_SIZE, LOCATION
 from tabwright.plans.sales.sql import PROPERTY_FEATURES_SQL, PROPERTY_LATEST_SALES_SQL
 from tabwright.sources.output import JobOutput
@@ -52,6 +52,19 @@ def test_clean_homes_are_written_with_their_dense_columns(spark, source, output,
     assert tuple(fence["feature"] for fence in report["fences"]) == HOME_SIZE
 
 
+def test_a_stricter_export_replaces_the_usual_one(spark, source, output):
+    cleaning.export_clean_homes(spark, source, output.folder)
+    rules = cleaning.CleaningRules(column_share=0.6, row_share=0.75)
+    schema = cleaning.export_clean_homes(spark, source, output.folder, rules=rules).schema
+    found = spark.read.csv(output.path("clean_homes_csv"), schema, header=True)
+    support.assert_matches_sql(found, STRICTLY_CLEANED_HOMES_SQL, source)
+
+
+def test_empty_tables_give_empty_training_sets(spark, empty_source, tmp_path):
+    assert cleaning.property_training_sets(spark, empty_source, str(tmp_path)).collect() == []
+    assert JobOutput(spark, str(tmp_path)).read_report("home_sets")["nulls_left"] == {}
+
+
 def test_each_training_set_is_filled_from_its_own_values(spark, source, output, homes):
     sets = cleaning.property_training_sets(spark, source, output.folder).toPandas()
     sets = sets.set_index("parcelid").sort_index()

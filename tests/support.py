@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
 from typing import Any
@@ -22,11 +23,10 @@ _DUCKDB_TYPES = {"int": "INTEGER", "string": "VARCHAR", "array<int>": "INTEGER[]
 
 
 def duckdb_over(source: str) -> duckdb.DuckDBPyConnection:
-    """Return a connection in which each source table is a view."""
+    """Return a connection in which each table of a source folder is a view."""
     connection = duckdb.connect()
-    for table in SCHEMAS:
-        path = Path(source) / f"{table}.parquet"
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+    for path in Path(source).glob("*.parquet"):
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection
 
 
@@ -117,6 +117,14 @@ def assert_good_elbow_curve(curve: DataFrame, points: np.ndarray, ks: Iterable[i
         assert inertia <= (1 + slack) * best_inertia(points, k)
 
 
+def assert_grid_counts(grid: DataFrame, points: pd.DataFrame, x: str, y: str, labels: Sequence[str]) -> None:
+    """Assert that a grid counts the points in each of 50 by 50 cells of equal size, by their labels."""
+    cells = [(50 * (points[axis] - points[axis].min()) / np.ptp(points[axis])).astype(int).clip(0, 49) for axis in (x, y)]
+    named = points[list(labels)].astype(object).where(points[list(labels)].notna(), None)
+    expected = Counter(zip(*cells, *(named[label] for label in labels)))
+    assert {tuple(cell): n for *cell, n in grid.select("x_bin", "y_bin", *labels, "n").collect()} == expected
+
+
 def assert_split_sizes(splits: pd.Series) -> dict[str, int]:
     """Assert that a fifth of the rows are test and 30% of the rest validate, rounded up. Return the sizes."""
     test = -(-len(splits) // 5)

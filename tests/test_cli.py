@@ -34,3 +34,17 @@ def test_a_csv_file_is_loaded(output, tmp_path):
     main(["load_csv", "--files", str(tmp_path / "points.csv"), "--table", "points", "--output", output.folder])
     points = output.table("points").read()
     assert (points.columns, rows_of(points)) == (["point_x", "label"], [(1.5, "a"), (None, "b")])
+
+
+def test_a_csv_file_of_single_lines_is_read_by_several_tasks(output, tmp_path):
+    (tmp_path / "long.csv").write_text("text\n" + ("x" * 999 + "\n") * 9000)
+    main(["load_csv", "--files", str(tmp_path / "long.csv"), "--single-line", "--table", "t", "--output", output.folder])
+    assert (output.table("t").read().count(), len(output.table("t").read().inputFiles()) > 1) == (9000, True)
+
+
+def test_lists_and_groups_of_settings_become_options(source, output):
+    rules = ["--fenced-columns", "taxamount", "yearbuilt", "--fence-factor", "3"]
+    main(["single_unit_homes", "--source", source, "--output", output.folder, *rules])
+    taxes, years = output.read_report("clean_homes")["fences"]
+    assert (taxes["feature"], years["feature"]) == ("taxamount", "yearbuilt")
+    assert years["upper_bound"] == years["q3"] + 3 * (years["q3"] - years["q1"])
