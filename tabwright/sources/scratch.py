@@ -35,7 +35,7 @@ _scoped_folders: ContextVar[list[OwnFolder]] = ContextVar("scoped_folders")
 
 def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
     """Return an unused folder that every executor can reach."""
-    folder = OwnFolder(spark, _application_folder(spark).path, label)
+    folder = OwnFolder(spark, application_folder(spark).path, label)
     _scoped_folders.get([]).append(folder)
     return folder
 
@@ -111,6 +111,15 @@ def shared_checkpoint_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def application_folder(spark: SparkSession) -> OwnFolder:
+    """Return the folder that holds this application's scratch space, and lasts exactly as long as it does."""
+    shared = shared_checkpoint_folder(spark)
+    if shared not in _application_folders:
+        _application_folders[shared] = OwnFolder(spark, shared, "tabwright")
+        _application_folders[shared].delete_on_exit()
+    return _application_folders[shared]
+
+
 def _fetch_if_small(df: DataFrame) -> pa.Table | None:
     """Fetch a table unless it has too many rows or bytes. A wide row is blanked and marked before it is sent."""
     variable = [quoted(field.name) for field in df.schema if not isinstance(field.dataType, NumericType)]
@@ -122,14 +131,6 @@ def _fetch_if_small(df: DataFrame) -> pa.Table | None:
     return None if too_large else head.remove_column(0)
 
 
-def _application_folder(spark: SparkSession) -> OwnFolder:
-    shared = shared_checkpoint_folder(spark)
-    if shared not in _application_folders:
-        _application_folders[shared] = OwnFolder(spark, shared, "tabwright")
-        _application_folders[shared].delete_on_exit()
-    return _application_folders[shared]
-
-
 def _write_and_read(df: DataFrame, folder: OwnFolder) -> DataFrame:
     df.write.parquet(folder.path)
     return df.sparkSession.read.schema(df.schema).parquet(folder.path)
