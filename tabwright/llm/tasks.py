@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 import tabwright
 from tabwright.llm.columns import document_text
 from tabwright.sources.files import create_file, join_path
-from tabwright.sources.scratch import scratch_folder
+from tabwright.sources.scratch import application_folder
 
 # Working arrays take a few dozen times the bytes of their chunk. One row that is larger is a chunk of its own.
 CHUNK_BYTES = 3 * 1024**2
@@ -122,8 +122,7 @@ def _supply_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for file in package.rglob("*.py"):
             archive.writestr(file.relative_to(package.parent).as_posix(), file.read_bytes())
-    folder = scratch_folder(spark, "library")
-    location = join_path(folder.path, f"{folder.name}.zip")
+    location = join_path(application_folder(spark).path, f"library-{context.applicationId}.zip")
     create_file(spark, location, content.getvalue())
     context.addPyFile(location)
     _supplied_applications.add(context.applicationId)
