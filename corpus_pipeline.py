@@ -2,7 +2,7 @@
 
 Junk and toxic documents go first, so that a group of copies is never represented by one that is rejected later. Exact
 copies go before near copies because they are cheaper to find. Each stage's result is written as Parquet and read
-again, so a lost executor never makes an earlier stage run twice.
+again, so a lost executor never makes an earlier stage run twice, and its intermediate tables are then freed.
 
 Every stage takes the session, the documents that its predecessor kept, and the source folder, whose labelled
 documents train the two classifiers. All but the last return their input's columns, whatever those are called, and
@@ -22,7 +22,7 @@ from tabwright.llm.quality import drop_low_quality
 from tabwright.llm.toxicity import drop_toxic
 from tabwright.session import build_session
 from tabwright.sources.files import join_path
-from tabwright.sources.scratch import scratch_folder
+from tabwright.sources.scratch import scratch_folder, scratch_scope
 
 NEAR_COPY_THRESHOLD = 0.8
 
@@ -69,7 +69,8 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     folder = output or scratch_folder(spark, "corpus").path
     docs = jobs.read_table(spark, sf_dir, "documents")
     for name, apply in STAGES:
-        apply(spark, docs, sf_dir).write.parquet(join_path(folder, name))
+        with scratch_scope():
+            apply(spark, docs, sf_dir).write.parquet(join_path(folder, name))
         docs = spark.read.parquet(join_path(folder, name))
     return docs
 
