@@ -97,7 +97,9 @@ def quality_scores(spark: SparkSession, source: str) -> DataFrame:
     return scores.select(*_decision(QUALITY_FOLD, QUALITY_THRESHOLD), "n_passages", "key_passage")
 
 
-def packed_token_files(spark: SparkSession, source: str, output: str | None = None, *, tokenizers: str = "") -> DataFrame:
+def packed_token_files(
+    spark: SparkSession, source: str, output: str | None = None, *, tokenizers: str = ""
+) -> DataFrame:
     """Write all documents as bit-packed token ids, read the files back, and give each document's place and checksum.
 
     Given an output folder, the files are kept in its subfolder ``token_files``.
@@ -168,8 +170,8 @@ def _checksums(ids: Ragged) -> Columns:
 
 def _round_trip_digests(pieces: Pieces, codec: PieceCodec) -> Columns:
     ids = pieces.ids
-    numerals = pc.binary_join_element_wise(pa.array(np.arange(ids.values.max(initial=0) + 1)).cast(pa.string()), "", ",")
-    listed = Ragged.of_bytes(numerals.take(ids.values))
+    numerals = pa.array(np.arange(ids.values.max(initial=0) + 1)).cast(pa.string())
+    listed = Ragged.of_bytes(pc.binary_join_element_wise(numerals, "", ",").take(ids.values))
     return (
         ids.lengths,
         [hashlib.sha256(row[:-1]).hexdigest() for row in Ragged(listed.values, listed.offsets[ids.offsets])],

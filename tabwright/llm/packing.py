@@ -10,7 +10,6 @@ from __future__ import annotations
 import math
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Mapping
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -70,7 +69,7 @@ def pack_sequences(lengths: DataFrame, costs: Mapping[int, float], *, pool_size:
     def pack_pools(chunk: pa.RecordBatch, offsets: np.ndarray) -> Columns:
         chunk = chunk.sort_by([(name, "ascending") for name in ("pool", "doc_id", "piece_start")])
         sizes = chunk["n_tokens"].to_numpy()
-        sequence, offset, capacity = np.hstack([best_fit(sizes[start:stop], costs) for start, stop in pairwise(offsets)])
+        sequence, offset, capacity = np.hstack([best_fit(pool, costs) for pool in np.split(sizes, offsets[1:-1])])
         return *chunk.columns[:3], chunk["pool"].to_numpy() << 32 | sequence, offset, capacity
 
     placed = map_groups(pooled, ["pool"], pack_pools, f"{PIECE_SCHEMA}, sequence_id bigint, offset int, capacity int")

@@ -104,7 +104,7 @@ class TokenStore:
         return self.spark.read.schema(INDEX_SCHEMA).parquet(join_path(self.folder, "index"))
 
     def read(self, where: Column | None = None) -> DataFrame:
-        """Return ``doc_id``, ``start``, ``n_tokens`` and ``ids`` for the documents whose index row meets a condition."""
+        """Return ``doc_id``, ``start``, ``n_tokens`` and ``ids`` of all documents, or of chosen index rows."""
         return self.summarize(lambda ids: [ids.to_arrow()], "ids array<int>", where)
 
     def summarize(self, summary: Callable[[Ragged], Columns], schema: str, where: Column | None = None) -> DataFrame:

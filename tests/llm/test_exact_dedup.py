@@ -38,7 +38,8 @@ def test_groups_and_keepers_match_brute_force(spark, settings, nothing_is_small)
 def test_only_overfull_buckets_are_split_when_the_directory_doubles(spark):
     keys = spark.createDataFrame([(key,) for key in (0b0000, 0b0001, 0b0010, 0b0011, 0b0100, 0b1100)], "key long")
     directory = Directory.grow(keys, capacity=2, key_bits=4)
-    assert rows_of(directory.buckets()) == [(0, 3, 0), (1, 3, 2), (2, 2, 4), (3, 2, 4), *((n, 1, 8) for n in range(4, 8))]
+    _, local_depths, lowest_keys = zip(*rows_of(directory.buckets()))
+    assert (local_depths, lowest_keys) == ((3, 3, 2, 2, 1, 1, 1, 1), (0, 2, 4, 4, 8, 8, 8, 8))
 
 
 def test_the_stored_index_holds_key_ranges_and_answers_for_other_documents(spark, tmp_path):

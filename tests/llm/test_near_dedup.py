@@ -24,7 +24,10 @@ def brute_force(rows, percent):
 
     reach, _ = components_of(sets, linked)
     lowest = [lowest_id(rows[place][0] for place in places) for places in reach]
-    return [(row[0], len(own), first, row[0] == first, len(all_)) for row, own, first, all_ in zip(rows, sets, lowest, reach)]
+    return [
+        (doc_id, len(shingles), first, doc_id == first, len(places))
+        for (doc_id, _), shingles, first, places in zip(rows, sets, lowest, reach)
+    ]
 
 
 @pytest.fixture(scope="module")

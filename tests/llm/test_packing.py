@@ -40,7 +40,7 @@ def test_best_fit_equals_a_scan_of_all_sequences(sizes, prices):
     for number, pieces in enumerate(textbook_best_fit(sizes, costs)):
         *offsets, used = np.cumsum([0, *(sizes[piece] for piece in pieces)])
         cheapest = min((each for each in costs if each >= used), key=costs.get)
-        assert [tuple(column[piece] for column in packing) for piece in pieces] == [(number, at, cheapest) for at in offsets]
+        assert np.transpose(packing)[pieces].tolist() == [[number, offset, cheapest] for offset in offsets]
 
 
 def test_every_token_is_placed_once_whatever_the_partitioning(spark, separate_partitions):

@@ -20,7 +20,9 @@ def test_each_filter_passes_on_unchanged_rows_of_its_predecessor(results):
         assert len(results[after].merge(results[before])) == len(results[after]) < len(results[before])
 
 
-@pytest.mark.parametrize(("before", "after", "bad"), [("raw", "quality", "quality == 0"), ("quality", "toxicity", "toxic == 1")])
+@pytest.mark.parametrize(
+    ("before", "after", "bad"), [("raw", "quality", "quality == 0"), ("quality", "toxicity", "toxic == 1")]
+)
 def test_the_classifiers_drop_what_is_labelled_bad_and_keep_the_rest(corpus, results, before, after, bad):
     labelled = results[before].merge(pd.read_parquet(f"{corpus}/labels.parquet")).dropna()
     kept = labelled.doc_id.isin(results[after].doc_id).groupby(labelled.eval(bad)).mean()

@@ -60,7 +60,8 @@ def test_ids_spans_and_decoding_are_those_of_the_library(model, variant, texts):
     for text, decoded, ids, begins, ends in zip(texts, codec.decode(pieces.ids), *pieces, strict=True):
         expected = library.encode_as_offset_mapping(text)
         assert (ids.tolist(), decoded) == (expected["ids"], library.decode(expected["ids"]))
-        assert list(zip(begins, ends)) == [tuple(len(text[:at].encode()) for at in span) for span in expected["offsets"]]
+        byte_spans = [tuple(len(text[:place].encode()) for place in span) for span in expected["offsets"]]
+        assert list(zip(begins, ends)) == byte_spans
 
 
 def test_spans_point_into_the_text_before_normalisation(model):

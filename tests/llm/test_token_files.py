@@ -30,7 +30,8 @@ def library(tokenizer_folder):
 def test_packing_lays_the_bits_end_to_end(bits):
     numbers = np.append(np.random.default_rng(bits).integers(2**bits, size=20), 2**bits - 1)
     packed = pack(numbers, bits)
-    assert packed == sum(int(number) << place * bits for place, number in enumerate(numbers)).to_bytes(3 * bits, "little")
+    one_long_number = sum(int(number) << place * bits for place, number in enumerate(numbers))
+    assert packed == one_long_number.to_bytes(3 * bits, "little")
     assert unpack(packed, bits).tolist() == [*numbers, 0, 0, 0]
     with pytest.raises(ValueError, match="do not fit"):
         pack(numbers + 1, bits)
