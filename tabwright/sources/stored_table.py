@@ -26,7 +26,7 @@ from tabwright.sources.scratch import local_table
 
 FileFormat = Literal["parquet", "csv", "lossless.csv"]
 
-_OWN_FILE = re.compile(r"([^_./][^/]*=[^/]*/)*rows-(\d+)\.(parquet|csv)")
+_OWN_FILE = re.compile(r"(?:(?P<place>.+)/)?rows-(?P<number>\d{6,})\.(?:parquet|csv)")
 _BLANK = "_blank"
 
 
@@ -138,8 +138,8 @@ class StoredTable:
 
     def _surplus(self, counts: Counter[str]) -> list[str]:
         """Name the table's own files beyond those that are now needed."""
-        own = filter(None, map(_OWN_FILE.fullmatch, files.list_files(self._spark, self._folder)))
-        return [name[0] for name in own if name[3] == self._suffix and int(name[2]) >= counts[name[0].rpartition("/")[0]]]
+        own = filter(None, map(_OWN_FILE.fullmatch, self._data_files(self._folder)))
+        return [name.group() for name in own if int(name["number"]) >= counts[name["place"] or ""]]
 
     def _unpublished(self, manifest: dict[str, Any]) -> dict[str, str]:
         """Map the names that a stopped write has not yet published to their files in its hidden folder."""

@@ -22,6 +22,7 @@ HOMES = [
     (1800, 12, 2, 1, "C"),
     (9000, 3, 2, 1, "C"),
 ]
+UNUSED_CODES = ("heatingorsystemtypeid", "buildingqualitytypeid")
 
 
 @pytest.fixture(scope="module")
@@ -72,7 +73,7 @@ def test_the_dropped_columns_are_described(spark, village):
     expected = [
         ("unitcnt", 4, 3, "1.0", 2, 2.0, math.sqrt(2), 1.0, 1.0, 1.5, 2.5, 4.0),
         ("propertyzoningdesc", 3, 2, "A", 2, *[None] * 7),
-        *((name, 0, 0, *[None] * 9) for name in ("heatingorsystemtypeid", "heatingorsystemdesc", "buildingqualitytypeid")),
+        *((name, 0, 0, *[None] * 9) for name in (*UNUSED_CODES, "heatingorsystemdesc")),
     ]
     assert_same_rows(summary.collect(), expected)
 
@@ -82,7 +83,7 @@ def test_the_unit_count_is_reviewed_before_and_after_recoding(spark, village, tm
     expected = [
         ("unitcnt", 4, 2.0, math.sqrt(2), 1.0, 1.0, 1.5, 2.5, 4.0),
         ("unitcnt_recoded", 4, 1.75, 1.5, 1.0, 1.0, 1.0, 1.75, 4.0),
-        *((name, 0, *[None] * 7) for name in ("heatingorsystemtypeid", "buildingqualitytypeid")),
+        *((name, 0, *[None] * 7) for name in UNUSED_CODES),
     ]
     assert_same_rows(review.collect(), expected)
     assert rows_of(spark.read.parquet(str(tmp_path / "unit_counts"))) == [(1, 2), (2, 1), (4, 1)]

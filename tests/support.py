@@ -119,7 +119,7 @@ def assert_good_elbow_curve(curve: DataFrame, points: np.ndarray, ks: Iterable[i
 
 def assert_grid_counts(grid: DataFrame, points: pd.DataFrame, x: str, y: str, labels: Sequence[str]) -> None:
     """Assert that a grid counts the points in each of 50 by 50 cells of equal size, by their labels."""
-    cells = [(50 * (points[axis] - points[axis].min()) / np.ptp(points[axis])).astype(int).clip(0, 49) for axis in (x, y)]
+    cells = [(50 * (axis - axis.min()) / np.ptp(axis)).astype(int).clip(0, 49) for axis in (points[x], points[y])]
     named = points[list(labels)].astype(object).where(points[list(labels)].notna(), None)
     expected = Counter(zip(*cells, *(named[label] for label in labels)))
     assert {tuple(cell): n for *cell, n in grid.select("x_bin", "y_bin", *labels, "n").collect()} == expected

@@ -38,7 +38,8 @@ def test_a_csv_file_is_loaded(output, tmp_path):
 
 def test_a_csv_file_of_single_lines_is_read_by_several_tasks(output, tmp_path):
     (tmp_path / "long.csv").write_text("text\n" + ("x" * 999 + "\n") * 9000)
-    main(["load_csv", "--files", str(tmp_path / "long.csv"), "--single-line", "--table", "t", "--output", output.folder])
+    files = ["--files", str(tmp_path / "long.csv"), "--single-line"]
+    main(["load_csv", *files, "--table", "t", "--output", output.folder])
     assert (output.table("t").read().count(), len(output.table("t").read().inputFiles()) > 1) == (9000, True)
 
 
