@@ -64,12 +64,13 @@ class Forest:
         while True:
             members = self._branch(frontier, width)
             sizes = members.groupBy("bucket").agg(F.sum("load").alias("size"), F.count("*").alias("n"))
-            level = stage(lookup(members, stage(sizes.filter("n > 1").drop("n")), ["bucket"], row_key="node"))
+            shared = stage(sizes.filter("n > 1").drop("n")).hint("shuffle_hash")
+            level = stage(lookup(members, shared, ["bucket"], row_key="node"))
             levels.append(level.filter(~branches_again))
             if not level.filter(branches_again).count():
                 break
             parents = F.collect_list(F.expr("struct(bucket AS path, double(size) AS size)")).alias("parents")
-            continuing = level.filter(branches_again).groupBy("node").agg(parents)
+            continuing = level.filter(branches_again).groupBy("node").agg(parents).hint("shuffle_hash")
             frontier, width = stage(frontier.drop("parents").join(continuing, "node")), self.branches
         found = reduce(DataFrame.union, levels).selectExpr("bucket", "node", "load", f"size > {leaf_load} AS crowded")
         return stage(_without_repeats(found.filter("NOT crowded")).unionByName(found.filter("crowded")))

@@ -5,6 +5,9 @@
 3. Within a leaf all signatures are compared. A pair counts only in the first leaf that it shares.
 4. Only nodes that pass are given their texts again, and their full sets decide.
 5. Tasks pass on a spanning forest of their links, never the pairs, and components are joined up from those.
+
+Lists of nodes grow with the corpus, so where one picks signatures or texts the join is a shuffled hash join at every
+size: nothing is broadcast, and the heavy side is not sorted.
 """
 
 from __future__ import annotations
@@ -81,6 +84,13 @@ def _distinct_sets(signed: DataFrame) -> DataFrame:
     return sets.withColumn("load", F.expr(f"1 + n_shingles DIV {SHINGLES_PER_LOAD}"))
 
 
+def _texts_of(nodes: DataFrame, texts: DataFrame, signed: DataFrame) -> DataFrame:
+    """Fetch the text of each node's example row, once even if that row repeats."""
+    key = ["doc_id", "text_hash"]
+    nodes, texts, signed = (each.fillna({"doc_id": 0}) for each in (nodes.select(*key, "node"), texts, signed))
+    return LookupTable(nodes.hint("shuffle_hash"), key, signed).join(texts).dropDuplicates(key).select("node", "text")
+
+
 @dataclass(frozen=True)
 class _Join:
     threshold: Fraction
@@ -99,9 +109,9 @@ class _Join:
     def links(self, sets: DataFrame, texts: DataFrame, signed: DataFrame) -> DataFrame:
         """Return enough links between ``node`` and ``parent`` to connect all similar sets."""
         leaves = self.forest.leaves(sets, self.leaf_load)
-        candidates = stage(leaves.groupBy("node").agg(F.collect_list("bucket").alias("buckets")).join(sets, "node"))
-        wanted = LookupTable(candidates.select("doc_id", "text_hash", "node"), ["doc_id", "text_hash"], signed)
-        texts = stage(wanted.join(texts, match_nulls=True).select("node", "text").dropDuplicates(["node"]))
+        listed = leaves.groupBy("node").agg(F.collect_list("bucket").alias("buckets"))
+        candidates = stage(sets.join(listed.hint("shuffle_hash"), "node"))
+        texts = stage(_texts_of(candidates, texts, signed))
 
         crowds = leaves.filter("crowded")
         anchors = self._confirmed_anchors(crowds, texts)
@@ -122,7 +132,7 @@ class _Join:
 
     def _confirm(self, units: DataFrame, texts: DataFrame) -> DataFrame:
         """Compare the full sets within each unit, and link each node to the first that it can reach there."""
-        loaded = lookup(units, texts, ["node"], row_key="unit")
+        loaded = lookup(units.hint("shuffle_hash"), texts, ["node"], row_key="unit")
         return map_groups(loaded, ["unit"], self._compare_sets, "unit bigint, node bigint, parent bigint")
 
     def _screen(self, chunk: pa.RecordBatch, offsets: np.ndarray) -> Columns:
