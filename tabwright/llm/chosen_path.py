@@ -64,7 +64,7 @@ class Forest:
         while True:
             members = self._branch(frontier, width)
             sizes = members.groupBy("bucket").agg(F.sum("load").alias("size"), F.count("*").alias("n"))
-            shared = stage(sizes.filter("n > 1").drop("n")).hint("shuffle_hash")
+            shared = sizes.filter("n > 1").drop("n").hint("shuffle_hash")
             level = stage(lookup(members, shared, ["bucket"], row_key="node"))
             levels.append(level.filter(~branches_again))
             if not level.filter(branches_again).count():

@@ -41,7 +41,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     while not _is_flat(forest):
         lowest = forest.groupBy("node").agg(F.min("parent")).toDF("parent", "grandparent")
         hopped = lookup(forest, lowest, ["parent"], "left", row_key="node")
-        forest = _contract(hopped.selectExpr("node", "coalesce(grandparent, parent) AS parent").distinct())
+        forest = _contract(hopped.selectExpr("node", "coalesce(grandparent, parent) AS parent"))
     return forest
 
 

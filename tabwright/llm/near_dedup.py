@@ -119,7 +119,7 @@ class _Join:
         members = members.withColumn("bucket", F.explode("buckets"))
         tiles = cut_into_tiles(members, with_anchors(crowds, anchors), self.leaf_load)
         passed = map_groups(tiles, ["bucket", "tile"], self._screen, "unit bigint, node bigint")
-        confirmed = self._confirm(stage(passed), texts).select("node", "parent")
+        confirmed = self._confirm(passed.hint("shuffle_hash").join(texts, "node")).select("node", "parent")
         return confirmed.union(anchors)
 
     def _confirmed_anchors(self, crowds: DataFrame, texts: DataFrame) -> DataFrame:
@@ -127,13 +127,13 @@ class _Join:
             return local_table(crowds.sparkSession, [], "node bigint, anchor bigint")
         proposals = stage(propose_anchors(crowds))
         pairs = proposals.filter("node != anchor").selectExpr("node AS unit", "explode(array(node, anchor)) AS node")
-        linked = self._confirm(pairs, texts).selectExpr("unit AS node", "if(node = unit, parent, node) AS anchor")
+        linked = self._confirm(lookup(pairs.hint("shuffle_hash"), texts, ["node"], row_key="unit"))
+        linked = linked.selectExpr("unit AS node", "if(node = unit, parent, node) AS anchor")
         return stage(linked.union(proposals.filter("node = anchor")))
 
-    def _confirm(self, units: DataFrame, texts: DataFrame) -> DataFrame:
+    def _confirm(self, units: DataFrame) -> DataFrame:
         """Compare the full sets within each unit, and link each node to the first that it can reach there."""
-        loaded = lookup(units.hint("shuffle_hash"), texts, ["node"], row_key="unit")
-        return map_groups(loaded, ["unit"], self._compare_sets, "unit bigint, node bigint, parent bigint")
+        return map_groups(units, ["unit"], self._compare_sets, "unit bigint, node bigint, parent bigint")
 
     def _screen(self, chunk: pa.RecordBatch, offsets: np.ndarray) -> Columns:
         """Within each tile, gather into units the nodes that are connected by pairs with similar signatures."""
