@@ -30,10 +30,12 @@ class LookupTable:
     A table that is known to be small is broadcast, so the facts do not move. Otherwise one pass over the
     example's keys finds the frequent ones. Facts with such a key are spread over several partitions, and
     only the table's rows for those keys are copied to each.
+
+    ``by_hash`` is for a narrow table that grows with the facts: it is never broadcast, and the facts are not sorted.
     """
 
-    def __init__(self, table: DataFrame, on: Sequence[str], example: DataFrame) -> None:
-        self._rows, shuffled = _broadcast_if_small(table)
+    def __init__(self, table: DataFrame, on: Sequence[str], example: DataFrame, *, by_hash: bool = False) -> None:
+        self._rows, shuffled = (table.hint("shuffle_hash"), True) if by_hash else _broadcast_if_small(table)
         self._keys = list(on)
         self._n_pieces: Column | None = None
         if shuffled and (pieces := hot_key_pieces(example, on)):
