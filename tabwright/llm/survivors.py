@@ -7,18 +7,19 @@ from pyspark.sql import functions as F
 
 from tabwright.llm.columns import document_id, text_hash
 from tabwright.operators.joins import LookupTable
-from tabwright.sources.scratch import materialize, stage
+from tabwright.sources.scratch import stage
 
 
 def keep_one_per_group(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Return, with all their columns, the rows without a verdict and exactly one kept row of each group.
 
     ``verdicts`` has ``doc_id``, ``text_hash``, ``group`` and ``kept`` for the rows that have duplicates. A group has
-    several kept rows only where they share an id.
+    several kept rows only where they share an id. The verdicts grow with the corpus, so they are never fetched or
+    broadcast.
     """
     verdicts = stage(verdicts.select("doc_id", "text_hash", "group", "kept"))
     by_row = verdicts.groupBy("doc_id", "text_hash").agg(F.min("group").alias("group"), F.max("kept").alias("kept"))
     rows = documents.select(F.struct("*").alias("row"), document_id(), text_hash())
-    judged = LookupTable(materialize(by_row), ["doc_id", "text_hash"], verdicts).join(rows, "left", match_nulls=True)
+    judged = LookupTable(by_row, ["doc_id", "text_hash"], verdicts, by_hash=True).join(rows, "left", match_nulls=True)
     chosen = judged.filter("kept").dropDuplicates(["group"])
     return judged.filter("kept IS NULL").union(chosen).select("row.*")
