@@ -9,7 +9,8 @@ neither is exact nor interpolates. This module finds a quantile by counting inst
 3. A last pass sorts the few values that are left in each range.
 
 A range of equal values is an answer already, so counts and codes need only the first pass, and later
-passes read only the columns that are still open. Nothing but counts and the values of step 3 is shuffled.
+passes read only the columns that are still open. Only counts and the values of step 3 are shuffled, unless
+there are too many groups to broadcast their ranges; then each later pass shuffles the open columns' values.
 
 The state is a table of *searches*, one row per group, column and probability. Each has a range from
 ``lo`` to ``hi``, the ``size`` of that range, the wanted ``position`` in it and, once known, the ``answer``.
@@ -68,7 +69,8 @@ def summarize(
     if (inside := values.inside(searches, "answer IS NULL")) is not None:
         parts.append(inside.select(*values.keys, "search_no", "value"))
     if not by:
-        parts.append(feature_numbers(df.sparkSession, columns).selectExpr("*", "0L AS n_rows", "0L AS n"))
+        n_rows = max((row.n_rows for row in first_pass.select("n_rows").collect()), default=0)
+        parts.append(feature_numbers(df.sparkSession, columns).selectExpr("*", f"{n_rows}L AS n_rows", "0L AS n"))
     summary = _finish(union_all(parts), values.keys, len(quantiles))
     groups = [F.col(key).alias(name) for key, name in zip(values.keys, by)]
     answers = [F.col(f"answer_{search_no}").alias(name) for search_no, name in enumerate(quantiles)]
@@ -114,8 +116,11 @@ def _start_searches(values: _Values, probabilities: Sequence[float]) -> DataFram
 def _count_log_ranges(values: _Values) -> DataFrame:
     # The offset keeps the two signs apart. Zero has no logarithm and is counted beside the nulls.
     log_range = F.expr(f"signum(value) * (rint(ln(abs(value)) * {RANGES_PER_LOG_UNIT}) + 1e6) AS log_range")
+    # Without groups, the nulls of one column are enough to count the rows.
+    counted = "true" if len(values.keys) > 1 else "value IS NOT NULL OR feature_no = 0"
     return (
         values.of()
+        .filter(counted)
         .groupBy(*values.keys, log_range)
         .agg(
             F.expr("count(*) AS range_rows"),

@@ -9,8 +9,13 @@ correction for multiple tests.
 from tabwright.operators.significance.f_tests import anova_oneway, f_test, levene_test
 from tabwright.operators.significance.guided import variance_guided_test
 from tabwright.operators.significance.ranks import mann_whitney_u
-from tabwright.operators.significance.samples import moments, pool_pairs, with_decision
-from tabwright.operators.significance.t_tests import ttest_against_overall_mean, ttest_one_sample, ttest_two_sample
+from tabwright.operators.significance.samples import moments, pool_pairs, with_decision, with_every_factor
+from tabwright.operators.significance.t_tests import (
+    t_test,
+    ttest_against_overall_mean,
+    ttest_one_sample,
+    ttest_two_sample,
+)
 
 __all__ = [
     "anova_oneway",
@@ -19,9 +24,11 @@ __all__ = [
     "mann_whitney_u",
     "moments",
     "pool_pairs",
+    "t_test",
     "ttest_against_overall_mean",
     "ttest_one_sample",
     "ttest_two_sample",
     "variance_guided_test",
     "with_decision",
+    "with_every_factor",
 ]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -97,11 +98,11 @@ def factor_test_report(spark: SparkSession, source: str, output: str | None = No
     results.write("error_boxes", box_stats(train, "logerror", groups, summary=train_summary))
     results.write("error_histograms", histogram(train, ["logerror"], groups, None, train_summary))
 
-    by_means = significance.ttest_two_sample(errors, "logerror", BY_MEANS)
+    by_means = significance.t_test(_moments_of(summary, BY_MEANS).withColumn("level", F.expr("boolean(level)")))
     by_ranks = significance.mann_whitney_u(errors, "logerror", BY_RANKS)
     tests = {
         "levene": significance.levene_test(errors, "logerror", [_COUNTY_OF_ALL, *amenities], summary=summary),
-        "anova": significance.anova_oneway(errors, "logerror", [_COUNTY_OF_ALL]),
+        "anova": significance.f_test(_moments_of(summary, [_COUNTY_OF_ALL])),
         "ttest": by_means.selectExpr("*", "n1 + n2 AS n", "t AS statistic"),
         "mann_whitney": by_ranks.selectExpr("*", "n1 + n2 AS n", "u AS statistic"),
     }
@@ -116,6 +117,12 @@ def factor_test_report(spark: SparkSession, source: str, output: str | None = No
     return significance.with_decision(report)
 
 
+def _moments_of(summary: DataFrame, factors: Sequence[str]) -> DataFrame:
+    """Read the moments of these factors' levels off the summary, which saves a pass per test."""
+    samples = summary.filter(F.col("factor").isin(*factors)).withColumn("spread", F.expr("max - min"))
+    return significance.with_every_factor(samples, factors, by=())
+
+
 def _errors_with_levels(sales: DataFrame) -> DataFrame:
     """Give each error its level of every factor, or null where it is not in that factor's population."""
     trains = F.expr("split = 'train' AND NOT outlier")
