@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Sequence
 
-from tabwright.functions.sql_text import quoted, sql_array, sql_double
+from tabwright.functions.sql_text import quoted, sql_array
 
 # Up to this many terms are written out, which Spark compiles. Beyond it the generated method would be too
 # long for the JVM to optimize, so a loop is interpreted instead.
@@ -12,8 +13,15 @@ MAX_UNROLLED_TERMS = 48
 
 
 def sql_points(points: Iterable[Sequence[float | None]]) -> str:
-    """Write points as a constant array of arrays."""
-    return f"CAST({sql_array(sql_array(map(sql_double, point)) for point in points)} AS array<array<double>>)"
+    """Write points as a constant array of arrays. As JSON, hundreds of them cost the planner no more than one."""
+    numbers = [[None if coordinate is None else float(coordinate) for coordinate in point] for point in points]
+    return f"from_json('{json.dumps(numbers)}', 'array<array<double>>')"
+
+
+def sql_point_sets(sets: Iterable[Sequence[Sequence[float]]], size: int) -> str:
+    """Write sets of points as one constant, each filled up to the same size with points that are nowhere."""
+    filled = [[*points, *[[None] * len(points[0])] * (size - len(points))] for points in sets]
+    return f"from_json('{json.dumps(filled)}', 'array<array<array<double>>>')"
 
 
 def squared_distance(features: Sequence[str], centre: Sequence[str]) -> str:

@@ -17,7 +17,7 @@ from itertools import count, islice
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.functions.geometry import nearest_place, sql_points, squared_distances, weighted_mean
+from tabwright.functions.geometry import nearest_place, sql_point_sets, sql_points, squared_distances, weighted_mean
 from tabwright.functions.scalars import all_filled
 from tabwright.functions.sql_text import quoted, sql_array
 from tabwright.operators.seeding import starting_centres, summarize_in_cells
@@ -190,10 +190,9 @@ def _advance_best(
 def _iterate(points: DataFrame, axes: Sequence[str], fits: Mapping[Hashable, Centres]) -> dict[Hashable, Iteration]:
     """Advance several sets of centres by one iteration in a single pass."""
     most = max(map(len, fits.values()))
-    padded = [centres + [[None] * len(axes)] * (most - len(centres)) for centres in fits.values()]
     # As one array constant the centres are data, so every iteration reuses the same compiled code.
     totals = (
-        points.selectExpr("*", f"posexplode({sql_array(map(sql_points, padded))}) AS (fit, centres)")
+        points.selectExpr("*", f"posexplode({sql_point_sets(fits.values(), most)}) AS (fit, centres)")
         .selectExpr("fit", "weight", *axes, f"{squared_distances(axes, 'centres', most)} AS distances")
         .groupBy("fit", F.expr(f"{nearest_place('distances')} AS cluster"))
         .agg(

@@ -45,13 +45,13 @@ def assign_nearest(df: DataFrame, features: Sequence[str], centres: DataFrame) -
     listed = sorted(centres.take(MAX_LISTED_CENTRES + 1))
     if len(listed) <= MAX_LISTED_CENTRES:
         labels = F.lit([row.cluster for row in listed]).cast(f"array<{dict(centres.dtypes)['cluster']}>")
-        placed = with_nearest(df, features, [row.centre for row in listed]).withColumn("_labels", labels)
+        placed = _with_nearest(df, features, [row.centre for row in listed]).withColumn("_labels", labels)
     else:
         placed = _compare_all(_with_candidates(df, features, centres), features)
     return placed.selectExpr(*map(quoted, df.columns), "_labels[_place] AS cluster", "_distance AS squared_distance")
 
 
-def with_nearest(df: DataFrame, features: Sequence[str], centres: Sequence[Sequence[float]]) -> DataFrame:
+def _with_nearest(df: DataFrame, features: Sequence[str], centres: Sequence[Sequence[float]]) -> DataFrame:
     """Add the ``_place`` of the first nearest centre in a list, and the squared ``_distance`` to it.
 
     A list that is short enough to be compiled stays in the JVM.

@@ -15,8 +15,13 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.functions.geometry import weighted_mean
-from tabwright.operators.nearest import with_nearest
+from tabwright.functions.geometry import (
+    MAX_UNROLLED_TERMS,
+    nearest_place,
+    sql_point_sets,
+    squared_distances,
+    weighted_mean,
+)
 
 DRAWING_PASSES = 3
 CANDIDATES_PER_CLUSTER_AND_PASS = 16
@@ -33,24 +38,18 @@ class Cells:
 
 
 def summarize_in_cells(points: DataFrame, axes: Sequence[str], k: int, seed: int) -> Cells:
-    """Partition distinct points, which have the columns ``axes`` and ``weight``, finely enough for ``k`` clusters.
-
-    A point's lot is a hash of its coordinates, so the result does not depend on partitioning.
-    """
+    """Partition distinct points, which have the columns ``axes`` and ``weight``, finely enough for ``k`` clusters."""
+    wanted, n_distinct = CANDIDATES_PER_CLUSTER_AND_PASS * k, points.count()
     candidates: list[list[float]] = []
-    wanted = CANDIDATES_PER_CLUSTER_AND_PASS * k
+    measured = points.withColumn("_distance", F.lit(1))
     for number in range(DRAWING_PASSES):
-        measured = with_nearest(points, axes, candidates) if candidates else points.withColumn("_distance", F.lit(1))
-        uniform = f"(shiftrightunsigned(xxhash64({seed}L, {number}, {', '.join(axes)}), 11) + 1) / pow(2, 53)"
-        lottery = measured.orderBy(F.expr(f"try_divide(-ln({uniform}), weight * _distance)").asc_nulls_last())
-        drawn = [list(point) for *point, distance in lottery.select(*axes, "_distance").take(wanted) if distance]
-        candidates += drawn
-        if len(drawn) < wanted:
+        candidates += _draw(measured, axes, wanted, DRAWING_PASSES * seed + number)
+        measured = _with_nearest(points, axes, candidates)
+        if len(candidates) == n_distinct:
             break
-    cells = with_nearest(points, axes, candidates).groupBy("_place")
-    rows = sorted(cells.agg(F.expr(weighted_mean(axes)), F.sum("weight"), F.count("*")).collect())
-    _, means, weights, n_distinct = zip(*rows) if rows else ((), (), (), ())
-    return Cells(np.array(means), np.array(weights, np.int64), sum(n_distinct))
+    totals = F.expr(weighted_mean(axes)).alias("mean"), F.sum("weight").alias("weight")
+    cells = sorted(measured.groupBy("_place").agg(*totals).collect())
+    return Cells(np.array([cell.mean for cell in cells]), np.array([cell.weight for cell in cells]), n_distinct)
 
 
 def starting_centres(cells: Cells, k: int, restarts: int, seed: int) -> list[list[list[float]]]:
@@ -61,6 +60,27 @@ def starting_centres(cells: Cells, k: int, restarts: int, seed: int) -> list[lis
     return [list(map(list, centres)) for centres in sorted(distinct, key=distinct.get)]
 
 
+def _draw(points: DataFrame, axes: Sequence[str], count: int, seed: int) -> list[list[float]]:
+    """Draw by weight times ``_distance``. A point's lot is a hash of its coordinates, and so ignores partitioning."""
+    uniform = f"(shiftrightunsigned(xxhash64({seed}L, {', '.join(axes)}), 11) + 1) / pow(2, 53)"
+    lots = points.selectExpr(*axes, f"try_divide(-ln({uniform}), weight * _distance) AS lot")
+    return [point for *point, lot in lots.orderBy(F.asc_nulls_last("lot")).take(count) if lot is not None]
+
+
+def _with_nearest(points: DataFrame, axes: Sequence[str], candidates: list[list[float]]) -> DataFrame:
+    """Add the ``_place`` of the nearest candidate and the squared ``_distance`` to it.
+
+    Candidates are measured in blocks that are short enough to be compiled. The best block is then found by an
+    aggregate, which needs no shuffle if the points are partitioned by their columns.
+    """
+    size = max(1, MAX_UNROLLED_TERMS // len(axes))
+    blocks = sql_point_sets([candidates[start : start + size] for start in range(0, len(candidates), size)], size)
+    measured = points.selectExpr("*", f"posexplode({blocks}) AS (block, centres)")
+    measured = measured.withColumn("distances", F.expr(squared_distances(axes, "centres", size)))
+    place = f"min_by(block * {size} + {nearest_place('distances')}, array_min(distances)) AS _place"
+    return measured.groupBy(*points.columns).agg(F.expr(place), F.expr("min(array_min(distances)) AS _distance"))
+
+
 def _spread_out(cells: Cells, k: int, random: np.random.Generator) -> np.ndarray:
     """Greedy k-means++ (Arthur and Vassilvitskii, 2007): add the best of a few far-off points each time."""
     centres, nearest, odds = [], np.full(len(cells.weights), np.inf), np.cumsum(cells.weights)

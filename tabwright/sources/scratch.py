@@ -63,12 +63,11 @@ def stage(df: DataFrame) -> DataFrame:
 
 @contextmanager
 def staged_and_cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Stage and cache a table, spread over all cores, for an iterative computation. Then release both."""
+    """Stage and cache a table for an iterative computation, hashed by all columns to all cores. Then release both."""
     folder = scratch_folder(df.sparkSession, "stage")
     copy = _write_and_read(df, folder)
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if len(copy.inputFiles()) < cores:
-        copy = copy.repartition(cores)
+    tasks = max(len(copy.inputFiles()), df.sparkSession.sparkContext.defaultParallelism)
+    copy = copy.repartition(tasks, *map(quoted, df.columns))
     try:
         yield copy.persist()
     finally:
