@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tabwright.llm.calibration import binomial, check_targets, safe_count
 from tabwright.llm.shingles import SIGNATURE_SIZE, TOKEN_TYPE
-from tabwright.operators.joins import lookup
+from tabwright.operators.joins import LookupTable
 from tabwright.sources.scratch import stage
 
 MAX_TOKENS_PER_BRANCH = 8
@@ -64,8 +64,8 @@ class Forest:
         while True:
             members = self._branch(frontier, width)
             sizes = members.groupBy("bucket").agg(F.sum("load").alias("size"), F.count("*").alias("n"))
-            shared = sizes.filter("n > 1").drop("n").hint("shuffle_hash")
-            level = stage(lookup(members, shared, ["bucket"], row_key="node"))
+            shared = LookupTable(sizes.filter("n > 1").drop("n"), ["bucket"], members, by_hash=True)
+            level = stage(shared.join(members, row_key="node"))
             levels.append(level.filter(~branches_again))
             if not level.filter(branches_again).count():
                 break

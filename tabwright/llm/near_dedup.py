@@ -88,7 +88,7 @@ def _texts_of(nodes: DataFrame, texts: DataFrame, signed: DataFrame) -> DataFram
     """Fetch the text of each node's example row, once even if that row repeats."""
     key = ["doc_id", "text_hash"]
     nodes, texts, signed = (each.fillna({"doc_id": 0}) for each in (nodes.select(*key, "node"), texts, signed))
-    return LookupTable(nodes.hint("shuffle_hash"), key, signed).join(texts).dropDuplicates(key).select("node", "text")
+    return LookupTable(nodes, key, signed, by_hash=True).join(texts).dropDuplicates(key).select("node", "text")
 
 
 @dataclass(frozen=True)
@@ -127,7 +127,7 @@ class _Join:
             return local_table(crowds.sparkSession, [], "node bigint, anchor bigint")
         proposals = stage(propose_anchors(crowds))
         pairs = proposals.filter("node != anchor").selectExpr("node AS unit", "explode(array(node, anchor)) AS node")
-        linked = self._confirm(lookup(pairs.hint("shuffle_hash"), texts, ["node"], row_key="unit"))
+        linked = self._confirm(lookup(pairs, texts, ["node"], row_key="unit"))
         linked = linked.selectExpr("unit AS node", "if(node = unit, parent, node) AS anchor")
         return stage(linked.union(proposals.filter("node = anchor")))
 
