@@ -36,12 +36,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     The lowest nodes themselves get no row. Each pass is written to shared storage, and their number grows with the
     logarithm of the longest path. No task ever needs all the links of a component or of a much-linked node.
     """
-    downward = links.selectExpr("greatest(node, parent) AS node", "least(node, parent) AS parent")
-    forest = _contract(downward.filter("node != parent").distinct())
+    # Dealt by both ends, the links of any node are spread out. After that it has at most one downward link per chunk.
+    forest = _contract(links.select("node", "parent").filter("node != parent"), ["node", "parent"])
     while not _is_flat(forest):
         lowest = forest.groupBy("node").agg(F.min("parent")).toDF("parent", "grandparent")
         hopped = lookup(forest, lowest, ["parent"], "left", row_key="node")
-        forest = _contract(hopped.selectExpr("node", "coalesce(grandparent, parent) AS parent"))
+        forest = _contract(hopped.selectExpr("node", "coalesce(grandparent, parent) AS parent"), ["node"])
     return forest
 
 
@@ -57,15 +57,15 @@ def lowest_reachable(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarr
     return lowest
 
 
-def _contract(links: DataFrame) -> DataFrame:
-    """Bring each node's downward links together, and replace all links of a chunk by stars that connect the same."""
+def _contract(links: DataFrame, dealt_by: list[str]) -> DataFrame:
+    """Shuffle the links, and replace those of each chunk by stars that connect the same nodes to their lowest."""
 
     def stars(chunk: pa.RecordBatch, _: np.ndarray) -> Columns:
         nodes, ends = np.unique([chunk["node"].to_numpy(), chunk["parent"].to_numpy()], return_inverse=True)
         parents = nodes[lowest_reachable(len(nodes), *ends.reshape(2, -1))]
         return nodes[nodes != parents], parents[nodes != parents]
 
-    return stage(map_groups(links, ["node"], stars, "node bigint, parent bigint"))
+    return stage(map_groups(links, dealt_by, stars, "node bigint, parent bigint"))
 
 
 def _is_flat(forest: DataFrame) -> bool:
