@@ -77,7 +77,7 @@ class _Search:
         tiles = cut_into_tiles(members.drop("buckets"), with_anchors(crowds, anchors), block_size)
         tiles = tiles.withColumn("dimensions", F.size("vector"))
         schema = "node bigint, parent bigint, partners bigint"
-        compared = map_groups(tiles, ["bucket", "tile", "dimensions"], self._compare_tiles, schema)
+        compared = map_groups(tiles, ["bucket", "tile", "dimensions"], self._compare_tiles, schema, order=["node"])
         families = materialize(anchored.groupBy("anchor").agg(F.sum("copies").alias("family")))
         related = lookup(anchored, families, ["anchor"], row_key="node")
         return compared.union(related.selectExpr("node", "anchor", "family - copies"))

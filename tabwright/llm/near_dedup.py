@@ -12,6 +12,7 @@ size: nothing is broadcast, and the heavy side is not sorted.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import pairwise
@@ -35,6 +36,7 @@ from tabwright.sources.scratch import local_table, stage
 
 # A set has a load of one, and one more for this many shingles, so that the load of a leaf also bounds its bytes.
 SHINGLES_PER_LOAD = 2048
+PAIRS_PER_STEP = 8192
 
 SIGNED_SCHEMA = "doc_id bigint, text_hash bigint, n_shingles bigint, digest binary, signature binary"
 
@@ -132,8 +134,9 @@ class _Join:
         return stage(linked.union(proposals.filter("node = anchor")))
 
     def _confirm(self, units: DataFrame) -> DataFrame:
-        """Compare the full sets within each unit, and link each node to the first that it can reach there."""
-        return map_groups(units, ["unit"], self._compare_sets, "unit bigint, node bigint, parent bigint")
+        """Compare the full sets within each unit, and link each node to the lowest that it can reach there."""
+        schema = "unit bigint, node bigint, parent bigint"
+        return map_groups(units, ["unit"], self._compare_sets, schema, order=["node"])
 
     def _screen(self, chunk: pa.RecordBatch, offsets: np.ndarray) -> Columns:
         """Within each tile, gather into units the nodes that are connected by pairs with similar signatures."""
@@ -147,10 +150,8 @@ class _Join:
             due = (side[tile, None] + side[tile] == 0) & (anchor[tile, None] < anchor[tile])
             due &= self._reach(np.minimum(size[tile, None], size[tile]), np.maximum(size[tile, None], size[tile]))
             if due.any():
-                left, right = start + np.array(np.nonzero(due & (overlaps(earlier.slice(start, stop)) == 0)))
-                for first in range(0, len(left), 8192):
-                    some = np.array([left[first : first + 8192], right[first : first + 8192]])
-                    pairs.append(some[:, (tokens[some[0]] == tokens[some[1]]).sum(axis=1) >= self.forest.min_agreement])
+                first_meetings = start + np.array(np.nonzero(due & (overlaps(earlier.slice(start, stop)) == 0)))
+                pairs.extend(self._agreeing(first_meetings, tokens))
         ends = np.hstack([np.zeros((2, 0), int), *pairs])
         passed = np.unique(ends)
         leaders = lowest_reachable(len(chunk), *ends)[passed]
@@ -158,6 +159,12 @@ class _Join:
         units = np.fromiter(map(xxhash.xxh3_64_intdigest, names), np.uint64, len(names))
         return units.view(np.int64), node[passed]
 
+    def _agreeing(self, pairs: np.ndarray, tokens: np.ndarray) -> Iterator[np.ndarray]:
+        """Yield the pairs, one per column, whose signatures share enough tokens."""
+        for first in range(0, pairs.shape[1], PAIRS_PER_STEP):
+            left, right = some = pairs[:, first : first + PAIRS_PER_STEP]
+            yield some[:, (tokens[left] == tokens[right]).sum(axis=1) >= self.forest.min_agreement]
+
     def _compare_sets(self, chunk: pa.RecordBatch, offsets: np.ndarray) -> Columns:
         sets = shingle_sets(chunk["text"], self.shingle_words)
         pairs = []

@@ -50,11 +50,16 @@ def map_chunks(df: DataFrame, transform: Callable[[pa.RecordBatch], Columns], sc
 
 
 def map_groups(
-    df: DataFrame, keys: Sequence[str], transform: Callable[[pa.RecordBatch, np.ndarray], Columns], schema: str
+    df: DataFrame,
+    keys: Sequence[str],
+    transform: Callable[[pa.RecordBatch, np.ndarray], Columns],
+    schema: str,
+    order: Sequence[str] = (),
 ) -> DataFrame:
     """Shuffle by whole-number keys, and transform chunks of whole groups together with the offsets of the groups.
 
-    Unlike ``applyInArrow`` this costs next to nothing per group. The caller must bound the size of a group.
+    Unlike ``applyInArrow`` this costs next to nothing per group. The caller must bound the size of a group, and may
+    name the ``order`` of its rows.
     """
 
     def run(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -71,7 +76,7 @@ def map_groups(
             rows = pa.concat_batches(waiting)
             yield transform(rows, _group_offsets(rows, keys))
 
-    return map_partitions(df.repartition(*keys).sortWithinPartitions(*keys), run, schema)
+    return map_partitions(df.repartition(*keys).sortWithinPartitions(*keys, *order), run, schema)
 
 
 def text_function(
