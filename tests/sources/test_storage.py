@@ -103,7 +103,7 @@ def test_a_keyed_table_merges_changes_and_ignores_a_replayed_batch(spark, tmp_pa
     table = KeyedTable(stored, lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")))
     parts = []
     for batch in (0, 1, 1, 2, 3, 0):
-        table.upsert(spark.range(batch + 1).selectExpr("id", "1L AS n"), batch)
+        table.upsert(spark.range(batch + 1, numPartitions=1).selectExpr("id", "1L AS n"), batch)
         parts.append(len(stored.part_sizes()))
     assert parts == expected
     assert rows_of(table.read()) == [(0, 4), (1, 3), (2, 2), (3, 1)]
