@@ -19,11 +19,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.llm.columns import document_id
+from tabwright.llm.columns import document_id, text_hash
 from tabwright.llm.ragged import offsets_of, ranges
 from tabwright.llm.running_totals import with_earlier_totals
 from tabwright.llm.tasks import Columns, map_chunks, map_partitions
-from tabwright.operators.joins import attach_statistics
+from tabwright.operators.joins import attach_statistics, lookup
 from tabwright.sources.scratch import stage
 
 # Each look at the data learns about this many pieces of the line around each cut.
@@ -33,7 +33,7 @@ RESOLUTION = 1024
 def assign_shards(
     documents: DataFrame, n_shards: int, *, group: Column | None = None, size: Column | None = None
 ) -> DataFrame:
-    """Return ``doc_id``, ``size``, ``text_crc32``, ``shard`` and the gapless ``slot`` within it, for every row.
+    """Return each row's ``doc_id``, ``text_hash``, ``size``, ``text_crc32``, ``shard`` and gapless ``slot`` in it.
 
     By default a group is the rows of one text, groups are ordered by its SHA-256, which also shuffles the corpus, and
     a row's size is its UTF-8 bytes plus one for a separator. A null text is the empty text. A null ``group`` is a
@@ -50,6 +50,7 @@ def assign_shards(
         document_id(),
         F.greatest(F.length(content) + 1 if size is None else size, F.lit(1)).cast("bigint").alias("size"),
         F.crc32(content).alias("text_crc32"),
+        text_hash(),
     )
     line = _lay_end_to_end(stage(items))
     boundaries = stage(line.groupBy("group").agg(F.max(F.expr("start + size")).alias("position")).drop("group"))
@@ -61,15 +62,17 @@ def assign_shards(
 
     placed = line.withColumn("shard", shard_at("start"))
     placed = attach_statistics(placed, placed.groupBy("shard").agg(F.min("rank").alias("first_rank")), ["shard"])
-    return placed.selectExpr("doc_id", "size", "text_crc32", "shard", "rank - first_rank AS slot")
+    return placed.selectExpr("doc_id", "text_hash", "size", "text_crc32", "shard", "rank - first_rank AS slot")
 
 
 def write_shards(documents: DataFrame, assignment: DataFrame, folder: str) -> None:
-    """Write ``slot``, ``doc_id`` and ``text`` as Parquet into one new subfolder per shard, in the order of slots."""
-    checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32")
-    texts = documents.select(F.struct(document_id(), checksum).alias("row"), "text").dropDuplicates(["row"])
-    slots = assignment.select(F.struct("doc_id", "text_crc32").alias("row"), "shard", "slot")
-    rows = slots.join(texts, "row").select("shard", "slot", "row.doc_id", "text")
+    """Write ``slot``, ``doc_id`` and ``text`` as Parquet into one new subfolder per shard, in the order of slots.
+
+    Rows that share an id, or have none, each get their own text. The copies of a frequent row are made by many tasks.
+    """
+    texts = documents.select(F.struct(document_id(), text_hash()).alias("row"), "text").dropDuplicates(["row"])
+    slots = assignment.select(F.struct("doc_id", "text_hash").alias("row"), "shard", "slot")
+    rows = lookup(slots, texts, ["row"], row_key="slot").select("shard", "slot", "row.doc_id", "text")
     ordered = rows.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(folder)
 

@@ -56,3 +56,11 @@ def test_odd_rows_are_all_placed_and_written(spark, tmp_path):
     written = spark.read.parquet(str(tmp_path / "shards"))
     assert_same_rows(written.select("doc_id", "text").collect(), ODD_ROWS)
     assert rows_of(written.select("shard", "slot", "doc_id")) == rows_of(placed.select("shard", "slot", "doc_id"))
+
+
+def test_texts_with_one_id_and_one_checksum_are_each_written(spark, tmp_path, any_size):
+    assert zlib.crc32(b"plumless") == zlib.crc32(b"buckeroo")
+    rows = [(None, "plumless"), (None, "buckeroo"), (1, None), (1, ""), *[(2, "a repeated row")] * 500]
+    table = documents(spark, rows)
+    write_shards(table, assign_shards(table, 2), str(tmp_path / "shards"))
+    assert_same_rows(spark.read.parquet(str(tmp_path / "shards")).select("doc_id", "text").collect(), rows)
