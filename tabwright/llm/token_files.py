@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.llm.bit_packing import FRAME, bits_for, pack, unpack
-from tabwright.llm.columns import document_id, document_text
+from tabwright.llm.columns import document_id, document_text, text_hash
 from tabwright.llm.ragged import Ragged
 from tabwright.llm.running_totals import with_earlier_totals
 from tabwright.llm.tasks import Columns, map_partitions
@@ -36,6 +36,8 @@ from tabwright.sources.scratch import stage
 HEADER = "<6sBB"
 MAGIC = b"TWTOKS"
 VERSION = 1
+# Rows that share an id are ordered by this many bytes of their texts and then by a hash, so sort keys stay small.
+ORDERING_BYTES = 32
 
 DOCUMENT_SCHEMA = "doc_id bigint, start bigint, n_tokens bigint"
 INDEX_SCHEMA = f"{DOCUMENT_SCHEMA}, part int, file string, block_offset bigint, position bigint"
@@ -71,7 +73,8 @@ class TokenStore:
         """Encode every whole text and store the ids in ascending order of ``doc_id``, a file per range of ids.
 
         A null or empty text is stored as the end id alone. Rows without an id come first, and rows that share one are
-        all stored, in the order of their texts. A folder that already holds a finished store is an error.
+        all stored, in an order that their texts decide and by several tasks if they are many. A folder that already
+        holds a finished store is an error.
         """
         if exists(self.spark, join_path(self.folder, "index", "_SUCCESS")):
             raise FileExistsError(f"{self.folder} already holds token files")
@@ -92,9 +95,7 @@ class TokenStore:
                     yield chunk["doc_id"], start + ids.starts, ids.lengths, chunk["part"], *block, ids.starts
                     start += len(ids.values)
 
-        ordered = documents.select(document_id(), "text").repartitionByRange("doc_id")
-        ordered = ordered.sortWithinPartitions("doc_id", "text")
-        parts = ordered.select("doc_id", document_text(), F.spark_partition_id().alias("part"))
+        parts = _in_id_order(documents).select("doc_id", document_text(), F.spark_partition_id().alias("part"))
         written = stage(map_partitions(parts, write_file, INDEX_SCHEMA))
         index = with_earlier_totals(written, "part", {"start": F.sum("n_tokens")})
         index.write.parquet(join_path(self.folder, "index"))
@@ -130,6 +131,13 @@ class TokenStore:
         return full_address(self.spark, join_path(self.folder, "tokens"))
 
 
+def _in_id_order(documents: DataFrame) -> DataFrame:
+    """Sort into ranges that may end within an id. Even equal rows are told apart, by the task that read them."""
+    rows = documents.select(document_id(), "text", text_hash(), F.spark_partition_id().alias("reader"))
+    order = ["doc_id", F.substring(F.col("text").cast("binary"), 1, ORDERING_BYTES), "text_hash"]
+    return rows.repartitionByRange(*order, "reader").sortWithinPartitions(*order)
+
+
 def _open_folder(address: str) -> tuple[FileSystem, str]:
     """Resolve an address as Hadoop spells it."""
     scheme, _, path = address.partition(":")

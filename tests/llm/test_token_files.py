@@ -90,3 +90,12 @@ def test_a_file_may_hold_many_blocks(spark, tmp_path, word_encoder, monkeypatch)
     store.write(documents(spark, enumerate(texts)), word_encoder)
     assert store.index().select("block_offset").distinct().count() > 5
     assert [row[3] for row in rows_of(store.read())] == [ids.tolist() for ids in word_encoder.encode(pa.array(texts))]
+
+
+@pytest.mark.parametrize("text", ["'one repeated row'", "concat('text ', id)"])
+def test_a_frequent_id_is_written_by_several_tasks(spark, tmp_path, word_encoder, separate_partitions, text):
+    store = TokenStore(spark, str(tmp_path))
+    store.write(spark.range(0, 1200, 1, 12).selectExpr("bigint(NULL) AS doc_id", f"{text} AS text"), word_encoder)
+    index = store.index().toPandas().sort_values("start")
+    assert len(index) == 1200 and index.groupby("file").size().max() <= 600
+    assert (index.n_tokens.cumsum() == index.start + index.n_tokens).all()
