@@ -20,14 +20,14 @@ from tabwright.llm.embedding_dedup import find_similar_vectors
 from tabwright.llm.exact_dedup import find_exact_duplicates
 from tabwright.llm.language_id import fit_languages, identify_languages
 from tabwright.llm.near_dedup import find_near_duplicates
-from tabwright.llm.packing import pack_sequences, training_costs
+from tabwright.llm.packing import fill_sequences, pack_sequences, training_costs
 from tabwright.llm.quality import QualityModel, fit_quality, score_quality
 from tabwright.llm.ragged import Ragged, offsets_of
 from tabwright.llm.sentence_pieces import PieceCodec, Pieces, load_piece_model, summarize_pieces
 from tabwright.llm.sharding import assign_shards, write_shards
 from tabwright.llm.tasks import Columns
 from tabwright.llm.token_files import TokenStore
-from tabwright.llm.tokenization import TextEncoder, count_tokens
+from tabwright.llm.tokenization import TextEncoder, count_tokens, tokenize
 from tabwright.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from tabwright.llm.training import in_fold
 from tabwright.sources.files import join_path
@@ -45,6 +45,8 @@ TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 END_ID = 1
+# No token has this id, so a trainer can mask the padding.
+PAD_ID = -1
 SEQUENCE_LENGTHS = (512, 1024, 2048, 4096, 8192)
 
 
@@ -115,9 +117,12 @@ def near_duplicates(spark: SparkSession, source: str, *, threshold: float = 0.85
     return found.select("doc_id", "n_shingles", "component_id", "kept", "component_size")
 
 
-def packed_sequences(spark: SparkSession, source: str, *, tokenizers: str = "") -> DataFrame:
-    """Place the tokens of all documents into training sequences of 512 to 8,192 tokens."""
-    return pack_documents(read_table(spark, source, "documents"), tokenizers)
+def packed_sequences(spark: SparkSession, source: str, output: str | None = None, *, tokenizers: str = "") -> DataFrame:
+    """Place the tokens of all documents into training sequences of 512 to 8,192 tokens.
+
+    Given an output folder, the sequences themselves, padded with -1, are written to its subfolder ``sequences``.
+    """
+    return pack_documents(read_table(spark, source, "documents"), tokenizers, output and join_path(output, "sequences"))
 
 
 def piece_round_trip(spark: SparkSession, source: str, *, tokenizers: str = "") -> DataFrame:
@@ -149,10 +154,13 @@ def word_encoder(spark: SparkSession, tokenizers: str = "") -> TextEncoder:
     return TextEncoder.load(spark, _tokenizer_file(tokenizers, WORD_TOKENIZER), END_ID, word_by_word=True)
 
 
-def pack_documents(documents: DataFrame, tokenizers: str = "") -> DataFrame:
-    """Count each document's tokens with the word tokenizer, and pack them into the production sequence lengths."""
-    lengths = count_tokens(documents, word_encoder(documents.sparkSession, tokenizers))
-    return pack_sequences(lengths, training_costs(SEQUENCE_LENGTHS))
+def pack_documents(documents: DataFrame, tokenizers: str = "", folder: str | None = None) -> DataFrame:
+    """Pack the word tokenizer's ids into the production sequence lengths. Given a new folder, write the sequences."""
+    encoder = word_encoder(documents.sparkSession, tokenizers)
+    placements = pack_sequences(count_tokens(documents, encoder), training_costs(SEQUENCE_LENGTHS))
+    if folder:
+        fill_sequences(placements, tokenize(documents, encoder), PAD_ID).write.parquet(folder)
+    return placements.drop("text_hash")
 
 
 def _tokenizer_file(folder: str, name: str) -> str:

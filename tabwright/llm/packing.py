@@ -14,14 +14,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabwright.llm.columns import document_id
 from tabwright.llm.tasks import Columns, map_groups
+from tabwright.operators.joins import lookup
 from tabwright.operators.ordering import number_copies
 from tabwright.sources.scratch import stage
 
-PIECE_SCHEMA = "doc_id bigint, piece_start bigint, n_tokens int"
+PIECE_SCHEMA = "doc_id bigint, text_hash bigint, piece_start bigint, n_tokens int"
 
 
 class Packing(NamedTuple):
@@ -49,43 +51,52 @@ def pack_sequences(lengths: DataFrame, costs: Mapping[int, float], *, pool_size:
 
     Pieces are dealt by hash into pools of about ``pool_size``, which are packed independently, so the result does not
     depend on partitioning. Equal lengths are placed in id order. Rows with a null or repeated id are packed like any
-    other. A length that is null or below one gives a row with no tokens and no sequence.
+    other; the ``text_hash`` that ``count_tokens`` gives them is passed on, and is null if there is none. A length that
+    is null or below one gives a row with no tokens and no sequence.
     """
     if not costs or min(costs) < 1:
         raise ValueError("At least one sequence length is needed, and all must be positive")
     costs, longest = dict(costs), max(costs)
-    documents = stage(lengths.selectExpr("bigint(doc_id) AS doc_id", "greatest(bigint(n_tokens), 0L) AS length"))
+    documents = stage(lengths.select(*_row_key(lengths), F.expr("greatest(bigint(n_tokens), 0L) AS length")))
     n_pieces = documents.selectExpr(f"coalesce(sum(ceil(length / {longest})), 0)").first()[0]
     n_pools = max(1, math.ceil(n_pieces / pool_size))
     starts = F.explode(F.expr(f"sequence(0L, length - 1, {longest}L)"))
     pieces = number_copies(documents.filter("length > 0"), "copy").withColumn("piece_start", starts)
     pooled = pieces.selectExpr(
         "doc_id",
+        "text_hash",
         "piece_start",
         f"int(least(length - piece_start, {longest})) AS n_tokens",
-        f"pmod(xxhash64(doc_id, length, copy, piece_start), {n_pools}) AS pool",
+        f"pmod(xxhash64(doc_id, text_hash, length, copy, piece_start), {n_pools}) AS pool",
     )
 
     def pack_pools(chunk: pa.RecordBatch, offsets: np.ndarray) -> Columns:
-        chunk = chunk.sort_by([(name, "ascending") for name in ("pool", "doc_id", "piece_start")])
+        chunk = chunk.sort_by([(name, "ascending") for name in ("pool", "doc_id", "text_hash", "piece_start")])
         sizes = chunk["n_tokens"].to_numpy()
         sequence, offset, capacity = np.hstack([best_fit(pool, costs) for pool in np.split(sizes, offsets[1:-1])])
-        return *chunk.columns[:3], chunk["pool"].to_numpy() << 32 | sequence, offset, capacity
+        return *chunk.columns[:-1], chunk["pool"].to_numpy() << 32 | sequence, offset, capacity
 
     placed = map_groups(pooled, ["pool"], pack_pools, f"{PIECE_SCHEMA}, sequence_id bigint, offset int, capacity int")
-    empty = documents.filter("length = 0").selectExpr("doc_id", "0L AS piece_start", "0 AS n_tokens")
+    empty = documents.filter("length = 0").selectExpr("doc_id", "text_hash", "0L AS piece_start", "0 AS n_tokens")
     return placed.unionByName(empty, allowMissingColumns=True)
 
 
 def fill_sequences(placements: DataFrame, tokens: DataFrame, pad_id: int) -> DataFrame:
     """Return each ``sequence_id`` with its padded ``ids`` and the ``offsets`` at which its pieces begin.
 
-    ``tokens`` has one row of ``ids`` per ``doc_id``. The offsets let a trainer keep attention within a document.
+    ``tokens`` has the ``ids`` of the rows that were packed. Rows that share a ``doc_id``, or have none, are told apart
+    by ``text_hash``, and the copies of a frequent row are made by many tasks. The offsets let a trainer keep attention
+    within a document.
     """
-    wanted = F.collect_list(F.struct("sequence_id", "capacity", "offset", "piece_start", "n_tokens")).alias("pieces")
-    documents = placements.filter("n_tokens > 0").groupBy("doc_id").agg(wanted).join(tokens, "doc_id")
-    pieces = documents.selectExpr("ids", "inline(pieces)")
-    piece = F.expr("struct(offset, slice(ids, int(piece_start) + 1, n_tokens) AS ids)")
+    key = F.struct("doc_id", "text_hash", "piece_start").alias("piece")
+    places = stage(placements.filter("n_tokens > 0").select(key, "n_tokens", "sequence_id", "capacity", "offset"))
+    # Either no document was cut, or the longest piece has the length at which they all were.
+    longest = places.agg(F.max("n_tokens")).first()[0] or 1
+    starts = F.expr(f"explode(sequence(0L, size(ids) - 1L, {longest}L)) AS piece_start")
+    cut = tokens.filter("size(ids) > 0").select(*_row_key(tokens), "ids", starts)
+    cut = cut.select(key, F.expr(f"slice(ids, int(piece_start) + 1, {longest}) AS ids")).dropDuplicates(["piece"])
+    pieces = lookup(places, cut, ["piece"], row_key="sequence_id")
+    piece = F.struct("offset", "ids")
     sequences = pieces.groupBy("sequence_id", "capacity").agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
     joined = sequences.selectExpr("sequence_id", "capacity", "flatten(pieces.ids) AS ids", "pieces.offset AS offsets")
     padded = f"concat(ids, array_repeat({int(pad_id)}, capacity - size(ids))) AS ids"
@@ -113,3 +124,8 @@ def best_fit(sizes: np.ndarray, costs: Mapping[int, float]) -> Packing:
         if room > size:
             insort(by_room, (room - size, number))
     return Packing(sequence, offset, np.array(to_close)[np.searchsorted(capacities, filled)][sequence])
+
+
+def _row_key(rows: DataFrame) -> list[Column]:
+    text_hash = F.col("text_hash") if "text_hash" in rows.columns else F.lit(None)
+    return [document_id(), text_hash.cast("string").try_cast("bigint").alias("text_hash")]

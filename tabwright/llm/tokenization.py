@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
-from tabwright.llm.columns import document_id, document_text
+from tabwright.llm.columns import document_id, document_text, text_hash
 from tabwright.llm.ragged import Ragged
 from tabwright.llm.tasks import Columns, map_chunks
 from tabwright.llm.words import WordCache, Words
@@ -77,23 +77,27 @@ class TextEncoder:
 
 
 def tokenize(documents: DataFrame, encoder: TextEncoder) -> DataFrame:
-    """Return ``doc_id`` and ``ids`` for every row. A null or empty text has only the end id."""
+    """Return ``doc_id``, ``text_hash`` and ``ids`` for every row. A null or empty text has only the end id."""
     shared = documents.sparkSession.sparkContext.broadcast(encoder)
 
     def encode(chunk: pa.RecordBatch) -> Columns:
-        return chunk["doc_id"], shared.value.encode(chunk["text"]).to_arrow()
+        return chunk["doc_id"], chunk["text_hash"], shared.value.encode(chunk["text"]).to_arrow()
 
-    return map_chunks(documents.select(document_id(), document_text()), encode, "doc_id bigint, ids array<int>")
+    return map_chunks(_keyed_texts(documents), encode, "doc_id bigint, text_hash bigint, ids array<int>")
 
 
 def count_tokens(documents: DataFrame, encoder: TextEncoder) -> DataFrame:
-    """Return ``doc_id`` and ``n_tokens``, the end id included, for every row. The ids never leave their task."""
+    """Return each row's ``doc_id``, ``text_hash`` and ``n_tokens`` with the end id. The ids never leave their task."""
     shared = documents.sparkSession.sparkContext.broadcast(encoder)
 
     def count(chunk: pa.RecordBatch) -> Columns:
-        return chunk["doc_id"], shared.value.encode(chunk["text"]).lengths
+        return chunk["doc_id"], chunk["text_hash"], shared.value.encode(chunk["text"]).lengths
 
-    return map_chunks(documents.select(document_id(), document_text()), count, "doc_id bigint, n_tokens bigint")
+    return map_chunks(_keyed_texts(documents), count, "doc_id bigint, text_hash bigint, n_tokens bigint")
+
+
+def _keyed_texts(documents: DataFrame) -> DataFrame:
+    return documents.select(document_id(), text_hash(), document_text())
 
 
 def _is_plain(word: str) -> bool:

@@ -72,7 +72,19 @@ def test_odd_rows_are_all_accounted_for(spark):
 def test_sequences_hold_the_tokens_of_their_pieces_and_padding(spark):
     table, encoder = documents(spark, enumerate([None, "a b c", "one two " * 10, "x"])), word_encoder(spark)
     tokens, placements = tokenize(table, encoder), pack_sequences(count_tokens(table, encoder), COSTS)
-    ids, expected = dict(tokens.collect()), {}
-    for doc_id, start, count, sequence_id, offset, capacity in placements.collect():
+    ids, expected = dict(tokens.select("doc_id", "ids").collect()), {}
+    for doc_id, start, count, sequence_id, offset, capacity in placements.drop("text_hash").collect():
         expected.setdefault(sequence_id, [0] * capacity)[offset : offset + count] = ids[doc_id][start : start + count]
     assert dict(fill_sequences(placements, tokens, pad_id=0).select("sequence_id", "ids").collect()) == expected
+
+
+def test_rows_with_null_and_repeated_ids_are_filled_with_their_own_tokens(spark, any_size):
+    rows = [(None, "no id"), (None, "nor here " * 20), (1, "red cat"), (1, "big dog"), *[(2, "a b c")] * 40]
+    table, encoder = documents(spark, rows), word_encoder(spark)
+    tokens, placements = tokenize(table, encoder), pack_sequences(count_tokens(table, encoder), COSTS)
+    pieces = []
+    for _, ids, offsets in fill_sequences(placements, tokens, pad_id=-1).collect():
+        assert len(ids) in COSTS
+        pieces += [piece[piece >= 0].tolist() for piece in np.split(np.array(ids), offsets[1:])]
+    expected = [row.ids[start : start + 16] for row in tokens.collect() for start in range(0, len(row.ids), 16)]
+    assert sorted(pieces) == sorted(expected)
