@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+import re
+import string
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -17,16 +19,24 @@ from tabwright.llm.tasks import Columns, map_chunks
 from tabwright.llm.words import WordCache, Words
 from tabwright.sources.files import read_file
 
+# Most words are letters of Latin-1, perhaps with some of these marks after them.
+LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+MARKS = '!"#$%&()*+,-./:;?'
+SIMPLE_WORD = re.compile(f"([{LETTERS}]+)([{re.escape(MARKS)}]{{0,8}})")
+
 # A text that tokenizers which keep white space, or look across it, encode differently word by word.
 SPACING_PROBE = " It's  4 o'clock,\tso the\r\nquick Zoë jumps (twice) over 12 lazy brown foxes! \n"
+# And one that tells whether a tokenizer keeps letters together, and apart from the marks after them.
+LETTER_PROBE = " ".join([LETTERS, LETTERS[::-1], *(f"Word{mark} word{mark}{mark}." for mark in MARKS)])
 
 
 @dataclass(frozen=True)
 class TextEncoder:
     """A tokenizer's definition, and the id that ends each document.
 
-    ``word_by_word`` declares that the tokenizer splits at white space, drops it, and hands a word of the letters a to
-    z to its model unchanged. Each worker then encodes a word only once, which is several times faster.
+    ``word_by_word`` declares that the tokenizer splits at white space, drops it, and hands a run of Latin letters to
+    its model as one piece, respelled letter by letter at most. Each worker then encodes a word only once, and most
+    words with the model alone, which is several times faster.
     """
 
     definition: bytes
@@ -38,7 +48,8 @@ class TextEncoder:
         """Read a tokenizer from any file system. Executors need no copy of the file."""
         definition = read_file(spark, file)
         if word_by_word:
-            probes = [cls(definition, end_id, mode).encode(pa.array([SPACING_PROBE])) for mode in (False, True)]
+            texts = pa.array([SPACING_PROBE, LETTER_PROBE])
+            probes = [cls(definition, end_id, mode).encode(texts) for mode in (False, True)]
             if probes[0].values.tolist() != probes[1].values.tolist():
                 raise ValueError(f"The tokenizer in {file} cannot be applied word by word")
         return cls(definition, end_id, word_by_word)
@@ -68,12 +79,30 @@ class TextEncoder:
     def _cache(self) -> WordCache:
         return WordCache(self._encode_words)
 
+    @cached_property
+    def _spellings(self) -> dict[int, str]:
+        """Ask the tokenizer what it makes of each letter before its model sees it."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        spelled = [normalizer.normalize_str(letter) if normalizer else letter for letter in LETTERS]
+        if splitter:
+            spelled = ["".join(piece for piece, _ in splitter.pre_tokenize_str(letter)) for letter in spelled]
+        return dict(zip(map(ord, LETTERS), spelled))
+
+    @cached_property
+    def _encode_marks(self) -> Callable[[str], list[int]]:
+        return lru_cache(maxsize=4096)(self._encode_text)
+
     def _encode_text(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _encode_words(self, words: Sequence[str]) -> list[list[int]]:
-        split = self._tokenizer.model.tokenize
-        return [[token.id for token in split(word)] if _is_plain(word) else self._encode_text(word) for word in words]
+        split, spellings, encode_marks = self._tokenizer.model.tokenize, self._spellings, self._encode_marks
+        return [
+            [token.id for token in split(simple[1].translate(spellings))] + encode_marks(simple[2])
+            if (simple := SIMPLE_WORD.fullmatch(word))
+            else self._encode_text(word)
+            for word in words
+        ]
 
 
 def tokenize(documents: DataFrame, encoder: TextEncoder) -> DataFrame:
@@ -98,7 +127,3 @@ def count_tokens(documents: DataFrame, encoder: TextEncoder) -> DataFrame:
 
 def _keyed_texts(documents: DataFrame) -> DataFrame:
     return documents.select(document_id(), text_hash(), document_text())
-
-
-def _is_plain(word: str) -> bool:
-    return word.isascii() and word.isalpha() and word.islower()

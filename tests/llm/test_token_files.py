@@ -8,7 +8,7 @@ from tokenizers import Tokenizer
 
 from tabwright.llm.bit_packing import bits_for, pack, unpack
 from tabwright.llm.token_files import TokenFile, TokenStore
-from tabwright.llm.tokenization import TextEncoder
+from tabwright.llm.tokenization import LETTERS, MARKS, TextEncoder
 from tests.llm.support import ODD_ROWS, documents
 from tests.support import rows_of
 
@@ -48,6 +48,12 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(word_encoder, lib
     assert [row.tolist() for row in word_encoder.encode(pa.array(texts, pa.string()))] == expected
 
 
+def test_every_pair_of_letters_and_marks_is_encoded_as_the_library_does(word_encoder, library):
+    texts = [" ".join(f"{one}{two} Te{one}{two}" for two in LETTERS + MARKS) for one in LETTERS + MARKS]
+    expected = [[*library.encode(text, add_special_tokens=False).ids, 1] for text in texts]
+    assert [row.tolist() for row in word_encoder.encode(pa.array(texts))] == expected
+
+
 def test_a_tokenizer_that_keeps_spaces_is_applied_to_whole_texts_only(spark, tokenizer_folder):
     file, text = str(tokenizer_folder / "byte_bpe_50k.json"), "two  words\n"
     with pytest.raises(ValueError, match="word by word"):
