@@ -21,7 +21,7 @@ from tabwright.llm.words import Words
 
 
 class Symbol(IntEnum):
-    """The part that a word or a punctuation mark plays. The last two are only ever written."""
+    """The part that a word or a punctuation mark plays. The last three are only ever written."""
 
     WORD = 0
     STOP = auto()
@@ -29,12 +29,16 @@ class Symbol(IntEnum):
     INSULT = auto()
     INTENSIFIER = auto()
     INTENT = auto()
+    URGING = auto()
     VIOLENCE = auto()
     TARGET = auto()
+    EARLY_OBJECT = auto()
+    REFLEXIVE = auto()
     NEGATION = auto()
     REPORT = auto()
     UNQUOTE = auto()
     THREAT = auto()
+    COMMAND = auto()
     MATCH = auto()
 
 
@@ -54,6 +58,9 @@ PRIOR_FACTORS = (1.5, 3.0, 0.1, 0.25)
 REACH = 4
 VICTIM_REACH = 2
 
+# Any pronoun, an object that stands before its verb as in "je vais te ...", and a reflexive all name a person.
+PERSONS = (Symbol.TARGET, Symbol.EARLY_OBJECT, Symbol.REFLEXIVE)
+
 # The closed word classes of the grammar, by language, and the marks that punctuation is reduced to.
 WORD_CLASSES = {
     Symbol.STOP: ".",
@@ -65,12 +72,15 @@ WORD_CLASSES = {
     Symbol.INTENT: """
         going gonna ll shall should want will wo
         sollte werde werden  allons vais veux  quiero vamos voy""",
+    Symbol.URGING: "go just please",
     Symbol.VIOLENCE: """
         beat burn hurt kill murder punch shoot stab strangle
         erschießen töten umbringen verprügeln  égorger frapper tuer  golpear matar""",
     Symbol.TARGET: """
-        he her him she them they you your yourself
-        dich dir euch ihr  te toi tu vous  eres ti tú usted""",
+        he her him she them they you your
+        dir ihr  toi tu  eres ti tú usted""",
+    Symbol.EARLY_OBJECT: "dich euch  te vous",
+    Symbol.REFLEXIVE: "yourself yourselves",
     Symbol.NEGATION: """
         never no nobody nor not
         kein keine nicht nie niemals  jamais pas  jamás nunca""",
@@ -136,8 +146,8 @@ def find_matches(words: Words, is_insult: np.ndarray) -> Matches:
 
 def cascade() -> list[Transducer]:
     """Return the five transducers in the order in which they apply."""
-    stages = ((False, _insult), (0, _threat), ((0, 0), _target), (0, _negation), (False, _reported_speech))
-    return [Transducer.tabulate(start, step, len(Symbol)) for start, step in stages]
+    starts = {_insult: False, _threat: (0, True), _target: (0, 0, 0, False), _negation: 0, _reported_speech: False}
+    return [Transducer.tabulate(start, step, len(Symbol)) for step, start in starts.items()]
 
 
 @cache
@@ -153,19 +163,30 @@ def _insult(intensified: bool, symbol: int) -> tuple[bool, int, int]:
     return symbol == Symbol.INTENSIFIER, symbol, 0
 
 
-def _threat(intent: int, symbol: int) -> tuple[int, int, int]:
-    """A violent verb soon after a word of intent opens a threat."""
-    if symbol == Symbol.VIOLENCE and intent:
-        return 0, Symbol.THREAT, 0
-    return _countdown(intent, symbol, Symbol.INTENT), symbol, 0
+def _threat(state: tuple[int, bool], symbol: int) -> tuple[tuple[int, bool], int, int]:
+    """A violent verb is a threat soon after a word of intent, and a command where it opens a clause."""
+    intent, opening = state
+    if symbol == Symbol.VIOLENCE and (intent or opening):
+        return (0, False), Symbol.THREAT if intent else Symbol.COMMAND, 0
+    still_opening = symbol == Symbol.PAUSE or opening and symbol == Symbol.URGING
+    return (_countdown(intent, symbol, Symbol.INTENT), still_opening), symbol, 0
+
 
+def _target(state: tuple[int, ...], symbol: int) -> tuple[tuple[int, ...], int, int]:
+    """A person named before an insult strengthens it. A threat needs a victim to match, and a command a reflexive.
 
-def _target(state: tuple[int, int], symbol: int) -> tuple[tuple[int, int], int, int]:
-    """A person named before an insult strengthens it. A threat is a match only with a person right beside it."""
-    person, open_threat = state
-    following = _countdown(person, symbol, Symbol.TARGET), _countdown(open_threat, symbol, Symbol.THREAT, VICTIM_REACH)
-    if symbol == Symbol.THREAT and person == REACH or symbol == Symbol.TARGET and open_threat:
-        return (following[0], 0), Symbol.MATCH, 0
+    The victim follows the verb or is an early object. Any other person before the verb is its subject.
+    """
+    person, victim, open_threat, open_command = state
+    names_person = symbol in PERSONS
+    recent = (
+        _countdown(person, Symbol.TARGET if names_person else symbol, Symbol.TARGET),
+        _countdown(victim, symbol, Symbol.EARLY_OBJECT),
+    )
+    threatens = symbol == Symbol.THREAT and victim or names_person and open_threat
+    if threatens or symbol == Symbol.REFLEXIVE and open_command:
+        return (*recent, 0, False), Symbol.MATCH, 0
+    following = *recent, _countdown(open_threat, symbol, Symbol.THREAT, VICTIM_REACH), symbol == Symbol.COMMAND
     return following, symbol, Rule.TARGETED * (symbol == Symbol.MATCH and person > 0)
 
 

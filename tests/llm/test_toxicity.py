@@ -38,6 +38,10 @@ def test_the_composed_transducer_does_what_the_cascade_does():
         ("Tu es un imbécile", True),
         ("I will kill you", True),
         ("Ich werde dich töten.", True),
+        ("Ich werde dich morgen umbringen", True),
+        ("Je vais te tuer", True),
+        ("Te voy a matar", True),
+        ("Just go kill yourself", True),
         ('He said "fine" and you are an idiot', True),
         ("It is not fair. You are an idiot", True),
         ("The Idiot is a novel.", False),
@@ -45,6 +49,12 @@ def test_the_composed_transducer_does_what_the_cascade_does():
         ("You aren't stupid", False),
         ("She said you are an idiot.", False),
         ("The sign read “you idiot” in red", False),
+        ("Will you beat the eggs?", False),
+        ("Should they burn the toast, start again", False),
+        ("Beat them until they are stiff", False),
+        ("Careful, you might hurt yourself", False),
+        ("Please don't burn yourself", False),
+        ("No te voy a matar", False),
         ("I will never hurt you", False),
         ("I won't ever ever hurt you", False),
         ("This will kill the background process for you", False),
