@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -32,9 +34,14 @@ class AlignedText:
 
 
 class CharacterMap:
-    """A compiled character map: a double-array trie of source strings, and the strings that replace them."""
+    """A compiled character map: a double-array trie of source strings, and the strings that replace them.
 
-    def __init__(self, compiled: bytes) -> None:
+    The model's own ``symbols``, such as sentinels, come before the map and are copied as they are.
+    """
+
+    def __init__(self, compiled: bytes, symbols: Sequence[bytes] = ()) -> None:
+        self._symbols = re.compile(b"|".join(map(re.escape, sorted(symbols, key=len, reverse=True))))
+        self._begins_symbol = np.isin(np.arange(256), [symbol[0] for symbol in symbols])
         trie_end = 4 + int.from_bytes(compiled[:4], "little")
         units = np.frombuffer(compiled[4:trie_end], "<u4").astype(np.int64)
         # The fields of a trie unit: its label, the jump to its children, whether a key ends there, and a leaf's value.
@@ -59,21 +66,31 @@ class CharacterMap:
 
     def _rewrite(self, source: Ragged, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
         """Return the new bytes and, per prefix that was read, its start, its new size and whether it became a space."""
-        consumed, rules = self._longest_matches(source, starts)
+        limits = source.offsets[np.searchsorted(source.offsets, starts, "right")]
+        consumed, rules = self._longest_matches(source, starts, limits)
+        copied = self._longest_symbols(source, starts, limits)
+        consumed = np.where(copied > 0, copied, consumed)
         fresh = np.ones(len(starts), bool)
         for place in np.flatnonzero(consumed > sizes):
             if fresh[place]:
                 fresh[place + 1 : starts.searchsorted(starts[place] + consumed[place])] = False
-        matched, sources = consumed > 0, starts.astype(np.int64)
+        matched, sources, sizes = consumed > copied, starts.astype(np.int64), np.maximum(sizes, copied)
         sources[matched] = len(source.values) + rules[matched]
         sizes[matched] = self._terminators[np.searchsorted(self._terminators, rules[matched])] - rules[matched]
         pool, sources, sizes = np.concatenate([source.values, self._replacements]), sources[fresh], sizes[fresh]
         return pool[ranges(sources, sizes)], starts[fresh], sizes, (sizes == 1) & (pool[sources] == SPACE)
 
-    def _longest_matches(self, source: Ragged, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _longest_symbols(self, source: Ragged, starts: np.ndarray, limits: np.ndarray) -> np.ndarray:
+        """Return the size of the longest symbol that begins at each character, or zero."""
+        sizes = np.zeros(len(starts), np.int32)
+        for place in np.flatnonzero(self._begins_symbol[source.values[starts]]):
+            if found := self._symbols.match(source.values.data, starts[place], limits[place]):
+                sizes[place] = found.end() - found.start()
+        return sizes
+
+    def _longest_matches(self, source: Ragged, starts: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Walk the trie from every character at once. Return the bytes matched and where the replacement lies."""
         consumed, rules = np.zeros((2, len(starts)), np.int32)
-        limits = source.offsets[np.searchsorted(source.offsets, starts, "right")]
         walkers, nodes, depth = np.arange(len(starts)), np.full(len(starts), self._jumps[0]), 0
         while len(walkers):
             read = source.values[starts[walkers] + depth]

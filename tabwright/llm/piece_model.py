@@ -7,11 +7,13 @@ from typing import Any
 
 from tabwright.llm.normalization import CharacterMap, Normalizer
 
-# Field numbers of the model's protocol buffer: in the model, in its trainer spec and in its normalizer spec.
-TRAINER_SPEC, NORMALIZER_SPEC = 2, 3
-MODEL_TYPE, WHITESPACE_AS_SUFFIX, USER_DEFINED_SYMBOLS = 3, 24, 31
+# Field numbers of the model's protocol buffer: in the model, a piece, the trainer spec and the normalizer spec.
+PIECE, TRAINER_SPEC, NORMALIZER_SPEC = 1, 2, 3
+SPELLING, PIECE_TYPE = 1, 3
+MODEL_TYPE, WHITESPACE_AS_SUFFIX = 3, 24
 CHARACTER_MAP, ADD_DUMMY_PREFIX, REMOVE_EXTRA_WHITESPACES, ESCAPE_WHITESPACES = 2, 3, 4, 5
 BYTE_PAIR_MODEL = 2
+USER_DEFINED_PIECE = 4
 
 # Wire types of protocol buffers: a variable-length number, bytes with a length, and those of a fixed size.
 NUMBER, BYTES = 0, 2
@@ -25,14 +27,13 @@ class PieceModel:
     content: bytes = field(repr=False)
 
     def normalizer(self) -> Normalizer:
-        """Return the model's normalisation. Three rare settings that change its course are refused."""
+        """Return the model's normalisation. Two rare settings that change its course are refused."""
         trainer, spec = self._spec(TRAINER_SPEC), self._spec(NORMALIZER_SPEC)
         if trainer.get(WHITESPACE_AS_SUFFIX) or not spec.get(ESCAPE_WHITESPACES, True):
             raise ValueError("Only models that mark spaces at the start of a piece are supported")
-        if USER_DEFINED_SYMBOLS in trainer and spec.get(CHARACTER_MAP):
-            raise ValueError("Models with both user-defined symbols and a character map are not supported")
+        compiled = spec.get(CHARACTER_MAP, b"")
         rules = (bool(spec.get(number, True)) for number in (ADD_DUMMY_PREFIX, REMOVE_EXTRA_WHITESPACES))
-        return Normalizer(CharacterMap(spec.get(CHARACTER_MAP, b"")), *rules)
+        return Normalizer(CharacterMap(compiled, self._user_defined_symbols() if compiled else ()), *rules)
 
     def merges_pairs(self) -> bool:
         """Tell whether this is a byte-pair model."""
@@ -44,6 +45,10 @@ class PieceModel:
         spec = _bytes_field(CHARACTER_MAP, character_map) + rules
         return PieceModel(self.content + _bytes_field(NORMALIZER_SPEC, spec))
 
+    def _user_defined_symbols(self) -> list[bytes]:
+        pieces = (dict(_fields(value)) for number, value in _fields(self.content) if number == PIECE)
+        return [piece[SPELLING] for piece in pieces if piece.get(PIECE_TYPE) == USER_DEFINED_PIECE]
+
     def _spec(self, number: int) -> dict[int, Any]:
         return dict(_fields(b"".join(value for each, value in _fields(self.content) if each == number)))
 

@@ -12,8 +12,10 @@ from tabwright.llm.sentence_pieces import PieceCodec, decode_pieces, encode_piec
 from tests.llm.support import ODD_ROWS, documents
 from tests.support import assert_same_rows, rows_of
 
+# Symbols that the map would change, of which two begin alike and two overlap.
+SYMBOLS = ["<MASK>", "<MASK>Z", "Zﬁ", "ﬁＡ", "𝔘"]
 # Characters that a map expands, composes, deletes or turns into spaces, and ones that have no piece.
-FRAGMENTS = [*"aeZ .\t\n 　̣́\x01\x00▁ﬁ½Ａ¨ｶﾞ각ﷺ😀𝔘", "  ", "the", "<s>"]
+FRAGMENTS = [*"aeZ .\t\n 　̣́\x01\x00▁ﬁ½Ａ¨ｶﾞ각ﷺ😀𝔘", "  ", "the", "<s>", *SYMBOLS]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2), max_size=10).map("".join), max_size=5)
 
 # Trainer settings as the bytes of a protocol buffer.
@@ -35,11 +37,19 @@ def without_byte_pieces(model):
     return PieceModel(b"".join(kept) + _bytes_field(TRAINER_SPEC, NO_BYTE_FALLBACK))
 
 
+def with_symbols(model):
+    user_defined = b"\x18\x04"
+    pieces = (_bytes_field(1, _bytes_field(1, symbol.encode()) + user_defined) for symbol in SYMBOLS)
+    return PieceModel(model.content + b"".join(pieces))
+
+
 VARIANTS = {
     "as it is": lambda model: model,
     "character map": mapped,
     "all spaces kept": lambda model: mapped(model, remove_extra=False),
     "no dummy prefix": lambda model: mapped(model, dummy_prefix=False),
+    "own symbols": with_symbols,
+    "own symbols and a map": lambda model: mapped(with_symbols(model)),
     "unknown pieces": without_byte_pieces,
     "unigram": lambda model: PieceModel(model.content + _bytes_field(TRAINER_SPEC, UNIGRAM)),
 }
