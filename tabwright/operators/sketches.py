@@ -1,4 +1,8 @@
-"""One-pass estimates with stated error bounds, for a first look at a table too large for exact figures."""
+"""One-pass estimates with stated error bounds, for a first look at a table too large for exact figures.
+
+Sketches of a whole table are merged in two steps, first those of a team of tasks and then the teams' for each column,
+so that no task receives a sketch from every other.
+"""
 
 from __future__ import annotations
 
@@ -9,31 +13,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions.sql_text import quoted, sql_array
+from tabwright.operators.quantiles import QUARTILES
 from tabwright.operators.reshape import feature_name
 from tabwright.sizing import few_tasks_per_core
 
 # 2**14 HyperLogLog registers give a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
+TASKS_PER_TEAM = 128
+
+_TEAM = "_team"
 
 
 def approx_quartiles(
     df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), rank_error: float = 0.001
 ) -> DataFrame:
     """Give the exact ``n``, ``min`` and ``max``, and quartiles whose rank is off by ``rank_error`` at most."""
-    # Twice the nominal accuracy leaves room for the error that merging sketches adds.
-    accuracy = math.ceil(2 / rank_error)
-    figures = f"""count({{0}}) AS n, min({{0}}) AS min, max({{0}}) AS max,
-                  percentile_approx({{0}}, array(0.25, 0.5, 0.75), {accuracy}) AS quartiles"""
-    quartiles = ["quartiles[0] AS q1", "quartiles[1] AS median", "quartiles[2] AS q3"]
-    sketched = _per_column(df, columns, "double({0})", figures, by)
-    return sketched.selectExpr(*map(quoted, by), "feature", "n", "min", *quartiles, "max")
+    if not by:
+        return _pooled_quartiles(df, columns, rank_error)
+    figures = _quantile_figures(sql_array(map(str, QUARTILES.values())), rank_error)
+    sketched = _per_column(_converted(df, columns, "double({0})", by), columns, figures, by)
+    quartiles = [F.col("quantiles")[place].alias(name) for place, name in enumerate(QUARTILES)]
+    return sketched.select(*map(quoted, by), "feature", "n", "min", *quartiles, "max")
 
 
 def approx_distinct_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Give the exact ``n`` and ``has_null``, and an estimate ``n_distinct`` in which null is one value."""
-    figures = f"""count({{0}}) AS n, count({{0}}) < count(*) AS has_null,
+    figures = f"""count({{0}}) AS n, count({{0}}) < count(*) AND {_TEAM} >= 0 AS has_null,
                   hll_sketch_agg({{0}}, {DISTINCT_SKETCH_BITS}) AS sketch"""
-    return _per_column(df, columns, "nvl2({0}, xxhash64({0}), NULL)", figures).selectExpr(
+    totals = "sum(n) AS n", "any(has_null) AS has_null", "hll_union_agg(sketch) AS sketch"
+    merged = _per_team(df, columns, "nvl2({0}, xxhash64({0}), NULL)", figures).groupBy("feature")
+    return merged.agg(*map(F.expr, totals)).selectExpr(
         "feature", "n", "has_null", "least(hll_sketch_estimate(sketch), n) + int(has_null) AS n_distinct"
     )
 
@@ -46,9 +55,11 @@ def approx_most_frequent(df: DataFrame, columns: Sequence[str], error: float = 0
     # The sketch's counts are off by at most 3.5 * n / tracked, and two such errors may add up.
     tracked = math.ceil(8 / error)
     figures = f"""count({{0}}) AS n, min({{0}}) AS lowest,
-                  get(approx_top_k({{0}}, 1, {tracked}) FILTER (WHERE {{0}} IS NOT NULL), 0) AS top"""
+                  approx_top_k_accumulate({{0}}, {tracked}) FILTER (WHERE {{0}} IS NOT NULL) AS sketch"""
+    totals = "sum(n) AS n", "min(lowest) AS lowest", f"approx_top_k_combine(sketch, {tracked}) AS sketch"
+    merged = _per_team(df, columns, "double({0})", figures).groupBy("feature").agg(*map(F.expr, totals))
     # The sketch names no value when none stands out from its error; any value is then good enough.
-    return _per_column(df, columns, "double({0})", figures).selectExpr(
+    return merged.withColumn("top", F.expr("get(approx_top_k_estimate(sketch, 1), 0)")).selectExpr(
         "feature",
         "n",
         "coalesce(top.item, lowest) AS value",
@@ -56,16 +67,41 @@ def approx_most_frequent(df: DataFrame, columns: Sequence[str], error: float = 0
     )
 
 
-def _per_column(
-    df: DataFrame, columns: Sequence[str], conversion: str, figures: str, by: Sequence[str] = ()
-) -> DataFrame:
-    """Convert all columns and compute their figures in one aggregate. ``{0}`` stands for a column in both.
+def _pooled_quartiles(df: DataFrame, columns: Sequence[str], rank_error: float) -> DataFrame:
+    """Let evenly spaced quantiles stand for each team's values. Their spacing and the sketches share the error."""
+    points = math.ceil(1 / rank_error)
+    shares = f"CAST(split('{','.join(str((place + 0.5) / points) for place in range(points))}', ',') AS array<double>)"
+    teams = _per_team(df, columns, "double({0})", _quantile_figures(shares, rank_error / 2))
+    reached = "try_divide(sum(n) OVER (PARTITION BY feature ORDER BY value), sum(n) OVER (PARTITION BY feature))"
+    ranked = teams.selectExpr("*", "posexplode_outer(quantiles) AS (place, value)").drop("quantiles")
+    quartiles = [f"min(value) FILTER (WHERE reached >= {share}) AS {name}" for name, share in QUARTILES.items()]
+    totals = "sum(if(place > 0, 0, n)) AS n", "min(min) AS min", *quartiles, "max(max) AS max"
+    return ranked.withColumn("reached", F.expr(reached)).groupBy("feature").agg(*map(F.expr, totals))
 
-    Sketch aggregates interpret their arguments, so the conversion is a compiled step of its own.
-    """
-    groups, names = [quoted(name) for name in by], [quoted(name) for name in columns]
-    converted = df.selectExpr(*groups, *(f"{conversion.format(name)} AS {name}" for name in names))
-    structs = sql_array(f"struct({figures.format(name)})" for name in names)
-    totals = few_tasks_per_core(converted).groupBy(*groups).agg(F.expr(structs).alias("_figures"))
+
+def _quantile_figures(shares: str, rank_error: float) -> str:
+    # Twice the nominal accuracy leaves room for the error that merging sketches adds.
+    return f"""count({{0}}) AS n, min({{0}}) AS min, max({{0}}) AS max,
+               percentile_approx({{0}}, {shares}, {math.ceil(2 / rank_error)}) AS quantiles"""
+
+
+def _converted(df: DataFrame, columns: Sequence[str], conversion: str, by: Sequence[str] = ()) -> DataFrame:
+    """Convert each column ``{0}`` in a compiled step of its own, since sketch aggregates interpret their arguments."""
+    values = (f"{conversion.format(name)} AS {name}" for name in map(quoted, columns))
+    return few_tasks_per_core(df.selectExpr(*map(quoted, by), *values))
+
+
+def _per_team(df: DataFrame, columns: Sequence[str], conversion: str, figures: str) -> DataFrame:
+    """Give the figures of each column and team. Team -1 is one row of nulls, so an empty table has figures too."""
+    values = _converted(df, columns, conversion).withColumn(_TEAM, F.expr(f"spark_partition_id() DIV {TASKS_PER_TEAM}"))
+    idle = df.sparkSession.range(-1, 0, numPartitions=1).toDF(_TEAM)
+    return _per_column(values.unionByName(idle, allowMissingColumns=True), columns, figures, [_TEAM])
+
+
+def _per_column(values: DataFrame, columns: Sequence[str], figures: str, by: Sequence[str]) -> DataFrame:
+    """Compute the figures of each column ``{0}`` in one aggregate, and give a row per group and column."""
+    groups = [quoted(name) for name in by]
+    structs = sql_array(f"struct({figures.format(quoted(name))})" for name in columns)
+    totals = values.groupBy(*groups).agg(F.expr(structs).alias("_figures"))
     long_form = totals.selectExpr(*groups, "posexplode(_figures) AS (feature_no, _own)")
     return long_form.select(*groups, feature_name(columns), "_own.*")

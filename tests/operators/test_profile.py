@@ -63,7 +63,19 @@ def large(spark):
     return df, df.toPandas().astype(float)
 
 
-def test_sketched_quartiles_keep_their_rank_error(large):
+@pytest.fixture(params=[3, sketches.TASKS_PER_TEAM])
+def any_teams(request, monkeypatch):
+    monkeypatch.setattr(sketches, "TASKS_PER_TEAM", request.param)
+
+
+def test_an_empty_table_has_sketched_figures_too(large):
+    empty = large[0].filter("unique < 0")
+    assert rows_of(sketches.approx_quartiles(empty, ["unique"])) == [("unique", 0, None, None, None, None, None)]
+    assert rows_of(sketches.approx_distinct_counts(empty, ["unique"])) == [("unique", 0, False, 0)]
+    assert rows_of(sketches.approx_most_frequent(empty, ["unique"])) == [("unique", 0, None, None)]
+
+
+def test_sketched_quartiles_keep_their_rank_error(large, any_teams):
     df, frame = large
     rows = {row.feature: row for row in sketches.approx_quartiles(df, df.columns).collect()}
     assert tuple(rows.pop("blank")) == ("blank", 0, None, None, None, None, None)
@@ -74,7 +86,7 @@ def test_sketched_quartiles_keep_their_rank_error(large):
             assert np.mean(values < estimate) - 0.001 <= share <= np.mean(values <= estimate) + 0.001
 
 
-def test_sketched_distinct_counts_are_within_five_percent(large):
+def test_sketched_distinct_counts_are_within_five_percent(large, any_teams):
     df, frame = large
     assert rows_of(sketches.approx_distinct_counts(df, df.columns)) == [
         (name, values.count(), values.hasnans, pytest.approx(values.nunique(dropna=False), rel=0.05))
@@ -82,7 +94,7 @@ def test_sketched_distinct_counts_are_within_five_percent(large):
     ]
 
 
-def test_sketched_most_frequent_value_is_nearly_the_most_frequent(large):
+def test_sketched_most_frequent_value_is_nearly_the_most_frequent(large, any_teams):
     df, frame = large
     rows = {row.feature: row for row in sketches.approx_most_frequent(df, df.columns).collect()}
     assert tuple(rows.pop("blank")) == ("blank", 0, None, None)
