@@ -2,14 +2,14 @@
 
 Words are read as symbols, and five transducers rewrite them in turn: insult, threat, target, negation and reported
 speech. They are composed into one, so a clause is read once. Where that writes ``MATCH`` the clause holds abuse, and
-the weight of the arc tells how its context strengthens or weakens it.
+the weights of the arcs from there to the next match tell how its context strengthens or weakens it.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from enum import IntEnum, IntFlag, auto
-from functools import cache, reduce
+from functools import cache, partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +34,12 @@ class Symbol(IntEnum):
     TARGET = auto()
     EARLY_OBJECT = auto()
     REFLEXIVE = auto()
+    ADDRESS = auto()
+    COPULA = auto()
     NEGATION = auto()
+    SPEAKER = auto()
     REPORT = auto()
+    QUOTE = auto()
     UNQUOTE = auto()
     THREAT = auto()
     COMMAND = auto()
@@ -54,17 +58,19 @@ class Rule(IntFlag):
 # The factor of each rule, in their order, before any labels are seen.
 PRIOR_FACTORS = (1.5, 3.0, 0.1, 0.25)
 
-# How many words later an intent, a target or a negation still applies, and by when a threat must name its victim.
+# How many words later an intent, a target or a negation still applies, and by when abuse must name a later victim.
 REACH = 4
 VICTIM_REACH = 2
 
-# Any pronoun, an object that stands before its verb as in "je vais te ...", and a reflexive all name a person.
-PERSONS = (Symbol.TARGET, Symbol.EARLY_OBJECT, Symbol.REFLEXIVE)
+# These all name a person: a pronoun, an object that stands before its verb as in "je vais te ...", a reflexive, and a
+# form of "to be" that can only address someone, such as "eres".
+PERSONS = (Symbol.TARGET, Symbol.EARLY_OBJECT, Symbol.REFLEXIVE, Symbol.ADDRESS)
 
 # The closed word classes of the grammar, by language, and the marks that punctuation is reduced to.
 WORD_CLASSES = {
     Symbol.STOP: ".",
     Symbol.PAUSE: ", but aber sondern mais pero sino",
+    Symbol.QUOTE: "<",
     Symbol.UNQUOTE: ">",
     Symbol.INTENSIFIER: """
         absolute bloody complete damn fucking really such total utter very
@@ -78,14 +84,17 @@ WORD_CLASSES = {
         erschießen töten umbringen verprügeln  égorger frapper tuer  golpear matar""",
     Symbol.TARGET: """
         he her him she them they you your
-        dir ihr  toi tu  eres ti tú usted""",
+        dir ihr  toi tu  ti tú usted""",
     Symbol.EARLY_OBJECT: "dich euch  te vous",
     Symbol.REFLEXIVE: "yourself yourselves",
+    Symbol.ADDRESS: "bist seid  êtes  eres sois",
+    Symbol.COPULA: "are  es",
     Symbol.NEGATION: """
         never no nobody nor not
         kein keine nicht nie niemals  jamais pas  jamás nunca""",
+    Symbol.SPEAKER: "i we  ich wir",
     Symbol.REPORT: """
-        < called claimed quoted reported said says shouted told wrote
+        called claimed quoted reported said says shouted told wrote
         nannte sagte schrieb  déclaré dit écrit traité  dijo escribió llamó""",
 }
 
@@ -136,18 +145,25 @@ def find_matches(words: Words, is_insult: np.ndarray) -> Matches:
     triggers = np.flatnonzero((read == Symbol.INSULT) | (read == Symbol.VIOLENCE))
     suspects = np.unique(np.searchsorted(clauses.offsets, triggers, "right") - 1)
     clause_texts = np.searchsorted(words.codes.offsets, clauses.starts[suspects], "right") - 1
+    quoted = _within_quotation(words.codes.with_values(read), clauses.starts[suspects], clause_texts)
     clauses = clauses.take(suspects)
-    written, rules = grammar().run(clauses.with_values(symbols[clauses.values]))
-    matched = written == Symbol.MATCH
-    word = clauses.values[matched]
-    is_threat = symbols[word] != Symbol.INSULT
-    return Matches(clauses, clause_texts, clauses.row_numbers()[matched], word, is_threat, rules[matched])
+    first_states = np.where(quoted, grammar().targets[0, Symbol.QUOTE], 0)
+    written, rules = grammar().run(clauses.with_values(symbols[clauses.values]), first_states)
+    matched = np.flatnonzero(written == Symbol.MATCH)
+    word, rules = clauses.values[matched], np.bitwise_or.reduceat(rules, matched)
+    return Matches(clauses, clause_texts, clauses.row_numbers()[matched], word, symbols[word] != Symbol.INSULT, rules)
 
 
 def cascade() -> list[Transducer]:
     """Return the five transducers in the order in which they apply."""
-    starts = {_insult: False, _threat: (0, True), _target: (0, 0, 0, False), _negation: 0, _reported_speech: False}
-    return [Transducer.tabulate(start, step, len(Symbol)) for step, start in starts.items()]
+    tabulate = partial(Transducer.tabulate, n_symbols=len(Symbol))
+    return [
+        tabulate(False, _insult),
+        tabulate((0, True), _threat),
+        tabulate((0, False), _late_target).compose(tabulate((0, 0, 0, False), _target)),
+        tabulate(0, _negation),
+        tabulate((False, False), _reported_speech),
+    ]
 
 
 @cache
@@ -156,6 +172,16 @@ def grammar() -> Transducer:
     return reduce(Transducer.compose, cascade())
 
 
+def _within_quotation(read: Ragged, positions: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """Tell which positions lie between an opening and a closing quote of their text. A lone quote encloses nothing."""
+    marks = np.flatnonzero((read.values == Symbol.QUOTE) | (read.values == Symbol.UNQUOTE))
+    opens = np.pad(read.values[marks] == Symbol.QUOTE, 1)
+    marks = np.pad(marks, 1, constant_values=(-1, len(read.values)))
+    after = np.searchsorted(marks, positions)
+    own = (marks[after - 1] >= read.offsets[texts]) & (marks[after] < read.offsets[texts + 1])
+    return own & opens[after - 1] & ~opens[after]
+
+
 def _insult(intensified: bool, symbol: int) -> tuple[bool, int, int]:
     """An insult is a match, and a stronger one right after an intensifier or another insult."""
     if symbol == Symbol.INSULT:
@@ -168,10 +194,18 @@ def _threat(state: tuple[int, bool], symbol: int) -> tuple[tuple[int, bool], int
     intent, opening = state
     if symbol == Symbol.VIOLENCE and (intent or opening):
         return (0, False), Symbol.THREAT if intent else Symbol.COMMAND, 0
-    still_opening = symbol == Symbol.PAUSE or opening and symbol == Symbol.URGING
+    still_opening = symbol in (Symbol.PAUSE, Symbol.QUOTE) or opening and symbol in (Symbol.URGING, Symbol.UNQUOTE)
     return (_countdown(intent, symbol, Symbol.INTENT), still_opening), symbol, 0
 
 
+def _late_target(state: tuple[int, bool], symbol: int) -> tuple[tuple[int, bool], int, int]:
+    """An insult is strengthened if a person is said to be it just afterwards, as in "what a ... you are"."""
+    insulted, named = state
+    if insulted and symbol == Symbol.ADDRESS or named and symbol in (Symbol.COPULA, Symbol.ADDRESS):
+        return (0, False), symbol, Rule.TARGETED
+    return (_countdown(insulted, symbol, Symbol.MATCH, VICTIM_REACH), insulted > 0 and symbol in PERSONS), symbol, 0
+
+
 def _target(state: tuple[int, ...], symbol: int) -> tuple[tuple[int, ...], int, int]:
     """A person named before an insult strengthens it. A threat needs a victim to match, and a command a reflexive.
 
@@ -197,9 +231,14 @@ def _negation(negated: int, symbol: int) -> tuple[int, int, int]:
     return _countdown(negated, symbol, Symbol.NEGATION), symbol, Rule.NEGATED * (symbol == Symbol.MATCH and negated > 0)
 
 
-def _reported_speech(reported: bool, symbol: int) -> tuple[bool, int, int]:
-    """A verb of saying or an opening quote weakens all matches up to a closing quote or the end of the clause."""
-    following = symbol == Symbol.REPORT or reported and symbol != Symbol.UNQUOTE
+def _reported_speech(state: tuple[bool, bool], symbol: int) -> tuple[tuple[bool, bool], int, int]:
+    """A verb of saying or an opening quote weakens all matches up to a closing quote or the end of the clause.
+
+    Speakers who repeat themselves, as in "I said ...", report nobody.
+    """
+    reported, own_words = state
+    reports = symbol == Symbol.QUOTE or symbol == Symbol.REPORT and not own_words
+    following = reports or reported and symbol != Symbol.UNQUOTE, symbol == Symbol.SPEAKER
     return following, symbol, Rule.REPORTED * (symbol == Symbol.MATCH and reported)
 
 

@@ -40,21 +40,26 @@ class Transducer:
         return cls(*np.array(arcs, np.int32).T.reshape(3, len(states), n_symbols))
 
     def compose(self, then: Transducer) -> Transducer:
-        """Return the one transducer that does what feeding this one's output into the other does."""
-
-        def step(state: tuple[int, int], symbol: int) -> tuple[Hashable, int, int]:
-            first = state[0], symbol
-            second = state[1], self.outputs[first]
-            target = self.targets[first], then.targets[second]
-            return target, then.outputs[second], self.rules[first] | then.rules[second]
-
-        return Transducer.tabulate((0, 0), step, self.targets.shape[1])
-
-    def run(self, sequences: Ragged) -> tuple[np.ndarray, np.ndarray]:
+        """Return the one transducer that does what feeding this one's output into the other does.
+
+        Its states are the pairs of states that can be reached, each written as one number.
+        """
+        pairs = np.zeros(1, np.int32)
+        while True:
+            first, other = np.divmod(pairs, len(then.targets))
+            second = other[:, None], self.outputs[first]
+            targets = self.targets[first] * len(then.targets) + then.targets[second]
+            reached = np.union1d(pairs, targets)
+            if len(reached) == len(pairs):
+                rules = self.rules[first] | then.rules[second]
+                return Transducer(np.searchsorted(pairs, targets), then.outputs[second], rules)
+            pairs = reached
+
+    def run(self, sequences: Ragged, first_states: np.ndarray | int = 0) -> tuple[np.ndarray, np.ndarray]:
         """Return the symbol written and the rules applied at each position. All sequences advance together."""
         longest_first = np.argsort(-sequences.lengths)
         starts, lengths = sequences.starts[longest_first], sequences.lengths[longest_first]
-        states = np.zeros(len(sequences), np.int32)
+        states = np.broadcast_to(first_states, len(sequences))[longest_first]
         visited = np.zeros(len(sequences.values), np.int32)
         n_running = np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)))
         for place, running in enumerate(n_running.tolist()):

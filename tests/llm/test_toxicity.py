@@ -44,6 +44,22 @@ def test_the_composed_transducer_does_what_the_cascade_does():
         ("Just go kill yourself", True),
         ('He said "fine" and you are an idiot', True),
         ("It is not fair. You are an idiot", True),
+        ("Du bist ein Trottel", True),
+        ("What an idiot you are", True),
+        ("Was für ein Trottel du bist!", True),
+        ("Imbécile que tu es", True),
+        ("Quel abruti vous êtes", True),
+        ("¡Qué idiota eres!", True),
+        ("I said you are an idiot", True),
+        ('"Fine." Go kill yourself', True),
+        ('"Fine." You are an idiot. "Fine."', True),
+        ('"A quote that is never closed. You are an idiot.', True),
+        ('The note read "Leave. You are an idiot. Stay away." and was unsigned', False),
+        ("« Pars. Tu es un imbécile. »", False),
+        ("The idiot you met has left", False),
+        ("Idiots are rare", False),
+        ("She said what an idiot you are", False),
+        ("Du bist kein Trottel", False),
         ("The Idiot is a novel.", False),
         ("You are not an idiot.", False),
         ("You aren't stupid", False),
@@ -66,7 +82,7 @@ def test_clauses_and_not_words_decide(text, toxic):
 
 
 def test_no_context_leaks_from_one_text_into_the_next():
-    texts = ("you are", "idiot", "I will kill", "you", "not", "you idiot")
+    texts = ("you are", "idiot", "you are", "I will kill", "you", "not", '"so', "well. you idiot", 'then"')
     assert scores(*texts) == [scores(text)[0] for text in texts]
 
 
