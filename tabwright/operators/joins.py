@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions.sql_text import quoted
-from tabwright.sizing import few_tasks_per_core, shuffle_partitions, table_size
+from tabwright.sizing import few_tasks_per_core, is_one_team, shuffle_partitions, table_size, team_number
 from tabwright.sources.scratch import MAX_LOCAL_BYTES, materialize
 
 # Files up to this size are broadcast even where the session has turned automatic broadcasts off.
@@ -18,6 +18,7 @@ CODE_LIST_BYTES = 16 * 1024
 # How many of the most frequent keys are salted. Any other key holds under 1% of the rows and is left to
 # Spark's adaptive skew handling.
 SALTED_KEYS = 100
+TRACKED_KEYS = 2000
 # A salted key is cut into pieces of at most this share of an average partition.
 PIECE_SHARE = 0.25
 
@@ -114,12 +115,23 @@ def attach_statistics(df: DataFrame, statistics: DataFrame, by: Sequence[str] =
 
 def hot_key_pieces(df: DataFrame, on: Sequence[str]) -> dict[int, int]:
     """Map the hash of each key that would overload a partition to the number of pieces it needs."""
-    hashes = few_tasks_per_core(df.select(F.xxhash64(*map(quoted, on)).alias("key")))
-    n_rows, frequent = hashes.selectExpr("count(*)", f"approx_top_k(key, {SALTED_KEYS}, 2000)").first()
+    n_rows, frequent = _most_frequent(few_tasks_per_core(df.select(F.xxhash64(*map(quoted, on)).alias("key"))))
     piece_rows = max(1.0, PIECE_SHARE * n_rows / shuffle_partitions(df.sparkSession))
     return {key: math.ceil(count / piece_rows) for key, count in frequent if count > piece_rows}
 
 
+def _most_frequent(keys: DataFrame) -> tuple[int, Sequence[tuple[int, int]]]:
+    """Count the rows, and estimate the counts of the most frequent keys. Many tasks merge their sketches in teams."""
+    if is_one_team(keys.sparkSession):
+        return tuple(keys.selectExpr("count(*)", f"approx_top_k(key, {SALTED_KEYS}, {TRACKED_KEYS})").first())
+    # No hash is null, so the null key can carry the number of all rows.
+    tallies = f"array_append(approx_top_k(key, {TRACKED_KEYS}, {TRACKED_KEYS}), (NULL AS item, count(*) AS count))"
+    teams = keys.withColumn("team", team_number()).groupBy("team").agg(F.expr(tallies).alias("tallies"))
+    totals = teams.select(F.inline("tallies")).groupBy("item").agg(F.sum("count").alias("count"))
+    counts = dict(totals.orderBy(F.desc("count"), "item").take(SALTED_KEYS + 1))
+    return counts.pop(None, 0), list(counts.items())
+
+
 def _broadcast_if_small(table: DataFrame) -> tuple[DataFrame, bool]:
     """Return the table, marked for a broadcast if it is tiny, and whether a join would still shuffle it."""
     size = table_size(table)

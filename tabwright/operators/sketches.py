@@ -15,11 +15,10 @@ from pyspark.sql import functions as F
 from tabwright.functions.sql_text import quoted, sql_array
 from tabwright.operators.quantiles import QUARTILES
 from tabwright.operators.reshape import feature_name
-from tabwright.sizing import few_tasks_per_core
+from tabwright.sizing import few_tasks_per_core, team_number
 
 # 2**14 HyperLogLog registers give a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
-TASKS_PER_TEAM = 128
 
 _TEAM = "_team"
 
@@ -93,7 +92,7 @@ def _converted(df: DataFrame, columns: Sequence[str], conversion: str, by: Seque
 
 def _per_team(df: DataFrame, columns: Sequence[str], conversion: str, figures: str) -> DataFrame:
     """Give the figures of each column and team. Team -1 is one row of nulls, so an empty table has figures too."""
-    values = _converted(df, columns, conversion).withColumn(_TEAM, F.expr(f"spark_partition_id() DIV {TASKS_PER_TEAM}"))
+    values = _converted(df, columns, conversion).withColumn(_TEAM, team_number())
     idle = df.sparkSession.range(-1, 0, numPartitions=1).toDF(_TEAM)
     return _per_column(values.unionByName(idle, allowMissingColumns=True), columns, figures, [_TEAM])
 

@@ -4,7 +4,11 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# The most tasks whose sketches one task merges.
+TASKS_PER_TEAM = 128
 
 
 class TableSize(NamedTuple):
@@ -39,5 +43,18 @@ def few_tasks_per_core(df: DataFrame) -> DataFrame:
     A sketch aggregate sends one sketch per input task to a single merging task. This keeps that merge
     small however many files are read.
     """
-    spark = df.sparkSession
-    return df.coalesce(max(4 * spark.sparkContext.defaultParallelism, shuffle_partitions(spark)))
+    return df.coalesce(_most_tasks(df.sparkSession))
+
+
+def team_number() -> Column:
+    """The team of the task that reads a row. A team merges its own sketches before those of all teams are merged."""
+    return F.expr(f"spark_partition_id() DIV {TASKS_PER_TEAM}")
+
+
+def is_one_team(spark: SparkSession) -> bool:
+    """Tell whether the tasks that :func:`few_tasks_per_core` leaves all belong to the same team."""
+    return _most_tasks(spark) <= TASKS_PER_TEAM
+
+
+def _most_tasks(spark: SparkSession) -> int:
+    return max(4 * spark.sparkContext.defaultParallelism, shuffle_partitions(spark))

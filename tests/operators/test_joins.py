@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tabwright import sizing
 from tabwright.operators import joins
 from tabwright.operators.joins import HeldTable, attach_statistics, hot_key_pieces, lookup
 from tabwright.sources.scratch import local_table
@@ -50,8 +51,12 @@ def test_a_held_table_is_not_shuffled_again(facts, table, nothing_is_small):
     assert "InMemory" not in physical_plan(held.join(facts))
 
 
-def test_only_frequent_keys_are_salted(spark, facts):
-    assert len(hot_key_pieces(facts, ["key"])) == 2
+@pytest.mark.parametrize("tasks_per_team", [1000, 3])
+def test_only_frequent_keys_are_salted(facts, monkeypatch, tasks_per_team):
+    monkeypatch.setattr(sizing, "TASKS_PER_TEAM", tasks_per_team)
+    # 400 nulls and 2,001 sevens, in pieces of 125 rows.
+    assert sorted(hot_key_pieces(facts, ["key"]).values()) == [4, 17]
+    assert list(hot_key_pieces(facts.filter("key = 7"), ["key"]).values()) == [32]
     assert hot_key_pieces(facts, ["id"]) == {}
     assert hot_key_pieces(facts.limit(0), ["key"]) == {}
 

@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from tabwright import sizing
 from tabwright.operators import frequencies, profile, sketches
 from tests.support import rows_of
 
@@ -63,9 +64,9 @@ def large(spark):
     return df, df.toPandas().astype(float)
 
 
-@pytest.fixture(params=[3, sketches.TASKS_PER_TEAM])
+@pytest.fixture(params=[3, sizing.TASKS_PER_TEAM])
 def any_teams(request, monkeypatch):
-    monkeypatch.setattr(sketches, "TASKS_PER_TEAM", request.param)
+    monkeypatch.setattr(sizing, "TASKS_PER_TEAM", request.param)
 
 
 def test_an_empty_table_has_sketched_figures_too(large):
