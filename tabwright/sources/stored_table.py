@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Callable, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
+from operator import call
 from typing import Any, Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +28,9 @@ from tabwright.sources.scratch import local_table
 
 FileFormat = Literal["parquet", "csv", "lossless.csv"]
 
+# A large table has very many files, and an object store takes long over each.
+FILES_PUBLISHED_AT_ONCE = 32
+
 _OWN_FILE = re.compile(r"(?:(?P<place>.+)/)?rows-(?P<number>\d{6,})\.(?:parquet|csv)")
 _BLANK = "_blank"
 
@@ -149,12 +154,14 @@ class StoredTable:
     def _publish(self, manifest: dict[str, Any]) -> None:
         """Bring the folder in line with the newest manifest. This can be repeated after a stop at any point."""
         incoming = join_path(self._folder, manifest["incoming"])
-        for name, source in self._unpublished(manifest).items():
-            files.publish_file(self._spark, join_path(incoming, source), join_path(self._folder, name))
+        _run_concurrently(
+            partial(files.publish_file, self._spark, join_path(incoming, source), join_path(self._folder, name))
+            for name, source in self._unpublished(manifest).items()
+        )
         for blank in self._data_files(join_path(incoming, _BLANK)):
             content = files.read_file(self._spark, join_path(incoming, _BLANK, blank))
-            for name in manifest["surplus"]:
-                files.write_file(self._spark, join_path(self._folder, name), content)
+            spare = (join_path(self._folder, name) for name in manifest["surplus"])
+            _run_concurrently(partial(files.write_file, self._spark, file, content) for file in spare)
 
     def _save(self, df: DataFrame, folder: str, partition_by: Sequence[str]) -> list[str]:
         if self._format == "parquet":
@@ -180,3 +187,9 @@ def export_csv(df: DataFrame, folder: str) -> DataFrame:
     export = StoredTable(df.sparkSession, folder, "csv")
     export.replace(df)
     return export.read()
+
+
+def _run_concurrently(operations: Iterable[Callable[[], None]]) -> None:
+    """Run independent file operations. After a failure the waiting ones are dropped and the running ones end."""
+    with ThreadPoolExecutor(FILES_PUBLISHED_AT_ONCE) as pool:
+        list(pool.map(call, operations))

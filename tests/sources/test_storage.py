@@ -1,4 +1,5 @@
 from pathlib import Path
+from threading import Barrier
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -80,10 +81,25 @@ def test_an_export_replaces_the_earlier_one_and_no_other_file(spark, tmp_path):
     assert set(tmp_path.iterdir()) == before
 
 
-def test_a_write_that_stops_while_it_is_published_is_read_whole_and_finished_later(spark, tmp_path, monkeypatch):
-    def publish_and_stop(*arguments, publish=files.publish_file):
+def test_many_files_are_published_at_once(spark, tmp_path, monkeypatch):
+    def publish_together(*arguments, publish=files.publish_file):
+        together.wait()
         publish(*arguments)
-        raise InterruptedError
+
+    together = Barrier(20, timeout=60)
+    monkeypatch.setattr(files, "publish_file", publish_together)
+    for first in (0, 1000):
+        rows = spark.range(first, first + 80, numPartitions=10).selectExpr("id", "int(id % 4) AS quarter")
+        StoredTable(spark, str(tmp_path)).replace(rows, partition_by=["quarter"])
+        assert rows_of(spark.read.parquet(str(tmp_path))) == rows_of(rows)
+
+
+@pytest.mark.parametrize("published", range(3))
+def test_a_half_published_write_is_read_whole_and_finished_later(spark, tmp_path, monkeypatch, published):
+    def publish_and_stop(session, draft, file, publish=files.publish_file):
+        if file.endswith(f"{published}.parquet"):
+            publish(session, draft, file)
+            raise InterruptedError
 
     StoredTable(spark, str(tmp_path)).replace(spark.range(100, 140, numPartitions=6))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
