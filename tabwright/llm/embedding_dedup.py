@@ -1,7 +1,9 @@
 """Near-duplicate embeddings by collision counting on sorted one-dimensional projections.
 
-Equal vectors become one node first. Pairs of nodes that pass the collision count in a cell are verified by their
-exact cosine, in the first cell that they share. A task passes on one row per linked node, never the pairs.
+Equal vectors become one node first. Only a node's positions on the lines, a byte each, travel to its many cells, so
+that shuffle does not grow with the number of dimensions. Nodes that pass the collision count there get their vectors
+again, and each passing pair is verified by its exact cosine, in the first cell that it shares. A task passes on one
+row per node, never the pairs.
 """
 
 from __future__ import annotations
@@ -13,12 +15,13 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.llm.buckets import cut_into_tiles, propose_anchors, with_anchors
 from tabwright.llm.components import label_components, lowest_reachable
-from tabwright.llm.projections import Projections
+from tabwright.llm.projections import N_LINES, Projections
 from tabwright.llm.ragged import Ragged
 from tabwright.llm.tasks import CHUNK_BYTES, Columns, map_chunks, map_groups
 from tabwright.operators.joins import lookup
@@ -63,7 +66,7 @@ class _Search:
 
     def links(self, nodes: DataFrame, block_size: int) -> DataFrame:
         """Return rows of ``node``, a ``parent`` that it is connected to, and a part of its number of ``partners``."""
-        cells = stage(map_chunks(nodes, self._place, "node bigint, buckets array<bigint>"))
+        cells = stage(map_chunks(nodes, self._place, "node bigint, buckets array<bigint>, positions binary"))
         placed = cells.selectExpr("node", "explode(buckets) AS bucket", "1 AS load")
         crowded = materialize(placed.groupBy("bucket").count().filter(F.col("count") > block_size).select("bucket"))
         crowds = lookup(placed, crowded, ["bucket"], "semi", row_key="node")
@@ -73,15 +76,21 @@ class _Search:
             anchored = self._confirmed_anchors(propose_anchors(crowds), nodes)
         anchors = anchored.drop("copies")
 
-        members = with_anchors(nodes.join(cells, "node"), anchors).withColumn("bucket", F.explode("buckets"))
-        tiles = cut_into_tiles(members.drop("buckets"), with_anchors(crowds, anchors), block_size)
-        tiles = tiles.withColumn("dimensions", F.size("vector"))
+        members = with_anchors(cells, anchors).withColumn("bucket", F.explode("buckets"))
+        passed = self._passing(cut_into_tiles(members.drop("buckets"), with_anchors(crowds, anchors), block_size))
+        tiles = passed.hint("shuffle_hash").join(nodes, "node").withColumn("dimensions", F.size("vector"))
         schema = "node bigint, parent bigint, partners bigint"
         compared = map_groups(tiles, ["bucket", "tile", "dimensions"], self._compare_tiles, schema, order=["node"])
         families = materialize(anchored.groupBy("anchor").agg(F.sum("copies").alias("family")))
         related = lookup(anchored, families, ["anchor"], row_key="node")
         return compared.union(related.selectExpr("node", "anchor", "family - copies"))
 
+    def _passing(self, tiles: DataFrame) -> DataFrame:
+        """Keep the members that pass the count with another. The same unit in a later cell holds no first meeting."""
+        seats = map_groups(tiles, ["bucket", "tile"], self._screen, f"{tiles.schema.toDDL()}, unit bigint", ["node"])
+        seat = F.struct("bucket", "tile", "side", "anchor", "positions")
+        return seats.repartition("node").groupBy("node", "unit").agg(F.min(seat).alias("seat")).select("node", "seat.*")
+
     def _confirmed_anchors(self, proposals: DataFrame, nodes: DataFrame) -> DataFrame:
         """Keep the nodes within half the threshold's angle of their anchor. Any two with one anchor are then linked."""
         least = math.cos(math.acos(self.threshold) / 2) + 1e-9
@@ -100,9 +109,35 @@ class _Search:
     def _place(self, chunk: pa.RecordBatch) -> Columns:
         vectors = Ragged.from_arrow(chunk["vector"])
         cells = np.zeros((len(chunk), self.projections.n_cuttings), np.int64)
+        positions = np.zeros((len(chunk), N_LINES), np.uint8)
         for rows in _by_length(vectors, np.ones(len(chunk), bool)):
-            cells[rows] = self.projections.cells(_matrix(vectors.take(rows)))
-        return chunk["node"], Ragged(cells.ravel(), np.arange(len(chunk) + 1) * cells.shape[1]).to_arrow()
+            matrix = _matrix(vectors.take(rows))
+            cells[rows], positions[rows] = self.projections.cells(matrix), self.projections.positions(matrix)
+        buckets = Ragged(cells.ravel(), np.arange(len(chunk) + 1) * cells.shape[1])
+        return chunk["node"], buckets.to_arrow(), [row.tobytes() for row in positions]
+
+    def _screen(self, chunk: pa.RecordBatch, offsets: np.ndarray) -> Columns:
+        """Within each tile, gather the nodes that passing pairs connect into a unit, which is named by its members."""
+        passed, units = np.zeros(len(chunk), bool), np.zeros(len(chunk), np.uint64)
+        node = chunk["node"].to_numpy()
+        for start, stop in pairwise(offsets.tolist()):
+            left, right = self._passing_pairs(chunk.slice(start, stop - start))
+            passed[start + left] = passed[start + right] = True
+            members = start + np.flatnonzero(passed[start:stop])
+            leaders = start + lowest_reachable(stop - start, left, right)[members - start]
+            np.add.at(units, leaders, np.fromiter(map(xxhash.xxh3_64_intdigest, node[members, None]), np.uint64))
+            units[members] = units[leaders]
+        return *chunk.filter(passed).columns, units[passed].view(np.int64)
+
+    def _passing_pairs(self, tile: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """Return both ends of the pairs that are due in a tile and collide on enough lines."""
+        positions = Ragged.of_bytes(tile["positions"]).values.reshape(-1, N_LINES)
+        side, anchor = tile["side"].to_numpy(), tile["anchor"].to_numpy()
+        queries, others = np.flatnonzero(side <= 0), np.flatnonzero(side >= 0)
+        passed = self.projections.collisions(positions[queries], positions[others]) >= self.projections.min_collisions
+        passed &= anchor[queries, None] != anchor[others]
+        rows, columns = np.nonzero(passed if side.any() else np.triu(passed, 1))
+        return queries[rows], others[columns]
 
     def _compare_tiles(self, chunk: pa.RecordBatch, offsets: np.ndarray) -> Columns:
         node, copies = chunk["node"].to_numpy(), chunk["copies"].to_numpy()
@@ -116,16 +151,12 @@ class _Search:
 
     def _verified_pairs(self, tile: pa.RecordBatch) -> Iterator[np.ndarray]:
         vectors = _matrix(Ragged.from_arrow(tile["vector"]))
-        units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-        side, anchor, bucket = tile["side"].to_numpy(), tile["anchor"].to_numpy(), tile["bucket"][0].as_py()
-        queries, others = np.flatnonzero(side <= 0), np.flatnonzero(side >= 0)
-        passed = self.projections.collisions(units[queries], units[others]) >= self.projections.min_collisions
-        rows, columns = np.nonzero(passed if side.any() else np.triu(passed, 1))
-        earlier_cells = self.projections.cells(vectors)[:, : bucket >> self.projections.cell_bits]
+        lefts, rights = self._passing_pairs(tile)
+        earlier_cells = self.projections.cells(vectors)[:, : tile["bucket"][0].as_py() >> self.projections.cell_bits]
         step = max(1, CHUNK_BYTES // (vectors[0].nbytes + earlier_cells[0].nbytes))
-        for first in range(0, len(rows), step):
-            left, right = queries[rows[first : first + step]], others[columns[first : first + step]]
-            due = (anchor[left] != anchor[right]) & (earlier_cells[left] != earlier_cells[right]).all(axis=1)
+        for first in range(0, len(lefts), step):
+            left, right = lefts[first : first + step], rights[first : first + step]
+            due = (earlier_cells[left] != earlier_cells[right]).all(axis=1)
             left, right = left[due], right[due]
             yield np.array([left, right])[:, _cosines(vectors[left], vectors[right]) >= self.threshold]
 

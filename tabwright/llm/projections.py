@@ -15,7 +15,9 @@ import numpy as np
 
 from tabwright.llm.calibration import check_targets, safe_count
 
-N_LINES = 48
+N_LINES = 64
+# A position on a line is one byte, which spans four standard deviations to either side.
+STEPS_PER_UNIT = 32
 # The windows are as wide as it takes for a pair right at the threshold to collide on this share of the lines.
 COLLISION_CHANCE = 0.8
 
@@ -29,7 +31,7 @@ class Projections:
     ``n_cuttings`` times over, so that a close pair shares a cell in at least one of them.
     """
 
-    half_width: float
+    half_width: int
     min_collisions: int
     cell_bits: int
     n_cuttings: int
@@ -43,7 +45,15 @@ class Projections:
         half_width = 2 * math.sin(angle / 2) * NormalDist().inv_cdf((1 + COLLISION_CHANCE) / 2)
         cell_bits = math.ceil(math.log2(max(2, n_cells)))
         n_cuttings = math.ceil(math.log(miss) / math.log1p(-((1 - angle / math.pi) ** cell_bits)))
-        return cls(half_width, safe_count(N_LINES, COLLISION_CHANCE, miss), cell_bits, n_cuttings, seed)
+        # Rounding the window up keeps every collision that exact positions would give.
+        steps = math.ceil(half_width * STEPS_PER_UNIT)
+        return cls(steps, safe_count(N_LINES, COLLISION_CHANCE, miss), cell_bits, n_cuttings, seed)
+
+    def positions(self, vectors: np.ndarray) -> np.ndarray:
+        """Return where the direction of each vector lies on every line, in whole steps."""
+        units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+        exact = units @ _random_lines(self.seed, vectors.shape[1], N_LINES).T
+        return np.clip(np.floor(exact * STEPS_PER_UNIT) + 128, 0, 255).astype(np.uint8)
 
     def cells(self, vectors: np.ndarray) -> np.ndarray:
         """Return each vector's cell in every cutting. Cells of earlier cuttings have lower numbers."""
@@ -52,13 +62,12 @@ class Projections:
         return sides @ (1 << np.arange(self.cell_bits)) + (np.arange(self.n_cuttings) << self.cell_bits)
 
     def collisions(self, queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-        """Count on how many lines each unit vector, by column, lies in the window of each query, by row."""
-        lines = _random_lines(self.seed, vectors.shape[1], N_LINES)
+        """Given positions, count on how many lines each vector, by column, is in the window of each query, by row."""
         rank_type = np.min_scalar_type(2 * len(vectors))
         counts = np.zeros((len(queries), len(vectors)), np.uint8)
         ranks = np.empty(len(vectors), rank_type)
-        for centres, positions in zip(lines @ queries.T, lines @ vectors.T):
-            order = positions.argsort()
+        for centres, positions in zip(queries.T.astype(np.int16), vectors.T.astype(np.int16)):
+            order = positions.argsort(stable=True)
             ranks[order] = np.arange(len(vectors))
             firsts = np.searchsorted(positions[order], centres - self.half_width).astype(rank_type)
             stops = np.searchsorted(positions[order], centres + self.half_width, "right").astype(rank_type)

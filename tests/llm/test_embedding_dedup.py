@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tabwright.llm.embedding_dedup import find_similar_vectors
-from tabwright.llm.projections import N_LINES, Projections, _random_lines
+from tabwright.llm.projections import N_LINES, STEPS_PER_UNIT, Projections, _random_lines
 from tabwright.sources.scratch import local_table
 from tests.llm.support import components_of, lowest_id
 from tests.support import assert_same_rows
@@ -72,8 +72,19 @@ def test_pairs_right_at_the_threshold_are_found_as_often_as_asked(spark, recall)
 @pytest.mark.parametrize("count", [1, 127, 300])
 def test_sorted_windows_count_what_comparing_all_positions_would(count):
     projections = Projections.for_recall(0.9, 0.999, n_cells=1)
-    queries, vectors = np.split(unit(np.random.default_rng(2).normal(size=(40 + count, 64))), [40])
-    gaps = (queries[:, None] - vectors) @ _random_lines(projections.seed, 64, N_LINES).T
+    queries, vectors = np.split(projections.positions(np.random.default_rng(2).normal(size=(40 + count, 64))), [40])
+    gaps = queries[:, None].astype(int) - vectors
     counts = projections.collisions(queries, vectors)
     np.testing.assert_array_equal(counts, (np.abs(gaps) <= projections.half_width).sum(axis=2))
     assert (counts >= projections.min_collisions).mean() < 0.01
+
+
+@pytest.mark.parametrize(("threshold", "dimensions"), [(0.1, 3), (0.9, 64), (0.9, 1536), (0.9999, 64)])
+def test_a_byte_per_line_loses_no_collision_of_the_exact_positions(threshold, dimensions):
+    projections, chance = Projections.for_recall(threshold, 0.999, n_cells=1), np.random.default_rng(3)
+    queries = unit(chance.normal(size=(200, dimensions)))
+    vectors, lines = turned(chance, queries, threshold), _random_lines(projections.seed, dimensions, N_LINES)
+    exact = (np.abs((queries - vectors) @ lines.T) <= projections.half_width / STEPS_PER_UNIT).sum(axis=1)
+    rounded = projections.positions(queries), projections.positions(vectors)
+    assert rounded[0].nbytes == len(queries) * N_LINES
+    assert (projections.collisions(*rounded).diagonal() >= exact).all()
