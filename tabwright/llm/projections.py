@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import pairwise
 from statistics import NormalDist
 
 import numpy as np
@@ -17,9 +18,13 @@ from tabwright.llm.calibration import check_targets, safe_count
 
 N_LINES = 64
 # A position on a line is one byte, which spans four standard deviations to either side.
+N_STEPS = 256
 STEPS_PER_UNIT = 32
 # The windows are as wide as it takes for a pair right at the threshold to collide on this share of the lines.
 COLLISION_CHANCE = 0.8
+# The windows of this many queries fit into a processor's cache.
+QUERIES_AT_ONCE = 64
+SET_WORD = np.dtype("<u8")
 
 
 @dataclass(frozen=True)
@@ -53,7 +58,7 @@ class Projections:
         """Return where the direction of each vector lies on every line, in whole steps."""
         units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
         exact = units @ _random_lines(self.seed, vectors.shape[1], N_LINES).T
-        return np.clip(np.floor(exact * STEPS_PER_UNIT) + 128, 0, 255).astype(np.uint8)
+        return np.clip(np.floor(exact * STEPS_PER_UNIT) + N_STEPS // 2, 0, N_STEPS - 1).astype(np.uint8)
 
     def cells(self, vectors: np.ndarray) -> np.ndarray:
         """Return each vector's cell in every cutting. Cells of earlier cuttings have lower numbers."""
@@ -63,19 +68,49 @@ class Projections:
 
     def collisions(self, queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
         """Given positions, count on how many lines each vector, by column, is in the window of each query, by row."""
-        rank_type = np.min_scalar_type(2 * len(vectors))
+        below, steps = _sort_lines(vectors), np.arange(N_STEPS)
+        firsts, stops = np.clip([steps - self.half_width, steps + self.half_width + 1], 0, N_STEPS)
+        windows = below[stops] ^ below[firsts]
         counts = np.zeros((len(queries), len(vectors)), np.uint8)
-        ranks = np.empty(len(vectors), rank_type)
-        for centres, positions in zip(queries.T.astype(np.int16), vectors.T.astype(np.int16)):
-            order = positions.argsort(stable=True)
-            ranks[order] = np.arange(len(vectors))
-            firsts = np.searchsorted(positions[order], centres - self.half_width).astype(rank_type)
-            stops = np.searchsorted(positions[order], centres + self.half_width, "right").astype(rank_type)
-            # Ranks are unsigned, so those below a window wrap around and one comparison tests both its ends.
-            counts += (ranks - firsts[:, None] < (stops - firsts)[:, None]).view(np.uint8)
+        for first in range(0, len(queries), QUERIES_AT_ONCE):
+            centres, totals = queries[first : first + QUERIES_AT_ONCE], counts[first : first + QUERIES_AT_ONCE]
+            for digit in reversed(_count_members(windows[centres.T, np.arange(N_LINES)[:, None]])):
+                totals += totals
+                totals += np.unpackbits(digit.view(np.uint8), axis=1, count=len(vectors), bitorder="little")
         return counts
 
 
+def _sort_lines(positions: np.ndarray) -> np.ndarray:
+    """Sort the vectors along every line, by a counting sort. Return, by step and line, the set of those below it.
+
+    A set has one bit per vector, so any stretch of a sorted line is the difference of two sets.
+    """
+    words, bits = np.divmod(np.arange(len(positions))[:, None], 64)
+    steps = np.zeros((N_STEPS + 1, N_LINES, math.ceil(len(positions) / 64)), SET_WORD)
+    places = np.ravel_multi_index((positions.astype(int) + 1, np.arange(N_LINES), words), steps.shape)
+    np.add.at(steps.ravel(), places.ravel(), np.repeat(1 << bits.astype(SET_WORD), N_LINES))
+    for lower, upper in pairwise(steps):
+        upper |= lower
+    return steps
+
+
+def _count_members(sets: np.ndarray) -> list[np.ndarray]:
+    """Count in how many sets each bit is on. Return the binary digits of the counts as sets, the lowest first.
+
+    The sets lie along the first axis, whose length is a power of two. One half is added to the other until one is left.
+    """
+    digits = [np.ascontiguousarray(sets)]
+    while half := len(digits[0]) // 2:
+        lowest, *higher = digits
+        digits, carry = [lowest[:half] ^ lowest[half:]], lowest[:half] & lowest[half:]
+        for digit in higher:
+            odd = digit[:half] ^ digit[half:]
+            digits.append(odd ^ carry)
+            carry = digit[:half] & digit[half:] | odd & carry
+        digits.append(carry)
+    return [digit[0] for digit in digits]
+
+
 @lru_cache(maxsize=4)
 def _random_lines(seed: int, dimensions: int, count: int) -> np.ndarray:
     return np.random.default_rng([seed, dimensions]).standard_normal((count, dimensions))

@@ -69,7 +69,7 @@ def test_pairs_right_at_the_threshold_are_found_as_often_as_asked(spark, recall)
     assert missed <= allowed + 3 * math.sqrt(allowed)
 
 
-@pytest.mark.parametrize("count", [1, 127, 300])
+@pytest.mark.parametrize("count", [1, 64, 65, 127, 300])
 def test_sorted_windows_count_what_comparing_all_positions_would(count):
     projections = Projections.for_recall(0.9, 0.999, n_cells=1)
     queries, vectors = np.split(projections.positions(np.random.default_rng(2).normal(size=(40 + count, 64))), [40])
@@ -79,6 +79,17 @@ def test_sorted_windows_count_what_comparing_all_positions_would(count):
     assert (counts >= projections.min_collisions).mean() < 0.01
 
 
+@pytest.mark.parametrize("half_width", [0, 19, 300])
+def test_windows_end_with_their_line_and_every_count_can_occur(half_width):
+    projections = Projections(half_width, min_collisions=1, cell_bits=1, n_cuttings=1, seed=0)
+    at_the_ends = 255 * np.tri(N_LINES + 1, N_LINES, -1, np.uint8)
+    positions = np.vstack([at_the_ends, np.random.default_rng(4).integers(256, size=(130, N_LINES), dtype=np.uint8)])
+    expected = (np.abs(positions[:, None].astype(int) - positions) <= half_width).sum(axis=2)
+    np.testing.assert_array_equal(projections.collisions(positions, positions), expected)
+    assert projections.collisions(positions[:0], positions).shape == (0, len(positions))
+    assert projections.collisions(positions, positions[:0]).shape == (len(positions), 0)
+
+
 @pytest.mark.parametrize(("threshold", "dimensions"), [(0.1, 3), (0.9, 64), (0.9, 1536), (0.9999, 64)])
 def test_a_byte_per_line_loses_no_collision_of_the_exact_positions(threshold, dimensions):
     projections, chance = Projections.for_recall(threshold, 0.999, n_cells=1), np.random.default_rng(3)
