@@ -54,6 +54,10 @@ class TextEncoder:
                 raise ValueError(f"The tokenizer in {file} cannot be applied word by word")
         return cls(definition, end_id, word_by_word)
 
+    def __reduce__(self) -> tuple[type, tuple]:
+        """Travel to the executors without what earlier use has cached."""
+        return type(self), (self.definition, self.end_id, self.word_by_word)
+
     @property
     def n_ids(self) -> int:
         """One more than the highest id that can occur."""

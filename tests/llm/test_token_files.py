@@ -1,3 +1,5 @@
+import pickle
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -54,6 +56,14 @@ def test_every_pair_of_letters_and_marks_is_encoded_as_the_library_does(word_enc
     assert [row.tolist() for row in word_encoder.encode(pa.array(texts))] == expected
 
 
+def test_an_encoder_that_has_been_used_travels_without_its_caches(word_encoder):
+    encoder, texts = TextEncoder(word_encoder.definition, 1, word_by_word=True), pa.array(["Some words, and 1 digit!"])
+    unused = pickle.dumps(encoder)
+    ids = encoder.encode(texts)
+    assert pickle.dumps(encoder) == unused
+    assert pickle.loads(unused).encode(texts).values.tolist() == ids.values.tolist()
+
+
 def test_a_tokenizer_that_keeps_spaces_is_applied_to_whole_texts_only(spark, tokenizer_folder):
     file, text = str(tokenizer_folder / "byte_bpe_50k.json"), "two  words\n"
     with pytest.raises(ValueError, match="word by word"):
