@@ -7,6 +7,7 @@ Labels teach the model which words and word stems are insults, how much each wei
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
@@ -18,11 +19,13 @@ from pyspark.sql import functions as F
 
 from tabwright.llm.abuse_grammar import PRIOR_FACTORS, Matches, Rule, Symbol, classify, find_matches, tokenize
 from tabwright.llm.columns import document_id
+from tabwright.llm.near_dedup import find_near_duplicates
 from tabwright.llm.ragged import Ragged
 from tabwright.llm.tasks import Columns, map_chunks, text_function
 from tabwright.llm.training import Adam, LabelledSample, labelled_sample
 from tabwright.llm.transducers import arc_weights
 from tabwright.llm.words import Words
+from tabwright.sources.scratch import local_table
 
 # A term is a word, a stem such as "idiot*" that stands for all longer words that begin with it, or any threat.
 ANY_THREAT = "<threat>"
@@ -43,6 +46,9 @@ PRIOR_STRENGTH = 2.0
 MIN_WEIGHT = 0.02
 STEPS = 400
 
+# The family of an example that has no near copy.
+ALONE = -1
+
 SCORE_SCHEMA = "score double, toxic_clauses int, worst_clause string"
 
 
@@ -74,16 +80,20 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    documents: DataFrame, labels: DataFrame, label: str = "toxic", *, max_documents: int = 50_000, max_terms: int = 5000
+    documents: DataFrame, labels: DataFrame, label: str = "toxic", *, max_documents: int = 50_000
 ) -> ToxicityModel:
-    """Learn a model from at most ``max_documents`` whole documents that ``labels`` marks 0 or 1.
+    """Learn a model from at most ``max_documents`` distinct whole texts that ``labels`` marks 0 or 1.
 
-    One pass counts every word and stem by label and nominates the ``max_terms`` most telling. A second runs the
-    grammar with those, and the weights are fitted to its matches. Without usable labels the result is the default
-    model.
+    One pass counts every word and stem by label and nominates all that are telling. A second runs the grammar with
+    those, and the weights are fitted to its matches, so memory follows the size of the sample. Near copies are all
+    read, but what they share counts once. Without usable labels the result is the default model.
     """
-    sample = labelled_sample(documents, labels, label, max_documents)
-    terms = list(dict.fromkeys([*PRIOR_LEXICON, *_nominate_terms(sample, max_terms)]))
+    sample = labelled_sample(documents, labels, label, max_documents, distinct=True)
+    if not len(sample.labels):
+        return ToxicityModel()
+    families = _find_families(sample)
+    shares = _observation_shares(families, sample.labels)
+    terms = list(dict.fromkeys([*PRIOR_LEXICON, *_nominate_terms(sample, families, shares)]))
 
     def list_matches(chunk: pa.RecordBatch) -> Columns:
         matches, found = _match_terms(tokenize(chunk["text"]), terms)
@@ -92,7 +102,7 @@ def fit_toxicity(
 
     listed = map_chunks(sample.texts, list_matches, "example int, term int, rules int")
     counts = listed.groupBy(*listed.columns).count().toArrow().sort_by([(name, "ascending") for name in listed.columns])
-    return _fit_weights(terms, counts, sample.labels)
+    return _fit_weights(terms, counts, sample.labels, shares)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -135,28 +145,66 @@ def _match_terms(words: Words, terms: list[str]) -> tuple[Matches, Ragged]:
     return matches, by_code.take(np.where(matches.is_threat, threat_code, matches.word))
 
 
-def _nominate_terms(sample: LabelledSample, max_terms: int) -> list[str]:
+def _find_families(sample: LabelledSample) -> np.ndarray:
+    """Return, for each example, the lowest example among its near copies, or ``ALONE``."""
+    found = find_near_duplicates(sample.texts.withColumnRenamed("example", "doc_id"))
+    members = found.filter("component_size > 1").select("doc_id", "component_id").toArrow()
+    families = np.full(len(sample.labels), ALONE, np.int64)
+    families[members["doc_id"].to_numpy()] = members["component_id"].to_numpy()
+    return families
+
+
+def _observation_shares(families: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Return how much of an observation each example is.
+
+    Near copies that agree on the label are one observation together. Where they disagree their differences matter,
+    so each label counts for up to as many observations as the other has members.
+    """
+    _, family = np.unique(families, return_inverse=True)
+    sides = 2 * family + labels
+    sizes = np.bincount(sides, minlength=2 * len(labels))
+    return np.where(families == ALONE, 1.0, np.clip(sizes[sides ^ 1], 1, sizes[sides]) / sizes[sides])
+
+
+def _count_terms(sample: LabelledSample, families: np.ndarray) -> DataFrame:
+    """Return each ``term`` with its ``toxic`` and ``clean`` uses.
+
+    A term that most of a family has, under each of the family's labels, counts as in one text per label. Any other
+    sets some members apart, and counts for each of them.
+    """
     labels = sample.labels
-    if labels.all() or not labels.any():
-        return []
 
-    def count_terms(chunk: pa.RecordBatch) -> Columns:
+    def count_uses(chunk: pa.RecordBatch) -> Columns:
         words = tokenize(chunk["text"])
         used, _ = words.codes.where((classify(words.vocabulary) == Symbol.WORD)[words.codes.values]).tally()
-        toxic = used.spread(labels[chunk["example"].to_numpy()])
-        codes, terms = _terms_of(words.vocabulary, STEM_LENGTHS)
-        terms = terms.dictionary_encode()
-        uses = [np.bincount(used.values[side], minlength=len(words.vocabulary))[codes] for side in (toxic, ~toxic)]
-        return terms.dictionary, *(np.bincount(terms.indices.to_numpy(), each).astype(np.int64) for each in uses)
-
-    counts = map_chunks(sample.texts, count_terms, "term string, toxic bigint, clean bigint")
-    totals = counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    base, toxic, clean = float(labels.mean()), F.col("toxic"), F.col("clean")
+        examples = used.spread(chunk["example"].to_numpy())
+        pairs, places = np.unique(families[examples] << 32 | used.values, return_inverse=True)
+        codes, terms = _terms_of(words.vocabulary.take(pairs & 0xFFFFFFFF), STEM_LENGTHS)
+        uses = (np.bincount(places[labels[examples] == side], minlength=len(pairs))[codes] for side in (True, False))
+        return terms, pairs[codes] >> 32, *uses
+
+    sides = ("toxic", "clean")
+    sums = [F.sum(side).alias(side) for side in sides]
+    counts = map_chunks(sample.texts, count_uses, "term string, family bigint, toxic bigint, clean bigint")
+    members = Counter(zip(families.tolist(), labels.tolist()))
+    sizes = [(family, members[family, True], members[family, False]) for family in set(families.tolist()) - {ALONE}]
+    sizes = local_table(counts.sparkSession, sizes, "family bigint, n_toxic bigint, n_clean bigint")
+    counts = counts.groupBy("term", "family").agg(*sums).join(F.broadcast(sizes), "family", "left")
+    shared = " AND ".join(f"(n_{side} = 0 OR 2 * {side} > n_{side})" for side in sides)
+    once = {side: F.expr(f"if({shared}, bigint(round({side} / greatest(n_{side}, 1))), {side})") for side in sides}
+    return counts.withColumns(once).groupBy("term").agg(*sums)
+
+
+def _nominate_terms(sample: LabelledSample, families: np.ndarray, shares: np.ndarray) -> list[str]:
+    labels = sample.labels
+    if labels.all() or not labels.any():
+        return []
+    totals = _count_terms(sample, families)
+    base, toxic, clean = float(np.average(labels, weights=shares)), F.col("toxic"), F.col("clean")
     uses = F.greatest(toxic + clean, F.lit(1))
     significance = toxic * F.log(toxic / uses / base) + F.coalesce(clean * F.log(clean / uses / (1 - base)), F.lit(0))
     telling = totals.filter((toxic * (1 - base) > MIN_LIFT * base * clean) & (significance >= MIN_SIGNIFICANCE))
-    hits = dict(telling.orderBy(significance.desc(), "term").limit(max_terms).select("term", "toxic").collect())
-    return _most_specific(hits)
+    return _most_specific(dict(sorted(telling.select("term", "toxic").collect())))
 
 
 def _most_specific(hits: Mapping[str, int]) -> list[str]:
@@ -168,10 +216,8 @@ def _most_specific(hits: Mapping[str, int]) -> list[str]:
     return [term for term in hits if term not in vague]
 
 
-def _fit_weights(terms: list[str], matches: pa.Table, labels: np.ndarray) -> ToxicityModel:
+def _fit_weights(terms: list[str], matches: pa.Table, labels: np.ndarray, shares: np.ndarray) -> ToxicityModel:
     """Maximise the likelihood of the labels under gamma priors, which take terms that explain nothing to zero."""
-    if not len(labels):
-        return ToxicityModel()
     example, term, rules, count = (matches[name].to_numpy() for name in ("example", "term", "rules", "count"))
     priors = {
         "lexicon": np.array([PRIOR_LEXICON.get(each, 0.0) for each in terms]),
@@ -186,7 +232,7 @@ def _fit_weights(terms: list[str], matches: pa.Table, labels: np.ndarray) -> Tox
         weights = {name: np.exp(value) for name, value in logs.items()}
         evidence = count * weights["lexicon"][term] * arc_weights(rules, weights["factors"])
         totals = weights["background"] + np.bincount(example, evidence, len(labels))
-        slopes = np.where(labels, np.exp(-totals) / np.expm1(-totals), 1.0)
+        slopes = shares * np.where(labels, np.exp(-totals) / np.expm1(-totals), 1.0)
         pulls = evidence * slopes[example]
         gradients = {
             "lexicon": np.bincount(term, pulls, len(terms)),

@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.llm.columns import document_id, document_text
+from tabwright.llm.columns import document_id, document_text, text_hash
 from tabwright.sources.scratch import local_table, stage
 
 
@@ -25,21 +25,26 @@ def in_fold(folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold, F.lit(False))
 
 
-def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, max_documents: int) -> LabelledSample:
+def labelled_sample(
+    documents: DataFrame, labels: DataFrame, label: str, max_documents: int, *, distinct: bool = False
+) -> LabelledSample:
     """Draw up to ``max_documents`` labelled documents by a hash of their ids, without shuffling any text.
 
-    A label counts if it is 0 or 1, is not contradicted by another row, and its id names exactly one document.
+    A label counts if it is 0 or 1, is not contradicted by another row, and its id names exactly one document. With
+    ``distinct``, documents with the same text and label enter the draw as one, so copies take no places from others.
     """
     votes = labels.select(document_id(), F.col(label).try_cast("double").alias("label"), F.lit(0).alias("rows"))
-    rows = documents.select(document_id(), F.lit(None).cast("double").alias("label"), F.lit(1).alias("rows"))
-    usable = stage(
+    rows = documents.select(document_id(), F.lit(1).alias("rows"), text_hash())
+    usable = (
         votes.filter("label IN (0, 1)")
-        .union(rows)
+        .unionByName(rows, allowMissingColumns=True)
         .groupBy("doc_id")
-        .agg(F.avg("label").alias("label"), F.sum("rows").alias("rows"))
+        .agg(F.avg("label").alias("label"), F.sum("rows").alias("rows"), F.max("text_hash").alias("text_hash"))
         .filter("doc_id IS NOT NULL AND label IN (0, 1) AND rows = 1")
-        .select("doc_id", "label", (F.xxhash64("doc_id") / 2.0**64 + 0.5).alias("lot"))
     )
+    if distinct:
+        usable = usable.groupBy("text_hash", "label").agg(F.min("doc_id").alias("doc_id"))
+    usable = stage(usable.select("doc_id", "label", (F.xxhash64("doc_id") / 2.0**64 + 0.5).alias("lot")))
     # Thinning first keeps every task from offering its own full sample.
     share = (2 * max_documents + 100) / max(1, usable.count())
     drawn = usable.filter(F.col("lot") <= share).orderBy("lot", "doc_id").limit(max_documents).toArrow()

@@ -1,16 +1,18 @@
 """Every insult and threat in this file is made up for the tests."""
 
 import random
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from tabwright.llm import toxicity
 from tabwright.llm.abuse_grammar import PRIOR_FACTORS, Symbol, cascade, grammar
 from tabwright.llm.ragged import Ragged
 from tabwright.llm.toxicity import ToxicityModel, drop_toxic, fit_toxicity, score_toxicity
 from tabwright.llm.training import labelled_sample
-from tests.llm.support import ODD_ROWS, documents, prose
+from tests.llm.support import ODD_ROWS, documents, mutated, prose
 from tests.support import assert_same_rows, rows_of
 
 
@@ -18,6 +20,15 @@ def scores(*texts, model=ToxicityModel()):
     return model.judge(pa.array(texts))[0].tolist()
 
 
+def made_up_words(chance, count):
+    return ["".join(chance.choices("chjqvwxyz", k=14)) for _ in range(count)]
+
+
+def fit_on(spark, examples, **options):
+    labels = spark.createDataFrame([(n, toxic) for n, (_, toxic) in enumerate(examples)], "doc_id long, toxic int")
+    return fit_toxicity(documents(spark, enumerate(text for text, _ in examples)), labels, **options)
+
+
 def test_the_composed_transducer_does_what_the_cascade_does():
     chance = np.random.default_rng(0)
     read = Ragged.from_rows([chance.integers(Symbol.THREAT, size=chance.integers(25)) for _ in range(3000)])
@@ -105,6 +116,42 @@ def test_words_stems_and_factors_are_learned_from_labels(spark):
     assert model.factors[2] < PRIOR_FACTORS[2] and model.factors[3] > PRIOR_FACTORS[3]
 
 
+@pytest.mark.parametrize("n_changes", [0, 3], ids=["exact", "near"])
+def test_copies_of_one_long_toxic_text_do_not_displace_the_insults(spark, n_changes):
+    chance = random.Random(2)
+    insults, harmless = made_up_words(chance, 10), " ".join(made_up_words(chance, 800))
+    examples = [(prose(chance, 40), 0) for _ in range(500)]
+    examples += [(f"{prose(chance, 40)} {insult}.", 1) for insult in insults * 10]
+    examples += [(f"{mutated(chance, harmless, n_changes)}. {insults[0]}.", 1) for _ in range(300)]
+    model = fit_on(spark, examples)
+    assert min(scores(*insults, model=model)) > 0.5
+    assert max(scores(harmless, prose(chance, 400), model=model)) < 0.1
+
+
+def test_every_telling_term_reaches_the_fit(spark):
+    chance = random.Random(3)
+    insults = made_up_words(chance, 6000)
+    uses = [word for _ in range(4) for word in chance.sample(insults, len(insults))]
+    examples = [(". ".join(uses[start : start + 500]), 1) for start in range(0, len(uses), 500)]
+    with mock.patch.object(toxicity, "_fit_weights", wraps=toxicity._fit_weights) as fit:
+        fit_on(spark, examples + [(prose(chance, 20), 0) for _ in range(400)])
+    assert len(set(insults) - set(fit.call_args.args[0])) == 0
+
+
+def test_what_sets_near_copies_apart_is_learned(spark):
+    chance = random.Random(4)
+    page = prose(chance, 400)
+    model = fit_on(spark, [(f"{page} Post {n}. {'Blarg.' * (n < 30)}", int(n < 30)) for n in range(150)])
+    assert scores(f"{page} Blarg.", model=model)[0] > 0.5 > scores(page, model=model)[0]
+
+
+def test_copies_take_no_places_in_a_sample_of_distinct_texts(spark):
+    table = documents(spark, [(n, f"text {min(n, 8)}") for n in range(300)])
+    sample = labelled_sample(table, table.selectExpr("doc_id", "doc_id % 2 AS y"), "y", 10, distinct=True)
+    drawn = sorted((row.text, sample.labels[row.example]) for row in sample.texts.collect())
+    assert drawn == [(f"text {min(n, 8)}", n % 2) for n in range(10)]
+
+
 def test_the_sample_is_bounded_and_takes_only_sound_labels(spark):
     table = documents(spark, [*((n, "text") for n in range(300)), (0, "again"), (None, "no id")])
     given = [(0, 1), (1, 0), (1, 1), (2, None), (3, 7), (4, 1), (4, 1), (5, 0), (None, 1), (999, 1)]
